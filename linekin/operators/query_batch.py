@@ -1,0 +1,61 @@
+"""A table of searches, and the measurements that decide how it is joined to an index."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linekin.functions.ratios import total
+from linekin.operators.filters import CONDITIONS
+from linekin.sources.schemas import FILTERS_TYPE
+from linekin.sources.scratch import materialize
+from linekin.spec import TOKENS, VECTOR, MatchSpec
+
+ANN = "ANN"
+KEYWORD = "KEYWORD"
+HYBRID = "HYBRID"
+QUERY_TYPES = (ANN, KEYWORD, HYBRID)
+
+# How many results beyond k are fetched where some will be dropped or reordered.
+OVERFETCH = 50
+
+_MAX_DEPTH = 2**31 - 1
+_OPTIONAL_COLUMNS = {
+    TOKENS: "CAST(array() AS array<string>)",
+    VECTOR: "CAST(NULL AS array<float>)",
+    CONDITIONS: f"CAST(array() AS {FILTERS_TYPE})",
+    "depth": f"least(bigint(k) + if(query_type = '{HYBRID}', {OVERFETCH}, 0), {_MAX_DEPTH})",
+}
+
+
+@dataclass(frozen=True)
+class QueryBatch:
+    """Queries, each with the ``depth`` to which its lists are ranked, and upper bounds on their size."""
+
+    rows: DataFrame
+    size: int
+    term_count: int
+    max_depth: int
+    query_types: frozenset[str]
+    filter_fields: tuple[str, ...]
+
+    @classmethod
+    def of(cls, queries: DataFrame, spec: MatchSpec) -> QueryBatch:
+        """Materialize and measure ``queries``, leaving out those that ask for no rows."""
+        absent = {name: F.expr(sql) for name, sql in _OPTIONAL_COLUMNS.items() if name not in queries.columns}
+        rows = materialize(queries.where("k >= 1").withColumns(absent))
+        size, term_count, max_depth, query_types, *filtered = rows.agg(
+            F.count("*"),
+            total(F.size(TOKENS)),
+            F.max("depth"),
+            F.collect_set("query_type"),
+            *[F.bool_or(F.array_contains(f"{CONDITIONS}.field_name", name)) for name in spec.filter_fields],
+        ).first()
+        fields = tuple(name for name, used in zip(spec.filter_fields, filtered) if used)
+        return cls(rows, size, term_count, max_depth or 1, frozenset(query_types), fields)
+
+    def without(self, query_type: str) -> QueryBatch:
+        """The queries of the other types. The measurements stay valid as upper bounds."""
+        return replace(self, rows=self.rows.where(F.col("query_type") != query_type))
