@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linekin.operators.kernels import centre_closeness, unit_rows
-from linekin.operators.tiles import ranked_matches
-from linekin.operators.vector_search import as_neighbour_queries, nearest, nearest_in_groups, neighbour_lists
-from linekin.sources.scratch import literal_rows, materialize
-from linekin.spec import DEFAULT_SPEC, TEXT, VECTOR, MatchSpec
+from linekin.operators.kernels import centre_closeness, cosines, unit_rows
+from linekin.operators.tiles import ranked_matches, scan_matches
+from linekin.operators.vector_search import COSINE_DECIMALS, as_neighbour_queries, nearest_in_groups, neighbour_lists
+from linekin.sources.scratch import materialize
+from linekin.spec import DEDUPE, DEFAULT_SPEC, RANK, TEXT, VARIANT, VECTOR, MatchSpec
 
 # Bounds the centres, the one thing that is collected and broadcast, to 128 MB at 32 dimensions.
 MAX_CELLS = 500_000
@@ -94,13 +94,12 @@ class Cells:
     def probes_needed(self, members: DataFrame, trials: np.ndarray, depth: int, skip: int = 0) -> int:
         """The probes that find ``TARGET_RECALL`` of the exact places ``skip + 1`` to ``depth`` of ``trials``."""
         depth = min(depth, _MAX_TRIAL_DEPTH)
-        queries = literal_rows(
-            members.sparkSession,
-            [(number, depth, vector.tolist()) for number, vector in enumerate(trials)],
-            f"query_id int, depth int, {VECTOR} array<double>",
+        queries = pa.Table.from_pylist(
+            [{VARIANT: DEDUPE, "query_id": number, "depth": depth, VECTOR: row} for number, row in enumerate(trials)]
         )
-        exact = nearest(queries, members.select("cell_id", VECTOR), ["cell_id"], len(trials), depth)
-        homes = exact.where(F.col("hit_rank") > skip).groupBy("query_id").agg(F.collect_list("cell_id")).collect()
+        items = members.select(F.lit(DEDUPE).alias(VARIANT), "cell_id", VECTOR)
+        exact = ranked_matches(scan_matches(queries, items, cosines, COSINE_DECIMALS, ["cell_id"]), ["cell_id"], depth)
+        homes = exact.where(F.col(RANK) > skip).groupBy("query_id").agg(F.collect_list("cell_id")).collect()
         places = [np.zeros(1)]
         for number, cell_ids in homes:
             closeness = next(centre_closeness(trials[[number]], self.sites))[0]

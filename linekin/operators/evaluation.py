@@ -13,9 +13,7 @@ from linekin.errors import ConfigError, require_choice
 from linekin.operators import scoring
 from linekin.operators.entries import with_tokens
 from linekin.operators.joins import join_small, join_spread
-from linekin.operators.keyword_search import keyword_hits, keyword_hits_over_copies
 from linekin.operators.products import products
-from linekin.operators.query_batch import ANN, KEYWORD, OVERFETCH, QUERY_TYPES
 from linekin.operators.ranking import first_rows
 from linekin.operators.reshape import one_row_each, stacked
 from linekin.operators.sampling import (
@@ -26,7 +24,7 @@ from linekin.operators.sampling import (
     draw_sample,
     population,
 )
-from linekin.operators.search import search
+from linekin.operators.search import ANN, KEYWORD, OVERFETCH, QUERY_TYPES, search
 from linekin.operators.search_rows import search_rows
 from linekin.sources.scratch import literal_rows, materialize
 from linekin.spec import DEDUPE, DEFAULT_SPEC, FULL, RANK, TEXT, TOKENS, VARIANT, VECTOR, MatchSpec
@@ -71,7 +69,7 @@ def evaluate(entries: DataFrame, settings: Evaluation, spec: MatchSpec = DEFAULT
     if queries.isEmpty():
         log.warning("no row is eligible: no cluster qualifies for %s", settings)
     log.info("evaluating %s", settings)
-    hits = search(queries, entries, spec, keyword_hits_over_copies if FULL in settings.variants else keyword_hits)
+    hits = search(queries, entries, spec)
     found = hits.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct(RANK, *spec.hit_columns))).alias("hits"))
     lists = queries.join(found, "query_id", "left").withColumn("hits", F.coalesce("hits", F.array()))
     scores = scoring.score(scoring.judge(lists, spec, settings.distinct_texts), settings.k)

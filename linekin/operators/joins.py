@@ -30,16 +30,21 @@ def join_spread(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
+    shuffle: bool = False,
 ) -> DataFrame:
     """An equi-join that deals the frequent keys of ``rows`` out over many tasks.
 
     A sample of ``rows``, taken now, finds those keys. Their rows are salted, and their partners in
     ``other`` are repeated once per salt. The sample only decides where work happens: the result is
     that of the plain join. ``rows`` is read twice, so materialize it if it took a shuffle to make.
+
+    Nothing needs spreading if Spark is going to broadcast ``other``. Its size estimate overlooks long
+    strings and exploded arrays; for such a side, ``shuffle`` rules the broadcast out.
     """
     require_choice("how", how, ("inner", "left", "left_semi", "left_anti"))
     keys = list(keys)
-    hot = _hot_keys(rows, keys, rows_per_slice)
+    other = other.hint("merge") if shuffle else other
+    hot = _hot_keys(rows, keys, rows_per_slice) if shuffle or not _is_broadcast_by_spark(other) else []
     if not hot:
         return rows.join(other, keys, how)
 
@@ -68,6 +73,11 @@ def join_small(
     return join_spread(rows, other, keys, how)
 
 
+def _is_broadcast_by_spark(side: DataFrame) -> bool:
+    threshold = side.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def _hot_keys(rows: DataFrame, keys: list[str], rows_per_slice: int) -> list[tuple[int, int]]:
     """The hashes of the most frequent keys, each with the number of slices it needs.
 

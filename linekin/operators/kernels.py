@@ -8,8 +8,8 @@ imports nothing from this package.
 from __future__ import annotations
 
 import sys
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,19 +37,28 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def cosines(queries: pa.Table, items: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
-    """Score by the cosine of ``embedding``. Items that fail a query's ``conditions`` score minus infinity."""
+    """Score by the cosine of ``embedding``."""
     left, right = unit_rows(queries["embedding"]), unit_rows(items["embedding"]).T
-    conditions = queries["conditions"].to_pylist() if "conditions" in queries.column_names else []
-    failing: dict[tuple, np.ndarray] = {}
-    for run in steps(len(left), len(items)):
-        scores = left[run] @ right
-        for row, own_conditions in zip(scores, conditions[run]):
-            for condition in own_conditions:
-                key = (condition["field_name"], *condition["allowed"])
-                if key not in failing:
-                    failing[key] = ~np.asarray(pc.is_in(items[key[0]], pa.array(key[1:])))
-                np.putmask(row, failing[key], -np.inf)
-        yield run, scores
+    return ((run, left[run] @ right) for run in steps(len(queries), len(items)))
+
+
+def bm25(idf: Mapping[tuple[str, str], float], mean_length: Mapping[str, float], k1: float, b: float) -> Scorer:
+    """Score the ``tokens`` of one variant's items by BM25. Items that share none score minus infinity."""
+
+    def score(queries: pa.Table, items: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
+        variant, lengths = items["index_variant"][0].as_py(), np.asarray(pc.list_value_length(items["tokens"]))
+        gains = {}
+        for token, (rows, counts) in _holders(items["tokens"], queries["tokens"]).items():
+            damping = k1 * (1 - b + b * lengths[rows] / mean_length[variant])
+            gains[token] = rows, idf[variant, token] * (k1 + 1) * counts / (counts + damping)
+        for run in steps(len(queries), len(items)):
+            scores = np.zeros((len(queries[run]), len(items)))
+            for row, tokens in zip(scores, queries["tokens"][run].to_pylist()):
+                for rows, gain in filter(None, map(gains.get, dict.fromkeys(tokens))):
+                    row[rows] += gain
+            yield run, np.where(scores > 0, scores, -np.inf)
+
+    return score
 
 
 def centre_closeness(units: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
@@ -62,13 +71,13 @@ def weighted_overlaps(weights: Mapping[str, float]) -> Scorer:
     """Score by the weighted sum of the Jaccard similarities of some token set columns."""
 
     def score(queries: pa.Table, items: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
-        holders = {name: _rows_by_token(items[name]) for name in weights}
+        holders = {name: _holders(items[name], queries[name]) for name in weights}
         sizes = {name: np.asarray(pc.list_value_length(items[name])) for name in weights}
         for run in steps(len(queries), len(items)):
             scores = np.zeros((len(queries[run]), len(items)))
             for name, weight in weights.items():
                 for row, tokens in zip(scores, queries[name][run].to_pylist()):
-                    found = [holders[name][token] for token in tokens if token in holders[name]]
+                    found = [holders[name][token][0] for token in tokens if token in holders[name]]
                     if found:
                         shared = np.bincount(np.concatenate(found), minlength=len(items))
                         row += weight * (shared / (sizes[name] + len(tokens) - shared))
@@ -80,11 +89,14 @@ def weighted_overlaps(weights: Mapping[str, float]) -> Scorer:
 def best_matches(
     queries: pa.Table, items: pa.Table, scorer: Scorer, decimals: int, hit_columns: Sequence[str]
 ) -> pa.Table:
-    """Each query's ``depth`` best items by rounded score, ties going by ``hit_columns``."""
+    """Each query's ``depth`` best items that meet its ``conditions``, by rounded score, then ``hit_columns``."""
     items = items.sort_by([(name, "ascending") for name in hit_columns], null_placement="at_start")
     depths, scale = np.asarray(queries["depth"]), 10**decimals
-    picks = [(np.empty(0, int),) * 3]
+    picks, exclusions = [(np.empty(0, int),) * 3], _exclusions(queries, items)
     for run, scores in scorer(queries, items) if len(queries) and len(items) else ():
+        for row, masks in zip(scores, exclusions[run]):
+            for mask in masks:
+                np.putmask(row, mask, -np.inf)
         contenders = np.flatnonzero(scores >= _entry_bars(scores, depths[run])[:, None] - 1 / scale)
         rows, columns = np.divmod(contenders, len(items))
         points = _half_up(scores[rows, columns] * scale)
@@ -97,19 +109,19 @@ def best_matches(
 
 
 def scan_best_matches(
-    queries: pa.Table, batches: Iterator[pa.RecordBatch], decimals: int, hit_columns: Sequence[str]
+    queries: pa.Table, batches: Iterator[pa.RecordBatch], scorer: Scorer, decimals: int, hit_columns: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """``best_matches`` by cosine over a stream of items, holding only the best found so far."""
+    """``best_matches`` over a stream of items, each for the queries of its variant. Only the best so far are held."""
     order = [("query_id", "ascending"), ("score", "descending"), *[(name, "ascending") for name in hit_columns]]
-    best = None
-    for batch in batches:
-        found = best_matches(queries, pa.table(batch), cosines, decimals, hit_columns)
-        if best is not None:
-            found = pa.concat_tables([best, found]).sort_by(order, null_placement="at_start")
-            query_numbers = np.asarray(pc.rank(found["query_id"], tiebreaker="dense"))
-            found = found.filter(_position_in_run(query_numbers) < np.asarray(found["depth"]))
-        best = found
-    return iter(() if best is None else best.to_batches())
+    best = []
+    for batch in filter(len, batches):
+        for variant in pc.unique(batch["index_variant"]):
+            askers, items = (side.filter(pc.equal(side["index_variant"], variant)) for side in (queries, batch))
+            best.append(best_matches(askers, pa.table(items), scorer, decimals, hit_columns))
+        merged = pa.concat_tables(best).sort_by(order, null_placement="at_start")
+        query_numbers = np.asarray(pc.rank(merged["query_id"], tiebreaker="dense"))
+        best = [merged.filter(_position_in_run(query_numbers) < np.asarray(merged["depth"]))]
+    return (batch for table in best for batch in table.to_batches())
 
 
 def close_vector_links(left: pa.Table, right: pa.Table, least_cosine: float) -> pa.Table:
@@ -155,12 +167,26 @@ def _position_in_run(ascending: np.ndarray) -> np.ndarray:
     return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
 
 
-def _rows_by_token(token_sets: pa.ChunkedArray) -> dict[str, np.ndarray]:
-    rows = defaultdict(list)
-    for row, tokens in enumerate(token_sets.to_pylist()):
-        for token in tokens:
-            rows[token].append(row)
-    return {token: np.array(holders) for token, holders in rows.items()}
+def _exclusions(queries: pa.Table, items: pa.Table) -> list[list[np.ndarray]]:
+    """For each query and each of its conditions, which items fail it."""
+
+    @cache
+    def failing(field_name: str, *allowed: str) -> np.ndarray:
+        return ~np.asarray(pc.is_in(items[field_name], pa.array(allowed)))
+
+    filters = queries["conditions"].to_pylist() if "conditions" in queries.column_names else []
+    return [[failing(each["field_name"], *each["allowed"]) for each in conditions] for conditions in filters]
+
+
+def _holders(token_lists: pa.ChunkedArray, asked: pa.ChunkedArray) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """For each asked token that occurs: the rows that hold it, and how often each does."""
+    vocabulary = pc.unique(pc.list_flatten(asked))
+    codes = np.asarray(pc.index_in(pc.list_flatten(token_lists), vocabulary).fill_null(-1), dtype=np.int64)
+    occurrences = (codes << 32 | np.asarray(pc.list_parent_indices(token_lists)))[codes >= 0]
+    pairs, counts = np.unique(occurrences, return_counts=True)
+    rows, bounds = pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(vocabulary) + 1))
+    spans = zip(vocabulary.to_pylist(), bounds, bounds[1:])
+    return {token: (rows[start:end], counts[start:end]) for token, start, end in spans if start < end}
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

@@ -1,29 +1,23 @@
 """Keyword search by BM25 (Robertson and Zaragoza, 2009), which finds the codes that vectors blur.
 
-Joining queries to entries on every shared token would pair each query with most of the catalogue,
-since some words are on a quarter of all products. The search avoids that and stays exact, after the
-MaxScore method (Turtle and Flood, 1995):
-
-1. A few entries that hold a query's rarest tokens are scored. The last place of the list they fill
-   is a bar that the true list cannot fall below.
-2. The query's most common tokens cannot reach that bar together, so an entry needs one of the other
-   tokens. Only those are joined; the entries they find are scored on all tokens.
+Some words are on a quarter of all products, so joining queries to entries on every shared token would
+pair each query with most of the catalogue. Neither way of searching here does that, and both are exact.
+Term statistics always cover the whole variant, whatever a query's filter.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linekin.operators import kernels
 from linekin.operators.filters import CONDITIONS, passes
 from linekin.operators.joins import join_small, join_spread
-from linekin.operators.query_batch import QueryBatch
-from linekin.operators.ranking import first_rows
-from linekin.operators.tiles import ranked_matches
+from linekin.operators.tiles import ranked_matches, scan_matches
 from linekin.sources.scratch import materialize
-from linekin.spec import RANK, TEXT, TOKENS, VARIANT, MatchSpec
+from linekin.spec import RANK, TEXT, TOKENS, VARIANT, VECTOR, MatchSpec
 
 # The usual BM25 settings: how fast repeats of a token saturate, and how much length is penalised.
 K1 = 1.2
@@ -35,39 +29,21 @@ _SEEDS_PER_FILTERED_PLACE = 16
 _TERM = [VARIANT, "token"]
 
 
-@dataclass(frozen=True)
-class KeywordStatistics:
-    """What scoring needs to know about each variant as a whole.
-
-    ``totals`` has ``entry_count`` and ``mean_length``. ``terms`` has, per token and ``term_count``, the
-    number of ``holders`` and the ``least_length`` among them, which bounds what the token can score.
-    """
-
-    totals: DataFrame
-    terms: DataFrame
-
-    @classmethod
-    def of(cls, entries: DataFrame, batch: QueryBatch | None = None) -> KeywordStatistics:
-        """Measure all tokens, or only those that ``batch`` asks for. An entry counts ``copies`` times."""
-        if "copies" not in entries.columns:
-            entries = entries.withColumn("copies", F.lit(1))
-        totals = entries.groupBy(VARIANT).agg(
-            F.expr("sum(copies) AS entry_count"),
-            F.expr(f"sum(copies * size({TOKENS})) / sum(copies) AS mean_length"),
-        )
-        held = _by_token(entries.select(VARIANT, TOKENS, "copies"))
-        if batch is not None:
-            asked = _by_token(batch.rows).select(*_TERM)
-            held = join_small(held, asked, _TERM, "left_semi", other_rows=batch.term_count)
-        terms = held.groupBy(*_TERM, F.expr(f"{_term_count('token')} AS term_count")).agg(
-            F.expr("sum(copies) AS holders"), F.expr(f"min(size({TOKENS})) AS least_length")
-        )
-        return cls(totals, terms)
+def measure_terms(entries: DataFrame, only: pa.Array | None = None) -> DataFrame:
+    """Per variant and token, or ``only`` some tokens: its ``holders``, its ``idf`` and the ``mean_length``."""
+    totals = entries.groupBy(VARIANT).agg(F.count("*").alias("entry_count"), F.avg(F.size(TOKENS)).alias("mean_length"))
+    held = _by_token(entries.select(VARIANT, TOKENS)).drop(TOKENS)
+    return (
+        (held if only is None else _among(held, only))
+        .groupBy(*_TERM)
+        .agg(F.count("*").alias("holders"))
+        .join(F.broadcast(totals), VARIANT)
+        .selectExpr("*", "ln(1 + (entry_count - holders + 0.5D) / (holders + 0.5D)) AS idf")
+    )
 
 
-def postings(entries: DataFrame, statistics: KeywordStatistics, spec: MatchSpec) -> DataFrame:
+def postings(entries: DataFrame, term_weights: DataFrame, spec: MatchSpec) -> DataFrame:
     """One row per entry and distinct token, with the counts that go into its score."""
-    frequencies = statistics.terms.groupBy(*_TERM).agg(F.sum("holders").alias("product_frequency"))
     held = _by_token(entries).selectExpr(
         *_TERM,
         f"`{spec.id_col}`",
@@ -75,101 +51,93 @@ def postings(entries: DataFrame, statistics: KeywordStatistics, spec: MatchSpec)
         f"bigint({_term_count('token')}) AS term_count",
         f"bigint(size({TOKENS})) AS text_length",
     )
-    return join_small(held, frequencies, _TERM, other_rows=statistics.terms.count())
+    return join_spread(held, term_weights.selectExpr(*_TERM, "holders AS product_frequency"), _TERM)
 
 
-def keyword_hits(
-    batch: QueryBatch, entries: DataFrame, spec: MatchSpec, statistics: KeywordStatistics | None = None
+def scan_by_keywords(
+    queries: pa.Table, entries: DataFrame, spec: MatchSpec, term_weights: DataFrame | None = None
 ) -> DataFrame:
-    """Each query's list by BM25, among the entries of its variant that share a token and pass its filter.
+    """Matches that include each query's ``depth`` best entries, for a batch small enough to broadcast.
 
-    Statistics cover the whole variant, whatever the filter; they are measured here unless given.
-    ``entries`` is scanned several times but not shuffled, unless the batch is too large to broadcast.
+    The weights of the batch's own tokens travel with it, and every task ranks the entries it holds.
     """
-    terms = materialize(_weighted_terms(batch, statistics or KeywordStatistics.of(entries, batch)))
-    profiles = terms.groupBy("query_id", "depth", "mean_length", CONDITIONS).agg(
-        F.expr("sort_array(collect_list(struct(rarity, token, idf))) AS terms")
-    )
-    held = _by_token(entries.select(VARIANT, *spec.hit_columns, *batch.filter_fields, TOKENS))
-
-    def holders_of(chosen: DataFrame, *keep: str) -> DataFrame:
-        probes = chosen.select(*_TERM, "query_id", "rarity", *keep)
-        return join_small(held, probes, _TERM, other_rows=batch.term_count)
-
-    def ranked(found: DataFrame) -> DataFrame:
-        profiled = join_small(found, profiles, ["query_id"], other_rows=batch.term_count)
-        return ranked_matches(_scored(profiled, batch, spec), spec.hit_columns, batch.max_depth)
-
-    seeds = holders_of(terms.where("seed_stride IS NOT NULL"), "seed_stride")
-    seeds = seeds.where(F.pmod(F.hash(spec.id_col), F.col("seed_stride")) == 0)
-    bars = ranked(seeds).where(f"{RANK} = depth").selectExpr("query_id", "score AS bar")
-    essential = terms.join(bars, "query_id", "left").where(f"reach >= nvl(bar, 0) - 1e-{SCORE_DECIMALS}")
-    return ranked(holders_of(essential))
+    asked = pc.unique(pc.list_flatten(queries[TOKENS]))
+    weights = measure_terms(entries, asked) if term_weights is None else _among(term_weights, asked)
+    terms = weights.select(*_TERM, "idf", "mean_length").collect()
+    idf = {(term[VARIANT], term.token): term.idf for term in terms}
+    scorer = kernels.bm25(idf, {term[VARIANT]: term.mean_length for term in terms}, K1, B)
+    return scan_matches(queries, entries.drop(VECTOR), scorer, SCORE_DECIMALS, spec.hit_columns)
 
 
-def keyword_hits_over_copies(batch: QueryBatch, entries: DataFrame, spec: MatchSpec) -> DataFrame:
-    """``keyword_hits`` for entries that repeat their texts: copies are scored once and listed singly.
+def join_by_keywords(
+    queries: DataFrame, entries: DataFrame, max_depth: int, spec: MatchSpec, term_weights: DataFrame | None = None
+) -> DataFrame:
+    """``scan_by_keywords`` for a batch of any size, as a join on rare tokens (Turtle and Flood, 1995).
 
-    A list can only hold copies of its ``depth`` best texts, and only the first ``depth`` copies of each.
+    First a few entries that hold a query's rarest tokens are scored. The last place of the list they
+    fill is a bar that the true list cannot fall below. The query's commonest tokens cannot reach that
+    bar together, so an entry needs one of the others. Only those are joined, and the entries they find
+    are scored on all tokens.
     """
-    members = [spec.id_col, spec.label_col]
-    keyed = entries.select(F.struct(VARIANT, TEXT, TOKENS, *batch.filter_fields).alias("kind"), *members)
-    kinds = keyed.groupBy("kind").agg(F.count("*").alias("copies"), F.min(F.struct(*members)).alias("first"))
-    best_kinds = keyword_hits(batch, materialize(kinds.select("kind.*", "copies", "first.*")), spec)
-    winners = materialize(
-        best_kinds.groupBy("query_id", TEXT)
-        .agg(F.max("score").alias("score"))
-        .join(batch.rows.select("query_id", VARIANT, "depth", CONDITIONS), "query_id")
+    held = _by_token(entries.drop(VECTOR))
+    terms = materialize(_query_terms(queries, held, measure_terms(entries) if term_weights is None else term_weights))
+    profiles = materialize(
+        terms.groupBy("query_id", "depth", "mean_length", CONDITIONS).agg(
+            F.expr("sort_array(collect_list(struct(rarity, token))).token AS asked"),
+            F.expr("map_from_entries(collect_list(struct(token, idf))) AS idf"),
+        )
     )
-    text, most_winners = [VARIANT, TEXT], batch.size * batch.max_depth
-    copies = entries.select(*text, *members, *batch.filter_fields)
-    copies = join_small(copies, winners.select(*text), text, "left_semi", other_rows=most_winners)
-    first_copies = first_rows(copies, [*text, *batch.filter_fields], members, batch.max_depth).drop(RANK)
-    listed = first_copies.join(winners, text).where(passes(batch.filter_fields))
-    matches = listed.select("query_id", "depth", *spec.hit_columns, "score")
-    return ranked_matches(matches, spec.hit_columns, batch.max_depth)
+    saturation = _saturation(_term_count("shared"), f"size({TOKENS})")
+    score = f"aggregate(array_intersect(asked, {TOKENS}), 0D, (sum, shared) -> sum + idf[shared] * {saturation})"
+
+    def scored(found: DataFrame) -> DataFrame:
+        """A query and an entry are scored once: in the row for the rarest token that they share."""
+        return (
+            found.join(profiles, "query_id")
+            .where(f"NOT arrays_overlap(slice(asked, 1, rarity - 1), {TOKENS})")
+            .where(passes([name for name in spec.filter_fields if name in entries.columns]))
+            .select("query_id", "depth", *spec.hit_columns, F.round(F.expr(score), SCORE_DECIMALS).alias("score"))
+        )
 
+    def holders_of(chosen: DataFrame) -> DataFrame:
+        return join_spread(held, chosen.select(*_TERM, "query_id", "rarity", "seed_stride"), _TERM)
 
-def _weighted_terms(batch: QueryBatch, statistics: KeywordStatistics) -> DataFrame:
+    seeds = holders_of(terms.where("seed_stride IS NOT NULL"))
+    seeds = seeds.where(F.pmod(F.hash(spec.id_col), F.col("seed_stride")) == 0)
+    last_places = ranked_matches(scored(seeds), spec.hit_columns, max_depth).where(f"{RANK} = depth")
+    with_bars = terms.join(last_places.selectExpr("query_id", "score AS bar"), "query_id", "left")
+    return scored(holders_of(with_bars.where(f"reach >= nvl(bar, 0) - 1e-{SCORE_DECIMALS}")))
+
+
+def _query_terms(queries: DataFrame, held: DataFrame, term_weights: DataFrame) -> DataFrame:
     """The known tokens of each query, numbered by ``rarity`` from the rarest.
 
     ``reach`` is the most that a token and all commoner ones can score together. ``seed_stride`` is set
     on the rarest tokens: one in that many of their holders is scored to set the bar.
     """
-    weights = (
-        statistics.terms.join(F.broadcast(statistics.totals), VARIANT)
-        .groupBy(*_TERM, "entry_count", "mean_length")
-        .agg(
-            F.expr("sum(holders) AS holders"),
-            F.expr("ln(1 + (entry_count - sum(holders) + 0.5D) / (sum(holders) + 0.5D)) AS idf"),
-            F.expr(f"max({_saturation('term_count', 'least_length')}) AS peak"),
-        )
+    bounds = (
+        held.groupBy(*_TERM, F.expr(f"{_term_count('token')} AS term_count"))
+        .agg(F.min(F.size(TOKENS)).alias("least_length"))
+        .join(term_weights, _TERM)
+        .groupBy(*_TERM, "holders", "idf", "mean_length")
+        .agg(F.expr(f"max(idf * {_saturation('term_count', 'least_length')}) AS peak"))
     )
-    asked = _by_token(batch.rows).select("query_id", "depth", CONDITIONS, *_TERM)
+    asked = _by_token(queries).select("query_id", "depth", CONDITIONS, *_TERM)
     rarest_first = Window.partitionBy("query_id").orderBy("holders", "token")
-    onwards = rarest_first.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     budget = F.expr(f"depth * if(size({CONDITIONS}) > 0, {_SEEDS_PER_FILTERED_PLACE}, {_SEEDS_PER_PLACE})")
     holders = F.col("holders")
-    return asked.join(weights, _TERM).withColumns(
+    return join_spread(asked, bounds, _TERM).withColumns(
         {
             "rarity": F.row_number().over(rarest_first),
-            "reach": F.sum(F.expr("idf * peak")).over(onwards),
+            "reach": F.sum("peak").over(rarest_first.rowsBetween(Window.currentRow, Window.unboundedFollowing)),
             "seed_stride": F.when(F.sum(holders).over(rarest_first) - holders < budget, F.ceil(holders / budget)),
         }
     )
 
 
-def _scored(found: DataFrame, batch: QueryBatch, spec: MatchSpec) -> DataFrame:
-    """Score each query and entry once: in the row for the rarest token that they share."""
-    score = f"""aggregate(
-        filter(terms, term -> term.rarity >= rarity AND array_contains({TOKENS}, term.token)),
-        0D,
-        (score, term) -> score + term.idf * {_saturation(_term_count("term.token"), f"size({TOKENS})")}
-    )"""
-    once = found.where(f"NOT arrays_overlap(slice(terms.token, 1, rarity - 1), {TOKENS})")
-    return once.where(passes(batch.filter_fields)).select(
-        "query_id", "depth", *spec.hit_columns, F.round(F.expr(score), SCORE_DECIMALS).alias("score")
-    )
+def _among(rows: DataFrame, tokens: pa.Array) -> DataFrame:
+    wanted = rows.sparkSession.createDataFrame(pa.table({"token": tokens}))
+    return join_small(rows, wanted, ["token"], "left_semi", other_rows=len(tokens))
 
 
 def _by_token(rows: DataFrame) -> DataFrame:

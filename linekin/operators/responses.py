@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linekin.functions.ratios import ratio
 from linekin.operators import scoring
 from linekin.operators.joins import join_spread
-from linekin.operators.query_batch import ANN
+from linekin.operators.search import ANN
 from linekin.operators.search_rows import labelled
 from linekin.sources.scratch import materialize
 from linekin.spec import DEFAULT_SPEC, TEXT, VARIANT, MatchSpec
@@ -30,7 +30,7 @@ def result_lists(responses: DataFrame, rows: DataFrame, spec: MatchSpec = DEFAUL
     )
     place = F.struct("place", spec.id_col, f"row.{TEXT}", f"row.{spec.label_col}")
     lists = (
-        join_spread(mentions, directory.hint("merge"), [spec.id_col], "left")
+        join_spread(mentions, directory, [spec.id_col], "left", shuffle=True)
         .groupBy("response_id", VARIANT, "query_type")
         .agg(F.sort_array(F.collect_set(place)).alias("places"))
     )

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Iterable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,22 +14,36 @@ from linekin.functions.text import tokens
 from linekin.functions.vectors import is_usable_vector
 from linekin.operators.filters import CONDITIONS, with_conditions
 from linekin.operators.joins import join_small
-from linekin.operators.keyword_search import keyword_hits
-from linekin.operators.query_batch import ANN, HYBRID, KEYWORD, QueryBatch
+from linekin.operators.keyword_search import join_by_keywords, scan_by_keywords
 from linekin.operators.reshape import stacked
 from linekin.operators.tiles import ranked_matches
-from linekin.operators.vector_search import vector_hits
+from linekin.operators.vector_search import join_by_vector, scan_by_vector
+from linekin.sources.schemas import FILTERS_TYPE
 from linekin.sources.scratch import materialize
 from linekin.spec import DEDUPE, DEFAULT_SPEC, FULL, RANK, TEXT, TOKENS, VARIANT, VECTOR, MatchSpec
 
+ANN = "ANN"
+KEYWORD = "KEYWORD"
+HYBRID = "HYBRID"
+QUERY_TYPES = (ANN, KEYWORD, HYBRID)
+
 DEFAULT_TOP_K = 10
+# How many results beyond k are fetched where some will be dropped or reordered.
+OVERFETCH = 50
 # Reciprocal rank fusion (Cormack, Clarke and Buettcher, 2009) scores a place as 1 / (60 + rank).
 FUSION_OFFSET = 60
 FUSION_DECIMALS = 9
+MAX_BROADCAST_QUERIES = 10_000
 
-KeywordRanker = Callable[[QueryBatch, DataFrame, MatchSpec], DataFrame]
-
+_MAX_BROADCAST_BYTES = 64 * 2**20
+_MAX_DEPTH = 2**31 - 1
 _LOGGED_REJECTIONS = 20
+_OPTIONAL_COLUMNS = {
+    TOKENS: "CAST(array() AS array<string>)",
+    VECTOR: "CAST(NULL AS array<float>)",
+    CONDITIONS: f"CAST(array() AS {FILTERS_TYPE})",
+    "depth": f"least(bigint(k) + if(query_type = '{HYBRID}', {OVERFETCH}, 0), {_MAX_DEPTH})",
+}
 
 log = logging.getLogger(__name__)
 
@@ -36,24 +52,30 @@ def search(
     queries: DataFrame,
     entries: DataFrame,
     spec: MatchSpec = DEFAULT_SPEC,
-    keyword_ranker: KeywordRanker = keyword_hits,
+    term_weights: DataFrame | None = None,
+    max_broadcast_queries: int = MAX_BROADCAST_QUERIES,
 ) -> DataFrame:
     """The ``k`` best entries for each query: ``query_id``, ``hit_rank``, id, text, label and ``score``.
 
     ``queries`` has ``query_id``, ``index_variant``, ``query_type`` and ``k``, and as needed ``tokens``,
-    ``embedding`` and ``conditions``. A query searches the entries of its variant, and its filter applies
-    before ranking, so k rows return whenever k match. Equal scores go by id, text and label.
+    ``embedding``, ``conditions`` and the ``depth`` of the lists that are fused. A query searches the
+    entries of its variant, and its filter applies before ranking, so k rows return whenever k match.
+    Equal scores go by id, text and label.
+
+    A small batch is broadcast and answered by scanning the entries; a large one is joined to them. The
+    results are the same. Keyword search reads ``entries`` once more unless ``term_weights`` is given.
     """
-    batch = QueryBatch.of(queries, spec)
-    lists = {}
-    if batch.query_types - {ANN} or VECTOR not in entries.columns:
-        lists[KEYWORD] = keyword_ranker(batch.without(ANN), entries, spec)
-    if batch.query_types - {KEYWORD} or not lists:
-        lists[ANN] = vector_hits(batch.without(KEYWORD), entries, spec)
-    hits = stacked(lists, "list")
-    if HYBRID in batch.query_types:
-        hits = _fused(hits, batch, spec)
-    return hits.select("query_id", RANK, *spec.hit_columns, "score")
+    absent = {name: F.expr(sql) for name, sql in _OPTIONAL_COLUMNS.items() if name not in queries.columns}
+    settings = ["query_id", "query_type", "k"]
+    queries = queries.where("k >= 1").withColumns(absent).select(*settings, VARIANT, *_OPTIONAL_COLUMNS)
+    batch = queries.limit(max_broadcast_queries + 1).toArrow()
+    if len(batch) <= max_broadcast_queries and batch.nbytes <= _MAX_BROADCAST_BYTES:
+        lists = _scanned_lists(batch, entries, spec, term_weights)
+        asked = F.broadcast(queries.sparkSession.createDataFrame(batch.select(settings)))
+    else:
+        queries = materialize(queries)
+        lists, asked = _joined_lists(queries, entries, spec, term_weights), queries.select(*settings)
+    return _fused(stacked(lists, "list").repartition("query_id").join(asked, "query_id"), spec)
 
 
 def request_queries(requests: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
@@ -99,18 +121,54 @@ def lines_behind(hits: DataFrame, rows: DataFrame, spec: MatchSpec = DEFAULT_SPE
     return join_small(rows, found, [TEXT], other_rows=found.count())
 
 
-def _fused(hits: DataFrame, batch: QueryBatch, spec: MatchSpec) -> DataFrame:
-    """Merge the two lists of hybrid queries by rank. Queries with a single list keep its scores.
+def _scanned_lists(
+    batch: pa.Table, entries: DataFrame, spec: MatchSpec, term_weights: DataFrame | None
+) -> dict[str, DataFrame]:
+    filtered = {condition["field_name"] for condition in pc.list_flatten(batch[CONDITIONS]).to_pylist()}
+    entries = _searched_columns(entries, filtered, spec)
+    by_keywords, by_vector = (batch.filter(pc.not_equal(batch["query_type"], other)) for other in (ANN, KEYWORD))
+    lists = {}
+    if len(by_keywords) or VECTOR not in entries.columns:
+        lists[KEYWORD] = scan_by_keywords(by_keywords, entries, spec, term_weights)
+    if len(by_vector) or not lists:
+        lists[ANN] = scan_by_vector(by_vector, entries, spec)
+    return lists
+
+
+def _joined_lists(
+    queries: DataFrame, entries: DataFrame, spec: MatchSpec, term_weights: DataFrame | None
+) -> dict[str, DataFrame]:
+    entries = _searched_columns(entries, spec.filter_fields, spec)
+    max_depth, query_types = queries.agg(F.max("depth"), F.collect_set("query_type")).first()
+    by_keywords, by_vector = (queries.where(F.col("query_type") != other) for other in (ANN, KEYWORD))
+    lists = {}
+    if query_types != [ANN]:
+        lists[KEYWORD] = join_by_keywords(by_keywords, entries, max_depth, spec, term_weights)
+    if query_types != [KEYWORD]:
+        lists[ANN] = join_by_vector(by_vector, entries, spec)
+    return {name: ranked_matches(matches, spec.hit_columns, max_depth) for name, matches in lists.items()}
+
+
+def _searched_columns(entries: DataFrame, filter_fields: Iterable[str], spec: MatchSpec) -> DataFrame:
+    wanted = {VARIANT, *spec.hit_columns, *filter_fields, TOKENS, VECTOR}
+    return entries.drop(*[name for name in entries.columns if name not in wanted])
+
+
+def _fused(matches: DataFrame, spec: MatchSpec) -> DataFrame:
+    """Rank each list, then merge the two lists of hybrid queries by rank. Other queries keep their scores.
 
     Entries that are equal in all hit columns are told apart by counting them off in each list.
     """
-    copy = F.row_number().over(Window.partitionBy("query_id", "list", *spec.hit_columns).orderBy(RANK))
-    by_rank = F.expr(f"round(sum(1D / ({FUSION_OFFSET} + {RANK})), {FUSION_DECIMALS})")
-    scored = (
-        hits.repartition("query_id")
-        .join(batch.rows.select("query_id", "query_type", "k"), "query_id")
-        .withColumn("copy", copy)
-        .groupBy("query_id", "query_type", F.col("k").alias("depth"), *spec.hit_columns, "copy")
-        .agg(F.when(F.col("query_type") == HYBRID, by_rank).otherwise(F.max("score")).alias("score"))
+    best_first = [F.desc("score"), *spec.hit_columns]
+    place = F.row_number().over(Window.partitionBy("query_id", "list").orderBy(*best_first))
+    first_equal_place = F.rank().over(Window.partitionBy("query_id", "list").orderBy(*best_first))
+    by_rank = f"round(sum(1D / ({FUSION_OFFSET} + place)), {FUSION_DECIMALS})"
+    return (
+        matches.withColumns({"place": place, "copy": place - first_equal_place})
+        .where("place <= depth")
+        .groupBy("query_id", "query_type", "k", *spec.hit_columns, "copy")
+        .agg(F.expr(f"if(query_type = '{HYBRID}', {by_rank}, max(score)) AS score"))
+        .withColumn(RANK, F.row_number().over(Window.partitionBy("query_id").orderBy(*best_first)))
+        .where(f"{RANK} <= k")
+        .select("query_id", RANK, *spec.hit_columns, "score")
     )
-    return ranked_matches(scored, spec.hit_columns, batch.max_depth)

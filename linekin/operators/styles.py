@@ -94,7 +94,7 @@ def edit_pairs(keys: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
     signed = _signatures(spread_out.toDF("vendor", "style"))
     left, right = signed.withColumnRenamed("style", "style_a"), signed.withColumnRenamed("style", "style_b")
     candidates = (
-        join_spread(left, right.hint("merge"), ["signature", "vendor"], rows_per_slice=PAIRED_ROWS_PER_SLICE)
+        join_spread(left, right, ["signature", "vendor"], rows_per_slice=PAIRED_ROWS_PER_SLICE, shuffle=True)
         .where("style_a < style_b")
         .select("vendor", "style_a", "style_b", F.levenshtein("style_a", "style_b", MAX_EDITS).alias("edit_distance"))
     )

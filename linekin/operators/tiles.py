@@ -6,11 +6,13 @@ work of its own. Pairs of rows exist only as matrix cells inside a task; none is
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from linekin.operators import kernels
@@ -75,13 +77,25 @@ def tile_matches(
     def compare(query_tile: pa.Table, item_tile: pa.Table) -> pa.Table:
         return best_matches(query_tile, item_tile, scorer, decimals, hit_columns)
 
-    return compare_in_tiles(queries, items, on, compare, match_schema(queries, items, hit_columns), tile_rows)
+    schema = _match_schema(queries.schema, items.schema, hit_columns)
+    return compare_in_tiles(queries, items, on, compare, schema, tile_rows)
 
 
-def match_schema(queries: DataFrame, items: DataFrame, hit_columns: Sequence[str]) -> StructType:
-    """The columns of a match: ``query_id``, ``depth``, the item's ``hit_columns`` and ``score``."""
-    asked = [queries.schema["query_id"], queries.schema["depth"]]
-    return StructType([*asked, *[items.schema[name] for name in hit_columns]]).add("score", "double").toNullable()
+def scan_matches(
+    queries: pa.Table, items: DataFrame, scorer: kernels.Scorer, decimals: int, hit_columns: Sequence[str]
+) -> DataFrame:
+    """For each of a bounded number of queries, its ``depth`` best items of its ``index_variant`` in every task.
+
+    The queries are broadcast and the items are scored where they lie, so no item is shuffled.
+    """
+    hit_columns, scan = list(hit_columns), kernels.scan_best_matches
+    shared = items.sparkSession.sparkContext.broadcast(cloudpickle.dumps((queries, scorer)))
+
+    def scan_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        askers, score = cloudpickle.loads(shared.value)
+        return scan(askers, batches, score, decimals, hit_columns)
+
+    return items.mapInArrow(scan_task, _match_schema(from_arrow_schema(queries.schema), items.schema, hit_columns))
 
 
 def ranked_matches(matches: DataFrame, hit_columns: Sequence[str], max_depth: int) -> DataFrame:
@@ -90,5 +104,10 @@ def ranked_matches(matches: DataFrame, hit_columns: Sequence[str], max_depth: in
     return ranked.where(f"{RANK} <= depth")
 
 
+def _match_schema(queries: StructType, items: StructType, hit_columns: Sequence[str]) -> StructType:
+    fields = [queries["query_id"], queries["depth"], *[items[name] for name in hit_columns]]
+    return StructType(fields).add("score", "double").toNullable()
+
+
 def _cuts(side: str) -> Column:
     return F.greatest(f"_{side}_cuts", F.lit(1))

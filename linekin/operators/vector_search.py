@@ -4,50 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linekin.operators import kernels
 from linekin.operators.filters import CONDITIONS
-from linekin.operators.query_batch import QueryBatch
 from linekin.operators.ranking import first_rows
-from linekin.operators.tiles import TILE_ROWS, match_schema, ranked_matches, tile_matches
+from linekin.operators.tiles import TILE_ROWS, scan_matches, tile_matches
 from linekin.sources.scratch import materialize
-from linekin.spec import RANK, TEXT, VARIANT, VECTOR, MatchSpec
+from linekin.spec import RANK, TEXT, TOKENS, VARIANT, VECTOR, MatchSpec
 
 COSINE_DECIMALS = 6
-MAX_BROADCAST_QUERIES = 10_000
 
 
-def nearest(
-    queries: DataFrame, items: DataFrame, hit_columns: Sequence[str], query_count: int, max_depth: int
-) -> DataFrame:
-    """Rank ``items`` for at most ``query_count`` queries (``query_id``, ``depth``, ``embedding``).
+def scan_by_vector(queries: pa.Table, entries: DataFrame, spec: MatchSpec) -> DataFrame:
+    """Matches that include each query's ``depth`` nearest entries, for a batch small enough to broadcast."""
+    askers, items = queries.filter(pc.is_valid(queries[VECTOR])), entries.where(F.isnotnull(VECTOR)).drop(TOKENS)
+    return scan_matches(askers, items, kernels.cosines, COSINE_DECIMALS, spec.hit_columns)
 
-    A small batch is broadcast and the items are scored where they lie, so only each task's best few
-    are shuffled. A larger batch is compared with the items tile by tile.
-    """
-    hit_columns = list(hit_columns)
-    if query_count > MAX_BROADCAST_QUERIES:
-        queries, items = (side.withColumn("_group", F.lit(0)) for side in (queries, items))
-        matches = tile_matches(queries, items, ["_group"], kernels.cosines, COSINE_DECIMALS, hit_columns)
-    else:
-        shared, scan = queries.sparkSession.sparkContext.broadcast(queries.toArrow()), kernels.scan_best_matches
-        matches = items.mapInArrow(
-            lambda batches: scan(shared.value, batches, COSINE_DECIMALS, hit_columns),
-            match_schema(queries, items, hit_columns),
-        )
-    return ranked_matches(matches, hit_columns, max_depth)
-
-
-def vector_hits(batch: QueryBatch, entries: DataFrame, spec: MatchSpec) -> DataFrame:
-    """Each query's list by cosine, among the entries of its variant that pass its filter."""
-    own_variant = F.struct(F.lit(VARIANT).alias("field_name"), F.array(VARIANT).alias("allowed"))
-    queries = batch.rows.where(F.isnotnull(VECTOR)).select(
-        "query_id", "depth", VECTOR, F.array_append(CONDITIONS, own_variant).alias(CONDITIONS)
-    )
-    items = entries.where(F.isnotnull(VECTOR)).select(VARIANT, *spec.hit_columns, *batch.filter_fields, VECTOR)
-    return nearest(queries, items, spec.hit_columns, batch.size, batch.max_depth)
+
+def join_by_vector(queries: DataFrame, entries: DataFrame, spec: MatchSpec) -> DataFrame:
+    """``scan_by_vector`` for a batch of any size, tile by tile."""
+    askers = queries.where(F.isnotnull(VECTOR)).select(VARIANT, "query_id", "depth", VECTOR, CONDITIONS)
+    items = entries.where(F.isnotnull(VECTOR)).drop(TOKENS)
+    return tile_matches(askers, items, [VARIANT], kernels.cosines, COSINE_DECIMALS, spec.hit_columns)
 
 
 def nearest_in_groups(

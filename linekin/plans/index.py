@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from linekin.errors import DataCheckError
 from linekin.operators.changes import FEED_NOTES, difference
 from linekin.operators.entries import index_entries
-from linekin.operators.keyword_search import KeywordStatistics, postings
+from linekin.operators.keyword_search import measure_terms, postings
 from linekin.plans.build import key_check
 from linekin.plans.sync import merge_feed
-from linekin.sources.scratch import literal_rows
 from linekin.sources.table import DELETED, Facts
 from linekin.sources.warehouse import Warehouse
-from linekin.spec import VARIANT
+from linekin.spec import TOKENS, VARIANT
 
 log = logging.getLogger(__name__)
 
@@ -70,25 +69,19 @@ class SearchIndex:
         return report if ready else self.table.record(**self._readiness(self.table.read())).facts
 
     def store_keywords(self) -> Facts:
-        """Store the postings, and the statistics that spare keyword searches a scan until the next sync."""
+        """Store the postings, and the term weights that spare keyword searches a scan until the next sync."""
         entries_version, entries = self.table.version().number, self.entries(require_ready=False)
-        measured = KeywordStatistics.of(entries)
-        _, entry_count, mean_length = measured.totals.first() or (self.variant, 0, 0.0)
+        entry_count, mean_length = entries.agg(F.count("*"), F.avg(F.size(TOKENS))).first()
         report = {"entries_version": entries_version, "entry_count": entry_count, "mean_length": mean_length}
-        self.terms.overwrite(measured.terms, **report)
-        listed = postings(entries, self.keyword_statistics(), self.spec).drop(VARIANT)
-        self.postings.overwrite(listed, **report)
+        self.terms.overwrite(measure_terms(entries), **report)
+        self.postings.overwrite(postings(entries, self.terms.read(), self.spec).drop(VARIANT), **report)
         log.info("wrote %s: %s", self.postings.path, report)
         return report
 
-    def keyword_statistics(self) -> KeywordStatistics | None:
-        """The stored statistics, if they describe the current entries."""
-        stored = self.terms.facts()
-        if stored.get("entries_version") != self.table.version().number:
-            return None
-        totals = [(self.variant, stored["entry_count"], stored["mean_length"])]
-        schema = f"{VARIANT} string, entry_count bigint, mean_length double"
-        return KeywordStatistics(literal_rows(self.table.spark, totals, schema), self.terms.read())
+    def stored_term_weights(self) -> DataFrame | None:
+        """The stored term weights, if they describe the current entries."""
+        is_current = self.terms.facts().get("entries_version") == self.table.version().number
+        return self.terms.read() if is_current else None
 
     def _upsert(self, patch: DataFrame, **facts) -> Facts:
         self.table.upsert(patch, [self.spec.id_col], action="synced", ready=False)

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from linekin.errors import require_choice
 from linekin.operators.browse import DEFAULT_PAGE_ROWS, page
 from linekin.operators.evaluation import Evaluation, evaluate
-from linekin.operators.keyword_search import KeywordStatistics, keyword_hits
 from linekin.operators.search import report_rejected, request_queries, search, with_cluster_match
 from linekin.plans.index import SearchIndex
 from linekin.sources.warehouse import Warehouse
@@ -29,7 +28,8 @@ def answer_requests(warehouse: Warehouse, requests: DataFrame, require_ready: bo
         index for index in indexes if index.is_ready or not queries.where(queries[VARIANT] == index.variant).isEmpty()
     ] or indexes
     entries = _union([index.entries(require_ready) for index in needed])
-    hits = search(queries, entries, spec, partial(keyword_hits, statistics=_stored_statistics(needed)))
+    stored = [index.stored_term_weights() for index in needed]
+    hits = search(queries, entries, spec, None if None in stored else _union(stored))
     return with_cluster_match(hits, requests, spec).withColumnRenamed("query_id", "request_id")
 
 
@@ -45,12 +45,5 @@ def browse_table(warehouse: Warehouse, name: str, offset: int = 0, limit: int =
     return page(getattr(warehouse, name).read(), offset, limit, warehouse.spec)
 
 
-def _stored_statistics(indexes: Sequence[SearchIndex]) -> KeywordStatistics | None:
-    stored = [index.keyword_statistics() for index in indexes]
-    if not all(stored):
-        return None
-    return KeywordStatistics(_union([each.totals for each in stored]), _union([each.terms for each in stored]))
-
-
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from linekin.operators import evaluation, responses, scoring
 from linekin.operators.entries import with_tokens, with_vectors
 from linekin.operators.evaluation import SETTING_COLUMNS, Evaluation, evaluate, evaluation_columns
-from linekin.operators.query_batch import ANN, HYBRID
 from linekin.operators.reshape import stacked
 from linekin.operators.sampling import MULTI_VSN
+from linekin.operators.search import ANN, HYBRID
 from linekin.plans import build, index, serve
 from linekin.queries.inputs import read_both_variants, read_lines, read_products, read_search_rows, read_vectors
 from linekin.sources.inputs import read_input
