@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linekin.operators.kernels import centre_closeness, cosines, unit_rows
+from linekin.operators.kernels import as_lists, centre_closeness, cosines, unit_rows
 from linekin.operators.tiles import ranked_matches, scan_matches
 from linekin.operators.vector_search import COSINE_DECIMALS, as_neighbour_queries, nearest_in_groups, neighbour_lists
 from linekin.sources.scratch import materialize
@@ -86,7 +86,7 @@ class Cells:
             sites, cell_ids = shared.value
             runs = centre_closeness(unit_rows(vectors), sites)
             chosen = np.concatenate([np.argpartition(closeness, -probes)[:, -probes:] for closeness in runs])
-            return pa.FixedSizeListArray.from_arrays(cell_ids[chosen.ravel()], probes).cast(pa.list_(pa.int32()))
+            return as_lists(cell_ids[chosen])
 
         routed = materialize(queries.withColumn("cell_id", nearest_cells(VECTOR)))
         return routed.withColumn("cell_id", F.explode("cell_id"))

@@ -47,6 +47,14 @@ def with_conditions(requests: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> Data
     return requests.withColumn(CONDITIONS, F.coalesce(tidied, F.array())).withColumn("rejected", unknown)
 
 
+def with_json_conditions(queries: DataFrame) -> DataFrame:
+    """``conditions`` as JSON text, for handing to Python.
+
+    The JVM sends a list within an empty list without its offsets, and PyArrow can crash on that.
+    """
+    return queries.withColumn(CONDITIONS, F.to_json(CONDITIONS))
+
+
 def passes(fields: Sequence[str]) -> Column:
     """True where the row's ``fields`` meet all ``conditions``. Null meets none."""
     if not fields:

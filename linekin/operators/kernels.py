@@ -7,6 +7,7 @@ imports nothing from this package.
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cache
@@ -36,6 +37,11 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an array column."""
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32), matrix.ravel())
+
+
 def cosines(queries: pa.Table, items: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
     """Score by the cosine of ``embedding``."""
     left, right = unit_rows(queries["embedding"]), unit_rows(items["embedding"]).T
@@ -174,7 +180,7 @@ def _exclusions(queries: pa.Table, items: pa.Table) -> list[list[np.ndarray]]:
     def failing(field_name: str, *allowed: str) -> np.ndarray:
         return ~np.asarray(pc.is_in(items[field_name], pa.array(allowed)))
 
-    filters = queries["conditions"].to_pylist() if "conditions" in queries.column_names else []
+    filters = map(json.loads, queries["conditions"].to_pylist()) if "conditions" in queries.column_names else []
     return [[failing(each["field_name"], *each["allowed"]) for each in conditions] for conditions in filters]
 
 

@@ -8,7 +8,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from linekin.errors import require_choice
+from linekin.operators.kernels import as_lists
 from linekin.spec import TEXT, VECTOR
 
 Encoder = Callable[[list[str]], np.ndarray]
@@ -22,22 +25,26 @@ class PretrainedModel:
     load: Callable[[], Encoder]
     batch_size: int = 256
 
+    def embed(self, rows: DataFrame, text_col: str = TEXT) -> DataFrame:
+        """Set ``embedding`` from a text column. Null counts as the empty text."""
+        load, batch_size = self.load, self.batch_size
 
-def embed_texts(texts: DataFrame, model: PretrainedModel) -> DataFrame:
-    """Each text with its ``embedding``."""
-    load, batch_size = model.load, model.batch_size
+        @F.arrow_udf("array<float>")
+        def vectors_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encode = load()
+            for batch in batches:
+                texts = batch.fill_null("").to_pylist()
+                chunks = [encode(texts[start : start + batch_size]) for start in range(0, len(texts), batch_size)]
+                yield as_lists(np.concatenate(chunks, dtype=np.float32))
 
-    def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = None
-        for batch in batches:
-            for start in range(0, len(batch), batch_size):
-                encode = encode or load()
-                chunk = batch[0].slice(start, batch_size)
-                vectors = np.asarray(encode(chunk.to_pylist()), dtype=np.float32)
-                lists = pa.FixedSizeListArray.from_arrays(vectors.ravel(), vectors.shape[1])
-                yield pa.record_batch([chunk, lists.cast(pa.list_(pa.float32()))], [TEXT, VECTOR])
+        return rows.withColumn(VECTOR, vectors_of(text_col))
 
-    return texts.select(TEXT).mapInArrow(embed, f"{TEXT} string, {VECTOR} array<float>")
+
+def model_named(name: str) -> PretrainedModel:
+    """The model of this module that goes by ``name``."""
+    kind, _, argument = name.partition(":")
+    require_choice("the kind of model", kind, ("onnx", "trigrams"))
+    return onnx_model(argument) if kind == "onnx" else trigram_model(int(argument))
 
 
 def onnx_model(folder: str, window: int = 256) -> PretrainedModel:

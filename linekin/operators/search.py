@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Iterable
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linekin.functions.text import tokens
 from linekin.functions.vectors import is_usable_vector
-from linekin.operators.filters import CONDITIONS, with_conditions
+from linekin.operators.filters import CONDITIONS, with_conditions, with_json_conditions
 from linekin.operators.joins import join_small
 from linekin.operators.keyword_search import join_by_keywords, scan_by_keywords
 from linekin.operators.reshape import stacked
@@ -68,7 +69,7 @@ def search(
     absent = {name: F.expr(sql) for name, sql in _OPTIONAL_COLUMNS.items() if name not in queries.columns}
     settings = ["query_id", "query_type", "k"]
     queries = queries.where("k >= 1").withColumns(absent).select(*settings, VARIANT, *_OPTIONAL_COLUMNS)
-    batch = queries.limit(max_broadcast_queries + 1).toArrow()
+    batch = with_json_conditions(queries).limit(max_broadcast_queries + 1).toArrow()
     if len(batch) <= max_broadcast_queries and batch.nbytes <= _MAX_BROADCAST_BYTES:
         lists = _scanned_lists(batch, entries, spec, term_weights)
         asked = F.broadcast(queries.sparkSession.createDataFrame(batch.select(settings)))
@@ -124,7 +125,7 @@ def lines_behind(hits: DataFrame, rows: DataFrame, spec: MatchSpec = DEFAULT_SPE
 def _scanned_lists(
     batch: pa.Table, entries: DataFrame, spec: MatchSpec, term_weights: DataFrame | None
 ) -> dict[str, DataFrame]:
-    filtered = {condition["field_name"] for condition in pc.list_flatten(batch[CONDITIONS]).to_pylist()}
+    filtered = {condition["field_name"] for text in batch[CONDITIONS].to_pylist() for condition in json.loads(text)}
     entries = _searched_columns(entries, filtered, spec)
     by_keywords, by_vector = (batch.filter(pc.not_equal(batch["query_type"], other)) for other in (ANN, KEYWORD))
     lists = {}

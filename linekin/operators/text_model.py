@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linekin.functions.text import FRAGMENT_SEPARATOR, NAME_SEPARATOR, tokens
+from linekin.operators.kernels import as_lists
 from linekin.spec import DEFAULT_SPEC, TEXT, VECTOR, MatchSpec
 
 DIMENSIONS = 512
@@ -61,8 +62,7 @@ class TextModel:
                 positions = starts + quarter * width + (bits >> 1) % width
                 np.add.at(vectors.ravel(), positions, np.where(bits & 1, weights, -weights))
             vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-            lists = pa.FixedSizeListArray.from_arrays(vectors.astype(np.float32).ravel(), DIMENSIONS)
-            return lists.cast(pa.list_(pa.float32()))
+            return as_lists(vectors.astype(np.float32))
 
         hashes = F.transform(_value_tokens(text_col, self.field_names), lambda token: F.xxhash64(token))
         return rows.withColumn(VECTOR, fold(hashes))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linekin.operators import kernels
-from linekin.operators.filters import CONDITIONS
+from linekin.operators.filters import with_json_conditions
 from linekin.operators.ranking import first_rows
 from linekin.operators.tiles import TILE_ROWS, scan_matches, tile_matches
 from linekin.sources.scratch import materialize
@@ -27,8 +27,7 @@ def scan_by_vector(queries: pa.Table, entries: DataFrame, spec: MatchSpec) -> Da
 
 def join_by_vector(queries: DataFrame, entries: DataFrame, spec: MatchSpec) -> DataFrame:
     """``scan_by_vector`` for a batch of any size, tile by tile."""
-    askers = queries.where(F.isnotnull(VECTOR)).select(VARIANT, "query_id", "depth", VECTOR, CONDITIONS)
-    items = entries.where(F.isnotnull(VECTOR)).drop(TOKENS)
+    askers, items = (side.where(F.isnotnull(VECTOR)).drop(TOKENS) for side in (with_json_conditions(queries), entries))
     return tile_matches(askers, items, [VARIANT], kernels.cosines, COSINE_DECIMALS, spec.hit_columns)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linekin.errors import DataCheckError
-from linekin.operators.pretrained import PretrainedModel, embed_texts
+from linekin.operators.pretrained import PretrainedModel, model_named
 from linekin.operators.text_model import TextModel
 from linekin.sources.scratch import materialize
 from linekin.sources.warehouse import Warehouse
@@ -18,52 +18,53 @@ from linekin.spec import TEXT
 TEXTS_PER_INSTALMENT = 1_000_000
 
 _MAX_INSTALMENTS = 100
+_FITTED = "fitted:"
 
 log = logging.getLogger(__name__)
 
 
 def fit_and_embed(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Fit a text model on the distinct texts of ``rows``, store it, and write and return their vectors."""
+    """Fit a text model on the distinct texts of ``rows``, store it, and replace and return the vector table."""
     texts = materialize(rows.select(TEXT).distinct())
-    model = TextModel.fit(texts, warehouse.spec)
+    fitted = TextModel.fit(texts, warehouse.spec)
     stored = warehouse.table("text_model").overwrite(
-        model.frequencies, text_count=model.text_count, field_names=model.field_names
+        fitted.frequencies, text_count=fitted.text_count, field_names=fitted.field_names
     )
-    vectors = warehouse.table("text_vectors")
-    vectors.overwrite(load_text_model(warehouse, stored.number).embed(texts), model_version=stored.number)
-    log.info("embedded %d texts into %s", model.text_count, vectors.path)
-    return vectors.read()
-
-
-def load_text_model(warehouse: Warehouse, version: int | None = None) -> TextModel:
-    """The model that made the stored vectors, so that queries and new texts embed alike."""
-    version = version or warehouse.table("text_vectors").version().facts["model_version"]
-    table = warehouse.table("text_model")
-    facts = table.version(version).facts
-    return TextModel(table.read(version), facts["text_count"], tuple(facts["field_names"]))
+    warehouse.vectors.overwrite(_fitted_model(warehouse, stored.number).embed(texts), model=f"{_FITTED}{stored.number}")
+    log.info("embedded %d texts into %s", fitted.text_count, warehouse.vectors.path)
+    return warehouse.vectors.read()
 
 
 def embed_pending(
     warehouse: Warehouse, rows: DataFrame, model: PretrainedModel, texts_per_instalment: int = TEXTS_PER_INSTALMENT
 ) -> DataFrame:
-    """Add the distinct texts of ``rows`` that the 'model_vectors' table lacks to it, and return the table.
+    """Add the distinct texts of ``rows`` that the vector table lacks to it, and return the table.
 
     The work is stored in instalments. After a stop, a new run finds the finished texts there and embeds
     only the others.
     """
-    table = warehouse.table("model_vectors")
-    pending = rows.select(TEXT).distinct()
+    table, pending = warehouse.vectors, rows.select(TEXT).distinct()
     if table.exists():
         if table.facts()["model"] != model.name:
             raise DataCheckError(f"{table.path} holds vectors of {table.facts()['model']}, not of {model.name}")
         pending = pending.join(table.read(), TEXT, "left_anti")
     pending = materialize(pending)
-    text_count = pending.count()
-    instalments = min(math.ceil(text_count / texts_per_instalment), _MAX_INSTALMENTS)
+    instalments = min(math.ceil(pending.count() / texts_per_instalment), _MAX_INSTALMENTS)
     for number in range(instalments):
-        share = pending.where(F.pmod(F.xxhash64(TEXT), F.lit(instalments)) == number)
-        table.append(embed_texts(share, model), model=model.name)
+        table.append(model.embed(pending.where(F.pmod(F.xxhash64(TEXT), instalments) == number)), model=model.name)
         log.info("stored instalment %d of %d in %s", number + 1, instalments, table.path)
     if not table.exists():
-        table.append(embed_texts(pending, model), model=model.name)
+        table.append(model.embed(pending), model=model.name)
     return table.read()
+
+
+def stored_model(warehouse: Warehouse) -> TextModel | PretrainedModel:
+    """The model that made the vector table, so that queries and new texts embed alike."""
+    name = warehouse.vectors.version().facts["model"]
+    return _fitted_model(warehouse, int(name.removeprefix(_FITTED))) if name.startswith(_FITTED) else model_named(name)
+
+
+def _fitted_model(warehouse: Warehouse, version: int) -> TextModel:
+    table = warehouse.table("text_model")
+    facts = table.version(version).facts
+    return TextModel(table.read(version), facts["text_count"], tuple(facts["field_names"]))

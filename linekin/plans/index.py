@@ -93,7 +93,7 @@ class SearchIndex:
 
 
 def create_index(
-    warehouse: Warehouse, variant: str, vectors: DataFrame | None, allow_repeated_ids: bool = False
+    warehouse: Warehouse, variant: str, vectors: DataFrame | None, allow_repeated_ids: bool = False, **facts
 ) -> Facts:
     """Create or sync the index of a stored table. A table that failed its key check is refused."""
     source = warehouse.variant_table(variant)
@@ -101,4 +101,4 @@ def create_index(
     if version.facts.get("ids_unique") is False and not allow_repeated_ids:
         raise DataCheckError(f"ids repeat in {source.path}, so they cannot be the primary key of an index")
     index = SearchIndex(warehouse, variant)
-    return index.create_or_sync(source.read(version.number), vectors, source_version=version.number)
+    return index.create_or_sync(source.read(version.number), vectors, source_version=version.number, **facts)

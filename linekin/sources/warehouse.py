@@ -56,3 +56,8 @@ class Warehouse:
     def dedupe(self) -> Table:
         """The collapsed table: one product per distinct text."""
         return self.table("dedupe")
+
+    @property
+    def vectors(self) -> Table:
+        """One vector per distinct text, all from one model."""
+        return self.table("vectors")

@@ -14,7 +14,7 @@ from linekin.operators.search_rows import is_indexable, search_rows, shifted_lin
 from linekin.plans.index import SearchIndex
 from linekin.sources.csv_parts import ACCEPTED, file_statuses, part_records
 from linekin.sources.scratch import materialize
-from linekin.sources.table import DELETED
+from linekin.sources.table import DELETED, Table
 from linekin.sources.warehouse import Warehouse
 from linekin.spec import FULL, TEXT
 from linekin.streaming.runner import Batch, run_available
@@ -22,7 +22,7 @@ from linekin.streaming.runner import Batch, run_available
 log = logging.getLogger(__name__)
 
 
-def stream_files_to_bronze(warehouse: Warehouse, files: DataFrame) -> None:
+def stream_files_to_bronze(warehouse: Warehouse, files: DataFrame) -> Table:
     """Append the records of arriving CSV parts to the bronze table, and the other files to 'rejected_files'."""
     rejected_files = warehouse.table("rejected_files")
 
@@ -35,9 +35,10 @@ def stream_files_to_bronze(warehouse: Warehouse, files: DataFrame) -> None:
             warehouse.bronze.append(part_records(batch.rows), **batch.stamp)
 
     run_available(warehouse, "files", files, write)
+    return warehouse.bronze
 
 
-def stream_lines_to_search_table(warehouse: Warehouse, lines: DataFrame) -> None:
+def stream_lines_to_search_table(warehouse: Warehouse, lines: DataFrame) -> Table:
     """Append arriving lines to the search table or the quarantine. The table's facts keep the running counts."""
     spec = warehouse.spec
     shifted, indexable = is_shifted(spec.score_col), is_indexable(spec)
@@ -58,9 +59,10 @@ def stream_lines_to_search_table(warehouse: Warehouse, lines: DataFrame) -> None
             log.info("appended to %s; in all %s", warehouse.full.path, counts)
 
     run_available(warehouse, "search_table", lines, write)
+    return warehouse.full
 
 
-def stream_lines_to_dedupe_table(warehouse: Warehouse, lines: DataFrame) -> None:
+def stream_lines_to_dedupe_table(warehouse: Warehouse, lines: DataFrame) -> Table:
     """Collapse each batch of lines and upsert the products it touches.
 
     A text never expires, so the state is the stored table itself and nothing piles up in executors.
@@ -78,9 +80,10 @@ def stream_lines_to_dedupe_table(warehouse: Warehouse, lines: DataFrame) -> None
         table.upsert(touched.withColumn(DELETED, F.lit(False)), [TEXT], ids_unique=None, **batch.stamp)
 
     run_available(warehouse, "dedupe_table", lines, write)
+    return table
 
 
-def stream_changes_to_index(warehouse: Warehouse, feed: DataFrame, vectors: DataFrame | None = None) -> None:
+def stream_changes_to_index(warehouse: Warehouse, feed: DataFrame, vectors: DataFrame | None = None) -> Table:
     """Apply a stream of line changes to the full index.
 
     The index remembers the last change of every id, so late, repeated and replayed ones do nothing and
@@ -88,3 +91,4 @@ def stream_changes_to_index(warehouse: Warehouse, feed: DataFrame, vectors: Data
     """
     index = SearchIndex(warehouse, FULL)
     run_available(warehouse, "index", feed, lambda batch: index.apply_feed(batch.rows, vectors))
+    return index.table
