@@ -46,6 +46,11 @@ def tier_token_sets(spec: MatchSpec) -> dict[str, Column]:
     return {tier.name: F.array_distinct(field_tokens(spec, tier.fields)) for tier in spec.tiers}
 
 
+def token_hashes(token_list: Column | str) -> Column:
+    """Tokens as 64-bit hashes, which are cheaper to shuffle and to intersect."""
+    return F.transform(token_list, lambda token: F.xxhash64(token))
+
+
 def jaccard(left: Column | str, right: Column | str) -> Column:
     """Shared elements over elements in either of two arrays without repeats; 0 if both are empty."""
     shared = F.size(F.array_intersect(left, right))

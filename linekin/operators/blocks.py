@@ -14,7 +14,7 @@ from linekin.operators.products import products
 from linekin.operators.search_rows import labelled
 from linekin.operators.set_similarity import SetSimilarity
 from linekin.operators.tiles import TILE_ROWS
-from linekin.operators.vector_search import as_neighbour_queries, nearest_in_groups, neighbour_lists
+from linekin.operators.vector_search import as_neighbour_queries, contenders, nearest_in_groups, neighbour_lists
 from linekin.sources.scratch import materialize
 from linekin.spec import DEFAULT_SPEC, TEXT, MatchSpec
 
@@ -120,5 +120,6 @@ def vector_neighbours(
     catalogue = with_vectors(products(rows, spec).select(spec.id_col, TEXT), vectors, spec, required=True)
     members = materialize(block_members(catalogue, rows, spec))
     queries = as_neighbour_queries(members, k, spec.block_fields)
-    matches = nearest_in_groups(queries, members, spec.block_fields, k + 1, spec, tile_rows)
+    items = contenders(members, spec.block_fields, k + 1, spec)
+    matches = nearest_in_groups(queries, items, spec.block_fields, spec, tile_rows)
     return neighbour_lists(matches.repartition("query_id").distinct(), k, spec)

@@ -15,9 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linekin.operators.joins import join_small
 from linekin.operators.kernels import as_lists, centre_closeness, cosines, unit_rows
 from linekin.operators.tiles import ranked_matches, scan_matches
-from linekin.operators.vector_search import COSINE_DECIMALS, as_neighbour_queries, nearest_in_groups, neighbour_lists
+from linekin.operators.vector_search import (
+    COSINE_DECIMALS,
+    as_neighbour_queries,
+    contenders,
+    nearest_in_groups,
+    neighbour_lists,
+)
 from linekin.sources.scratch import materialize
 from linekin.spec import DEDUPE, DEFAULT_SPEC, RANK, TEXT, VARIANT, VECTOR, MatchSpec
 
@@ -25,6 +32,7 @@ from linekin.spec import DEDUPE, DEFAULT_SPEC, RANK, TEXT, VARIANT, VECTOR, Matc
 MAX_CELLS = 500_000
 TARGET_RECALL = 0.96
 
+_CELL = ["cell_id"]
 _MAX_PASSES = 30
 _SETTLED_SHARE = 0.91
 _TRIAL_QUERIES = 400
@@ -143,16 +151,25 @@ def approximate_hits(
     queries: DataFrame, cells: Cells, members: DataFrame, probes: int, max_depth: int, spec: MatchSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """For each query (``query_id``, ``depth``, ``embedding``), the best members of the cells it probes."""
-    matches = nearest_in_groups(cells.probe(queries, probes, max_depth), members, ["cell_id"], max_depth, spec)
+    probing = cells.probe(queries, probes, max_depth)
+    visited = join_small(members, probing.select(*_CELL).distinct(), _CELL, "left_semi", other_rows=len(cells.sizes))
+    matches = nearest_in_groups(probing, visited.select(*_CELL, spec.id_col, TEXT, VECTOR), _CELL, spec)
     return ranked_matches(matches, [spec.id_col, TEXT], max_depth)
 
 
 def approximate_neighbours(points: DataFrame, spec: MatchSpec = DEFAULT_SPEC, k: int = 3) -> DataFrame:
-    """For each product in ``points``, ``k`` others from the whole catalogue, nearly always the nearest."""
+    """For each product in ``points``, ``k`` others from the whole catalogue, nearly always the nearest.
+
+    A product first searches its own cell. The other cells then report only what is at least as near as
+    the last place found there, which for most of them is nothing.
+    """
     points = materialize(points.select(spec.id_col, TEXT, VECTOR))
     cells = Cells.train(points, spec)
     members = materialize(cells.assign(points))
     trials = members.orderBy(F.xxhash64(TEXT)).limit(_TRIAL_QUERIES).select(VECTOR).toArrow()[VECTOR]
     probes = cells.probes_needed(members, unit_rows(trials), k + 1, skip=1) if len(trials) else 1
-    queries = cells.probe(as_neighbour_queries(members, k), probes, k + 1)
-    return neighbour_lists(nearest_in_groups(queries, members, ["cell_id"], k + 1, spec), k, spec)
+    queries, items = as_neighbour_queries(members, k, _CELL), contenders(members, _CELL, k + 1, spec)
+    at_home = ranked_matches(nearest_in_groups(queries, items, _CELL, spec), [], k + 1)
+    floors = at_home.where(f"{RANK} = depth").selectExpr("query_id", "score AS floor")
+    queries = queries.join(floors.hint("merge"), "query_id", "left").fillna({"floor": -1.0})
+    return neighbour_lists(nearest_in_groups(cells.probe(queries, probes, k + 1), items, _CELL, spec), k, spec)

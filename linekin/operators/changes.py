@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linekin.functions.cleaning import is_filled
-from linekin.operators.joins import join_small, join_spread
+from linekin.operators.joins import join_small
 from linekin.operators.ranking import first_rows
 from linekin.operators.reshape import stacked
 from linekin.operators.search_rows import clean_lines, is_indexable
@@ -46,13 +46,6 @@ def newer_than(patch: DataFrame, applied: DataFrame, spec: MatchSpec = DEFAULT_S
     return patch.join(last, spec.id_col, "left").where(F.isnull("last") | (stamp > F.col("last"))).drop("last")
 
 
-def patched(rows: DataFrame, patch: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
-    """``rows`` after a patch."""
-    patch = materialize(patch)
-    untouched = join_small(rows, patch.select(spec.id_col), [spec.id_col], "left_anti", other_rows=patch.count())
-    return untouched.unionByName(patch.where(f"NOT {DELETED}").select(*rows.columns))
-
-
 def touched_rows(rows: DataFrame, patch: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> tuple[DataFrame, DataFrame]:
     """The rows of the ids in a patch, before and after it. No other row can differ between the versions."""
     patch = materialize(patch)
@@ -94,17 +87,20 @@ def difference(old: DataFrame, new: DataFrame, spec: MatchSpec = DEFAULT_SPEC, r
     return written.unionByName(changes.where(DELETED), allowMissingColumns=True)
 
 
-def embedding_worklist(old: DataFrame, new: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
-    """The texts to 'embed', which are only in ``new``, and those to 'retire', which are only in ``old``."""
-    versions = stacked({"retire": old.select(TEXT, spec.id_col), "embed": new.select(TEXT, spec.id_col)}, "side")
+def embedding_worklist(rows: DataFrame, patch: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
+    """The texts to 'embed', which a patch brings to ``rows``, and those to 'retire', which it leaves unused."""
+    patch = materialize(patch)
+    replaced = patch.select(spec.id_col, F.lit("retire").alias("action")).distinct()
+    old = join_small(rows.select(spec.id_col, TEXT), replaced, [spec.id_col], "left", other_rows=patch.count())
+    new = patch.where(f"NOT {DELETED}").select(spec.id_col, TEXT, F.lit("embed").alias("action"))
     return (
-        versions.groupBy(TEXT)
+        old.fillna({"action": "keep"})
+        .unionByName(new)
+        .groupBy(TEXT)
         .agg(
-            F.min("side").alias("action"),
+            F.expr("if(min(action) = max(action), min(action), 'keep') AS action"),
             F.count("*").alias("line_count"),
             F.min(spec.id_col).alias("first_rec_id"),
-            F.expr("min(side) = max(side) AS in_one_version"),
         )
-        .where("in_one_version")
-        .drop("in_one_version")
+        .where("action != 'keep'")
     )

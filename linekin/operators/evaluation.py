@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linekin.errors import ConfigError, require_choice
+from linekin.functions.cleaning import blank_to_null
 from linekin.operators import scoring
 from linekin.operators.entries import with_tokens
 from linekin.operators.joins import join_small, join_spread
@@ -92,8 +93,14 @@ def ablation(
     """Rebuild the products without each named set of text fields, and measure keyword search on them.
 
     Stored vectors describe the full text, so they would say nothing about a shortened one. The sets
-    are searched side by side, as variants of one index.
+    are searched side by side, as variants of one index. The lines are read once: those that agree on
+    every text field agree on any subset, so each set starts from one line per combination.
     """
+    flags = (spec.gate.flag,) if spec.gate else ()
+    spec = replace(spec, filter_fields=flags)
+    least = F.min(spec.id_col).alias(spec.id_col), F.min(blank_to_null(spec.label_col)).alias(spec.label_col)
+    combinations = materialize(search_rows(lines, spec).groupBy(*spec.cleaned_fields).agg(*least))
+    lines = combinations.withColumn(spec.score_col, F.lit(None).cast("string"))
     catalogues = {}
     for name, dropped in dropped_fields.items():
         reduced = spec.without_text_fields(*dropped)

@@ -19,6 +19,7 @@ ROWS_PER_SLICE = 10_000
 # For joins where both sides repeat a key, so that the work grows with the square of its rows.
 PAIRED_ROWS_PER_SLICE = 500
 
+_ESTIMATE_MARGIN = 8
 _MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_SLICE = 20
 _SLICES_PER_PARTITION = 8
@@ -38,13 +39,14 @@ def join_spread(
     ``other`` are repeated once per salt. The sample only decides where work happens: the result is
     that of the plain join. ``rows`` is read twice, so materialize it if it took a shuffle to make.
 
-    Nothing needs spreading if Spark is going to broadcast ``other``. Its size estimate overlooks long
-    strings and exploded arrays; for such a side, ``shuffle`` rules the broadcast out.
+    Nothing needs spreading if ``other`` is so far below Spark's broadcast threshold that the join takes
+    no shuffle. Size estimates overlook exploded arrays; for such a side, ``shuffle`` rules that out.
     """
     require_choice("how", how, ("inner", "left", "left_semi", "left_anti"))
     keys = list(keys)
-    other = other.hint("merge") if shuffle else other
-    hot = _hot_keys(rows, keys, rows_per_slice) if shuffle or not _is_broadcast_by_spark(other) else []
+    if not shuffle and _is_tiny(other):
+        return rows.join(other, keys, how)
+    other, hot = other.hint("merge"), _hot_keys(rows, keys, rows_per_slice)
     if not hot:
         return rows.join(other, keys, how)
 
@@ -73,9 +75,10 @@ def join_small(
     return join_spread(rows, other, keys, how)
 
 
-def _is_broadcast_by_spark(side: DataFrame) -> bool:
+def _is_tiny(side: DataFrame) -> bool:
+    """Spark estimates sizes from compressed files, and repetitive text compresses well, hence the margin."""
     threshold = side.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * _ESTIMATE_MARGIN <= threshold
 
 
 def _hot_keys(rows: DataFrame, keys: list[str], rows_per_slice: int) -> list[tuple[int, int]]:

@@ -95,16 +95,20 @@ def weighted_overlaps(weights: Mapping[str, float]) -> Scorer:
 def best_matches(
     queries: pa.Table, items: pa.Table, scorer: Scorer, decimals: int, hit_columns: Sequence[str]
 ) -> pa.Table:
-    """Each query's ``depth`` best items that meet its ``conditions``, by rounded score, then ``hit_columns``."""
+    """Each query's ``depth`` best items that meet its ``conditions``, by rounded score, then ``hit_columns``.
+
+    Queries may have a ``floor``: a score below which items are known to be of no use.
+    """
     items = items.sort_by([(name, "ascending") for name in hit_columns], null_placement="at_start")
     depths, scale = np.asarray(queries["depth"]), 10**decimals
+    floors = np.asarray(queries["floor"]) if "floor" in queries.column_names else np.full(len(queries), -1.0)
     picks, exclusions = [(np.empty(0, int),) * 3], _exclusions(queries, items)
     for run, scores in scorer(queries, items) if len(queries) and len(items) else ():
         for row, masks in zip(scores, exclusions[run]):
             for mask in masks:
                 np.putmask(row, mask, -np.inf)
-        contenders = np.flatnonzero(scores >= _entry_bars(scores, depths[run])[:, None] - 1 / scale)
-        rows, columns = np.divmod(contenders, len(items))
+        bars = np.maximum(_entry_bars(scores, depths[run]), floors[run]) - 1 / scale
+        rows, columns = np.divmod(np.flatnonzero(scores >= bars[:, None]), len(items))
         points = _half_up(scores[rows, columns] * scale)
         order = np.argsort((rows << 40) - points, kind="stable")
         kept = order[_position_in_run(rows) < depths[run][rows]]
@@ -158,11 +162,11 @@ def local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _entry_bars(scores: np.ndarray, depths: np.ndarray) -> np.ndarray:
-    """Per row, a finite score that its ``depth`` best reach. The maxima of segments give one without a sort."""
+    """Per row, a score that its ``depth`` best reach. The maxima of segments give one without a sort."""
     width = scores.shape[1]
     starts = np.arange(0, width, max(1, width // (8 * int(depths.max()))))
     maxima = np.sort(np.maximum.reduceat(scores, starts, axis=1), axis=1)
-    return np.maximum(maxima[np.arange(len(scores)), np.maximum(len(starts) - depths, 0)], -2.0)
+    return maxima[np.arange(len(scores)), np.maximum(len(starts) - depths, 0)]
 
 
 def _half_up(values: np.ndarray) -> np.ndarray:

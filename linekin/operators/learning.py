@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linekin.functions.ratios import ratio, total
-from linekin.functions.text import field_tokens, jaccard, tier_token_sets
+from linekin.functions.text import field_tokens, jaccard, tier_token_sets, token_hashes
 from linekin.operators.joins import PAIRED_ROWS_PER_SLICE, join_spread
 from linekin.operators.search_rows import labelled
 from linekin.sources.scratch import materialize
@@ -47,7 +47,7 @@ class LogisticModel:
         if matching in (0, pair_count):
             odds = (matching + 1) / (pair_count - matching + 1)
             return cls(math.log(odds), dict.fromkeys(features, 0.0), pair_count, matching)
-        solver = LogisticRegression(weightCol="count", regParam=2 * WEIGHT_PENALTY, standardization=False)
+        solver = LogisticRegression(weightCol="count", regParam=2 * WEIGHT_PENALTY, standardization=False, tol=1e-5)
         model = solver.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(counts))
         return cls(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())), pair_count, matching)
 
@@ -73,7 +73,7 @@ def peers(catalogue: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
         F.col(TEXT).alias("text"),
         F.col(spec.label_col).alias("label"),
         F.col(spec.style_col).alias("style"),
-        *[F.transform(tokens, lambda token: F.xxhash64(token)).alias(name) for name, tokens in token_sets.items()],
+        *[token_hashes(tokens).alias(name) for name, tokens in token_sets.items()],
     )
     complete = labelled(catalogue, spec).dropna(subset=list(spec.peer_fields))
     return materialize(complete.select(*spec.peer_fields, product.alias("product")))

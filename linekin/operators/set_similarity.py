@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linekin.errors import ConfigError
-from linekin.functions.text import jaccard
+from linekin.functions.text import jaccard, token_hashes
 from linekin.operators import kernels
 from linekin.operators.joins import PAIRED_ROWS_PER_SLICE, join_spread
 from linekin.operators.tiles import tile_matches
@@ -39,7 +39,8 @@ class SetSimilarity:
         if threshold <= _SLACK:
             raise ConfigError("the threshold must be positive: at 0 every pair of a block qualifies")
         self._block, self._weights, self._threshold = list(block), dict(weights), threshold
-        self._records = materialize(records.withColumn("record_no", F.monotonically_increasing_id()))
+        numbers = {name: token_hashes(name) for name in weights}
+        self._records = materialize(records.withColumns({**numbers, "record_no": F.monotonically_increasing_id()}))
         self._open_tokens = materialize(self._find_open_tokens())
 
     def pairs(self) -> DataFrame:
@@ -55,15 +56,16 @@ class SetSimilarity:
         of them, they are scored in tiles, which give back only each record's best few.
         """
         pairs = self._scored_pairs(self._open_tokens.where(F.col("holders") <= crowd))
-        directions = [
-            F.struct(F.col(asker)[name_col].alias("query_id"), *[F.col(hit)[name].alias(name) for name in hit_columns])
-            for asker, hit in ("ab", "ba")
-        ]
-        matches = pairs.select(F.inline(F.array(*directions)), F.round("score", decimals).alias("score"))
+
+        def match(asker: Column, hit: Column) -> Column:
+            found = [hit[name].alias(name) for name in hit_columns]
+            return F.struct(asker[name_col].alias("query_id"), *found, F.round("score", decimals).alias("score"))
+
+        matches = pairs.select(F.inline(F.array(match(pairs.a, pairs.b), match(pairs.b, pairs.a))))
         crowded = self._open_tokens.where(F.col("holders") > crowd)
         if not crowded.where("is_leading").isEmpty():
             matches = matches.unionByName(self._tile_matches(crowded, name_col, hit_columns, k, decimals))
-        return matches.where(F.col("score") >= self._threshold).distinct()
+        return matches.where(F.col("score") >= self._threshold).repartition("query_id").distinct()
 
     def _find_open_tokens(self) -> DataFrame:
         """The open tokens of every record. Tokens that no other record of the block holds are left out."""
@@ -114,9 +116,8 @@ class SetSimilarity:
         """Leading holders of a token are compared with all its holders, the others with the leading ones."""
         led = join_spread(crowded, crowded.where("is_leading").select("token").distinct(), ["token"], "left_semi")
         holders = materialize(led.select("record_no", "token", "is_leading").join(self._records, "record_no"))
-        queries = holders.select(
-            "token", "is_leading", F.col(name_col).alias("query_id"), F.lit(k + 1).alias("depth"), *self._weights
-        )
+        queries = holders.select("token", "is_leading", F.col(name_col).alias("query_id"), *self._weights)
+        queries = queries.withColumns({"depth": F.lit(k + 1), "floor": F.lit(self._threshold)})
         audience = F.expr("explode(if(is_leading, array(true, false), array(true))) AS is_leading")
         items = holders.select("token", audience, *hit_columns, *self._weights)
         scorer = kernels.weighted_overlaps(self._weights)

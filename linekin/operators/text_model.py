@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linekin.functions.text import FRAGMENT_SEPARATOR, NAME_SEPARATOR, tokens
+from linekin.functions.text import FRAGMENT_SEPARATOR, NAME_SEPARATOR, token_hashes, tokens
 from linekin.operators.kernels import as_lists
 from linekin.spec import DEFAULT_SPEC, TEXT, VECTOR, MatchSpec
 
@@ -52,11 +52,11 @@ class TextModel:
         shared = rows.sparkSession.sparkContext.broadcast(np.sqrt(rarity))
 
         @F.arrow_udf("array<float>")
-        def fold(token_hashes: pa.Array) -> pa.Array:
-            hashes = pc.list_flatten(token_hashes).to_numpy()
-            starts = np.repeat(np.arange(len(token_hashes)) * DIMENSIONS, pc.list_value_length(token_hashes))
+        def fold(texts: pa.Array) -> pa.Array:
+            hashes = pc.list_flatten(texts).to_numpy()
+            starts = np.repeat(np.arange(len(texts)) * DIMENSIONS, pc.list_value_length(texts))
             weights, width = shared.value[hashes % 2**_BUCKET_BITS], DIMENSIONS // _QUARTERS
-            vectors = np.zeros((len(token_hashes), DIMENSIONS))
+            vectors = np.zeros((len(texts), DIMENSIONS))
             for quarter in range(_QUARTERS):
                 bits = hashes >> (_BUCKET_BITS + quarter * _QUARTER_BITS)
                 positions = starts + quarter * width + (bits >> 1) % width
@@ -64,8 +64,7 @@ class TextModel:
             vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
             return as_lists(vectors.astype(np.float32))
 
-        hashes = F.transform(_value_tokens(text_col, self.field_names), lambda token: F.xxhash64(token))
-        return rows.withColumn(VECTOR, fold(hashes))
+        return rows.withColumn(VECTOR, fold(token_hashes(_value_tokens(text_col, self.field_names))))
 
 
 def _value_tokens(text_col: str, field_names: tuple[str, ...]) -> Column:

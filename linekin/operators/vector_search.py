@@ -31,24 +31,22 @@ def join_by_vector(queries: DataFrame, entries: DataFrame, spec: MatchSpec) -> D
     return tile_matches(askers, items, [VARIANT], kernels.cosines, COSINE_DECIMALS, spec.hit_columns)
 
 
-def nearest_in_groups(
-    queries: DataFrame,
-    items: DataFrame,
-    on: Sequence[str],
-    max_depth: int,
-    spec: MatchSpec,
-    tile_rows: int = TILE_ROWS,
-) -> DataFrame:
-    """Candidate matches that include each query's ``depth`` nearest items in every group it is in.
+def contenders(items: DataFrame, on: Sequence[str], max_depth: int, spec: MatchSpec) -> DataFrame:
+    """The items that can appear in a list of ``max_depth`` within their group.
 
-    Items with one vector tie on every score, so only the first ``max_depth`` of them can be returned,
-    and the others are not compared at all.
+    Items with one vector tie on every score, so only the first ``max_depth`` of them ever can, and the
+    others need not be compared at all.
     """
     hit_columns = [spec.id_col, TEXT]
-    contenders = first_rows(items.select(*on, *hit_columns, VECTOR), [*on, VECTOR], hit_columns, max_depth)
-    return tile_matches(
-        queries, materialize(contenders.drop(RANK)), on, kernels.cosines, COSINE_DECIMALS, hit_columns, tile_rows
-    )
+    first = first_rows(items.select(*on, *hit_columns, VECTOR), [*on, VECTOR], hit_columns, max_depth)
+    return materialize(first.drop(RANK))
+
+
+def nearest_in_groups(
+    queries: DataFrame, items: DataFrame, on: Sequence[str], spec: MatchSpec, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Matches that include each query's ``depth`` nearest items in every group it is in."""
+    return tile_matches(queries, items, on, kernels.cosines, COSINE_DECIMALS, [spec.id_col, TEXT], tile_rows)
 
 
 def as_neighbour_queries(catalogue: DataFrame, k: int, keep: Sequence[str] = ()) -> DataFrame:

@@ -42,8 +42,8 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reembed_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts that the feed brings in, to embed, and those it removes, whose vectors can be retired."""
-    old = read_search_rows(spark, data_dir)
-    return changes.embedding_worklist(old, changes.patched(old, changes.feed_patch(_read_feed(spark, data_dir))))
+    patch = changes.feed_patch(_read_feed(spark, data_dir))
+    return changes.embedding_worklist(read_search_rows(spark, data_dir), patch)
 
 
 def _read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linekin.operators import cluster_profiles, sampling
+from linekin.operators.evaluation import evaluation_columns
 from linekin.operators.reshape import stacked
 from linekin.queries.inputs import read_both_variants, read_products, read_search_rows
+from linekin.sources.scratch import materialize
 from linekin.spec import DEDUPE, TEXT, VARIANT
 
 
@@ -52,7 +54,7 @@ def eligible_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 query rows that evaluations use, for each variant and population."""
-    return sampling.draw_sample(read_both_variants(spark, data_dir), 200)
+    return sampling.draw_sample(materialize(evaluation_columns(read_both_variants(spark, data_dir))), 200)
 
 
 def sample_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,9 +37,10 @@ def build_search_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_dedupe_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and return the collapsed table."""
+    """Store the search table, then build and return the collapsed table beside it."""
     warehouse = Warehouse.scratch(spark)
-    build.build_dedupe_table(warehouse, read_search_rows(spark, data_dir))
+    warehouse.full.overwrite(read_search_rows(spark, data_dir))
+    build.build_dedupe_table(warehouse)
     return warehouse.dedupe.read()
 
 
