@@ -9,7 +9,6 @@ import uuid
 from argparse import Namespace
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ from linekin.sources.csv_parts import read_part_files
 from linekin.sources.scratch import literal_rows
 from linekin.sources.table import Facts
 from linekin.sources.warehouse import DEFAULT_BASE_NAME, Warehouse
-from linekin.spec import DEDUPE, DEFAULT_SPEC, FULL, RANK, TEXT, VARIANT, VARIANTS, VECTOR, load_spec
+from linekin.spec import DEDUPE, DEFAULT_SPEC, FULL, RANK, TEXT, VARIANT, VARIANTS, load_spec
 from linekin.streaming import monitors, tables
 from linekin.streaming.runner import read_arrivals
 
@@ -82,7 +81,11 @@ def _ingest(warehouse: Warehouse, args: Namespace) -> Output:
 
 def _build_table(warehouse: Warehouse, args: Namespace) -> Output:
     """Clean the bronze table into the search table and the quarantine."""
-    return build.build_search_table(warehouse, on_malformed=args.on_malformed)
+    lines = warehouse.bronze.read()
+    if args.labels_path:
+        ingest.relabel(warehouse, lines, read_label_file(warehouse.spark, args.labels_path))
+        lines = warehouse.table("relabelled").read().select(*schemas.LINE_COLUMNS)
+    return build.build_search_table(warehouse, lines, args.on_malformed)
 
 
 def _repair(warehouse: Warehouse, args: Namespace) -> Output:
@@ -106,15 +109,13 @@ def _embed(warehouse: Warehouse, args: Namespace) -> Output:
 
 def _create_index(warehouse: Warehouse, args: Namespace) -> Output:
     """Create the index of the full or the collapsed table, or sync it with that table."""
-    warehouse, vectors = _with_vectors(warehouse, args.vectors_path)
-    model = None if args.vectors_path else warehouse.vectors.facts().get("model")
-    report = create_index(warehouse, args.variant, vectors, model=model)
+    report = create_index(warehouse, args.variant, _vectors(warehouse, args))
     return report | SearchIndex(warehouse, args.variant).store_keywords() if args.store_keywords else report
 
 
 def _run(warehouse: Warehouse, args: Namespace) -> Output:
     """Ingest, build the search table and create the full index, as one job that can be resumed."""
-    warehouse, vectors = _with_vectors(warehouse, args.vectors_path)
+    vectors = _vectors(warehouse, args)
     log.info("to resume this run after a stop, pass --run-id %s", args.run_id)
     results = chain.csv_to_index(warehouse, args.source_path, args.expected_rows, vectors, args.run_id, args.stop_after)
     return [result._asdict() for result in results]
@@ -127,9 +128,8 @@ def _merge_changes(warehouse: Warehouse, args: Namespace) -> Output:
 
 def _sync_index(warehouse: Warehouse, args: Namespace) -> Output:
     """Merge a Parquet change feed straight into the full index."""
-    warehouse, vectors = _with_vectors(warehouse, args.vectors_path)
     feed = _parquet(warehouse, args.changes_path, schemas.CHANGE_SCHEMA)
-    return SearchIndex(warehouse, FULL).apply_feed(feed, vectors)
+    return SearchIndex(warehouse, FULL).apply_feed(feed, _vectors(warehouse, args))
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> Output:
@@ -138,9 +138,8 @@ def _stream(warehouse: Warehouse, args: Namespace) -> Output:
     if args.target == "bronze":
         table = tables.stream_files_to_bronze(warehouse, read_part_files(spark.readStream, args.source_path))
     elif args.target == "index":
-        warehouse, vectors = _with_vectors(warehouse, args.vectors_path)
         feed = read_arrivals(spark, args.source_path, schemas.CHANGE_SCHEMA)
-        table = tables.stream_changes_to_index(warehouse, feed, vectors)
+        table = tables.stream_changes_to_index(warehouse, feed, _vectors(warehouse, args))
     else:
         run, schema = _PARQUET_STREAMS[args.target]
         table = run(warehouse, read_arrivals(spark, args.source_path, schema))
@@ -167,19 +166,16 @@ def _search(warehouse: Warehouse, args: Namespace) -> Output:
     filters = filters_from(allowed, warehouse.spec)
     request = (1, args.text, None, args.k, args.query_type, args.variant, filters, args.cluster)
     requests = literal_rows(warehouse.spark, [request], schemas.SEARCH_REQUEST_SCHEMA)
-    model = SearchIndex(warehouse, args.variant).table.facts().get("model")
-    if model and model == warehouse.vectors.facts().get("model"):
-        warehouse, _ = _with_vectors(warehouse, None)
-        requests = embed.stored_model(warehouse).embed(requests, "query_text")
-    elif args.query_type == ANN:
+    if args.query_type == ANN and not SearchIndex(warehouse, args.variant).table.version().facts["model"]:
         raise ConfigError("the model behind this index is not stored here; use answer with ready-made vectors")
-    return serve.answer_requests(warehouse, requests).drop("request_id").orderBy(RANK)
+    return serve.answer_requests(warehouse, serve.embed_requests(warehouse, requests)).drop("request_id").orderBy(RANK)
 
 
 def _answer(warehouse: Warehouse, args: Namespace) -> Output:
     """Answer a Parquet table of search requests into the answers table."""
-    requests, answers = _parquet(warehouse, args.requests_path, schemas.SEARCH_REQUEST_SCHEMA), warehouse.table("answers")
-    answers.overwrite(serve.answer_requests(warehouse, requests))
+    requests = _parquet(warehouse, args.requests_path, schemas.SEARCH_REQUEST_SCHEMA)
+    answers = warehouse.table("answers")
+    answers.overwrite(serve.answer_requests(warehouse, serve.embed_requests(warehouse, requests)))
     return {"table": answers.path}
 
 
@@ -198,7 +194,8 @@ def _samples(warehouse: Warehouse, args: Namespace) -> Output:
 
 def _lookup(warehouse: Warehouse, args: Namespace) -> Output:
     """Find products by part of a style or vendor name."""
-    request = literal_rows(warehouse.spark, [(1, args.style, args.vendor, args.max_rows)], schemas.LOOKUP_REQUEST_SCHEMA)
+    terms = (1, args.style, args.vendor, args.max_rows)
+    request = literal_rows(warehouse.spark, [terms], schemas.LOOKUP_REQUEST_SCHEMA)
     return browse.look_up(request, warehouse.dedupe.read(), warehouse.spec).drop("lookup_id").orderBy(RANK)
 
 
@@ -212,14 +209,8 @@ def _browse(warehouse: Warehouse, args: Namespace) -> Output:
     return serve.browse_table(warehouse, args.name, args.offset, args.limit).orderBy("row_position")
 
 
-def _with_vectors(warehouse: Warehouse, path: str | None) -> tuple[Warehouse, DataFrame | None]:
-    """The vectors at ``path``, else any that the warehouse holds, with a warehouse that expects their size."""
-    if path:
-        return warehouse, warehouse.spark.read.parquet(path)
-    vectors = warehouse.vectors.read() if warehouse.vectors.exists() else None
-    if vectors is None or (first := vectors.first()) is None:
-        return warehouse, None
-    return replace(warehouse, spec=replace(warehouse.spec, vector_size=len(first[VECTOR]))), vectors
+def _vectors(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
+    return warehouse.spark.read.parquet(args.vectors_path) if args.vectors_path else None
 
 
 def _parquet(warehouse: Warehouse, path: str, schema: str) -> DataFrame:
@@ -262,7 +253,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--csv-path", help="also write the extract as CSV to this new folder")
 
     command("ingest", _ingest, csv)
-    command("build-table", _build_table)("--on-malformed", choices=MALFORMED_MODES, default=QUARANTINE)
+
+    option = command("build-table", _build_table)
+    option("--on-malformed", choices=MALFORMED_MODES, default=QUARANTINE)
+    option("--labels-path", help="take the labels from this CSV file; streamed parts have none of their own")
+
     command("repair", _repair)
     command("build-dedupe", _build_dedupe)
     command("embed", _embed)("--model", help="onnx:FOLDER or trigrams:SIZE")

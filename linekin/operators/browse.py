@@ -34,9 +34,8 @@ def look_up(requests: DataFrame, catalogue: DataFrame, spec: MatchSpec = DEFAULT
     sizes = matches.groupBy(*cluster).agg(F.count("*").alias("cluster_distinct_texts"))
     contenders = first_rows(matches, cluster, order, MAX_LOOKUP_ROWS).join(sizes, cluster)
     ranked = first_rows(contenders, ["lookup_id"], [F.desc("cluster_distinct_texts"), *order], MAX_LOOKUP_ROWS)
-    return ranked.where(f"{RANK} <= max_rows").select(
-        "lookup_id", RANK, spec.id_col, spec.label_col, *spec.style_key, TEXT, "source_row_count", "cluster_distinct_texts"
-    )
+    product = [spec.id_col, spec.label_col, *spec.style_key, TEXT, "source_row_count"]
+    return ranked.where(f"{RANK} <= max_rows").select("lookup_id", RANK, *product, "cluster_distinct_texts")
 
 
 def page_order(spec: MatchSpec = DEFAULT_SPEC) -> list[str]:

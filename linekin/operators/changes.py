@@ -34,7 +34,8 @@ def feed_patch(feed: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
     A rejected image still removes the id's old rows: they no longer describe the line.
     """
     valid = feed.where(is_filled(spec.id_col) & F.col("change_type").isin(*CHANGE_TYPES))
-    state = F.when(F.col("change_type") == "delete", "deleted").when(is_indexable(spec), "indexed").otherwise("rejected")
+    is_delete = F.col("change_type") == "delete"
+    state = F.when(is_delete, "deleted").when(is_indexable(spec), "indexed").otherwise("rejected")
     latest = latest_per_id(valid, spec).withColumn("entry_state", state)
     return clean_lines(latest, spec, carry=list(FEED_NOTES)).withColumn(DELETED, F.expr("entry_state != 'indexed'"))
 
@@ -57,13 +58,14 @@ def difference(old: DataFrame, new: DataFrame, spec: MatchSpec = DEFAULT_SPEC, r
     """The patch that turns ``old`` into ``new``. With ``repeats``, a changed number of copies is a change.
 
     Each row also tells the id's ``change_kind``, its ``old_text`` and ``new_text``, and whether it
-    ``needs_embedding``.
+    ``needs_embedding``. Rows are compared by a hash, so only ids and texts are shuffled.
     """
-    versions = stacked({"old": old.select(*new.columns), "new": new}, "version")
-    counted = materialize(
-        versions.groupBy(*new.columns).agg(
-            F.expr("count_if(version = 'old') AS old_copies"), F.expr("count_if(version = 'new') AS new_copies")
-        )
+    # The hash function skips nulls, so a value moving to a neighbouring column needs the null flags to show.
+    content = F.xxhash64(*[part for name in new.columns for part in (F.isnull(name), name)])
+    counted = (
+        stacked({"old": old.select(*new.columns), "new": new}, "version")
+        .groupBy(spec.id_col, TEXT, content)
+        .agg(F.expr("count_if(version = 'old') AS old_copies"), F.expr("count_if(version = 'new') AS new_copies"))
     )
     differs = "old_copies != new_copies" if repeats else "old_copies = 0 OR new_copies = 0"
     changes = materialize(

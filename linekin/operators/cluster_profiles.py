@@ -61,9 +61,10 @@ def slot_distribution(rows: DataFrame, spec: MatchSpec = DEFAULT_SPEC, largest_k
 
 def style_purity(rows: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
     """One row on vendor plus style as an identity: the clusters it solves alone, and those it would merge."""
-    overlaps = labelled(rows, spec).groupBy(F.col(spec.label_col).alias("label"), vendor_style_number(spec).alias("vsn"))
     groups = (
-        overlaps.count()
+        labelled(rows, spec)
+        .groupBy(F.col(spec.label_col).alias("label"), vendor_style_number(spec).alias("vsn"))
+        .count()
         .groupingSets([["label"], ["vsn"]], "label", "vsn")
         .agg(F.sum("count").alias("lines"), F.count("*").alias("partners"))
     )

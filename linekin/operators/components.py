@@ -1,4 +1,4 @@
-"""Connected components, by repeated contraction.
+"""Connected components, by shrinking the graph level by level.
 
 Every task joins up its own share of the links and names a root for each node it saw. A node that got
 different roots in different tasks links those roots, which gives a graph with fewer nodes and fewer

@@ -60,20 +60,25 @@ def evaluation_columns(entries: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> Da
     return entries.select(VARIANT, *spec.hit_columns, *spec.style_key, *searchable)
 
 
-def evaluate(entries: DataFrame, settings: Evaluation, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
-    """One row of settings and metrics per variant and query type; all zeros where no row is eligible.
+def query_scores(entries: DataFrame, settings: Evaluation, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
+    """Search with every sampled entry, and score its list.
 
     ``entries`` is scanned several times, so pass a stored index or a materialized table.
     """
+    log.info("evaluating %s", settings)
     entries = entries.where(F.col(VARIANT).isin(*settings.variants))
     queries = materialize(_sampled_queries(entries, settings, spec))
     if queries.isEmpty():
         log.warning("no row is eligible: no cluster qualifies for %s", settings)
-    log.info("evaluating %s", settings)
-    hits = search(queries, entries, spec)
-    found = hits.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct(RANK, *spec.hit_columns))).alias("hits"))
+    in_rank_order = F.sort_array(F.collect_list(F.struct(RANK, *spec.hit_columns)))
+    found = search(queries, entries, spec).groupBy("query_id").agg(in_rank_order.alias("hits"))
     lists = queries.join(found, "query_id", "left").withColumn("hits", F.coalesce("hits", F.array()))
-    scores = scoring.score(scoring.judge(lists, spec, settings.distinct_texts), settings.k)
+    return scoring.score(scoring.judge(lists, spec, settings.distinct_texts), settings.k)
+
+
+def evaluate(entries: DataFrame, settings: Evaluation, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
+    """``query_scores`` as one row of settings and metrics per variant and query type; zeros without queries."""
+    scores = query_scores(entries, settings, spec)
     runs = literal_rows(
         entries.sparkSession,
         [

@@ -43,7 +43,7 @@ def with_conditions(requests: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> Data
             c -> size(c.allowed) > 0
         )"""
     )
-    unknown = F.exists(CONDITIONS, lambda condition: ~condition["field_name"].isin(*spec.filter_fields).eqNullSafe(True))
+    unknown = F.exists(CONDITIONS, lambda each: ~each["field_name"].isin(*spec.filter_fields).eqNullSafe(True))
     return requests.withColumn(CONDITIONS, F.coalesce(tidied, F.array())).withColumn("rejected", unknown)
 
 

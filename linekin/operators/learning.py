@@ -99,7 +99,8 @@ def matcher_features(spec: MatchSpec = DEFAULT_SPEC) -> dict[str, Column]:
         "style_likeness": 1 - F.levenshtein("a.style", "b.style") / F.expr("greatest(len(a.style), len(b.style))"),
     }
     return {
-        name: F.coalesce(F.rint(value * _FEATURE_STEPS) / _FEATURE_STEPS, F.lit(0.0)) for name, value in features.items()
+        name: F.coalesce(F.rint(value * _FEATURE_STEPS) / _FEATURE_STEPS, F.lit(0.0))
+        for name, value in features.items()
     }
 
 

@@ -17,6 +17,7 @@ from linekin.spec import DEFAULT_SPEC, TEXT, MatchSpec
 
 DEFAULT_K = 3
 METRIC_DECIMALS = 4
+SCORE_COLUMNS = ("returned", "matched", "siblings", "slots_available", "precision_at_k", "hit", "self_returned")
 
 
 def verdicts(spec: MatchSpec = DEFAULT_SPEC, distinct_texts: bool = False) -> Column:
@@ -38,10 +39,14 @@ def repeats_earlier_hit(hit: Column, position: Column) -> Column:
     return (F.array_position(f"hits.{TEXT}", hit[TEXT]) <= position).eqNullSafe(True)
 
 
+def found_itself(spec: MatchSpec = DEFAULT_SPEC) -> Column:
+    """True if any hit has the query's id. A line that cannot retrieve itself betrays a stale index."""
+    return F.array_contains(F.col("hits")[spec.id_col], F.col(spec.id_col)).eqNullSafe(True)
+
+
 def judge(lists: DataFrame, spec: MatchSpec = DEFAULT_SPEC, distinct_texts: bool = False) -> DataFrame:
-    """Replace ``hits`` by ``verdicts`` and by ``self_returned``, whose absence betrays a stale index."""
-    found_itself = F.array_contains(F.col("hits")[spec.id_col], F.col(spec.id_col)).eqNullSafe(True)
-    judged = lists.withColumns({"verdicts": verdicts(spec, distinct_texts), "self_returned": found_itself})
+    """Replace ``hits`` by ``verdicts`` and ``self_returned``."""
+    judged = lists.withColumns({"verdicts": verdicts(spec, distinct_texts), "self_returned": found_itself(spec)})
     return judged.drop("hits")
 
 

@@ -86,7 +86,7 @@ def request_queries(requests: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> Data
     """
     return with_conditions(requests, spec).where("NOT rejected").select(
         F.col("request_id").alias("query_id"),
-        F.expr(f"if({VARIANT} = '{FULL}', '{FULL}', '{DEDUPE}') AS {VARIANT}"),
+        requested_variant().alias(VARIANT),
         F.expr(f"if(query_type = '{ANN}', '{ANN}', '{HYBRID}') AS query_type"),
         F.expr(f"nvl(top_k, {DEFAULT_TOP_K}) AS k"),
         tokens("query_text").alias(TOKENS),
@@ -95,6 +95,11 @@ def request_queries(requests: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> Data
     )
 
 
+def requested_variant() -> Column:
+    """The variant that a request searches: the collapsed one, unless it asks for exactly 'full'."""
+    return F.when(F.col(VARIANT) == FULL, FULL).otherwise(DEDUPE)
+
+
 def rejected_requests(requests: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
     """The requests that filter on an unknown field, with the fields in question."""
     known = F.lit(list(spec.filter_fields)).cast("array<string>")

@@ -160,8 +160,9 @@ def _signatures(styles: DataFrame) -> DataFrame:
         styles.where(length > _SHORT_STYLE_LENGTH)
         .withColumn("width", F.explode(F.sequence(_third(length - MAX_EDITS), _third(length))))
         .selectExpr("*", "explode(sequence(0, 2)) AS part")
-        .selectExpr("*", f"explode(sequence(greatest(part * width - {MAX_EDITS}, 0), part * width + {MAX_EDITS})) AS at")
-        .selectExpr("vendor", "style", "xxhash64(vendor, part, substr(style, at + 1, width)) AS signature")
+        .selectExpr("*", f"explode(sequence(part * width - {MAX_EDITS}, part * width + {MAX_EDITS})) AS start")
+        .where("start >= 0")
+        .selectExpr("vendor", "style", "xxhash64(vendor, part, substr(style, start + 1, width)) AS signature")
     )
     return deleted.union(thirds)
 

@@ -45,7 +45,11 @@ def csv_to_index(
     """
     require_choice("stop_after", stop_after, TASKS)
 
-    bronze = _once(warehouse.bronze, lambda stamp: ingest_csv(warehouse, source_path, expected_rows, **stamp), run_id=run_id)
+    bronze = _once(
+        warehouse.bronze,
+        lambda stamp: ingest_csv(warehouse, source_path, expected_rows, **stamp),
+        run_id=run_id,
+    )
     results = [TaskResult(1, INGEST, SUCCEEDED, bronze["rows"], bronze["rows"])]
     if stop_after == INGEST:
         return results
@@ -56,7 +60,7 @@ def csv_to_index(
         source_version=warehouse.bronze.version().number,
         roles=repr(warehouse.spec),
     )
-    status = SUCCEEDED if built["ids_unique"] else FAILED
+    status = FAILED if built["ids_unique"] is False else SUCCEEDED
     results.append(TaskResult(2, BUILD, status, built["bronze"], built["indexable"], built["quarantined"]))
     if stop_after == BUILD:
         return results

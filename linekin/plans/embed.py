@@ -58,9 +58,9 @@ def embed_pending(
     return table.read()
 
 
-def stored_model(warehouse: Warehouse) -> TextModel | PretrainedModel:
-    """The model that made the vector table, so that queries and new texts embed alike."""
-    name = warehouse.vectors.version().facts["model"]
+def stored_model(warehouse: Warehouse, name: str | None = None) -> TextModel | PretrainedModel:
+    """The named model or the one that made the vector table, so that queries and new texts embed alike."""
+    name = name or warehouse.vectors.version().facts["model"]
     return _fitted_model(warehouse, int(name.removeprefix(_FITTED))) if name.startswith(_FITTED) else model_named(name)
 
 

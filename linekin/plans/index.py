@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,20 +17,33 @@ from linekin.plans.build import key_check
 from linekin.plans.sync import merge_feed
 from linekin.sources.table import DELETED, Facts
 from linekin.sources.warehouse import Warehouse
-from linekin.spec import TOKENS, VARIANT
+from linekin.spec import TOKENS, VARIANT, VECTOR
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class _VectorSource:
+    """Vectors for an index. ``model`` is set if the warehouse made them, and so can embed queries alike."""
+
+    vectors: DataFrame | None
+    size: int
+    model: str | None = None
+
+    @property
+    def facts(self) -> Facts:
+        return {"vector_size": self.size, "model": self.model}
+
+
 class SearchIndex:
     """One entry per row: id, label, text, text and filter fields, vector and tokens.
 
     The index is *ready* once it is completely written and its ids are unique. Wherever ``vectors`` is
-    ``None``, entries get no vector and are found by keywords only.
+    left out, those of the warehouse are used; if it has none, entries are found by keywords only.
     """
 
     def __init__(self, warehouse: Warehouse, variant: str) -> None:
-        self.variant, self.spec = variant, warehouse.spec
+        self.warehouse, self.variant, self.spec = warehouse, variant, warehouse.spec
         self.table = warehouse.variant_table(variant, "index")
         self.postings = warehouse.variant_table(variant, "index", "postings")
         self.terms = warehouse.variant_table(variant, "index", "terms")
@@ -43,29 +58,33 @@ class SearchIndex:
             raise DataCheckError(f"{self.table.path} is not ready: it is absent, or its ids repeat")
         return self.table.read().withColumn(VARIANT, F.lit(self.variant))
 
-    def create_or_sync(self, rows: DataFrame, vectors: DataFrame | None, **facts) -> Facts:
-        """Create the index of ``rows``; if it exists, write just the entries that differ from it."""
-        wanted = index_entries(rows, vectors, self.spec)
-        if self.table.exists():
-            patch = difference(self.table.read(), wanted, self.spec, repeats=True)
+    def create_or_sync(self, rows: DataFrame, vectors: DataFrame | None = None, **facts) -> Facts:
+        """Create the index of ``rows``; if it exists with the same columns, write just the entries that differ."""
+        source = self._vector_source(vectors)
+        wanted, facts = self._as_entries(rows, source), facts | source.facts
+        stored = self.table.read() if self.table.exists() else None
+        if stored is not None and sorted(stored.dtypes) == sorted(wanted.dtypes):
+            patch = difference(stored, wanted, self.spec, repeats=True)
             report = self._upsert(patch.select(*wanted.columns, DELETED), **facts)
         else:
             report = self.table.overwrite(wanted, self._readiness, action="created", **facts).facts
         log.info("%s %s: %s", report["action"], self.table.path, report)
         return report
 
-    def apply_patch(self, patch: DataFrame, vectors: DataFrame | None) -> Facts:
+    def apply_patch(self, patch: DataFrame, vectors: DataFrame | None = None) -> Facts:
         """Sync from a patch of search rows, such as the one that ``write_row_changes`` stores."""
-        return self._upsert(index_entries(patch, vectors, self.spec, carry=[DELETED]))
+        source = self._compatible_source(vectors)
+        return self._upsert(self._as_entries(patch, source, [DELETED]), **source.facts)
 
-    def apply_feed(self, feed: DataFrame, vectors: DataFrame | None) -> Facts:
+    def apply_feed(self, feed: DataFrame, vectors: DataFrame | None = None) -> Facts:
         """Sync from a feed of line changes. That leaves one entry per changed id, so a ready index stays so."""
-        ready = self.is_ready or not self.table.exists()
+        source, ready = self._compatible_source(vectors), self.is_ready or not self.table.exists()
+        facts = {"action": "synced", "ready": ready, "entries": None, **source.facts}
 
         def as_entries(patch: DataFrame) -> DataFrame:
-            return index_entries(patch, vectors, self.spec, carry=[DELETED, *FEED_NOTES])
+            return self._as_entries(patch, source, [DELETED, *FEED_NOTES])
 
-        report = merge_feed(self.table, feed, self.spec, as_entries, action="synced", ready=ready, entries=None)
+        report = merge_feed(self.table, feed, self.spec, as_entries, **facts)
         return report if ready else self.table.record(**self._readiness(self.table.read())).facts
 
     def store_keywords(self) -> Facts:
@@ -83,6 +102,22 @@ class SearchIndex:
         is_current = self.terms.facts().get("entries_version") == self.table.version().number
         return self.terms.read() if is_current else None
 
+    def _vector_source(self, vectors: DataFrame | None) -> _VectorSource:
+        own = self.warehouse.vectors
+        if vectors is None and own.exists() and (first := own.read().first()):
+            return _VectorSource(own.read(), len(first[VECTOR]), own.facts()["model"])
+        return _VectorSource(vectors, self.spec.vector_size)
+
+    def _compatible_source(self, vectors: DataFrame | None) -> _VectorSource:
+        """Cosines between the vectors of two models mean nothing, so a partial sync may not mix them."""
+        source = self._vector_source(vectors)
+        if self.table.exists() and not source.facts.items() <= self.table.facts().items():
+            raise DataCheckError(f"{self.table.path} holds vectors of another model; sync all of it first")
+        return source
+
+    def _as_entries(self, rows: DataFrame, source: _VectorSource, carry: Sequence[str] = ()) -> DataFrame:
+        return index_entries(rows, source.vectors, replace(self.spec, vector_size=source.size), carry)
+
     def _upsert(self, patch: DataFrame, **facts) -> Facts:
         self.table.upsert(patch, [self.spec.id_col], action="synced", ready=False)
         return self.table.record(**self._readiness(self.table.read()), **facts).facts
@@ -93,7 +128,7 @@ class SearchIndex:
 
 
 def create_index(
-    warehouse: Warehouse, variant: str, vectors: DataFrame | None, allow_repeated_ids: bool = False, **facts
+    warehouse: Warehouse, variant: str, vectors: DataFrame | None = None, allow_repeated_ids: bool = False
 ) -> Facts:
     """Create or sync the index of a stored table. A table that failed its key check is refused."""
     source = warehouse.variant_table(variant)
@@ -101,4 +136,4 @@ def create_index(
     if version.facts.get("ids_unique") is False and not allow_repeated_ids:
         raise DataCheckError(f"ids repeat in {source.path}, so they cannot be the primary key of an index")
     index = SearchIndex(warehouse, variant)
-    return index.create_or_sync(source.read(version.number), vectors, source_version=version.number, **facts)
+    return index.create_or_sync(source.read(version.number), vectors, source_version=version.number)

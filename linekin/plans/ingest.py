@@ -66,7 +66,8 @@ def _write_labelled(warehouse: Warehouse, suffix: str, lines: DataFrame, label_f
 
     def count_labels(written: DataFrame) -> Facts:
         rows, labelled, clusters = written.agg(F.count("*"), F.count(label), F.count_distinct(label)).first()
-        return {"rows": _expect("rows after labelling", rows, lines.count()), "labelled": labelled, "clusters": clusters}
+        _expect("rows after labelling", rows, lines.count())
+        return {"rows": rows, "labelled": labelled, "clusters": clusters}
 
     table = warehouse.table(suffix)
     report = table.overwrite(attach_labels(lines, label_file, warehouse.spec), count_labels, **facts).facts

@@ -32,7 +32,8 @@ def resolve(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 def train_pair_matcher(warehouse: Warehouse, catalogue: DataFrame) -> DataFrame:
     """Train on three quarters of the vendors, store the model with its quality on the rest, and score those."""
     spec = warehouse.spec
-    members, features, held_out = learning.peers(catalogue, spec), learning.matcher_features(spec), learning.is_held_out(spec)
+    members = learning.peers(catalogue, spec)
+    features, held_out = learning.matcher_features(spec), learning.is_held_out(spec)
     model = LogisticModel.fit(learning.peer_pairs(members.where(~held_out), features, spec), list(features))
     predictions = learning.peer_pairs(members.where(held_out), features, spec).select(
         *learning.PAIR_COLUMNS, model.probability().alias("match_probability")

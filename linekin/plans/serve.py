@@ -3,36 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linekin.errors import require_choice
 from linekin.operators.browse import DEFAULT_PAGE_ROWS, page
 from linekin.operators.evaluation import Evaluation, evaluate
-from linekin.operators.search import report_rejected, request_queries, search, with_cluster_match
+from linekin.operators.search import report_rejected, request_queries, requested_variant, search, with_cluster_match
+from linekin.plans.embed import stored_model
 from linekin.plans.index import SearchIndex
 from linekin.sources.warehouse import Warehouse
-from linekin.spec import DEDUPE, FULL, VARIANT, VARIANTS
+from linekin.spec import DEDUPE, FULL
 
 BROWSABLE_TABLES = ("bronze", "quarantine", FULL, DEDUPE)
 
 
 def answer_requests(warehouse: Warehouse, requests: DataFrame, require_ready: bool = True) -> DataFrame:
     """Answer each request from the stored index of its variant, marking hits from the expected cluster."""
-    spec = warehouse.spec
-    report_rejected(requests, spec)
-    queries = request_queries(requests, spec)
-    indexes = [SearchIndex(warehouse, variant) for variant in VARIANTS]
-    needed = [
-        index for index in indexes if index.is_ready or not queries.where(queries[VARIANT] == index.variant).isEmpty()
-    ] or indexes
-    entries = _union([index.entries(require_ready) for index in needed])
-    stored = [index.stored_term_weights() for index in needed]
-    hits = search(queries, entries, spec, None if None in stored else _union(stored))
+    report_rejected(requests, warehouse.spec)
+    indexes = _requested_indexes(warehouse, requests)
+    entries = _union([index.entries(require_ready) for index in indexes])
+    spec = replace(warehouse.spec, vector_size=_shared_fact(indexes, "vector_size"))
+    stored = [index.stored_term_weights() for index in indexes]
+    hits = search(request_queries(requests, spec), entries, spec, None if None in stored else _union(stored))
     return with_cluster_match(hits, requests, spec).withColumnRenamed("query_id", "request_id")
 
 
+def embed_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """Set each request's vector from its text, if the model behind the requested indexes is stored here."""
+    model = _shared_fact(_requested_indexes(warehouse, requests), "model")
+    return stored_model(warehouse, model).embed(requests, "query_text") if model else requests
+
+
 def evaluate_index(warehouse: Warehouse, settings: Evaluation, require_ready: bool = True) -> DataFrame:
     """Measure the stored indexes: one row of settings and metrics per variant and query type."""
     entries = _union([SearchIndex(warehouse, variant).entries(require_ready) for variant in settings.variants])
@@ -45,5 +51,17 @@ def browse_table(warehouse: Warehouse, name: str, offset: int = 0, limit: int =
     return page(getattr(warehouse, name).read(), offset, limit, warehouse.spec)
 
 
+def _requested_indexes(warehouse: Warehouse, requests: DataFrame) -> list[SearchIndex]:
+    (variants,) = requests.agg(F.collect_set(requested_variant())).first()
+    return [SearchIndex(warehouse, variant) for variant in sorted(variants) or [DEDUPE]]
+
+
+def _shared_fact(indexes: Sequence[SearchIndex], name: str) -> Any:
+    values = {index.table.version().facts[name] for index in indexes}
+    if len(values) > 1:
+        raise DataCheckError(f"the requested indexes differ in {name}, so one request vector cannot serve both")
+    return values.pop()
+
+
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

@@ -72,9 +72,11 @@ def refresh_dedupe_table(warehouse: Warehouse) -> Facts:
 
     before, after = touched_rows(warehouse.full.read(reflected), warehouse.full.history(since=reflected), spec)
     texts = materialize(before.select(TEXT).union(after.select(TEXT)).distinct())
-    report = {"source_version": source.number, "touched_products": texts.count()}
-    rows = join_small(warehouse.full.read(source.number), texts, [TEXT], "left_semi", other_rows=report["touched_products"])
-    patch = texts.join(collapse(materialize(rows), spec), TEXT, "left").withColumn(DELETED, F.isnull("source_row_count"))
+    text_count = texts.count()
+    current = warehouse.full.read(source.number)
+    rows = materialize(join_small(current, texts, [TEXT], "left_semi", other_rows=text_count))
+    patch = texts.join(collapse(rows, spec), TEXT, "left").withColumn(DELETED, F.isnull("source_row_count"))
+    report = {"source_version": source.number, "touched_products": text_count}
     warehouse.dedupe.upsert(patch, [TEXT], ids_unique=source.facts.get("ids_unique") or None, **report)
     log.info("refreshed %s: %s", warehouse.dedupe.path, report)
     return report

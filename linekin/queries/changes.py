@@ -16,8 +16,8 @@ from linekin.spec import DEFAULT_SPEC, FULL, TEXT
 def sync_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the full index, merge the feed into it, and return its search columns."""
     index = SearchIndex(Warehouse.scratch(spark), FULL)
-    index.create_or_sync(read_search_rows(spark, data_dir), vectors=None)
-    index.apply_feed(_read_feed(spark, data_dir), vectors=None)
+    index.create_or_sync(read_search_rows(spark, data_dir))
+    index.apply_feed(_read_feed(spark, data_dir))
     return index.table.read().select(*DEFAULT_SPEC.search_columns)
 
 

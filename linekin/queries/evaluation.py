@@ -10,12 +10,12 @@ from linekin.operators.evaluation import SETTING_COLUMNS, Evaluation, evaluate,
 from linekin.operators.reshape import stacked
 from linekin.operators.sampling import MULTI_VSN
 from linekin.operators.search import ANN, HYBRID
-from linekin.plans import build, index, serve
+from linekin.plans import build, embed, index, serve
 from linekin.queries.inputs import read_both_variants, read_lines, read_products, read_search_rows, read_vectors
 from linekin.sources.inputs import read_input
 from linekin.sources.scratch import materialize
 from linekin.sources.warehouse import Warehouse
-from linekin.spec import DEDUPE, FULL, VARIANT, VARIANTS
+from linekin.spec import DEDUPE, FULL, TEXT, VARIANT, VARIANTS
 
 # Each set of text fields to try, by the fields it leaves out.
 FIELD_SETS = {
@@ -28,9 +28,13 @@ FIELD_SETS = {
 
 def evaluate_full_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall at 3 of vector search on the full table, with the default settings."""
-    rows = with_vectors(read_search_rows(spark, data_dir), read_vectors(spark, data_dir))
-    entries = materialize(evaluation_columns(stacked({FULL: rows}, VARIANT)))
-    return evaluate(entries, Evaluation()).drop(*SETTING_COLUMNS)
+    return evaluate(_full_entries(spark, data_dir), Evaluation()).drop(*SETTING_COLUMNS)
+
+
+def evaluation_query_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default evaluation query by query, counting each text once per list, to see which lines fail."""
+    scores = evaluation.query_scores(_full_entries(spark, data_dir), Evaluation(distinct_texts=True))
+    return scores.select("sample_no", "rec_id", TEXT, *scoring.SCORE_COLUMNS)
 
 
 def evaluate_dedupe_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +46,14 @@ def evaluate_dedupe_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     return serve.evaluate_index(warehouse, settings, require_ready=False).drop(*SETTING_COLUMNS)
 
 
+def evaluate_fitted_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vector and hybrid search among the products with vectors fitted here, in place of an outside model's."""
+    warehouse, catalogue = Warehouse.scratch(spark), materialize(read_products(spark, data_dir))
+    embed.fit_and_embed(warehouse, catalogue)
+    index.SearchIndex(warehouse, DEDUPE).create_or_sync(catalogue)
+    return serve.evaluate_index(warehouse, Evaluation((DEDUPE,), (ANN, HYBRID), MULTI_VSN), require_ready=False)
+
+
 def compare_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full and the collapsed table side by side, by vector and by hybrid search."""
     rows = with_tokens(with_vectors(read_both_variants(spark, data_dir), read_vectors(spark, data_dir)))
@@ -62,9 +74,7 @@ def exact_key_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of every logged result list whose asking line has a label."""
-    return scoring.score(_judged_responses(spark, data_dir)).select(
-        "response_id", "returned", "matched", "siblings", "slots_available", "precision_at_k", "hit", "self_returned"
-    )
+    return scoring.score(_judged_responses(spark, data_dir)).select("response_id", *scoring.SCORE_COLUMNS)
 
 
 def response_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,5 +93,10 @@ def duplicate_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.crowding(read_input(spark, data_dir, "index_responses"), read_search_rows(spark, data_dir))
 
 
+def _full_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = with_vectors(read_search_rows(spark, data_dir), read_vectors(spark, data_dir))
+    return materialize(evaluation_columns(stacked({FULL: rows}, VARIANT)))
+
+
 def _judged_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.judged_responses(read_input(spark, data_dir, "index_responses"), read_search_rows(spark, data_dir))

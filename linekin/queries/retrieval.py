@@ -35,15 +35,15 @@ def create_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_keyword_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the postings of the products: which tokens each holds, and how often."""
     index = SearchIndex(Warehouse.scratch(spark), DEDUPE)
-    index.create_or_sync(read_products(spark, data_dir), vectors=None)
+    index.create_or_sync(read_products(spark, data_dir))
     index.store_keywords()
     return index.postings.read().drop("rec_id")
 
 
 def answer_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request from the stored indexes, with its own variant, type, size and filters."""
-    requests = read_input(spark, data_dir, "search_requests")
-    return serve.answer_requests(_indexed_warehouse(spark, data_dir), requests, require_ready=False).drop("ps_product_id")
+    warehouse, requests = _indexed_warehouse(spark, data_dir), read_input(spark, data_dir, "search_requests")
+    return serve.answer_requests(warehouse, requests, require_ready=False).drop("ps_product_id")
 
 
 def keyword_topk(spark: SparkSession, data_dir: str) -> DataFrame:

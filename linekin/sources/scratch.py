@@ -6,6 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,13 @@ from linekin.errors import ConfigError
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ConfigError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="linekin-")
-    if context.getCheckpointDir() is None:
+    if in_use is None or urlsplit(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

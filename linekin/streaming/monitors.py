@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linekin.functions.cleaning import is_filled, is_shifted
+from linekin.operators.scoring import found_itself
 from linekin.sources.table import DELETED, Table
 from linekin.sources.warehouse import Warehouse
 from linekin.spec import DEFAULT_SPEC, VARIANT, MatchSpec
 from linekin.streaming.runner import Batch, run_available
 
-_DAY_MICROSECONDS = 24 * 60 * 60 * 1_000_000
+_DAY_SECONDS = 24 * 60 * 60
 
 
 def change_quality(feed: DataFrame, spec: MatchSpec = DEFAULT_SPEC, lateness: str | None = None) -> DataFrame:
@@ -28,7 +29,7 @@ def change_quality(feed: DataFrame, spec: MatchSpec = DEFAULT_SPEC, lateness: st
         "deletes": F.col("change_type") == "delete",
         "shifted_changes": is_shifted(spec.score_col),
         "blank_id_changes": ~is_filled(spec.id_col),
-        "late_changes": delay > _DAY_MICROSECONDS,
+        "late_changes": delay > _DAY_SECONDS * 1_000_000,
     }
     flagged = feed.select("change_id", "committed_at", *[flag.alias(name) for name, flag in flags.items()])
     return (
@@ -40,9 +41,12 @@ def change_quality(feed: DataFrame, spec: MatchSpec = DEFAULT_SPEC, lateness: st
 
 def self_retrieval(responses: DataFrame, spec: MatchSpec = DEFAULT_SPEC, lateness: str | None = None) -> DataFrame:
     """Per day and variant, the replies that lack the asking line itself: the sign of a stale index."""
-    found_itself = F.array_contains(F.col("hits")[spec.id_col], F.col(spec.id_col)).eqNullSafe(True)
     flagged = responses.where(is_filled(spec.id_col)).select(
-        "response_id", "asked_at", VARIANT, F.expr("nvl(array_size(hits), 0) = 0 AS empty"), (~found_itself).alias("missed")
+        "response_id",
+        "asked_at",
+        VARIANT,
+        F.expr("nvl(array_size(hits), 0) = 0 AS empty"),
+        (~found_itself(spec)).alias("missed"),
     )
     return (
         _once_each(flagged, "response_id", "asked_at", lateness)
@@ -87,5 +91,4 @@ def _once_each(events: DataFrame, id_col: str, time_col: str, lateness: str | No
 
 def _utc_day(time_col: str) -> Column:
     """The UTC date, whatever the session's time zone."""
-    microseconds = F.unix_micros(time_col)
-    return F.date_from_unix_date(((microseconds - F.pmod(microseconds, _DAY_MICROSECONDS)) / _DAY_MICROSECONDS).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time_col) / _DAY_SECONDS).cast("int"))

@@ -76,9 +76,9 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         line("B8", product_description='PAN 9\\"', department_num=None, confidence_score="R903", class_num="1"),
         line("B9", product_description='POT 5\\"', confidence_score="R904", class_num=None),
     ]
+    change_types = ["insert", "update", "update", "delete", "UPDATE"]
     changes = [
-        change(number, draw.choice(["insert", "update", "update", "delete", "UPDATE"]), draw.randrange(9) * 6, None,
-               late_hours=draw.choice([0, 24, 25, 200]))
+        change(number, draw.choice(change_types), draw.randrange(9) * 6, None, draw.choice([0, 24, 25, 200]))
         | draw.choice([_awkward_line(draw, draw.choice([*ids[:60], "N1", "N2", None]), labels), draw.choice(lines)])
         for number in range(120)
     ]
@@ -136,12 +136,13 @@ def awkward_files() -> list[dict]:
 
 def _awkward_line(draw: random.Random, rec_id: str | None, labels: list) -> dict:
     words = ["GLAZED", "glazed", "MUG", "MUG", "CRÈME", "Straße", '12"', "RED", "工房", "TALL\nLID", "\U0001f381"]
+    description = " ".join(draw.choices(words, k=draw.randint(1, 6)))
     choices = {
         "ps_product_id": labels,
         "confidence_score": ["1.0"] * 20 + [" 1.0 ", "1", "", None, "1.", ".9", "-1", "None", "1.0\n", "٣"],
         "vendor_name": ["ORVEL MILLS"] * 4 + [" ORVEL MILLS ", "Orvel Mills", "ZEFU MÖBEL", "ST. BRISKO'S", "N/A"],
         "vendor_style": ["KT00417", "KT00417-RED", "KT00418", "KT0041", "KT0", "KT00", "K_00417", "KTÉ0417", "7", "-"],
-        "product_description": [" ".join(draw.choices(words, k=draw.randint(1, 6)))] * 9 + ["***", "A | banner: B", None],
+        "product_description": [description] * 9 + ["***", "A | banner: B", None],
         "department_description": ["HOME"] * 5 + ["nan", "HOME\t"],
         "class_name": ["CORE MUG"] * 4 + ["DNU MUG", " DNU MUG", "dnu mug", "."],
         "category_name": [None] * 3 + ["OLDNUMBER", " "],

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
-from linekin import ConfigError, DataCheckError
+from linekin import ConfigError, DataCheckError, MatchSpec
+from linekin.operators.pretrained import trigram_model
 from linekin.operators.search_rows import search_rows
 from linekin.plans import build, chain, serve, sync
+from linekin.plans.embed import embed_pending
 from linekin.plans.index import SearchIndex, create_index
 from linekin.queries.inputs import read_lines, read_search_rows
 from linekin.queries.sql import statement
@@ -28,7 +32,7 @@ def test_the_build_report_accounts_for_every_line_in_each_mode(spark, warehouse,
         assert build.build_search_table(warehouse, read_lines(spark, awkward_dir), mode) == expected[mode]
         assert warehouse.quarantine.read().count() == expected[mode]["quarantined"]
     with pytest.raises(DataCheckError, match="ids repeat"):
-        create_index(warehouse, "full", None)
+        create_index(warehouse, "full")
 
 
 def test_repair_leaves_the_other_lines_in_quarantine_and_can_be_repeated(spark, warehouse, awkward_dir):
@@ -44,10 +48,12 @@ def test_syncing_an_index_writes_only_the_entries_that_differ(spark, warehouse):
         return frame(spark, [{"rec_id": "R4", "embedding": [first] + [1.0] * 31}], VECTOR_SCHEMA)
 
     index = SearchIndex(warehouse, "full")
-    assert index.create_or_sync(rows_for(spark, *map(line, ["R1", "R2", "R3", "R4"])), vectors(1))["action"] == "created"
+    old = rows_for(spark, line("R1"), line("R2"), line("R3"), line("R4"))
+    assert index.create_or_sync(old, vectors(1))["action"] == "created"
     new = rows_for(spark, line("R1"), line("R2", banner="QUILLET"), line("R4"), line("R5"))
     for _ in range(2):
-        assert index.create_or_sync(new, vectors(2)) == {"action": "synced", "entries": 4, "ready": True}
+        report = index.create_or_sync(new, vectors(2))
+        assert report == {"action": "synced", "entries": 4, "ready": True, "vector_size": 32, "model": None}
     written = rows_of(index.table.history().select("rec_id", "is_deleted"))
     assert written == [("R2", False), ("R3", True), ("R4", False), ("R5", False)]
     assert rows_of(index.entries().select(*new.columns)) == rows_of(new)
@@ -56,29 +62,50 @@ def test_syncing_an_index_writes_only_the_entries_that_differ(spark, warehouse):
 
 def test_an_index_is_ready_only_while_its_ids_are_unique(spark, warehouse):
     index = SearchIndex(warehouse, "full")
-    index.create_or_sync(rows_for(spark, line("R1")), None)
-    assert not index.create_or_sync(rows_for(spark, line("R1"), line("R1")), None)["ready"]
+    index.create_or_sync(rows_for(spark, line("R1")))
+    assert not index.create_or_sync(rows_for(spark, line("R1"), line("R1")))["ready"]
     with pytest.raises(DataCheckError, match="not ready"):
         index.entries()
-    assert index.apply_feed(frame(spark, [change(1, "update", 0, "R1")], CHANGE_SCHEMA), None)["ready"]
+    assert index.apply_feed(frame(spark, [change(1, "update", 0, "R1")], CHANGE_SCHEMA))["ready"]
+
+
+def test_new_columns_rebuild_an_index_and_a_new_model_needs_a_whole_sync(spark, warehouse):
+    SearchIndex(warehouse, "full").create_or_sync(rows_for(spark, line("R1")))
+    spec = MatchSpec(filter_fields=("channel",))
+    index, rows = SearchIndex(replace(warehouse, spec=spec), "full"), search_rows(frame(spark, [line("R1")]), spec)
+    assert index.create_or_sync(rows)["action"] == "created"
+
+    feed = frame(spark, [change(1, "insert", 0, "R2")], CHANGE_SCHEMA)
+    embed_pending(warehouse, rows, trigram_model(16))
+    with pytest.raises(DataCheckError, match="another model"):
+        index.apply_feed(feed)
+    index.create_or_sync(rows)
+    index.apply_feed(feed)
+    assert rows_of(index.entries().selectExpr("rec_id", "size(embedding)")) == [("R1", 16), ("R2", 16)]
+
+
+def test_a_value_that_moves_to_the_next_column_is_a_change(spark, warehouse):
+    old, new = (rows_for(spark, line(department_num=a, class_num=b)) for a, b in [("007", None), (None, "007")])
+    row_changes = sync.write_row_changes(warehouse, old, new).select("change_kind", "needs_embedding")
+    assert rows_of(row_changes) == [("update", False)]
 
 
 def test_an_index_can_sync_from_the_stored_row_changes(spark, warehouse):
     old = rows_for(spark, line("R1"), line("R2"), line("R3"))
     new = rows_for(spark, line("R1"), line("R2", vendor_style="KT9"), line("R4"))
     index = SearchIndex(warehouse, "full")
-    index.create_or_sync(old, None)
-    index.apply_patch(sync.write_row_changes(warehouse, old, new), None)
+    index.create_or_sync(old)
+    index.apply_patch(sync.write_row_changes(warehouse, old, new))
     assert rows_of(index.entries().select(*new.columns)) == rows_of(new)
 
 
 def test_a_feed_may_come_in_pieces_out_of_order_and_twice(spark, warehouse, awkward_dir):
     rows, feed = read_search_rows(spark, awkward_dir), read_input(spark, awkward_dir, "po_line_changes")
     index = SearchIndex(warehouse, "full")
-    index.create_or_sync(rows, None)
-    index.apply_feed(feed.where("change_type = 'delete' OR change_id > 80"), None)
+    index.create_or_sync(rows)
+    index.apply_feed(feed.where("change_type = 'delete' OR change_id > 80"))
     index.table.compact()
-    index.apply_feed(feed.where("change_type != 'delete' AND change_id < 100"), None)
+    index.apply_feed(feed.where("change_type != 'delete' AND change_id < 100"))
     assert_same_rows(index.table.read().select(*rows.columns), connect(awkward_dir), statement("sync_search_index"))
 
 
@@ -95,14 +122,15 @@ def test_a_merge_that_stopped_between_the_two_tables_is_finished_by_the_next(spa
 
 def test_stored_term_weights_are_used_until_the_index_changes(spark, warehouse):
     index = SearchIndex(warehouse, "dedupe")
-    index.create_or_sync(rows_for(spark, line("R1"), line("R2", product_description="TALL MUG LID")), None)
-    requests = frame(spark, [{"request_id": 1, "query_text": "mug lid", "query_cluster_id": "C1"}], SEARCH_REQUEST_SCHEMA)
+    index.create_or_sync(rows_for(spark, line("R1"), line("R2", product_description="TALL MUG LID")))
+    request = {"request_id": 1, "query_text": "mug lid", "query_cluster_id": "C1"}
+    requests = frame(spark, [request], SEARCH_REQUEST_SCHEMA)
     measured = rows_of(serve.answer_requests(warehouse, requests))
     assert [(row[2], row[-1]) for row in measured] == [("R2", True), ("R1", True)]
     assert index.store_keywords() == {"entries_version": 1, "entry_count": 2, "mean_length": 9.5}
     assert index.stored_term_weights() is not None
     assert rows_of(serve.answer_requests(warehouse, requests)) == measured
-    index.create_or_sync(rows_for(spark, line("R1")), None)
+    index.create_or_sync(rows_for(spark, line("R1")))
     assert index.stored_term_weights() is None
 
 
@@ -133,7 +161,9 @@ def test_repeated_ids_stop_the_chain_before_the_index(spark, warehouse, tmp_path
 def test_shallow_and_deep_pages_cover_a_table_exactly_once(spark, warehouse):
     lines = frame(spark, [line(f"R{number % 7}", sku=str(number % 500)) for number in range(1_250)])
     warehouse.bronze.overwrite(lines.repartition(5))
-    pages = [row for offset in range(0, 1_400, 200) for row in serve.browse_table(warehouse, "bronze", offset, 200).collect()]
+    pages = []
+    for offset in range(0, 1_400, 200):
+        pages += serve.browse_table(warehouse, "bronze", offset, 200).collect()
     assert sorted(row[:2] for row in pages) == [(position, 1_250) for position in range(1, 1_251)]
     assert in_order(row[2:] for row in pages) == rows_of(lines)
     for wrong in [("secrets", 0, 25), ("bronze", -1, 25), ("bronze", 0, 0), ("bronze", 0, 201)]:

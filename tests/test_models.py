@@ -14,7 +14,7 @@ import pytest
 from linekin.operators.learning import LogisticModel
 from linekin.plans import embed, match
 from linekin.plans.cell_index import CellIndex
-from linekin.queries import matching, models, profiles, retrieval
+from linekin.queries import evaluation, matching, models, profiles, retrieval
 from linekin.queries.inputs import read_embedded_products, read_products, read_search_rows
 from linekin.queries.sql import statement, with_definitions
 from tests.comparison import connect, rows_of
@@ -72,7 +72,8 @@ def test_cells_are_used_and_settled(spark, data_dir):
 
 def test_approximate_search_finds_nine_in_ten(spark, data_dir):
     vectors, requests = unit_vectors(data_dir), dict(fetch(data_dir, "SELECT query_id, embedding FROM requests"))
-    exact, found = ranked_lists(stated(data_dir, "vector_topk")), ranked_lists(rows_of(retrieval.ann_topk(spark, data_dir)))
+    exact = ranked_lists(stated(data_dir, "vector_topk"))
+    found = ranked_lists(rows_of(retrieval.ann_topk(spark, data_dir)))
     assert {asker: len(hits) for asker, hits in found.items()} == {asker: len(hits) for asker, hits in exact.items()}
     good = []
     for asker, hits in found.items():
@@ -108,12 +109,16 @@ def test_fitted_vectors_retrieve_nearly_as_well_as_keywords(spark, medium_dir):
     assert sorted(texts) == sorted(labels)
     assert np.allclose(np.linalg.norm(matrix, axis=1), 1, atol=1e-3)
     hits = []
-    for (text,) in fetch(medium_dir, "SELECT embed_text FROM samples WHERE index_variant = 'dedupe' AND population LIKE '%vsn%'"):
+    sampled = "SELECT embed_text FROM samples WHERE index_variant = 'dedupe' AND population = 'multi_vsn_clusters'"
+    for (text,) in fetch(medium_dir, sampled):
         nearest = [texts[row] for row in np.argsort(-matrix @ matrix[texts.index(text)])[:4] if texts[row] != text]
         hits.append(labels[text] in [labels[other] for other in nearest[:3]])
     keyword_recall = {row[0]: row[-1] for row in stated(medium_dir, "field_ablation")}["all"]
     assert len(hits) >= 100 and np.mean(hits) >= 0.9 * keyword_recall
 
+    measured = evaluation.evaluate_fitted_vectors(spark, medium_dir).where("query_type = 'ANN'").first()
+    assert (measured.sampled, measured.hits) == (len(hits), sum(hits))
+
 
 def test_the_stored_text_model_embeds_queries_like_products(spark, warehouse, awkward_dir):
     text, vector = embed.fit_and_embed(warehouse, read_search_rows(spark, awkward_dir)).orderBy("embed_text").tail(1)[0]

@@ -64,7 +64,8 @@ def one_hot_onnx_model(size: int) -> bytes:
     """An ONNX graph of one Gather node, which gives token i the i-th unit vector."""
     identity = message((1, size), (1, size), (2, 1), (8, "identity"), (9, np.eye(size, dtype="<f4").tobytes()))
     gather = message((1, "identity"), (1, "input_ids"), (2, "states"), (4, "Gather"))
-    ids, states = (message((1, name), (2, message((1, message((1, kind)))))) for name, kind in [("input_ids", 7), ("states", 1)])
+    ids = message((1, "input_ids"), (2, message((1, message((1, 7))))))
+    states = message((1, "states"), (2, message((1, message((1, 1))))))
     graph = message((1, gather), (2, "one_hot"), (5, identity), (11, ids), (12, states))
     return message((1, 8), (7, graph), (8, message((2, 13))))
 

@@ -86,7 +86,8 @@ def test_scoring_one_list(spark, hits, k, siblings, distinct_texts, expected):
     record = {**hit("q", "1"), "siblings": siblings, "hits": [hit(*each) for each in hits.split()]}
     lists = frame(spark, [record], f"{HIT_FIELDS}, siblings int, hits array<struct<{HIT_FIELDS}>>")
     scores = scoring.score(scoring.judge(lists, distinct_texts=distinct_texts), k)
-    assert scores.select("returned", "matched", "slots_available", "precision_at_k", "hit", "self_returned").first() == expected
+    columns = ["returned", "matched", "slots_available", "precision_at_k", "hit", "self_returned"]
+    assert scores.select(columns).first() == expected
 
 
 def test_an_evaluation_reports_its_settings_and_says_when_nothing_is_eligible(entries, caplog):

@@ -50,7 +50,8 @@ def test_the_text_follows_the_configured_fields(spark):
 
 def test_the_gate_hides_the_country_from_the_text_but_not_from_filters(spark):
     flags = {"R1": " import ", "R2": "DOMESTIC", "R3": None}
-    rows = with_tokens(search_rows(frame(spark, [line(rec_id, import_domestic=flag) for rec_id, flag in flags.items()])))
+    lines = frame(spark, [line(rec_id, import_domestic=flag) for rec_id, flag in flags.items()])
+    rows = with_tokens(search_rows(lines))
     seen = {row.rec_id: (row.export_country, "PRT" in row.embed_text, "prt" in row.tokens) for row in rows.collect()}
     assert seen == {"R1": ("PRT", True, True), "R2": ("PRT", False, False), "R3": ("PRT", False, False)}
 
@@ -84,7 +85,8 @@ def test_collapsing_keeps_counts_and_the_first_ids_in_string_order(spark):
 
 
 @pytest.mark.parametrize(
-    ("labels", "expected"), [(["C2", "", " ", None], ("C2", False)), (["C2", "C10"], ("C10", True)), ([""], (None, False))]
+    ("labels", "expected"),
+    [(["C2", "", " ", None], ("C2", False)), (["C2", "C10"], ("C10", True)), ([""], (None, False))],
 )
 def test_only_real_labels_make_a_product_ambiguous(spark, labels, expected):
     (product,) = products(search_rows(frame(spark, [line(ps_product_id=label) for label in labels]))).collect()

@@ -90,7 +90,8 @@ def score(a: dict, b: dict, weights: dict) -> float:
 @pytest.mark.parametrize(("weights", "threshold"), [({"first": 1.0}, 0.7), ({"first": 1.0}, 1.0), (WEIGHTS, 0.35)])
 def test_all_similar_pairs(spark, records, weights, threshold):
     pairs = similarity_of(spark, records, weights, threshold).pairs().select("a.embed_text", "b.embed_text").collect()
-    expected = [(a["embed_text"], b["embed_text"]) for a, b in combinations(records, 2) if score(a, b, weights) >= threshold]
+    similar = [(a, b) for a, b in combinations(records, 2) if score(a, b, weights) >= threshold]
+    expected = [(a["embed_text"], b["embed_text"]) for a, b in similar]
     assert sorted(map(sorted, pairs)) == sorted(map(sorted, expected))
 
 
@@ -100,9 +101,12 @@ def test_best_matches_by_join_by_tiles_and_by_both(spark, records, crowd):
     for a in records:
         ranking = sorted((-round(score(a, b, WEIGHTS), 9), b["rec_id"], b["embed_text"]) for b in records if b is not a)
         expected += [
-            (a["embed_text"], place, *hit, -points) for place, (points, *hit) in enumerate(ranking[:3], 1) if points <= -0.5
+            (a["embed_text"], place, *hit, -points)
+            for place, (points, *hit) in enumerate(ranking[:3], 1)
+            if points <= -0.5
         ]
-    matches = similarity_of(spark, records, WEIGHTS, 0.5).best_matches("embed_text", ["rec_id", "embed_text"], 3, 9, crowd)
+    similarity = similarity_of(spark, records, WEIGHTS, 0.5)
+    matches = similarity.best_matches("embed_text", ["rec_id", "embed_text"], 3, 9, crowd)
     assert rows_of(neighbour_lists(matches, 3, DEFAULT_SPEC)) == in_order(expected)
 
 

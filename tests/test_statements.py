@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from importlib import resources
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +12,7 @@ from tests.made_up import write_tables
 
 STATED = {
     name: getattr(module, name)
-    for name in sorted(file.name.removesuffix(".sql") for file in resources.files(sql).iterdir() if file.suffix == ".sql")
+    for name in sorted(file.stem for file in Path(sql.__file__).parent.glob("*.sql"))
     for module in (changes, clusters, evaluation, matching, profiles, retrieval, tables)
     if hasattr(module, name)
 }

@@ -100,7 +100,11 @@ def test_the_streamed_products_equal_a_fresh_collapse(spark, awkward_dir, delive
 
 
 def test_an_older_change_neither_revives_nor_overwrites_an_entry(warehouse, deliver):
-    first = [change(5, "delete", 9, "R1"), change(6, "update", 9, "R2", ps_product_id="NEW"), change(1, "insert", 1, "R3")]
+    first = [
+        change(5, "delete", 9, "R1"),
+        change(6, "update", 9, "R2", ps_product_id="NEW"),
+        change(1, "insert", 1, "R3"),
+    ]
     second = [
         change(9, "insert", 1, "R1", late_hours=500),
         change(4, "update", 9, "R2", ps_product_id="OLD"),
