@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linekin.functions.text import field_tokens
 from linekin.functions.vectors import is_usable_vector, vector_problem
+from linekin.operators.joins import join_spread
 from linekin.spec import DEFAULT_SPEC, TEXT, TOKENS, VECTOR, MatchSpec
 
 
@@ -18,26 +19,32 @@ def with_tokens(rows: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
 
 
 def with_vectors(
-    rows: DataFrame, vectors: DataFrame, spec: MatchSpec = DEFAULT_SPEC, required: bool = False
+    rows: DataFrame, vectors: DataFrame, spec: MatchSpec = DEFAULT_SPEC, required: bool = False, lines: bool = False
 ) -> DataFrame:
     """Add each row's usable vector. Rows without one get null, or are dropped if it is ``required``.
 
-    ``vectors`` has one row per id or, as the embedding jobs write it, per text. It comes straight from
-    a scan, so adaptive execution can split the join on a much repeated key.
+    ``vectors`` has one row per id or, as the embedding jobs write it, per text. Among uncollapsed
+    ``lines`` either may be on a large share of the rows, so for those the join is spread.
     """
     key = spec.id_col if spec.id_col in vectors.columns else TEXT
     usable = vectors.where(is_usable_vector(VECTOR, spec.vector_size)).select(key, VECTOR)
-    return rows.join(usable, key, "inner" if required else "left").select(*rows.columns, VECTOR)
+    how = "inner" if required else "left"
+    joined = join_spread(rows, usable, [key], how) if lines else rows.join(usable, key, how)
+    return joined.select(*rows.columns, VECTOR)
 
 
 def index_entries(
-    rows: DataFrame, vectors: DataFrame | None, spec: MatchSpec = DEFAULT_SPEC, carry: Sequence[str] = ()
+    rows: DataFrame,
+    vectors: DataFrame | None,
+    spec: MatchSpec = DEFAULT_SPEC,
+    carry: Sequence[str] = (),
+    lines: bool = False,
 ) -> DataFrame:
     """The search columns, vector and tokens of every row. Rows without a vector stay, for keyword search."""
     rows = rows.select(*spec.search_columns, *carry)
     if vectors is None:
         return with_tokens(rows.withColumn(VECTOR, F.lit(None).cast("array<float>")), spec)
-    return with_tokens(with_vectors(rows, vectors, spec), spec)
+    return with_tokens(with_vectors(rows, vectors, spec, lines=lines), spec)
 
 
 def vector_problems(rows: DataFrame, vectors: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:

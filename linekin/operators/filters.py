@@ -57,8 +57,6 @@ def with_json_conditions(queries: DataFrame) -> DataFrame:
 
 def passes(fields: Sequence[str]) -> Column:
     """True where the row's ``fields`` meet all ``conditions``. Null meets none."""
-    if not fields:
-        return F.size(CONDITIONS) == 0
 
     def holds(condition: Column) -> Column:
         value = F.coalesce(*[F.when(condition["field_name"] == name, F.col(name)) for name in fields])

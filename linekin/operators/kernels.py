@@ -48,20 +48,26 @@ def cosines(queries: pa.Table, items: pa.Table) -> Iterator[tuple[slice, np.ndar
     return ((run, left[run] @ right) for run in steps(len(queries), len(items)))
 
 
-def bm25(idf: Mapping[tuple[str, str], float], mean_length: Mapping[str, float], k1: float, b: float) -> Scorer:
-    """Score the ``tokens`` of one variant's items by BM25. Items that share none score minus infinity."""
+def bm25(k1: float, b: float) -> Scorer:
+    """Score ``tokens`` by BM25. Items that share none with a query score minus infinity.
+
+    Queries are of one variant. Each has distinct tokens, their ``idf`` and the variant's ``mean_length``.
+    """
 
     def score(queries: pa.Table, items: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
-        variant, lengths = items["index_variant"][0].as_py(), np.asarray(pc.list_value_length(items["tokens"]))
-        gains = {}
-        for token, (rows, counts) in _holders(items["tokens"], queries["tokens"]).items():
-            damping = k1 * (1 - b + b * lengths[rows] / mean_length[variant])
-            gains[token] = rows, idf[variant, token] * (k1 + 1) * counts / (counts + damping)
+        lengths = np.asarray(pc.list_value_length(items["tokens"]))
+        damping = k1 * (1 - b + b * lengths / queries["mean_length"][0].as_py())
+        postings = {
+            token: (rows, (k1 + 1) * counts / (counts + damping[rows]))
+            for token, (rows, counts) in _holders(items["tokens"], queries["tokens"]).items()
+        }
         for run in steps(len(queries), len(items)):
             scores = np.zeros((len(queries[run]), len(items)))
-            for row, tokens in zip(scores, queries["tokens"][run].to_pylist()):
-                for rows, gain in filter(None, map(gains.get, dict.fromkeys(tokens))):
-                    row[rows] += gain
+            for row, query in zip(scores, queries.select(["tokens", "idf"])[run].to_pylist()):
+                for token, idf in zip(query["tokens"], query["idf"]):
+                    if token in postings:
+                        rows, saturations = postings[token]
+                        row[rows] += idf * saturations
             yield run, np.where(scores > 0, scores, -np.inf)
 
     return score

@@ -12,10 +12,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linekin.functions.ratios import total
 from linekin.operators import kernels
-from linekin.operators.filters import CONDITIONS, passes
+from linekin.operators.filters import CONDITIONS, with_json_conditions
 from linekin.operators.joins import join_small, join_spread
-from linekin.operators.tiles import ranked_matches, scan_matches
+from linekin.operators.tiles import ranked_matches, scan_matches, tile_matches
 from linekin.sources.scratch import materialize
 from linekin.spec import RANK, TEXT, TOKENS, VARIANT, VECTOR, MatchSpec
 
@@ -25,8 +26,9 @@ B = 0.75
 SCORE_DECIMALS = 6
 
 _SEEDS_PER_PLACE = 4
-_SEEDS_PER_FILTERED_PLACE = 16
+_POSTINGS_PER_BUCKET = 2_000
 _TERM = [VARIANT, "token"]
+_TERM_COUNT = f"size({TOKENS}) - size(array_remove({TOKENS}, token))"
 
 
 def measure_terms(entries: DataFrame, only: pa.Array | None = None) -> DataFrame:
@@ -48,7 +50,7 @@ def postings(entries: DataFrame, term_weights: DataFrame, spec: MatchSpec) -> Da
         *_TERM,
         f"`{spec.id_col}`",
         TEXT,
-        f"bigint({_term_count('token')}) AS term_count",
+        f"bigint({_TERM_COUNT}) AS term_count",
         f"bigint(size({TOKENS})) AS text_length",
     )
     return join_spread(held, term_weights.selectExpr(*_TERM, "holders AS product_frequency"), _TERM)
@@ -63,10 +65,15 @@ def scan_by_keywords(
     """
     asked = pc.unique(pc.list_flatten(queries[TOKENS]))
     weights = measure_terms(entries, asked) if term_weights is None else _among(term_weights, asked)
-    terms = weights.select(*_TERM, "idf", "mean_length").collect()
-    idf = {(term[VARIANT], term.token): term.idf for term in terms}
-    scorer = kernels.bm25(idf, {term[VARIANT]: term.mean_length for term in terms}, K1, B)
-    return scan_matches(queries, entries.drop(VECTOR), scorer, SCORE_DECIMALS, spec.hit_columns)
+    known = {(term[VARIANT], term["token"]): term for term in weights.toArrow().to_pylist()}
+    weighted = []
+    for query in queries.drop_columns(VECTOR).to_pylist():
+        if terms := [term for token in dict.fromkeys(query[TOKENS]) if (term := known.get((query[VARIANT], token)))]:
+            tokens, idf = [term["token"] for term in terms], [term["idf"] for term in terms]
+            weighted.append(query | {TOKENS: tokens, "idf": idf, "mean_length": terms[0]["mean_length"]})
+    schema = pa.schema([*queries.schema, ("idf", pa.list_(pa.float64())), ("mean_length", pa.float64())])
+    askers = pa.Table.from_pylist(weighted, schema)
+    return scan_matches(askers, entries.drop(VECTOR), kernels.bm25(K1, B), SCORE_DECIMALS, spec.hit_columns)
 
 
 def join_by_keywords(
@@ -74,64 +81,63 @@ def join_by_keywords(
 ) -> DataFrame:
     """``scan_by_keywords`` for a batch of any size, as a join on rare tokens (Turtle and Flood, 1995).
 
-    First a few entries that hold a query's rarest tokens are scored. The last place of the list they
-    fill is a bar that the true list cannot fall below. The query's commonest tokens cannot reach that
-    bar together, so an entry needs one of the others. Only those are joined, and the entries they find
-    are scored on all tokens.
-    """
-    held = _by_token(entries.drop(VECTOR))
-    terms = materialize(_query_terms(queries, held, measure_terms(entries) if term_weights is None else term_weights))
-    profiles = materialize(
-        terms.groupBy("query_id", "depth", "mean_length", CONDITIONS).agg(
-            F.expr("sort_array(collect_list(struct(rarity, token))).token AS asked"),
-            F.expr("map_from_entries(collect_list(struct(token, idf))) AS idf"),
-        )
-    )
-    saturation = _saturation(_term_count("shared"), f"size({TOKENS})")
-    score = f"aggregate(array_intersect(asked, {TOKENS}), 0D, (sum, shared) -> sum + idf[shared] * {saturation})"
-
-    def scored(found: DataFrame) -> DataFrame:
-        """A query and an entry are scored once: in the row for the rarest token that they share."""
-        return (
-            found.join(profiles, "query_id")
-            .where(f"NOT arrays_overlap(slice(asked, 1, rarity - 1), {TOKENS})")
-            .where(passes([name for name in spec.filter_fields if name in entries.columns]))
-            .select("query_id", "depth", *spec.hit_columns, F.round(F.expr(score), SCORE_DECIMALS).alias("score"))
-        )
-
-    def holders_of(chosen: DataFrame) -> DataFrame:
-        return join_spread(held, chosen.select(*_TERM, "query_id", "rarity", "seed_stride"), _TERM)
-
-    seeds = holders_of(terms.where("seed_stride IS NOT NULL"))
-    seeds = seeds.where(F.pmod(F.hash(spec.id_col), F.col("seed_stride")) == 0)
-    last_places = ranked_matches(scored(seeds), spec.hit_columns, max_depth).where(f"{RANK} = depth")
-    with_bars = terms.join(last_places.selectExpr("query_id", "score AS bar"), "query_id", "left")
-    return scored(holders_of(with_bars.where(f"reach >= nvl(bar, 0) - 1e-{SCORE_DECIMALS}")))
-
-
-def _query_terms(queries: DataFrame, held: DataFrame, term_weights: DataFrame) -> DataFrame:
-    """The known tokens of each query, numbered by ``rarity`` from the rarest.
+    A query first meets the holders of its rarest tokens. The last place of the list they fill is a floor
+    that the true list cannot fall below. The query's commonest tokens cannot reach that floor together,
+    so an entry needs one of the others, and the query then meets the holders of just those.
 
-    ``reach`` is the most that a token and all commoner ones can score together. ``seed_stride`` is set
-    on the rarest tokens: one in that many of their holders is scored to set the bar.
+    Tokens are hashed into buckets, so that the many rare ones do not each make a group of their own.
     """
-    bounds = (
-        held.groupBy(*_TERM, F.expr(f"{_term_count('token')} AS term_count"))
+    entries = materialize(entries.drop(VECTOR).withColumn("entry_no", F.monotonically_increasing_id()))
+    weights = measure_terms(entries) if term_weights is None else term_weights
+    profiles = materialize(_query_profiles(with_json_conditions(queries), entries, weights))
+    bucket_count = 1 + entries.agg(total(F.size(TOKENS))).first()[0] // _POSTINGS_PER_BUCKET
+    group, hit_columns = [VARIANT, "bucket"], [*spec.hit_columns, "entry_no"]
+
+    def by_bucket(rows: DataFrame, tokens: str) -> DataFrame:
+        buckets = F.expr(f"transform({tokens}, token -> pmod(xxhash64(token), {bucket_count}))")
+        return rows.withColumn("bucket", F.explode(F.array_distinct(buckets)))
+
+    def matches(askers: DataFrame, is_joined: str) -> DataFrame:
+        probing = by_bucket(askers, f"filter(terms, term -> {is_joined}).token").drop("terms")
+        probed = materialize(probing.select(*group).distinct())
+        holders = join_small(by_bucket(entries, TOKENS), probed, group, "left_semi", other_rows=probed.count())
+        found = tile_matches(probing, holders, group, kernels.bm25(K1, B), SCORE_DECIMALS, hit_columns)
+        return found.repartition("query_id").distinct()
+
+    last_places = ranked_matches(matches(profiles, "term.is_seed"), [], max_depth).where(f"{RANK} = depth")
+    floored = profiles.join(last_places.selectExpr("query_id", "score AS floor"), "query_id", "left")
+    floored = materialize(floored.fillna({"floor": 0.0}))
+    return matches(floored, f"term.reach >= floor - 1e-{SCORE_DECIMALS}").drop("entry_no")
+
+
+def _query_profiles(queries: DataFrame, entries: DataFrame, term_weights: DataFrame) -> DataFrame:
+    """Each query with its known ``tokens``, their ``idf``, and ``terms`` that say which of them to join.
+
+    ``reach`` is the most that a token and all commoner ones can score together. ``is_seed`` marks the
+    rarest tokens, as many as should fill the query's list a few times over.
+    """
+    saturation = f"{K1 + 1}D * repeats / (repeats + {K1}D * ({1 - B}D + {B}D * least_length / mean_length))"
+    peaks = (
+        _by_token(entries)
+        .groupBy(*_TERM, F.expr(f"{_TERM_COUNT} AS repeats"))
         .agg(F.min(F.size(TOKENS)).alias("least_length"))
         .join(term_weights, _TERM)
         .groupBy(*_TERM, "holders", "idf", "mean_length")
-        .agg(F.expr(f"max(idf * {_saturation('term_count', 'least_length')}) AS peak"))
+        .agg(F.expr(f"max(idf * {saturation}) AS peak"))
     )
-    asked = _by_token(queries).select("query_id", "depth", CONDITIONS, *_TERM)
     rarest_first = Window.partitionBy("query_id").orderBy("holders", "token")
-    budget = F.expr(f"depth * if(size({CONDITIONS}) > 0, {_SEEDS_PER_FILTERED_PLACE}, {_SEEDS_PER_PLACE})")
-    holders = F.col("holders")
-    return join_spread(asked, bounds, _TERM).withColumns(
-        {
-            "rarity": F.row_number().over(rarest_first),
-            "reach": F.sum("peak").over(rarest_first.rowsBetween(Window.currentRow, Window.unboundedFollowing)),
-            "seed_stride": F.when(F.sum(holders).over(rarest_first) - holders < budget, F.ceil(holders / budget)),
-        }
+    term = F.struct(
+        "token",
+        "idf",
+        F.sum("peak").over(rarest_first.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("reach"),
+        (F.sum("holders").over(rarest_first) - F.col("holders") < _SEEDS_PER_PLACE * F.col("depth")).alias("is_seed"),
+    )
+    return (
+        join_spread(_by_token(queries).select("query_id", "depth", CONDITIONS, *_TERM), peaks, _TERM, shuffle=True)
+        .withColumn("term", term)
+        .groupBy("query_id", VARIANT, "depth", CONDITIONS, "mean_length")
+        .agg(F.sort_array(F.collect_list("term")).alias("terms"))
+        .selectExpr("*", f"terms.token AS {TOKENS}", "terms.idf AS idf")
     )
 
 
@@ -142,11 +148,3 @@ def _among(rows: DataFrame, tokens: pa.Array) -> DataFrame:
 
 def _by_token(rows: DataFrame) -> DataFrame:
     return rows.withColumn("token", F.explode(F.array_distinct(TOKENS)))
-
-
-def _term_count(token: str) -> str:
-    return f"(size({TOKENS}) - size(array_remove({TOKENS}, {token})))"
-
-
-def _saturation(term_count: str, length: str) -> str:
-    return f"{K1 + 1}D / (1 + {K1}D * ({1 - B}D + {B}D * {length} / mean_length) / {term_count})"

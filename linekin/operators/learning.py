@@ -97,6 +97,9 @@ def matcher_features(spec: MatchSpec = DEFAULT_SPEC) -> dict[str, Column]:
         "same_first_word": F.expr("double(get(a.consonants, 0) = get(b.consonants, 0))"),
         "style_extends": F.expr("double(startswith(a.style, b.style) OR startswith(b.style, a.style))"),
         "style_likeness": 1 - F.levenshtein("a.style", "b.style") / F.expr("greatest(len(a.style), len(b.style))"),
+        # Without these, an absent value would look like a wholly different one.
+        "lacks_description": F.expr("double(size(a.consonants) = 0 OR size(b.consonants) = 0)"),
+        "lacks_style": F.expr("double(a.style IS NULL OR b.style IS NULL)"),
     }
     return {
         name: F.coalesce(F.rint(value * _FEATURE_STEPS) / _FEATURE_STEPS, F.lit(0.0))

@@ -8,11 +8,12 @@ from collections.abc import Iterable
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linekin.functions.text import tokens
 from linekin.functions.vectors import is_usable_vector
+from linekin.operators.entries import with_tokens
 from linekin.operators.filters import CONDITIONS, with_conditions, with_json_conditions
 from linekin.operators.joins import join_small
 from linekin.operators.keyword_search import join_by_keywords, scan_by_keywords
@@ -127,6 +128,22 @@ def lines_behind(hits: DataFrame, rows: DataFrame, spec: MatchSpec = DEFAULT_SPE
     return join_small(rows, found, [TEXT], other_rows=found.count())
 
 
+def closest_products(newcomers: DataFrame, catalogue: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
+    """For each product in ``newcomers`` whose text ``catalogue`` lacks, the best keyword match there."""
+    known = materialize(stacked({DEDUPE: with_tokens(catalogue, spec).select(*spec.hit_columns, TOKENS)}, VARIANT))
+    unseen = with_tokens(newcomers.join(known.hint("merge"), TEXT, "left_anti"), spec)
+    queries = unseen.selectExpr(
+        f"{TEXT} AS query_id", f"'{DEDUPE}' AS {VARIANT}", f"'{KEYWORD}' AS query_type", "1 AS k", TOKENS
+    )
+    return search(queries, known, spec).select(
+        F.col("query_id").alias(TEXT),
+        F.col(spec.id_col).alias("neighbour_rec_id"),
+        F.col(TEXT).alias("neighbour_text"),
+        F.col(spec.label_col).alias("suggested_label"),
+        "score",
+    )
+
+
 def _scanned_lists(
     batch: pa.Table, entries: DataFrame, spec: MatchSpec, term_weights: DataFrame | None
 ) -> dict[str, DataFrame]:

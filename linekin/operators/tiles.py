@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -89,11 +88,10 @@ def scan_matches(
     The queries are broadcast and the items are scored where they lie, so no item is shuffled.
     """
     hit_columns, scan = list(hit_columns), kernels.scan_best_matches
-    shared = items.sparkSession.sparkContext.broadcast(cloudpickle.dumps((queries, scorer)))
+    shared = items.sparkSession.sparkContext.broadcast(queries)
 
     def scan_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        askers, score = cloudpickle.loads(shared.value)
-        return scan(askers, batches, score, decimals, hit_columns)
+        return scan(shared.value, batches, scorer, decimals, hit_columns)
 
     return items.mapInArrow(scan_task, _match_schema(from_arrow_schema(queries.schema), items.schema, hit_columns))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -17,7 +16,7 @@ from linekin.plans.build import key_check
 from linekin.plans.sync import merge_feed
 from linekin.sources.table import DELETED, Facts
 from linekin.sources.warehouse import Warehouse
-from linekin.spec import TOKENS, VARIANT, VECTOR
+from linekin.spec import FULL, TOKENS, VARIANT, VECTOR
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +60,7 @@ class SearchIndex:
     def create_or_sync(self, rows: DataFrame, vectors: DataFrame | None = None, **facts) -> Facts:
         """Create the index of ``rows``; if it exists with the same columns, write just the entries that differ."""
         source = self._vector_source(vectors)
-        wanted, facts = self._as_entries(rows, source), facts | source.facts
+        wanted, facts = self._as_entries(rows, source, lines=self.variant == FULL), facts | source.facts
         stored = self.table.read() if self.table.exists() else None
         if stored is not None and sorted(stored.dtypes) == sorted(wanted.dtypes):
             patch = difference(stored, wanted, self.spec, repeats=True)
@@ -74,7 +73,7 @@ class SearchIndex:
     def apply_patch(self, patch: DataFrame, vectors: DataFrame | None = None) -> Facts:
         """Sync from a patch of search rows, such as the one that ``write_row_changes`` stores."""
         source = self._compatible_source(vectors)
-        return self._upsert(self._as_entries(patch, source, [DELETED]), **source.facts)
+        return self._upsert(self._as_entries(patch, source, carry=[DELETED]), **source.facts)
 
     def apply_feed(self, feed: DataFrame, vectors: DataFrame | None = None) -> Facts:
         """Sync from a feed of line changes. That leaves one entry per changed id, so a ready index stays so."""
@@ -82,7 +81,7 @@ class SearchIndex:
         facts = {"action": "synced", "ready": ready, "entries": None, **source.facts}
 
         def as_entries(patch: DataFrame) -> DataFrame:
-            return self._as_entries(patch, source, [DELETED, *FEED_NOTES])
+            return self._as_entries(patch, source, carry=[DELETED, *FEED_NOTES])
 
         report = merge_feed(self.table, feed, self.spec, as_entries, **facts)
         return report if ready else self.table.record(**self._readiness(self.table.read())).facts
@@ -115,8 +114,8 @@ class SearchIndex:
             raise DataCheckError(f"{self.table.path} holds vectors of another model; sync all of it first")
         return source
 
-    def _as_entries(self, rows: DataFrame, source: _VectorSource, carry: Sequence[str] = ()) -> DataFrame:
-        return index_entries(rows, source.vectors, replace(self.spec, vector_size=source.size), carry)
+    def _as_entries(self, rows: DataFrame, source: _VectorSource, **options) -> DataFrame:
+        return index_entries(rows, source.vectors, replace(self.spec, vector_size=source.size), **options)
 
     def _upsert(self, patch: DataFrame, **facts) -> Facts:
         self.table.upsert(patch, [self.spec.id_col], action="synced", ready=False)

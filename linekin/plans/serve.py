@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linekin.errors import require_choice
+from linekin.errors import DataCheckError, require_choice
 from linekin.operators.browse import DEFAULT_PAGE_ROWS, page
 from linekin.operators.evaluation import Evaluation, evaluate
 from linekin.operators.search import report_rejected, request_queries, requested_variant, search, with_cluster_match

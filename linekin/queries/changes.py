@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linekin.operators import changes
+from linekin.operators.products import products
+from linekin.operators.search import closest_products
 from linekin.plans import build, sync
 from linekin.plans.index import SearchIndex
-from linekin.queries.inputs import read_search_rows
+from linekin.queries.inputs import read_products, read_search_rows
 from linekin.sources.inputs import read_input
+from linekin.sources.table import DELETED
 from linekin.sources.warehouse import Warehouse
 from linekin.spec import DEFAULT_SPEC, FULL, TEXT
 
@@ -46,5 +49,11 @@ def reembed_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.embedding_worklist(read_search_rows(spark, data_dir), patch)
 
 
+def match_new_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every text that the feed brings in, the closest existing product by keywords and so a likely label."""
+    arrivals = changes.feed_patch(_read_feed(spark, data_dir)).where(f"NOT {DELETED}")
+    return closest_products(products(arrivals), read_products(spark, data_dir))
+
+
 def _read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "po_line_changes")

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linekin.operators import evaluation, responses, scoring
-from linekin.operators.entries import with_tokens, with_vectors
+from linekin.operators.entries import index_entries, with_vectors
 from linekin.operators.evaluation import SETTING_COLUMNS, Evaluation, evaluate, evaluation_columns
+from linekin.operators.products import products
 from linekin.operators.reshape import stacked
 from linekin.operators.sampling import MULTI_VSN
 from linekin.operators.search import ANN, HYBRID
 from linekin.plans import build, embed, index, serve
-from linekin.queries.inputs import read_both_variants, read_lines, read_products, read_search_rows, read_vectors
+from linekin.queries.inputs import read_lines, read_products, read_search_rows, read_vectors
 from linekin.sources.inputs import read_input
 from linekin.sources.scratch import materialize
 from linekin.sources.warehouse import Warehouse
@@ -56,9 +57,11 @@ def evaluate_fitted_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full and the collapsed table side by side, by vector and by hybrid search."""
-    rows = with_tokens(with_vectors(read_both_variants(spark, data_dir), read_vectors(spark, data_dir)))
+    rows, vectors = read_search_rows(spark, data_dir), read_vectors(spark, data_dir)
+    variants = {FULL: index_entries(rows, vectors, lines=True), DEDUPE: index_entries(products(rows), vectors)}
+    entries = materialize(evaluation_columns(stacked(variants, VARIANT)))
     settings = Evaluation(VARIANTS, (ANN, HYBRID), MULTI_VSN, sample_size=150)
-    return evaluate(materialize(evaluation_columns(rows)), settings).drop("population", "sample_size", "k")
+    return evaluate(entries, settings).drop("population", "sample_size", "k")
 
 
 def field_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +97,7 @@ def duplicate_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _full_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = with_vectors(read_search_rows(spark, data_dir), read_vectors(spark, data_dir))
+    rows = with_vectors(read_search_rows(spark, data_dir), read_vectors(spark, data_dir), lines=True)
     return materialize(evaluation_columns(stacked({FULL: rows}, VARIANT)))
 
 

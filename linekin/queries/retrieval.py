@@ -67,7 +67,7 @@ def filtered_vector_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_input(spark, data_dir, "search_requests")
     report_rejected(requests)
     queries = request_queries(requests).withColumns({VARIANT: F.lit(FULL), "query_type": F.lit(ANN)})
-    rows = with_vectors(read_search_rows(spark, data_dir), read_vectors(spark, data_dir), required=True)
+    rows = with_vectors(read_search_rows(spark, data_dir), read_vectors(spark, data_dir), required=True, lines=True)
     return _by_request(search(queries, stacked({FULL: rows}, VARIANT)))
 
 
