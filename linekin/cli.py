@@ -10,6 +10,7 @@ from argparse import Namespace
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +19,9 @@ from linekin.operators import browse, sampling
 from linekin.operators.evaluation import Evaluation
 from linekin.operators.filters import filters_from
 from linekin.operators.pretrained import model_named
+from linekin.operators.requests import DEFAULT_TOP_K
 from linekin.operators.reshape import stacked
-from linekin.operators.search import ANN, DEFAULT_TOP_K, HYBRID, QUERY_TYPES
+from linekin.operators.search import ANN, HYBRID, QUERY_TYPES
 from linekin.operators.search_profiles import facets
 from linekin.operators.search_rows import MALFORMED_MODES, QUARANTINE
 from linekin.plans import build, chain, embed, ingest, match, serve, sync
@@ -47,7 +49,7 @@ log = logging.getLogger("linekin")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one subcommand. The exit status is 1 if the data failed a check and 2 for a wrong setting."""
+    """Run one subcommand. The exit status is 1 if the data failed a check and 2 for a wrong setting or path."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(args.log_level)
@@ -57,9 +59,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         output = args.run(Warehouse(spark, args.warehouse, args.table, spec), args)
         for record in _records(output):
             print(json.dumps(record, ensure_ascii=False, default=str))
-    except (ConfigError, DataCheckError) as error:
+    except (AnalysisException, ConfigError, DataCheckError) as error:
         log.error("%s", error)
-        return 2 if isinstance(error, ConfigError) else 1
+        return 1 if isinstance(error, DataCheckError) else 2
     reports = [] if isinstance(output, DataFrame) else _records(output)
     return int(any(report.get("ids_unique") is False or report.get("status") == chain.FAILED for report in reports))
 

@@ -1,6 +1,6 @@
 """The dense arithmetic that tasks do on the Arrow batches Spark hands them.
 
-A matrix product scores a pair a thousand times faster than a per-row array expression. Nothing here
+Spark evaluates array lambdas row by row and uncompiled, far slower than a matrix product. Nothing here
 sees more than one bounded batch or tile. The module is sent to executors along with the tasks, so it
 imports nothing from this package.
 """
@@ -22,13 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Scores queries against items. Yields a run of query rows and their scores, one column per item.
 Scorer = Callable[[pa.Table, pa.Table], Iterator[tuple[slice, np.ndarray]]]
 
-_SCORES_PER_STEP = 250_000
-
-
-def steps(rows: int, width: int) -> Iterator[slice]:
-    """Runs of rows whose scores against ``width`` items fit in the processor's cache."""
-    length = max(32, _SCORES_PER_STEP // max(width, 1))
-    return (slice(start, start + length) for start in range(0, rows, length))
+_SCORES_PER_RUN = 250_000
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -45,7 +39,7 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
 def cosines(queries: pa.Table, items: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
     """Score by the cosine of ``embedding``."""
     left, right = unit_rows(queries["embedding"]), unit_rows(items["embedding"]).T
-    return ((run, left[run] @ right) for run in steps(len(queries), len(items)))
+    return ((run, left[run] @ right) for run in _runs(len(queries), len(items)))
 
 
 def bm25(k1: float, b: float) -> Scorer:
@@ -61,7 +55,7 @@ def bm25(k1: float, b: float) -> Scorer:
             token: (rows, (k1 + 1) * counts / (counts + damping[rows]))
             for token, (rows, counts) in _holders(items["tokens"], queries["tokens"]).items()
         }
-        for run in steps(len(queries), len(items)):
+        for run in _runs(len(queries), len(items)):
             scores = np.zeros((len(queries[run]), len(items)))
             for row, query in zip(scores, queries.select(["tokens", "idf"])[run].to_pylist()):
                 for token, idf in zip(query["tokens"], query["idf"]):
@@ -76,7 +70,7 @@ def bm25(k1: float, b: float) -> Scorer:
 def centre_closeness(units: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
     """For runs of unit vectors, a score per centre that rises as the Euclidean distance falls."""
     handicaps = 0.5 * np.square(centres).sum(axis=1)
-    return (units[run] @ centres.T - handicaps for run in steps(len(units), len(centres)))
+    return (units[run] @ centres.T - handicaps for run in _runs(len(units), len(centres)))
 
 
 def weighted_overlaps(weights: Mapping[str, float]) -> Scorer:
@@ -85,7 +79,7 @@ def weighted_overlaps(weights: Mapping[str, float]) -> Scorer:
     def score(queries: pa.Table, items: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
         holders = {name: _holders(items[name], queries[name]) for name in weights}
         sizes = {name: np.asarray(pc.list_value_length(items[name])) for name in weights}
-        for run in steps(len(queries), len(items)):
+        for run in _runs(len(queries), len(items)):
             scores = np.zeros((len(queries[run]), len(items)))
             for name, weight in weights.items():
                 for row, tokens in zip(scores, queries[name][run].to_pylist()):
@@ -106,22 +100,19 @@ def best_matches(
     Queries may have a ``floor``: a score below which items are known to be of no use.
     """
     items = items.sort_by([(name, "ascending") for name in hit_columns], null_placement="at_start")
-    depths, scale = np.asarray(queries["depth"]), 10**decimals
+    depths, exclusions = np.asarray(queries["depth"]), _exclusions(queries, items)
     floors = np.asarray(queries["floor"]) if "floor" in queries.column_names else np.full(len(queries), -1.0)
-    picks, exclusions = [(np.empty(0, int),) * 3], _exclusions(queries, items)
-    for run, scores in scorer(queries, items) if len(queries) and len(items) else ():
-        for row, masks in zip(scores, exclusions[run]):
-            for mask in masks:
-                np.putmask(row, mask, -np.inf)
-        bars = np.maximum(_entry_bars(scores, depths[run]), floors[run]) - 1 / scale
-        rows, columns = np.divmod(np.flatnonzero(scores >= bars[:, None]), len(items))
-        points = _half_up(scores[rows, columns] * scale)
-        order = np.argsort((rows << 40) - points, kind="stable")
-        kept = order[_position_in_run(rows) < depths[run][rows]]
-        picks.append((rows[kept] + run.start, columns[kept], points[kept]))
-    rows, columns, points = map(np.concatenate, zip(*picks))
+    picks = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    if len(queries) and len(items):
+        for run, scores in scorer(queries, items):
+            for row, masks in zip(scores, exclusions[run]):
+                for mask in masks:
+                    np.putmask(row, mask, -np.inf)
+            rows, columns, best = _best_cells(scores, depths[run], floors[run], decimals)
+            picks.append((rows + run.start, columns, best))
+    rows, columns, best = map(np.concatenate, zip(*picks))
     asked, found = queries.select(["query_id", "depth"]).take(rows), items.select(hit_columns).take(columns)
-    return pa.table([*asked.columns, *found.columns, points / scale], [*asked.column_names, *hit_columns, "score"])
+    return pa.table([*asked.columns, *found.columns, best], [*asked.column_names, *hit_columns, "score"])
 
 
 def scan_best_matches(
@@ -136,16 +127,17 @@ def scan_best_matches(
             best.append(best_matches(askers, pa.table(items), scorer, decimals, hit_columns))
         merged = pa.concat_tables(best).sort_by(order, null_placement="at_start")
         query_numbers = np.asarray(pc.rank(merged["query_id"], tiebreaker="dense"))
-        best = [merged.filter(_position_in_run(query_numbers) < np.asarray(merged["depth"]))]
+        best = [merged.filter(_earlier_equals(query_numbers) < np.asarray(merged["depth"]))]
     return (batch for table in best for batch in table.to_batches())
 
 
 def close_vector_links(left: pa.Table, right: pa.Table, least_cosine: float) -> pa.Table:
     """Links between ``node`` values that connect what close pairs connect, at most one per row."""
     roots = np.arange(len(left) + len(right))
-    for run, scores in cosines(left, right) if len(left) and len(right) else ():
-        rows, columns = np.divmod(np.flatnonzero(scores >= least_cosine), len(right))
-        _unite(roots, rows + run.start, columns + len(left))
+    if len(left) and len(right):
+        for run, scores in cosines(left, right):
+            rows, columns = np.divmod(np.flatnonzero(scores >= least_cosine), len(right))
+            _unite(roots, rows + run.start, columns + len(left))
     nodes = pa.chunked_array(left["node"].chunks + right["node"].chunks, left["node"].type)
     links = pa.table({"node_a": nodes.take(roots), "node_b": nodes})
     return links.filter(pc.not_equal(links["node_a"], links["node_b"]))
@@ -160,6 +152,7 @@ def local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     codes = np.asarray(ends.indices)
     priorities = np.empty(len(ends.dictionary), np.int64)
     priorities[codes] = np.concatenate([batch[name] for name in ("priority_a", "priority_b") for batch in links])
+    # Renumbered by priority, the least member of a set is its root.
     by_priority = np.argsort(priorities)
     roots = np.arange(len(by_priority))
     _unite(roots, *np.split(np.argsort(by_priority)[codes], 2))
@@ -167,6 +160,27 @@ def local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     return iter(pa.table({"node": nodes, "component": nodes.take(roots)}).to_batches(max_chunksize=10_000))
 
 
+def _runs(rows: int, width: int) -> Iterator[slice]:
+    """Runs of rows whose scores against ``width`` items fit in the processor's cache."""
+    length = max(32, _SCORES_PER_RUN // max(width, 1))
+    return (slice(start, start + length) for start in range(0, rows, length))
+
+
+def _best_cells(
+    scores: np.ndarray, depths: np.ndarray, floors: np.ndarray, decimals: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and half-up rounded score of the ``depth`` best cells of each row; the left one wins a tie."""
+    scale = 10**decimals
+    bars = np.maximum(_entry_bars(scores, depths), floors) - 1 / scale
+    rows, columns = np.divmod(np.flatnonzero(scores >= bars[:, None]), scores.shape[1])
+    scaled = scores[rows, columns] * scale
+    points = np.trunc(scaled + np.copysign(0.5, scaled)).astype(np.int64)
+    # One key orders by row and then by falling score; a stable sort leaves equal scores in column order.
+    order = np.argsort((rows << 40) - points, kind="stable")
+    kept = order[_earlier_equals(rows) < depths[rows]]
+    return rows[kept], columns[kept], points[kept] / scale
+
+
 def _entry_bars(scores: np.ndarray, depths: np.ndarray) -> np.ndarray:
     """Per row, a score that its ``depth`` best reach. The maxima of segments give one without a sort."""
     width = scores.shape[1]
@@ -175,11 +189,8 @@ def _entry_bars(scores: np.ndarray, depths: np.ndarray) -> np.ndarray:
     return maxima[np.arange(len(scores)), np.maximum(len(starts) - depths, 0)]
 
 
-def _half_up(values: np.ndarray) -> np.ndarray:
-    return np.trunc(values + np.copysign(0.5, values)).astype(np.int64)
-
-
-def _position_in_run(ascending: np.ndarray) -> np.ndarray:
+def _earlier_equals(ascending: np.ndarray) -> np.ndarray:
+    """For each element of a sorted array, how many equal ones come before it."""
     return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
 
 
@@ -198,6 +209,7 @@ def _holders(token_lists: pa.ChunkedArray, asked: pa.ChunkedArray) -> dict[str,
     """For each asked token that occurs: the rows that hold it, and how often each does."""
     vocabulary = pc.unique(pc.list_flatten(asked))
     codes = np.asarray(pc.index_in(pc.list_flatten(token_lists), vocabulary).fill_null(-1), dtype=np.int64)
+    # Token and row share one integer, so that one sort both groups by token and counts repeats.
     occurrences = (codes << 32 | np.asarray(pc.list_parent_indices(token_lists)))[codes >= 0]
     pairs, counts = np.unique(occurrences, return_counts=True)
     rows, bounds = pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(vocabulary) + 1))

@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 import json
-import logging
 from collections.abc import Iterable
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linekin.functions.text import tokens
-from linekin.functions.vectors import is_usable_vector
 from linekin.operators.entries import with_tokens
-from linekin.operators.filters import CONDITIONS, with_conditions, with_json_conditions
+from linekin.operators.filters import CONDITIONS, with_json_conditions
 from linekin.operators.joins import join_small
 from linekin.operators.keyword_search import join_by_keywords, scan_by_keywords
 from linekin.operators.reshape import stacked
@@ -22,14 +19,13 @@ from linekin.operators.tiles import ranked_matches
 from linekin.operators.vector_search import join_by_vector, scan_by_vector
 from linekin.sources.schemas import FILTERS_TYPE
 from linekin.sources.scratch import materialize
-from linekin.spec import DEDUPE, DEFAULT_SPEC, FULL, RANK, TEXT, TOKENS, VARIANT, VECTOR, MatchSpec
+from linekin.spec import DEDUPE, DEFAULT_SPEC, RANK, TEXT, TOKENS, VARIANT, VECTOR, MatchSpec
 
 ANN = "ANN"
 KEYWORD = "KEYWORD"
 HYBRID = "HYBRID"
 QUERY_TYPES = (ANN, KEYWORD, HYBRID)
 
-DEFAULT_TOP_K = 10
 # How many results beyond k are fetched where some will be dropped or reordered.
 OVERFETCH = 50
 # Reciprocal rank fusion (Cormack, Clarke and Buettcher, 2009) scores a place as 1 / (60 + rank).
@@ -39,7 +35,6 @@ MAX_BROADCAST_QUERIES = 10_000
 
 _MAX_BROADCAST_BYTES = 64 * 2**20
 _MAX_DEPTH = 2**31 - 1
-_LOGGED_REJECTIONS = 20
 _OPTIONAL_COLUMNS = {
     TOKENS: "CAST(array() AS array<string>)",
     VECTOR: "CAST(NULL AS array<float>)",
@@ -47,8 +42,6 @@ _OPTIONAL_COLUMNS = {
     "depth": f"least(bigint(k) + if(query_type = '{HYBRID}', {OVERFETCH}, 0), {_MAX_DEPTH})",
 }
 
-log = logging.getLogger(__name__)
-
 
 def search(
     queries: DataFrame,
@@ -80,48 +73,6 @@ def search(
     return _fused(stacked(lists, "list").repartition("query_id").join(asked, "query_id"), spec)
 
 
-def request_queries(requests: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
-    """Search requests as queries. Absent settings mean ten hits by hybrid search among the products.
-
-    Requests that filter on an unknown field are left out; ``report_rejected`` names them.
-    """
-    return with_conditions(requests, spec).where("NOT rejected").select(
-        F.col("request_id").alias("query_id"),
-        requested_variant().alias(VARIANT),
-        F.expr(f"if(query_type = '{ANN}', '{ANN}', '{HYBRID}') AS query_type"),
-        F.expr(f"nvl(top_k, {DEFAULT_TOP_K}) AS k"),
-        tokens("query_text").alias(TOKENS),
-        F.when(is_usable_vector(VECTOR, spec.vector_size), F.col(VECTOR)).alias(VECTOR),
-        CONDITIONS,
-    )
-
-
-def requested_variant() -> Column:
-    """The variant that a request searches: the collapsed one, unless it asks for exactly 'full'."""
-    return F.when(F.col(VARIANT) == FULL, FULL).otherwise(DEDUPE)
-
-
-def rejected_requests(requests: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
-    """The requests that filter on an unknown field, with the fields in question."""
-    known = F.lit(list(spec.filter_fields)).cast("array<string>")
-    unknown = F.array_except(f"{CONDITIONS}.field_name", known).alias("unknown_fields")
-    return with_conditions(requests, spec).where("rejected").select("request_id", unknown)
-
-
-def report_rejected(requests: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> None:
-    """Log a warning about the first few rejected requests."""
-    first = rejected_requests(requests, spec).orderBy("request_id").take(_LOGGED_REJECTIONS)
-    if first:
-        log.warning("requests that filter on unknown fields get no hits; among them: %s", dict(first))
-
-
-def with_cluster_match(hits: DataFrame, requests: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
-    """Mark the hits from the cluster that their request expects; null if it expects none."""
-    expected = requests.select(F.col("request_id").alias("query_id"), "query_cluster_id")
-    is_match = F.when(F.isnotnull("query_cluster_id"), F.equal_null(spec.label_col, "query_cluster_id"))
-    return hits.join(expected, "query_id").select(*hits.columns, is_match.alias("cluster_match"))
-
-
 def lines_behind(hits: DataFrame, rows: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
     """For each hit on a product, all of ``rows`` that have its text, with ``product_rec_id``."""
     found = materialize(hits.select("query_id", F.col(spec.id_col).alias("product_rec_id"), TEXT))

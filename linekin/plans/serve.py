@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from linekin.errors import DataCheckError, require_choice
 from linekin.operators.browse import DEFAULT_PAGE_ROWS, page
 from linekin.operators.evaluation import Evaluation, evaluate
-from linekin.operators.search import report_rejected, request_queries, requested_variant, search, with_cluster_match
+from linekin.operators.requests import report_rejected, request_queries, requested_variant, with_cluster_match
+from linekin.operators.search import search
 from linekin.plans.embed import stored_model
 from linekin.plans.index import SearchIndex
 from linekin.sources.warehouse import Warehouse

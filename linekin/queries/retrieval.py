@@ -9,8 +9,9 @@ from linekin.functions.vectors import unit_vector
 from linekin.operators import browse, filters
 from linekin.operators.entries import with_tokens, with_vectors
 from linekin.operators.products import products
+from linekin.operators.requests import report_rejected, request_queries
 from linekin.operators.reshape import stacked
-from linekin.operators.search import ANN, HYBRID, KEYWORD, lines_behind, report_rejected, request_queries, search
+from linekin.operators.search import ANN, HYBRID, KEYWORD, lines_behind, search
 from linekin.operators.search_rows import search_rows
 from linekin.plans import serve
 from linekin.plans.cell_index import CellIndex

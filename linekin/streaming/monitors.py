@@ -1,15 +1,16 @@
 """Daily health counts over the change feed and over the replies of the search service.
 
 Both count each event once and on its own day, however late or often it arrives. That takes one state
-entry per event id, which a ``lateness`` bounds where a source promises a limit. Either way, give a
-large stream the RocksDB state store.
+entry per event id, so the state is kept on disk, in RocksDB. Where a source promises a limit on
+lateness, pass it as ``lateness`` and older ids expire.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linekin.functions.cleaning import is_filled, is_shifted
@@ -20,6 +21,12 @@ from linekin.spec import DEFAULT_SPEC, VARIANT, MatchSpec
 from linekin.streaming.runner import Batch, run_available
 
 _DAY_SECONDS = 24 * 60 * 60
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def change_quality(feed: DataFrame, spec: MatchSpec = DEFAULT_SPEC, lateness: str | None = None) -> DataFrame:
@@ -78,10 +85,24 @@ def _keep_current(warehouse: Warehouse, name: str, counts: DataFrame, key: Seque
     def write(batch: Batch) -> None:
         table.upsert(batch.rows.withColumn(DELETED, F.lit(False)), key)
 
-    run_available(warehouse, name, counts, write, output_mode="update")
+    with _state_on_disk(counts.sparkSession):
+        run_available(warehouse, name, counts, write, output_mode="update")
     return table
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Choose the state store for the length of one run, unless the session has made its own choice."""
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_ON_DISK[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def _once_each(events: DataFrame, id_col: str, time_col: str, lateness: str | None) -> DataFrame:
     """Copies of an event share its time, so with a watermark an id is forgotten once its time has passed."""
     if lateness is None:

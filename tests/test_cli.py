@@ -7,10 +7,15 @@ import pytest
 
 from linekin.cli import main
 from linekin.sources.csv_extract import write_extract
-from linekin.sources.schemas import CHANGE_SCHEMA, PART_COLUMNS
+from linekin.sources.schemas import CHANGE_SCHEMA, PART_COLUMNS, SEARCH_REQUEST_SCHEMA
+from tests.comparison import rows_of
 from tests.made_up import HEADER, arrow_table, change, frame, line
 
 
+def part_of(lines: list[dict]) -> str:
+    return "\n".join([HEADER, *[",".join(each[name] or "" for name in PART_COLUMNS) for each in lines]])
+
+
 @pytest.fixture
 def linekin(spark, warehouse, capsys):
     """Runs a subcommand, checks its exit status and returns what it printed."""
@@ -29,8 +34,7 @@ def test_from_delivered_parts_to_a_scored_and_searchable_index(linekin, tmp_path
     }
     (tmp_path / "parts").mkdir()
     for label, members in lines.items():
-        records = [",".join(member[name] or "" for name in PART_COLUMNS) for member in members]
-        (tmp_path / "parts" / f"{label}.csv").write_text("\n".join([HEADER, *records]))
+        (tmp_path / "parts" / f"{label}.csv").write_text(part_of(members))
     labels = [f"{member['rec_id']},{label}" for label, members in lines.items() for member in members]
     (tmp_path / "labels.csv").write_text("\n".join(["REC_ID,PS_PRODUCT_ID", *labels]))
 
@@ -60,11 +64,33 @@ def test_from_delivered_parts_to_a_scored_and_searchable_index(linekin, tmp_path
     assert (report["action"], report["entries"]) == ("synced", 3)
 
 
+def test_from_arriving_parts_to_answers(linekin, warehouse, tmp_path):
+    for name in ("parts", "changes"):
+        (tmp_path / name).mkdir()
+    (tmp_path / "parts" / "first.csv").write_text(part_of([line("R1"), line("R2", product_description="IRON WOK")]))
+    (tmp_path / "labels.csv").write_text("REC_ID,PS_PRODUCT_ID\nR2,C9")
+    linekin("stream", "bronze", "--source-path", tmp_path / "parts")
+    assert linekin("build-table", "--labels-path", tmp_path / "labels.csv")[0]["labelled"] == 1
+    linekin("create-index")
+
+    feed = [change(1, "delete", 0, "R1"), change(2, "insert", 0, "R3", product_description="WOK")]
+    pq.write_table(arrow_table(feed, CHANGE_SCHEMA), tmp_path / "changes" / "first.parquet")
+    linekin("stream", "index", "--source-path", tmp_path / "changes")
+    assert linekin("sync-index", "--changes-path", tmp_path / "changes")[0]["ready"]
+
+    request = {"request_id": 7, "query_text": "orvel wok", "index_variant": "full"}
+    pq.write_table(arrow_table([request], SEARCH_REQUEST_SCHEMA), tmp_path / "requests.parquet")
+    linekin("answer", "--requests-path", tmp_path / "requests.parquet")
+    answers = warehouse.table("answers").read().select("hit_rank", "rec_id", "ps_product_id")
+    assert rows_of(answers) == [(1, "R3", "C1"), (2, "R2", "C9")]
+
+
 def test_exit_statuses(spark, linekin, tmp_path):
     write_extract(frame(spark, [line("R1"), line("R1")]), str(tmp_path / "csv"))
     linekin("ingest", "--source-path", tmp_path / "csv", "--expected-rows", 3, status=1)
     tasks = linekin("run", "--source-path", tmp_path / "csv", "--no-row-check", status=1)
     assert [task["status"] for task in tasks] == ["succeeded", "failed", "skipped"]
     linekin("create-index", status=1)
+    linekin("ingest", "--source-path", tmp_path / "nowhere", "--no-row-check", status=2)
     linekin("evaluate", status=1)
     linekin("search", "mug", "--filter", "hue=RED", status=2)

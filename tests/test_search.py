@@ -8,8 +8,9 @@ from linekin.operators import scoring
 from linekin.operators.entries import with_tokens, with_vectors
 from linekin.operators.evaluation import Evaluation, evaluate
 from linekin.operators.filters import filters_from
+from linekin.operators.requests import rejected_requests, report_rejected, request_queries
 from linekin.operators.sampling import draw_sample
-from linekin.operators.search import rejected_requests, report_rejected, request_queries, search
+from linekin.operators.search import search
 from linekin.queries.clusters import sample_products
 from linekin.queries.inputs import read_both_variants, read_vectors
 from linekin.queries.sql import with_definitions
