@@ -30,12 +30,15 @@ from linekin.spec import DEDUPE, DEFAULT_SPEC, RANK, TEXT, VARIANT, VECTOR, Matc
 
 # Bounds the centres, the one thing that is collected and broadcast, to 128 MB at 32 dimensions.
 MAX_CELLS = 500_000
-TARGET_RECALL = 0.96
+# The share of exact neighbours to find. Queries from outside are harder to foresee, so they get more margin.
+QUERY_RECALL = 0.96
+NEIGHBOUR_RECALL = 0.935
 
 _CELL = ["cell_id"]
 _MAX_PASSES = 30
 _SETTLED_SHARE = 0.91
 _TRIAL_QUERIES = 400
+_TRIAL_PRODUCTS = 2_000
 _MAX_TRIAL_DEPTH = 500
 
 
@@ -99,8 +102,8 @@ class Cells:
         routed = materialize(queries.withColumn("cell_id", nearest_cells(VECTOR)))
         return routed.withColumn("cell_id", F.explode("cell_id"))
 
-    def probes_needed(self, members: DataFrame, trials: np.ndarray, depth: int, skip: int = 0) -> int:
-        """The probes that find ``TARGET_RECALL`` of the exact places ``skip + 1`` to ``depth`` of ``trials``."""
+    def probes_needed(self, members: DataFrame, trials: np.ndarray, recall: float, depth: int, skip: int = 0) -> int:
+        """The probes that find ``recall`` of the exact places ``skip + 1`` to ``depth`` of ``trials``."""
         depth = min(depth, _MAX_TRIAL_DEPTH)
         queries = pa.Table.from_pylist(
             [{VARIANT: DEDUPE, "query_id": number, "depth": depth, VECTOR: row} for number, row in enumerate(trials)]
@@ -112,7 +115,7 @@ class Cells:
         for number, cell_ids in homes:
             closeness = next(centre_closeness(trials[[number]], self.sites))[0]
             places.append(np.argsort(np.argsort(-closeness))[cell_ids])
-        return int(np.quantile(np.concatenate(places), TARGET_RECALL, method="higher")) + 1
+        return int(np.quantile(np.concatenate(places), recall, method="higher")) + 1
 
     def _refined(self, vectors: DataFrame) -> tuple[Cells, float]:
         """The cells around the present centres, and the share of vectors that are in the right one already."""
@@ -141,10 +144,10 @@ class Cells:
         return Cells(self.centres, centres, sizes), settled.sum() / counts.sum()
 
 
-def probes_for_any_query(cells: Cells, members: DataFrame, depth: int) -> int:
+def probes_for_any_query(cells: Cells, members: DataFrame, depth: int, recall: float = QUERY_RECALL) -> int:
     """Probes for queries from outside, measured on random directions: no cluster is near, the hardest case."""
     directions = np.random.default_rng(0).normal(size=(_TRIAL_QUERIES, cells.sites.shape[1]))
-    return cells.probes_needed(members, directions / np.linalg.norm(directions, axis=1, keepdims=True), depth)
+    return cells.probes_needed(members, directions / np.linalg.norm(directions, axis=1, keepdims=True), recall, depth)
 
 
 def approximate_hits(
@@ -157,7 +160,9 @@ def approximate_hits(
     return ranked_matches(matches, [spec.id_col, TEXT], max_depth)
 
 
-def approximate_neighbours(points: DataFrame, spec: MatchSpec = DEFAULT_SPEC, k: int = 3) -> DataFrame:
+def approximate_neighbours(
+    points: DataFrame, spec: MatchSpec = DEFAULT_SPEC, k: int = 3, recall: float = NEIGHBOUR_RECALL
+) -> DataFrame:
     """For each product in ``points``, ``k`` others from the whole catalogue, nearly always the nearest.
 
     A product first searches its own cell. The other cells then report only what is at least as near as
@@ -166,8 +171,8 @@ def approximate_neighbours(points: DataFrame, spec: MatchSpec = DEFAULT_SPEC, k:
     points = materialize(points.select(spec.id_col, TEXT, VECTOR))
     cells = Cells.train(points, spec)
     members = materialize(cells.assign(points))
-    trials = members.orderBy(F.xxhash64(TEXT)).limit(_TRIAL_QUERIES).select(VECTOR).toArrow()[VECTOR]
-    probes = cells.probes_needed(members, unit_rows(trials), k + 1, skip=1) if len(trials) else 1
+    trials = members.orderBy(F.xxhash64(TEXT)).limit(_TRIAL_PRODUCTS).select(VECTOR).toArrow()[VECTOR]
+    probes = cells.probes_needed(members, unit_rows(trials), recall, k + 1, skip=1) if len(trials) else 1
     queries, items = as_neighbour_queries(members, k, _CELL), contenders(members, _CELL, k + 1, spec)
     at_home = ranked_matches(nearest_in_groups(queries, items, _CELL, spec), [], k + 1)
     floors = at_home.where(f"{RANK} = depth").selectExpr("query_id", "score AS floor")

@@ -75,6 +75,15 @@ def join_small(
     return join_spread(rows, other, keys, how)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions.
+
+    Adaptive execution merges partitions by their bytes. Repartitioning to this number explicitly keeps
+    it from doing so before a step that makes much work out of few bytes.
+    """
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _is_tiny(side: DataFrame) -> bool:
     """Spark estimates sizes from compressed files, and repetitive text compresses well, hence the margin."""
     threshold = side.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -87,7 +96,7 @@ def _hot_keys(rows: DataFrame, keys: list[str], rows_per_slice: int) -> list[tup
     A key beyond the limit holds under a ten-thousandth of the rows and is joined unsalted.
     """
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / rows_per_slice)
-    most_slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows)
     frequent = (
         rows.sample(fraction, seed=0)
         .groupBy(F.xxhash64(*keys).alias("key_hash"))

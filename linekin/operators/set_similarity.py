@@ -25,8 +25,10 @@ from linekin.operators.joins import PAIRED_ROWS_PER_SLICE, join_spread
 from linekin.operators.tiles import tile_matches
 from linekin.sources.scratch import materialize
 
-CROWDED_TOKEN_RECORDS = 500
+CROWDED_TOKEN_RECORDS = 250
 
+# Token sets take longer to compare than vectors, so their tiles are smaller.
+_TILE_ROWS = 4_096
 _SLACK = 1e-6
 
 
@@ -45,7 +47,7 @@ class SetSimilarity:
 
     def pairs(self) -> DataFrame:
         """Every unordered pair that reaches the threshold: the structs ``a`` and ``b``, and their ``score``."""
-        return self._scored_pairs(self._open_tokens).where(F.col("score") >= self._threshold)
+        return self._scored_pairs(self._open_tokens, self._records.columns).where(F.col("score") >= self._threshold)
 
     def best_matches(
         self, name_col: str, hit_columns: Sequence[str], k: int, decimals: int, crowd: int = CROWDED_TOKEN_RECORDS
@@ -55,13 +57,8 @@ class SetSimilarity:
         Among the holders of one token nearly all pairs may qualify. Where there are more than ``crowd``
         of them, they are scored in tiles, which give back only each record's best few.
         """
-        pairs = self._scored_pairs(self._open_tokens.where(F.col("holders") <= crowd))
-
-        def match(asker: Column, hit: Column) -> Column:
-            found = [hit[name].alias(name) for name in hit_columns]
-            return F.struct(asker[name_col].alias("query_id"), *found, F.round("score", decimals).alias("score"))
-
-        matches = pairs.select(F.inline(F.array(match(pairs.a, pairs.b), match(pairs.b, pairs.a))))
+        sparse = self._open_tokens.where(F.col("holders") <= crowd)
+        matches = self._joined_matches(sparse, name_col, hit_columns, k, decimals)
         crowded = self._open_tokens.where(F.col("holders") > crowd)
         if not crowded.where("is_leading").isEmpty():
             matches = matches.unionByName(self._tile_matches(crowded, name_col, hit_columns, k, decimals))
@@ -87,7 +84,9 @@ class SetSimilarity:
             "is_leading", self._may_qualify(lambda part: f"left_{part}, 2 * size_{part} - left_{part}")
         )
 
-    def _scored_pairs(self, open_tokens: DataFrame) -> DataFrame:
+    def _scored_pairs(self, open_tokens: DataFrame, carry: Sequence[str]) -> DataFrame:
+        """The candidates that ``open_tokens`` give, each once. ``a`` and ``b`` include the ``carry`` columns."""
+
         def best_case(part: int) -> str:
             shared = f"least(x.left_{part}, y.left_{part})"
             return f"{shared}, x.size_{part} + y.size_{part} - {shared}"
@@ -101,8 +100,9 @@ class SetSimilarity:
             .selectExpr("least(x.record_no, y.record_no) AS a_no", "greatest(x.record_no, y.record_no) AS b_no")
             .distinct()
         )
+        record = F.struct(*dict.fromkeys(["record_no", *self._block, *self._weights, *carry]))
         for side in "ab":
-            records = self._records.select(F.col("record_no").alias(f"{side}_no"), F.struct("*").alias(side))
+            records = self._records.select(F.col("record_no").alias(f"{side}_no"), record.alias(side))
             pairs = pairs.join(records.hint("merge"), f"{side}_no")
         a, b = F.col("a"), F.col("b")
         for name in self._block:
@@ -110,6 +110,27 @@ class SetSimilarity:
         score = sum(weight * jaccard(a[name], b[name]) for name, weight in self._weights.items())
         return pairs.select("a", "b", score.alias("score"))
 
+    def _joined_matches(
+        self, sparse: DataFrame, name_col: str, hit_columns: Sequence[str], k: int, decimals: int
+    ) -> DataFrame:
+        """Pairs are cut by score and the first hit column, keeping ties, before the long columns are fetched."""
+
+        def match(asker: Column, hit: Column) -> Column:
+            numbers = asker["record_no"].alias("asker_no"), hit["record_no"].alias("record_no")
+            return F.struct(*numbers, hit[hit_columns[0]].alias("tie"), F.round("score", decimals).alias("score"))
+
+        pairs = self._scored_pairs(sparse, hit_columns[:1])
+        askers = self._records.select(F.col("record_no").alias("asker_no"), F.col(name_col).alias("query_id"))
+        return (
+            pairs.select(F.inline(F.array(match(pairs.a, pairs.b), match(pairs.b, pairs.a))))
+            .where(F.col("score") >= self._threshold)
+            .withColumn("place", F.rank().over(Window.partitionBy("asker_no").orderBy(F.desc("score"), "tie")))
+            .where(F.col("place") <= k)
+            .join(askers.hint("merge"), "asker_no")
+            .join(self._records.select("record_no", *hit_columns).hint("merge"), "record_no")
+            .select("query_id", *hit_columns, "score")
+        )
+
     def _tile_matches(
         self, crowded: DataFrame, name_col: str, hit_columns: Sequence[str], k: int, decimals: int
     ) -> DataFrame:
@@ -120,8 +141,8 @@ class SetSimilarity:
         queries = queries.withColumns({"depth": F.lit(k + 1), "floor": F.lit(self._threshold)})
         audience = F.expr("explode(if(is_leading, array(true, false), array(true))) AS is_leading")
         items = holders.select("token", audience, *hit_columns, *self._weights)
-        scorer = kernels.weighted_overlaps(self._weights)
-        return tile_matches(queries, items, ["token", "is_leading"], scorer, decimals, hit_columns).drop("depth")
+        group, scorer = ["token", "is_leading"], kernels.weighted_overlaps(self._weights)
+        return tile_matches(queries, items, group, scorer, decimals, hit_columns, _TILE_ROWS).drop("depth")
 
     def _may_qualify(self, fraction: Callable[[int], str]) -> Column:
         """Whether a weighted sum of fractions, each given as 'numerator, denominator', reaches the threshold."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linekin.functions.cleaning import is_filled
 from linekin.functions.ratios import pair_ratio, pairs_among, ratio, total
-from linekin.operators.joins import PAIRED_ROWS_PER_SLICE, join_spread
+from linekin.operators.joins import PAIRED_ROWS_PER_SLICE, join_spread, shuffle_partitions
 from linekin.operators.search_rows import labelled
 from linekin.sources.scratch import materialize
 from linekin.spec import DEFAULT_SPEC, TEXT, MatchSpec
@@ -90,7 +90,7 @@ def edit_pairs(keys: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
 
     Only styles that share a signature are compared, and any two that close share one.
     """
-    spread_out = keys.select(*spec.style_key).repartition(_shuffle_partitions(keys), *spec.style_key)
+    spread_out = keys.select(*spec.style_key).repartition(shuffle_partitions(keys), *spec.style_key)
     signed = _signatures(spread_out.toDF("vendor", "style"))
     left, right = signed.withColumnRenamed("style", "style_a"), signed.withColumnRenamed("style", "style_b")
     candidates = (
@@ -169,7 +169,3 @@ def _signatures(styles: DataFrame) -> DataFrame:
 
 def _third(length: Column) -> Column:
     return F.floor(length / 3).cast("int")
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -15,12 +15,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from linekin.operators import kernels
-from linekin.operators.joins import join_small
+from linekin.operators.joins import join_small, shuffle_partitions
 from linekin.operators.ranking import first_rows
 from linekin.sources.scratch import materialize
 from linekin.spec import RANK
 
-TILE_ROWS = 8_192
+TILE_ROWS = 16_384
 
 
 def compare_in_tiles(
@@ -56,6 +56,7 @@ def compare_in_tiles(
     if oversized_groups:
         left, right = tiled(left, "left", "right"), tiled(right, "right", "left")
         keys = [*on, "_left_tile", "_right_tile"]
+    left, right = (side.repartition(shuffle_partitions(side), *keys) for side in (left, right))
     # Renaming gives the right side columns of its own, even where both sides come from one table.
     groups = left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))
     return groups.applyInArrow(lambda left_tile, right_tile: compare(left_tile, right_tile), schema)
