@@ -28,7 +28,7 @@ from linekin.operators.vector_search import (
 from linekin.sources.scratch import materialize
 from linekin.spec import DEDUPE, DEFAULT_SPEC, RANK, TEXT, VARIANT, VECTOR, MatchSpec
 
-# Bounds the centres, the one thing that is collected and broadcast, to 128 MB at 32 dimensions.
+# Bounds the centres, the one thing that is collected and broadcast, to 128 MB a set at 32 dimensions.
 MAX_CELLS = 500_000
 # The share of exact neighbours to find. Queries from outside are harder to foresee, so they get more margin.
 QUERY_RECALL = 0.96
@@ -61,7 +61,9 @@ class Cells:
         cell_count = min(math.ceil(math.sqrt(points.count())), MAX_CELLS)
         if not cell_count:
             return cls(np.empty((0, spec.vector_size)), np.empty((0, spec.vector_size)), np.empty(0, int))
-        sites = unit_rows(vectors.distinct().orderBy(F.xxhash64(VECTOR)).limit(cell_count).toArrow()[VECTOR])
+        seeds = vectors.distinct().orderBy(F.xxhash64(VECTOR)).limit(cell_count).toArrow()[VECTOR]
+        # Seeds that differ only in length would give two cells that rounding errors choose between.
+        sites = np.unique(unit_rows(seeds).round(5), axis=0)
         cells, _ = cls(sites, sites, np.zeros(len(sites), int))._refined(vectors)
         for _ in range(_MAX_PASSES):
             refined, settled = cells._refined(vectors)

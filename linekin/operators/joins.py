@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linekin.errors import require_choice
 from linekin.sources.scratch import literal_rows
 
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS = 100_000
 ROWS_PER_SLICE = 10_000
 # For joins where both sides repeat a key, so that the work grows with the square of its rows.
 PAIRED_ROWS_PER_SLICE = 500

@@ -32,7 +32,10 @@ _TERM_COUNT = f"size({TOKENS}) - size(array_remove({TOKENS}, token))"
 
 
 def measure_terms(entries: DataFrame, only: pa.Array | None = None) -> DataFrame:
-    """Per variant and token, or ``only`` some tokens: its ``holders``, its ``idf`` and the ``mean_length``."""
+    """Per variant and token, or ``only`` some tokens: its ``holders``, its ``idf`` and the ``mean_length``.
+
+    The totals that are broadcast are one row per variant.
+    """
     totals = entries.groupBy(VARIANT).agg(F.count("*").alias("entry_count"), F.avg(F.size(TOKENS)).alias("mean_length"))
     held = _by_token(entries.select(VARIANT, TOKENS)).drop(TOKENS)
     return (

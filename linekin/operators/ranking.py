@@ -38,8 +38,8 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, rank_co
 def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``row_position``, from 1 in ``order``, and ``total_rows`` within each of a few large groups.
 
-    All tasks sort a range each. Their row counts, one per task and group, then give each range its
-    starting position.
+    All tasks sort a range each. Their row counts, one per task and group, are all that is broadcast;
+    they give each range its starting position.
     """
     ranges = (
         rows.withColumn("_task", F.spark_partition_id())
