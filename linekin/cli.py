@@ -28,13 +28,13 @@ from linekin.plans import build, chain, embed, ingest, match, serve, sync
 from linekin.plans.index import SearchIndex, create_index
 from linekin.sources import schemas
 from linekin.sources.csv_extract import read_label_file, write_extract
-from linekin.sources.csv_parts import read_part_files
+from linekin.sources.csv_parts import Delivery
 from linekin.sources.scratch import literal_rows
 from linekin.sources.table import Facts
 from linekin.sources.warehouse import DEFAULT_BASE_NAME, Warehouse
 from linekin.spec import DEDUPE, DEFAULT_SPEC, FULL, RANK, TEXT, VARIANT, VARIANTS, load_spec
 from linekin.streaming import monitors, tables
-from linekin.streaming.runner import read_arrivals
+from linekin.streaming.runner import read_arrivals, read_arriving_paths
 
 Output = DataFrame | Facts | list[Facts]
 
@@ -69,8 +69,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _union_parts(warehouse: Warehouse, args: Namespace) -> Output:
     """Union CSV parts, attach the labels of a label file and store the extract."""
     spark = warehouse.spark
-    files, label_file = read_part_files(spark.read, args.parts_path), read_label_file(spark, args.labels_path)
-    report = ingest.union_parts(warehouse, files, label_file, args.expected_parts, args.expected_rows)
+    delivery, label_file = Delivery.of_files(spark, args.parts_path), read_label_file(spark, args.labels_path)
+    report = ingest.union_parts(warehouse, delivery, label_file, args.expected_parts, args.expected_rows)
     if args.csv_path:
         write_extract(warehouse.table("extract").read().select(*schemas.LINE_COLUMNS), args.csv_path)
     return report
@@ -138,7 +138,7 @@ def _stream(warehouse: Warehouse, args: Namespace) -> Output:
     """Process the files that have arrived in a folder since the last run."""
     spark = warehouse.spark
     if args.target == "bronze":
-        table = tables.stream_files_to_bronze(warehouse, read_part_files(spark.readStream, args.source_path))
+        table = tables.stream_files_to_bronze(warehouse, read_arriving_paths(spark, args.source_path))
     elif args.target == "index":
         feed = read_arrivals(spark, args.source_path, schemas.CHANGE_SCHEMA)
         table = tables.stream_changes_to_index(warehouse, feed, _vectors(warehouse, args))

@@ -60,7 +60,9 @@ def evaluation_columns(entries: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> Da
     return entries.select(VARIANT, *spec.hit_columns, *spec.style_key, *searchable)
 
 
-def query_scores(entries: DataFrame, settings: Evaluation, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
+def query_scores(
+    entries: DataFrame, settings: Evaluation, spec: MatchSpec = DEFAULT_SPEC, term_weights: DataFrame | None = None
+) -> DataFrame:
     """Search with every sampled entry, and score its list.
 
     ``entries`` is scanned several times, so pass a stored index or a materialized table.
@@ -71,14 +73,16 @@ def query_scores(entries: DataFrame, settings: Evaluation, spec: MatchSpec = DEF
     if queries.isEmpty():
         log.warning("no row is eligible: no cluster qualifies for %s", settings)
     in_rank_order = F.sort_array(F.collect_list(F.struct(RANK, *spec.hit_columns)))
-    found = search(queries, entries, spec).groupBy("query_id").agg(in_rank_order.alias("hits"))
+    found = search(queries, entries, spec, term_weights).groupBy("query_id").agg(in_rank_order.alias("hits"))
     lists = queries.join(found, "query_id", "left").withColumn("hits", F.coalesce("hits", F.array()))
     return scoring.score(scoring.judge(lists, spec, settings.distinct_texts), settings.k)
 
 
-def evaluate(entries: DataFrame, settings: Evaluation, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
+def evaluate(
+    entries: DataFrame, settings: Evaluation, spec: MatchSpec = DEFAULT_SPEC, term_weights: DataFrame | None = None
+) -> DataFrame:
     """``query_scores`` as one row of settings and metrics per variant and query type; zeros without queries."""
-    scores = query_scores(entries, settings, spec)
+    scores = query_scores(entries, settings, spec, term_weights)
     runs = literal_rows(
         entries.sparkSession,
         [

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linekin.errors import DataCheckError
 from linekin.operators.labels import attach_labels
 from linekin.sources.csv_extract import read_extract
-from linekin.sources.csv_parts import ACCEPTED, file_statuses, part_records
+from linekin.sources.csv_parts import Delivery
 from linekin.sources.scratch import materialize
 from linekin.sources.table import Facts
 from linekin.sources.warehouse import Warehouse
@@ -36,22 +36,20 @@ def ingest_csv(warehouse: Warehouse, source_path: str, expected_rows: int | None
 
 def union_parts(
     warehouse: Warehouse,
-    files: DataFrame,
+    delivery: Delivery,
     label_file: DataFrame,
     expected_parts: int | None = None,
     expected_rows: int | None = None,
 ) -> Facts:
     """Write the labelled records of all accepted parts to the 'extract' table, the others to 'rejected_files'."""
-    statuses = materialize(file_statuses(files))
-    is_accepted = F.col("status") == ACCEPTED
-    parts, rejected = statuses.agg(F.count_if(is_accepted), F.count_if(~is_accepted)).first()
-    rejected_files = warehouse.table("rejected_files")
-    rejected_files.overwrite(statuses.where(~is_accepted))
+    rejected = delivery.rejected.count()
+    parts, rejected_files = delivery.statuses.count() - rejected, warehouse.table("rejected_files")
+    rejected_files.overwrite(delivery.rejected)
     if rejected:
         log.warning("%d files are empty or have a wrong header; they are listed in %s", rejected, rejected_files.path)
     _expect("parts", parts, expected_parts)
 
-    records = materialize(part_records(files))
+    records = materialize(delivery.records)
     _expect("rows", records.count(), expected_rows)
     return _write_labelled(warehouse, "extract", records, label_file, parts=parts, rejected_files=rejected)
 

@@ -29,8 +29,7 @@ def answer_requests(warehouse: Warehouse, requests: DataFrame, require_ready: bo
     indexes = _requested_indexes(warehouse, requests)
     entries = _union([index.entries(require_ready) for index in indexes])
     spec = replace(warehouse.spec, vector_size=_shared_fact(indexes, "vector_size"))
-    stored = [index.stored_term_weights() for index in indexes]
-    hits = search(request_queries(requests, spec), entries, spec, None if None in stored else _union(stored))
+    hits = search(request_queries(requests, spec), entries, spec, _stored_term_weights(indexes))
     return with_cluster_match(hits, requests, spec).withColumnRenamed("query_id", "request_id")
 
 
@@ -42,8 +41,9 @@ def embed_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 
 def evaluate_index(warehouse: Warehouse, settings: Evaluation, require_ready: bool = True) -> DataFrame:
     """Measure the stored indexes: one row of settings and metrics per variant and query type."""
-    entries = _union([SearchIndex(warehouse, variant).entries(require_ready) for variant in settings.variants])
-    return evaluate(entries, settings, warehouse.spec)
+    indexes = [SearchIndex(warehouse, variant) for variant in settings.variants]
+    entries = _union([index.entries(require_ready) for index in indexes])
+    return evaluate(entries, settings, warehouse.spec, _stored_term_weights(indexes))
 
 
 def browse_table(warehouse: Warehouse, name: str, offset: int = 0, limit: int = DEFAULT_PAGE_ROWS) -> DataFrame:
@@ -64,5 +64,10 @@ def _shared_fact(indexes: Sequence[SearchIndex], name: str) -> Any:
     return values.pop()
 
 
+def _stored_term_weights(indexes: Sequence[SearchIndex]) -> DataFrame | None:
+    stored = [index.stored_term_weights() for index in indexes]
+    return None if None in stored else _union(stored)
+
+
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

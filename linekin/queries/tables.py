@@ -9,6 +9,7 @@ from linekin.operators.products import collapse, collapse_audit, line_products,
 from linekin.operators.search_rows import reconciliation, search_rows, shifted_lines
 from linekin.plans import build, ingest
 from linekin.queries.inputs import read_lines, read_products, read_search_rows
+from linekin.sources.csv_parts import Delivery
 from linekin.sources.inputs import read_input
 from linekin.sources.warehouse import Warehouse
 from linekin.spec import DEDUPE, FULL
@@ -18,7 +19,7 @@ def union_extract_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the delivered CSV parts, label their records, and store and return them as one extract."""
     warehouse = Warehouse.scratch(spark)
     files, label_file = (read_input(spark, data_dir, name) for name in ("extract_files", "cluster_labels"))
-    ingest.union_parts(warehouse, files, label_file)
+    ingest.union_parts(warehouse, Delivery.of_texts(files), label_file)
     return warehouse.table("extract").read().drop("label_line_no")
 
 

@@ -29,6 +29,12 @@ def read_arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def read_arriving_paths(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The ``path`` of each file that appears in ``folder``, as a stream. The files are not opened."""
+    reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")
+    return reader.format("binaryFile").option("maxFilesPerTrigger", files_per_batch).load(folder).select("path")
+
+
 def run_available(
     warehouse: Warehouse, name: str, stream: DataFrame, write: Callable[[Batch], None], output_mode: str = "append"
 ) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from linekin.operators.joins import join_small
 from linekin.operators.products import collapse, combine
 from linekin.operators.search_rows import is_indexable, search_rows, shifted_lines
 from linekin.plans.index import SearchIndex
-from linekin.sources.csv_parts import ACCEPTED, file_statuses, part_records
-from linekin.sources.scratch import materialize
+from linekin.sources.csv_parts import Delivery
+from linekin.sources.schemas import FILE_SCHEMA
+from linekin.sources.scratch import literal_rows, materialize
 from linekin.sources.table import DELETED, Table
 from linekin.sources.warehouse import Warehouse
 from linekin.spec import FULL, TEXT
@@ -23,16 +25,19 @@ log = logging.getLogger(__name__)
 
 
 def stream_files_to_bronze(warehouse: Warehouse, files: DataFrame) -> Table:
-    """Append the records of arriving CSV parts to the bronze table, and the other files to 'rejected_files'."""
+    """Append the records of arriving CSV parts to the bronze table, and the other files to 'rejected_files'.
+
+    ``files`` is a stream of paths, from ``read_arriving_paths``, or of rows that hold a file in ``csv_text``.
+    """
     rejected_files = warehouse.table("rejected_files")
 
     def write(batch: Batch) -> None:
-        rejected = file_statuses(batch.rows).where(F.col("status") != ACCEPTED)
-        if not batch.is_in(rejected_files) and (count := rejected.count()):
-            rejected_files.append(rejected, **batch.stamp)
+        delivery = _delivery(batch.rows)
+        if not batch.is_in(rejected_files) and (count := delivery.rejected.count()):
+            rejected_files.append(delivery.rejected, **batch.stamp)
             log.warning("%d files are empty or have a wrong header; they are listed in %s", count, rejected_files.path)
         if not batch.is_in(warehouse.bronze):
-            warehouse.bronze.append(part_records(batch.rows), **batch.stamp)
+            warehouse.bronze.append(delivery.records, **batch.stamp)
 
     run_available(warehouse, "files", files, write)
     return warehouse.bronze
@@ -92,3 +97,17 @@ def stream_changes_to_index(warehouse: Warehouse, feed: DataFrame, vectors: Data
     index = SearchIndex(warehouse, FULL)
     run_available(warehouse, "index", feed, lambda batch: index.apply_feed(batch.rows, vectors))
     return index.table
+
+
+def _delivery(files: DataFrame) -> Delivery:
+    """The delivery that one batch stands for. A batch of paths is bounded in size.
+
+    Spark takes a path for a glob, so its special characters are escaped. A name that has one also makes
+    the stream list the files of its batch repeatedly.
+    """
+    if "csv_text" in files.columns:
+        return Delivery.of_texts(files)
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path) for file in set(files.collect())]
+    if paths:
+        return Delivery.of_files(files.sparkSession, paths)
+    return Delivery.of_texts(literal_rows(files.sparkSession, [], FILE_SCHEMA))

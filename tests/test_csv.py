@@ -13,6 +13,7 @@ from linekin.plans.ingest import ingest_csv, union_parts
 from linekin.queries.profiles import extract_file_audit
 from linekin.queries.tables import union_extract_parts
 from linekin.sources.csv_extract import read_label_file, write_extract
+from linekin.sources.csv_parts import Delivery
 from linekin.sources.schemas import FILE_SCHEMA, LABEL_SCHEMA, LINE_COLUMNS, PART_COLUMNS
 from tests.comparison import in_order, rows_of
 from tests.made_up import awkward_files, frame, line
@@ -62,13 +63,24 @@ def test_the_audit_counts_what_python_reads(spark, data_dir):
     assert rows_of(extract_file_audit(spark, data_dir)) == in_order(expected)
 
 
+def test_files_in_a_folder_parse_like_files_in_a_table(spark, data_dir, tmp_path, configured):
+    files = spark.read.parquet(f"{data_dir}/extract_files.parquet").where("csv_text != ''")
+    for file in files.collect():
+        (tmp_path / f"{file.file_id}.csv").write_bytes(file.csv_text.encode())
+    configured("spark.sql.files.maxPartitionBytes", "8192")
+    in_folder, in_table = Delivery.of_files(spark, str(tmp_path)), Delivery.of_texts(files)
+    assert rows_of(in_folder.records.drop("file_id")) == rows_of(in_table.records.drop("file_id"))
+    assert rows_of(in_folder.statuses.select("status")) == rows_of(in_table.statuses.select("status"))
+
+
 def test_union_reports_rejected_files_and_checks_the_counts(spark, warehouse):
-    files, label_file = frame(spark, awkward_files(), FILE_SCHEMA), frame(spark, [], LABEL_SCHEMA)
+    delivery = Delivery.of_texts(frame(spark, awkward_files(), FILE_SCHEMA))
+    label_file = frame(spark, [], LABEL_SCHEMA)
     for wrong in ({"expected_parts": 5}, {"expected_rows": 12}):
         with pytest.raises(DataCheckError):
-            union_parts(warehouse, files, label_file, **wrong)
+            union_parts(warehouse, delivery, label_file, **wrong)
     assert not warehouse.table("extract").exists()
-    report = union_parts(warehouse, files, label_file, expected_parts=4, expected_rows=11)
+    report = union_parts(warehouse, delivery, label_file, expected_parts=4, expected_rows=11)
     assert report == {"parts": 4, "rejected_files": 6, "rows": 11, "labelled": 0, "clusters": 0}
     assert warehouse.table("rejected_files").read().count() == 6
 

@@ -13,11 +13,11 @@ from linekin.operators.products import collapse
 from linekin.operators.search_rows import search_rows, shifted_lines
 from linekin.plans.sync import applied_changes
 from linekin.queries.inputs import read_lines
-from linekin.sources.csv_parts import part_records, read_part_files
+from linekin.sources.csv_parts import Delivery
 from linekin.sources.schemas import CHANGE_SCHEMA, FILE_SCHEMA, LINE_SCHEMA, RESPONSE_SCHEMA
 from linekin.sources.table import Table
 from linekin.streaming import monitors, tables
-from linekin.streaming.runner import read_arrivals
+from linekin.streaming.runner import read_arrivals, read_arriving_paths
 from tests.comparison import rows_of
 from tests.made_up import START, arrow_table, awkward_files, change, frame
 
@@ -73,15 +73,16 @@ def test_csv_files_are_loaded_once(spark, warehouse, tmp_path, crash_after_one_w
     inbox.mkdir()
 
     def start() -> None:
-        tables.stream_files_to_bronze(warehouse, read_part_files(spark.readStream, str(inbox)))
+        tables.stream_files_to_bronze(warehouse, read_arriving_paths(spark, str(inbox)))
 
     for delivery in (files[::2], files[1::2]):
         for file in delivery:
-            (inbox / file["file_name"]).write_bytes(file["csv_text"].encode())
+            (inbox / f"part [{file['file_id']}] 100%.csv").write_bytes(file["csv_text"].encode())
         crash_after_one_write(start)
         start()
+    (inbox / "nothing.csv").touch()
     start()
-    expected = part_records(frame(spark, files, FILE_SCHEMA))
+    expected = Delivery.of_texts(frame(spark, files, FILE_SCHEMA)).records
     assert rows_of(warehouse.bronze.read().drop("file_id")) == rows_of(expected.drop("file_id"))
     assert rows_of(warehouse.table("rejected_files").read().select("status")) == [("bad_header",)] * 3 + [("empty",)]
 
