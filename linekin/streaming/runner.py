@@ -24,7 +24,10 @@ class Batch:
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear anywhere under ``folder``, as a stream with a declared schema."""
+    """The Parquet files that appear anywhere under ``folder``, as a stream with a declared schema.
+
+    Keep glob characters such as ``[`` and ``*`` out of their names: with those, Spark reads files repeatedly.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
