@@ -13,3 +13,17 @@ def require_choice(setting: str, value: str, choices: tuple[str, ...]) -> None:
     """Reject a setting that is not one of its allowed values."""
     if value not in choices:
         raise ConfigError(f"{setting} must be one of {', '.join(choices)}; got {value!r}")
+
+
+def require_positive(**settings: float) -> None:
+    """Reject any of the settings that is zero or less."""
+    for setting, value in settings.items():
+        if value <= 0:
+            raise ConfigError(f"{setting} must be positive; got {value!r}")
+
+
+def require_share(**settings: float) -> None:
+    """Reject any of the settings that is not above 0 and at most 1."""
+    for setting, value in settings.items():
+        if not 0 < value <= 1:
+            raise ConfigError(f"{setting} must be above 0 and at most 1; got {value!r}")

@@ -41,6 +41,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, now, and continue from a Parquet copy of them in the shared folder.
+
+    Unlike a checkpoint, the copy is compressed, later steps read only the columns they need, and Spark knows its
+    size. A summary that is joined back to its rows is stored first: Spark then broadcasts it if it is small, and
+    otherwise splits the join's skewed partitions, which it cannot do next to an aggregate.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of settings or coefficients. Passing them as Arrow spares starting Python workers."""
     struct = StructType.fromDDL(schema)
