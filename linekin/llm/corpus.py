@@ -43,3 +43,12 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 def document_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and a non-null ``text`` for each document. Other columns are left behind, so none can clash."""
     return one_row_per_id(docs.select("doc_id", or_empty("text")))
+
+
+def join_by_id(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Bring narrow ``findings`` on a share of the documents to their texts.
+
+    Such findings grow with the corpus, and compress so well that Spark would broadcast twenty times what it expects.
+    So they are hashed partition by partition at every size, which also spares sorting the texts.
+    """
+    return docs.join(findings.hint("shuffle_hash"), "doc_id", how)

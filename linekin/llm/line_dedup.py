@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linekin.errors import require_positive
-from linekin.llm.corpus import document_texts
+from linekin.llm.corpus import document_texts, join_by_id
 from linekin.llm.patience import patience_matches, with_moves
 from linekin.sources.scratch import stored
 
@@ -50,7 +50,7 @@ def remove_repeated_lines(docs: DataFrame, min_block_chars: int = 20, max_rare_c
         .groupBy("doc_id")
         .agg(F.collect_set(F.col("position").cast("int")).alias("cut"), F.collect_set("source_id").alias("sources"))
     )
-    marked = texts.join(stored(cuts), "doc_id", "left").select(
+    marked = join_by_id(texts, cuts, "left").select(
         "doc_id", F.split("text", "\n").alias("lines"), F.coalesce("cut", F.array()).alias("cut"), "sources"
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cut")
