@@ -18,6 +18,7 @@ from linekin.operators.ranking import first_rows
 from linekin.sources.scratch import stored
 
 _MESSAGE = ["tree_id", "message_id"]
+_BRANCH = ["tree_id", "branch"]
 
 
 def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -41,9 +42,10 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     rooted, pointers = _climb(messages)
     answered = messages.where("parent_id != message_id").selectExpr("tree_id", "parent_id AS message_id").distinct()
     leaves = rooted.join(answered, _MESSAGE, "left_anti").withColumn("score", F.col("total") / F.col("turns"))
-    chosen = first_rows(leaves, ["tree_id"], [F.desc("score"), F.desc("turns"), "message_id"], branches, "branch")
+    best_first = [F.desc("score"), F.desc("turns"), "message_id"]
+    chosen = stored(first_rows(leaves, ["tree_id"], best_first, branches, "branch"))
     turns = _paths(chosen, pointers).join(messages.select(*_MESSAGE, "role", "text"), _MESSAGE)
-    return format_turns(turns, ["tree_id", "branch", "score"])
+    return chosen.select(*_BRANCH, "score").join(format_turns(turns, _BRANCH), _BRANCH)
 
 
 def as_reply_chains(conversations: DataFrame) -> DataFrame:
@@ -51,15 +53,9 @@ def as_reply_chains(conversations: DataFrame) -> DataFrame:
 
     Every row is a message, repeated ones too. Null turns come first, and equal turns go by role and then by text.
     """
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
-    return conversations.select("conv_id", "turn", "role", "text").select(
-        F.col("conv_id").alias("tree_id"),
-        place.alias("message_id"),
-        (place - 1).alias("parent_id"),
-        "role",
-        "text",
-        F.lit(0.0).alias("score"),
-    )
+    rows = conversations.selectExpr("conv_id AS tree_id", "turn", "role", "text", "0D AS score")
+    place = F.row_number().over(Window.partitionBy("tree_id").orderBy("turn", "role", "text"))
+    return rows.withColumns({"message_id": place, "parent_id": place - 1}).drop("turn")
 
 
 def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -88,9 +84,8 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 
 def _paths(leaves: DataFrame, pointers: list[DataFrame]) -> DataFrame:
     """Every message from each leaf up to its root, with its ``turn``. Each set of pointers halves the gaps."""
-    known = leaves.selectExpr("tree_id", "branch", "score", "message_id", "turns - 1 AS turn")
+    known = leaves.selectExpr(*_BRANCH, "message_id", "turns - 1 AS turn")
     for level, pointer in reversed(list(enumerate(pointers))):
         both = f"stack(2, message_id, turn, ancestor, turn - {2**level}) AS (message_id, turn)"
-        known = known.join(pointer, _MESSAGE, "left").selectExpr("tree_id", "branch", "score", both)
-        known = known.where("turn >= 0")
+        known = known.join(pointer, _MESSAGE, "left").selectExpr(*_BRANCH, both).where("turn >= 0")
     return known
