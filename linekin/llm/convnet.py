@@ -26,9 +26,10 @@ _REACH = max(WIDTHS)
 # All filters are stored at the greatest width. This marks the taps that each really has.
 _TAPS = np.arange(_REACH * DIMENSIONS) < DIMENSIONS * np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None]
 
-_MIN_HOLDERS = 2
+_MIN_HOLDERS, _MIN_MARKED_HOLDERS = 2, 3
+_CHANCE_MARGIN = 1.5
 _BATCH_TEXTS = 32
-_DENSE_RATE, _EMBEDDING_RATE = 0.004, 0.02
+_DENSE_RATE, _EMBEDDING_RATE = 0.004, 0.005
 # The share of labels taken to be wrong. Without it the net would learn the rare words of every mislabelled text.
 _LABEL_NOISE = 0.05
 
@@ -143,18 +144,23 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 def _marker_evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that several texts hold, and for each a value from 0 to 1 for how surely it marks label 1.
 
-    That is how far the label's share among its holders exceeds the overall share, discounted unless the likelihood
-    ratio is more than one of so many buckets would reach by chance.
+    That is how far the label's share of its uses exceeds the overall share, discounted unless the likelihood ratio
+    is well beyond what one of so many buckets would reach by chance. Uses count once per text and preceding word, so
+    a word that keeps coming back weighs more, and one in a passage that is merely repeated does not.
     """
-    held = [np.unique(text[text > 0]) for text in texts]
-    buckets, holders = np.unique(np.concatenate(held), return_counts=True)
-    marked = np.concatenate([each for each, label in zip(held, labels) if label])
-    ones, overall = np.bincount(np.searchsorted(buckets, marked), minlength=len(buckets)), labels.mean()
-    share = np.clip(ones / holders, overall, 1 - 1e-9)
-    ratio = ones * np.log(share / overall) + (holders - ones) * np.log((1 - share) / (1 - overall))
-    kept = holders >= _MIN_HOLDERS
-    evidence = ((share - overall) / (1 - overall)) ** 2 * _sigmoid(2 * (ratio - np.log1p(kept.sum())))
-    return buckets[kept], evidence[kept]
+    contexts = (text[_REACH - 1 :].astype(np.int64) << 32 | text[_REACH - 2 : -1, :1] for text in texts)
+    uses = [(np.unique(each) >> 32).astype(np.int32) for each in contexts]
+    buckets, total = np.unique(np.concatenate(uses), return_counts=True)
+    ones, holders = np.zeros(len(buckets)), np.zeros((2, len(buckets)))
+    for used, label in zip(uses, labels):
+        places, counts = np.unique(np.searchsorted(buckets, used), return_counts=True)
+        ones[places] += label * counts
+        holders[label, places] += 1
+    overall, kept = (ones.sum() + 1) / (total.sum() + 2), holders.sum(axis=0) >= _MIN_HOLDERS
+    share = np.clip(ones / total, overall, 1 - 1e-9)
+    ratio = ones * np.log(share / overall) + (total - ones) * np.log((1 - share) / (1 - overall))
+    certainty = _sigmoid(2 * (ratio - _CHANCE_MARGIN * np.log1p(kept.sum()))) * (holders[1] >= _MIN_MARKED_HOLDERS)
+    return buckets[kept], (certainty * ((share - overall) / (1 - overall)) ** 2)[kept]
 
 
 def _initial_net(buckets: np.ndarray, evidence: np.ndarray, random: np.random.Generator) -> ConvNet:
