@@ -55,11 +55,9 @@ def with_component_totals(members: DataFrame, links: DataFrame, *totals: Column)
 
 def _roots_by_task(links: DataFrame, tasks: int, level: int) -> DataFrame:
     node_type = links.schema["node_a"].dataType.simpleString()
-    return (
-        links.repartitionByRange(max(tasks, 1), "node_a", "node_b")
-        .withColumns({"priority_a": _priority("node_a", level), "priority_b": _priority("node_b", level)})
-        .mapInArrow(kernels.local_components, f"node {node_type}, component {node_type}")
-    )
+    shares = links.repartitionByRange(tasks, "node_a", "node_b") if tasks > 1 else links.coalesce(1)
+    ranked = shares.withColumns({"priority_a": _priority("node_a", level), "priority_b": _priority("node_b", level)})
+    return ranked.mapInArrow(kernels.local_components, f"node {node_type}, component {node_type}")
 
 
 def _priority(node: str, level: int) -> Column:
