@@ -1,8 +1,8 @@
 """Classes of near-duplicate documents, proposed by Order MinHash and verified by banded alignment.
 
 1. Copies collapse to one *original*, so that only different texts meet.
-2. Originals with a common band key form a bucket, whose least id is its *hub*. All buckets of a hub are one *group*.
-   It is verified in one task, which gets each text once and returns a spanning forest instead of pairs.
+2. Originals with a common band key form a bucket, whose most central member is its *hub*. All buckets of a hub are
+   one *group*. It is verified in one task, which gets each text once and returns a spanning forest instead of pairs.
 3. A group too large for that is cut into slices. What they link up usually is one component and a few *strays*.
 4. Strays that share too few k-mers with other components are ruled out exactly. The others meet every slice.
 
@@ -13,18 +13,20 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linekin.errors import require_positive, require_share
 from linekin.llm import order_minhash
-from linekin.llm.corpus import document_texts
+from linekin.llm.corpus import document_texts, join_by_id
 from linekin.llm.words import map_texts
 from linekin.operators.components import connected_components
 from linekin.sources.scratch import stored
 
 SLICE_KMERS = 1_000_000
 
+_PARCEL_SCHEMA = "hub bigint, part bigint, kmer array<int>, doc_id array<bigint>, component array<bigint>"
+
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -52,7 +54,7 @@ def find_near_duplicates(
     originals = stored(sketches.groupBy("digest").agg(F.min("doc_id").alias("original")))
 
     members = _group_members(sketches.join(originals, F.col("doc_id") == F.col("original"), "left_semi"), slice_texts)
-    candidates = texts.join(members, "doc_id", "left_semi")
+    candidates = join_by_id(texts, members, "left_semi")
     kmers = stored(map_texts(candidates, partial(order_minhash.kmer_lists, k=shingle_words), "kmers array<int>"))
     links = _verify(_slices(members.join(kmers, "doc_id")), threshold)
     components = _components(links)
@@ -74,10 +76,16 @@ def find_near_duplicates(
 
 
 def _group_members(originals: DataFrame, slice_texts: int) -> DataFrame:
-    """The members of each ``hub``'s group, with the ``weight`` that they add to a slice and the group's ``slices``."""
+    """The members of each ``hub``'s group, with the ``weight`` that they add to a slice and the group's ``slices``.
+
+    A text is the more central the more ``company`` it has over all bands. The text that a family was edited from is
+    in all of the family's large buckets, so they become one group, and it is the likeliest to link with any member.
+    """
     keyed = originals.select("doc_id", "size", F.explode_outer("bands").alias("band"))
-    buckets = keyed.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-    members = keyed.join(stored(buckets.where("hub < last")), "band").select("hub", "doc_id", "size").distinct()
+    met = keyed.join(stored(keyed.groupBy("band").count().where("count > 1")).hint("merge"), "band")
+    met = stored(met.withColumn("company", F.sum("count").over(Window.partitionBy("doc_id"))))
+    hubs = stored(met.groupBy("band").agg(F.max_by("doc_id", F.struct("company", "doc_id")).alias("hub")))
+    members = met.join(hubs, "band").select("hub", "doc_id", "size").distinct()
     members = stored(members.withColumn("weight", F.greatest(F.col("size") / SLICE_KMERS, F.lit(1 / slice_texts))))
     return members.join(_parts_needed(members, "slices"), "hub")
 
@@ -105,8 +113,8 @@ def _slices(members: DataFrame) -> DataFrame:
 def _open_strays(split: DataFrame, threshold: float) -> DataFrame:
     """The members outside their group's largest component that could still be linked to another component.
 
-    Only k-mers that occur in another component can be matched there. This rules out texts that met by a passage
-    which they all quote, without comparing any two of them.
+    A k-mer that is confined to one component cannot be matched in another. Counting those rules out the texts that
+    met by a passage which they all quote, without comparing any two of them.
     """
     groups = stored(
         split.groupBy("hub", "component")
@@ -114,24 +122,23 @@ def _open_strays(split: DataFrame, threshold: float) -> DataFrame:
         .groupBy("hub")
         .agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.min("size").alias("shortest"))
     )
-    bridging = stored(
-        split.select("hub", "component", "kmers")
-        .mapInArrow(order_minhash.distinct_holders, "hub bigint, component bigint, kmer int")
-        .groupBy("hub", "kmer")
-        .agg((F.min("component") < F.max("component")).alias("bridges"))
-        .where("bridges")
+    unmatched = (
+        split.select("hub", "slices", "doc_id", "component", "kmers")
+        .sortWithinPartitions("hub")
+        .mapInArrow(order_minhash.kmer_parcels, _PARCEL_SCHEMA)
+        .groupBy("hub", "part")
+        .applyInArrow(lambda parcels: order_minhash.confined_counts(parcels), "hub bigint, doc_id bigint, count bigint")
+        .groupBy("hub", "doc_id")
+        .agg(F.sum("count").alias("count"))
     )
-    partner_size = F.greatest("shortest", threshold * F.col("size"))
-    hopeful = (
+    needed = threshold / (1 + threshold) * (F.col("size") + F.greatest("shortest", threshold * F.col("size")))
+    return (
         split.join(groups, "hub")
         .where("component != main")
-        .select("hub", "doc_id", "size", "shortest", F.explode("kmers").alias("kmer"))
-        .join(bridging, ["hub", "kmer"], "left_semi")
-        .groupBy("hub", "doc_id", "size", "shortest")
-        .count()
-        .where(F.col("count") + 1e-6 >= threshold / (1 + threshold) * (F.col("size") + partner_size))
+        .join(unmatched, ["hub", "doc_id"], "left")
+        .where(F.expr("size - nvl(count, 0)") >= needed - 1e-6)
+        .select(split.columns)
     )
-    return split.join(hopeful, ["hub", "doc_id"], "left_semi")
 
 
 def _tiles(strays: DataFrame, split: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ _POSITION = np.uint64(0xFFFFFFFF)
 _ROWS_PER_STRIP = 128
 _NARROW_BAND = 32
 _COLUMNS_PER_PRODUCT = 8192
+_KMERS_AT_ONCE = 500_000
+_LISTS = ("kmer", "doc_id", "component")
 
 
 def kmers_of(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,12 +89,29 @@ def verified_links(texts: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node_a": ends.min(axis=1), "node_b": ends.max(axis=1)})
 
 
-def distinct_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each ``hub``, ``component`` and ``kmer`` once per batch, however many near copies in it hold them."""
+def kmer_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The k-mers of each ``hub``'s texts, dealt by value into as many parts as it has ``slices``.
+
+    A parcel lists each ``kmer`` with its ``doc_id`` and ``component``. One that neighbouring texts already show in
+    two components is listed once and without either, so no part grows with the copies of a passage.
+    """
     for batch in batches:
-        held = pa.table(batch.select(["hub", "component"]).take(pc.list_parent_indices(batch["kmers"])))
-        held = held.append_column("kmer", pc.list_flatten(batch["kmers"]))
-        yield from held.group_by(held.column_names, use_threads=False).aggregate([]).to_batches()
+        for texts in words.runs(batch, pc.list_value_length(batch["kmers"]), _KMERS_AT_ONCE):
+            held = pa.table(texts.drop_columns("kmers").take(pc.list_parent_indices(texts["kmers"])))
+            kmers = np.asarray(pc.list_flatten(texts["kmers"]))
+            held = held.append_column("kmer", [kmers]).append_column("part", [kmers % np.asarray(held["slices"])])
+            listed = pa.concat_tables(_confined_and_shared(held), promote_options="default")
+            parcels = listed.group_by(["hub", "part"], use_threads=False).aggregate([(name, "list") for name in _LISTS])
+            yield from parcels.rename_columns(["hub", "part", *_LISTS]).to_batches()
+
+
+def confined_counts(parcels: pa.Table) -> pa.Table:
+    """From all parcels of one part, the ``count`` of each text's k-mers that no other component holds."""
+    owners = parcels.select(["hub", "part"]).take(pc.list_parent_indices(parcels["kmer"]))
+    held = pa.table([*owners.columns, *[pc.list_flatten(parcels[name]) for name in _LISTS]], ["hub", "part", *_LISTS])
+    confined, _ = _confined_and_shared(held)
+    counts = confined.group_by(["hub", "doc_id"], use_threads=False).aggregate([([], "count_all")])
+    return counts.rename_columns(["hub", "doc_id", "count"])
 
 
 def aligns(a: np.ndarray, b: np.ndarray, needed: int) -> bool:
@@ -125,6 +144,14 @@ def banded_matches(a: np.ndarray, b: np.ndarray, band: int) -> int:
     return matches + steps.bit_count()
 
 
+def _confined_and_shared(held: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The rows of the k-mers that are seen in one component only, and each of the other k-mers once."""
+    key, unnamed = ["hub", "part", "kmer"], ("component", "count", pc.CountOptions("only_null"))
+    seen = held.group_by(key, use_threads=False).aggregate([("component", "count_distinct"), unnamed])
+    shared = seen.filter((pc.field("component_count_distinct") > 1) | (pc.field("component_count") > 0)).select(key)
+    return held.join(shared, key, join_type="left anti", use_threads=False), shared
+
+
 def _overlaps(labelled: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """How many labelled k-mers every two texts share, which no alignment of them can exceed."""
     order = np.argsort(labelled)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -64,10 +65,14 @@ def with_valid_text(rows: DataFrame) -> DataFrame:
 
 def chunks(batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in runs with about ``size`` bytes of ``text``. No text is ever divided."""
-    for batch in filter(len, batches):
-        run_numbers = np.cumsum(np.asarray(pc.binary_length(batch["text"])) + 256) // size
-        edges = [*np.flatnonzero(np.diff(run_numbers, prepend=-1)), len(batch)]
-        yield from (batch[start:end] for start, end in zip(edges, edges[1:]))
+    return (run for batch in batches for run in runs(batch, pc.binary_length(batch["text"]), size))
+
+
+def runs(batch: pa.RecordBatch, sizes: pa.Array, size: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows whose ``sizes``, with a little for each row itself, add up to about ``size``."""
+    run_numbers = np.cumsum(np.asarray(sizes) + 256) // size
+    edges = [*np.flatnonzero(np.diff(run_numbers, prepend=-1)), len(batch)]
+    return (batch[start:end] for start, end in pairwise(edges))
 
 
 def split_words(texts: pa.Array, keep_punctuation: bool = True) -> Words:
