@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linekin.errors import DataCheckError
 from linekin.sources.schemas import LINE_COLUMNS, string_schema
 
 # Quotes inside a field are doubled, backslashes are ordinary characters and padding is data.
@@ -16,6 +18,7 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+LABEL_FILE_COLUMNS = ("rec_id", "ps_product_id")
 
 
 def read_extract(spark: SparkSession, path: str, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
@@ -36,10 +39,15 @@ def write_extract(lines: DataFrame, path: str) -> None:
 
 
 def read_label_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read one CSV file of ids and labels. ``line_no`` grows with the position in the file."""
-    labels = spark.read.options(**CSV_DIALECT).csv(
-        path, schema=string_schema(["rec_id", "ps_product_id"]), header=True
-    )
+    """Read one CSV file of ids and labels. ``line_no`` grows with the position in the file.
+
+    The header must name those two columns in that order, in any case and with or without a position prefix.
+    """
+    labels = spark.read.options(**CSV_DIALECT).csv(path, header=True)
+    if len(labels.inputFiles()) != 1:
+        raise DataCheckError(f"{path} is not one file, so there is no telling which label of an id comes first")
+    if tuple(re.sub(r"^c[0-9]+_", "", name.lower()) for name in labels.columns) != LABEL_FILE_COLUMNS:
+        raise DataCheckError(f"the header of {path} is {labels.columns}, not {list(LABEL_FILE_COLUMNS)}")
     # A split has fewer rows than bytes, so its first byte plus a row's number in it keeps file order.
     row_in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    return labels.select((F.col("_metadata.file_block_start") + row_in_task).alias("line_no"), "*")
+    return labels.select(F.col("_metadata.file_block_start") + row_in_task, "*").toDF("line_no", *LABEL_FILE_COLUMNS)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import csv
 import io
 import itertools
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -16,7 +17,7 @@ from linekin.sources.csv_extract import read_label_file, write_extract
 from linekin.sources.csv_parts import Delivery
 from linekin.sources.schemas import FILE_SCHEMA, LABEL_SCHEMA, LINE_COLUMNS, PART_COLUMNS
 from tests.comparison import in_order, rows_of
-from tests.made_up import awkward_files, frame, line
+from tests.made_up import HEADER, awkward_files, frame, line
 
 
 def parsed(text: str | None) -> tuple[str, list[list[str]]]:
@@ -64,7 +65,7 @@ def test_the_audit_counts_what_python_reads(spark, data_dir):
 
 
 def test_files_in_a_folder_parse_like_files_in_a_table(spark, data_dir, tmp_path, configured):
-    files = spark.read.parquet(f"{data_dir}/extract_files.parquet").where("csv_text != ''")
+    files = spark.read.parquet(f"{data_dir}/extract_files.parquet").fillna("")
     for file in files.collect():
         (tmp_path / f"{file.file_id}.csv").write_bytes(file.csv_text.encode())
     configured("spark.sql.files.maxPartitionBytes", "8192")
@@ -73,6 +74,18 @@ def test_files_in_a_folder_parse_like_files_in_a_table(spark, data_dir, tmp_path
     assert rows_of(in_folder.statuses.select("status")) == rows_of(in_table.statuses.select("status"))
 
 
+def test_line_ends_and_stray_quotes_parse_alike_on_both_routes(spark, tmp_path):
+    draw = random.Random(2)
+    bodies = ['a,"x\r\ny"\r\n"z\r",b\r\n', *["".join(draw.choices('""",,\r\n\na', k=60)) for _ in range(80)]]
+    texts = [f"{start}{HEADER}\r\n{body}" for body in bodies for start in ("", "\n\r\n")]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    files = frame(spark, [{"file_id": number, "csv_text": text} for number, text in enumerate(texts)], FILE_SCHEMA)
+    records = rows_of(Delivery.of_files(spark, str(tmp_path)).records.drop("file_id"))
+    assert records == rows_of(Delivery.of_texts(files).records.drop("file_id"))
+    assert {("a", "x\r\ny"), ("z\r", "b")} <= {record[:2] for record in records}
+
+
 def test_union_reports_rejected_files_and_checks_the_counts(spark, warehouse):
     delivery = Delivery.of_texts(frame(spark, awkward_files(), FILE_SCHEMA))
     label_file = frame(spark, [], LABEL_SCHEMA)
@@ -120,3 +133,12 @@ def test_a_label_file_keeps_its_order_when_it_is_split(spark, tmp_path, configur
     labels = read_label_file(spark, str(tmp_path / "labels.csv"))
     assert labels.rdd.getNumPartitions() > 3
     assert [row.rec_id for row in labels.orderBy("line_no").collect()] == ids
+
+
+def test_a_label_file_needs_its_header_and_has_to_be_one_file(spark, tmp_path):
+    (tmp_path / "swapped.csv").write_text("PS_PRODUCT_ID,REC_ID\nC1,R1")
+    (tmp_path / "sound.csv").write_text("REC_ID,PS_PRODUCT_ID\nR1,C1")
+    with pytest.raises(DataCheckError, match="header"):
+        read_label_file(spark, str(tmp_path / "swapped.csv"))
+    with pytest.raises(DataCheckError, match="not one file"):
+        read_label_file(spark, str(tmp_path))

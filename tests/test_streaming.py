@@ -84,7 +84,8 @@ def test_csv_files_are_loaded_once(spark, warehouse, tmp_path, crash_after_one_w
     start()
     expected = Delivery.of_texts(frame(spark, files, FILE_SCHEMA)).records
     assert rows_of(warehouse.bronze.read().drop("file_id")) == rows_of(expected.drop("file_id"))
-    assert rows_of(warehouse.table("rejected_files").read().select("status")) == [("bad_header",)] * 3 + [("empty",)]
+    statuses = [status for (status,) in rows_of(warehouse.table("rejected_files").read().select("status"))]
+    assert statuses == ["bad_header"] * 3 + ["empty"] * 2
 
 
 def test_every_line_reaches_its_table_once(spark, warehouse, awkward_dir, deliver, halves):
