@@ -9,13 +9,15 @@ from linekin.functions.cleaning import is_filled
 from linekin.functions.ratios import pair_ratio, pairs_among, ratio, total
 from linekin.operators.joins import PAIRED_ROWS_PER_SLICE, join_spread, shuffle_partitions
 from linekin.operators.search_rows import labelled
-from linekin.sources.scratch import materialize
+from linekin.sources.scratch import materialize, stored
 from linekin.spec import DEFAULT_SPEC, TEXT, MatchSpec
 
 MIN_ROOT_LENGTH = 4
 MAX_EDITS = 2
 
 _SHORT_STYLE_LENGTH = 30
+# A long style has three whole segments of each of these widths.
+_SEGMENT_WIDTHS = (2, 4, 10)
 
 
 def keyed_rows(rows: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
@@ -86,26 +88,30 @@ def suffix_pairs(keys: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
 
 
 def edit_pairs(keys: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
-    """Among distinct ``keys``, each vendor's pairs of styles that are one or two edits apart.
-
-    Only styles that share a signature are compared, and any two that close share one.
-    """
-    spread_out = keys.select(*spec.style_key).repartition(shuffle_partitions(keys), *spec.style_key)
-    signed = _signatures(spread_out.toDF("vendor", "style"))
-    left, right = signed.withColumnRenamed("style", "style_a"), signed.withColumnRenamed("style", "style_b")
-    candidates = (
-        join_spread(left, right, ["signature", "vendor"], rows_per_slice=PAIRED_ROWS_PER_SLICE, shuffle=True)
-        .where("style_a < style_b")
-        .select("vendor", "style_a", "style_b", F.levenshtein("style_a", "style_b", MAX_EDITS).alias("edit_distance"))
-    )
+    """Among distinct ``keys``, each vendor's pairs of styles that are one or two edits apart."""
     return (
-        candidates.where("edit_distance > 0")
+        edit_candidates(keys, spec)
+        .withColumn("edit_distance", F.levenshtein("style_a", "style_b", MAX_EDITS))
+        .where("edit_distance > 0")
         .distinct()
         .selectExpr("*", "1 - edit_distance / greatest(length(style_a), length(style_b)) AS similarity")
         .withColumnRenamed("vendor", spec.vendor_col)
     )
 
 
+def edit_candidates(keys: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
+    """The pairs of styles that share a signature, once for each. Any two within two edits share one."""
+    styles = keys.select(*spec.style_key).repartition(shuffle_partitions(keys), *spec.style_key).toDF("vendor", "style")
+    remainders, segments = _remainders(styles), materialize(_segments(styles))
+    left = remainders.union(_rarest_segments(segments)).withColumnRenamed("style", "style_a")
+    right = remainders.union(segments.select(remainders.columns)).withColumnRenamed("style", "style_b")
+    return (
+        join_spread(left, right, ["signature", "vendor"], rows_per_slice=PAIRED_ROWS_PER_SLICE)
+        .where("style_a < style_b")
+        .select("vendor", "style_a", "style_b")
+    )
+
+
 def rule_quality(rows: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
     """Precision and recall of the suffix and edit rules, over the pairs of labelled vendor styles."""
     keys = materialize(style_labels(rows, spec).select(*spec.style_key, "main_label"))
@@ -141,31 +147,42 @@ def rule_quality(rows: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
     )
 
 
-def _signatures(styles: DataFrame) -> DataFrame:
-    """One row per style and signature.
+def _remainders(styles: DataFrame) -> DataFrame:
+    """Two edits apart, styles become equal once at most two characters are deleted from each.
 
-    Two edits apart, styles become equal once at most two characters are deleted from each, so those
-    remainders are the signatures. Their number grows with the square of the length. Long styles
-    therefore use thirds: two edits leave one third of the shorter style intact and nearly in place.
+    The number of such remainders grows with the square of the length, so only short styles use them.
     """
-    length = F.length("style")
-    deleted = (
-        styles.where(length <= _SHORT_STYLE_LENGTH + MAX_EDITS)
+    return (
+        styles.where(F.length("style") <= _SHORT_STYLE_LENGTH + MAX_EDITS)
         .selectExpr("*", "explode(sequence(1, length(style) + 1)) AS first")
         .selectExpr("*", "overlay(style, '', first, 1) AS rest")
         .selectExpr("*", "explode(sequence(first, length(rest) + 1)) AS second")
         .selectExpr("vendor", "style", "xxhash64(vendor, overlay(rest, '', second, 1)) AS signature")
+        .distinct()
     )
-    thirds = (
-        styles.where(length > _SHORT_STYLE_LENGTH)
-        .withColumn("width", F.explode(F.sequence(_third(length - MAX_EDITS), _third(length))))
-        .selectExpr("*", "explode(sequence(0, 2)) AS part")
-        .selectExpr("*", f"explode(sequence(part * width - {MAX_EDITS}, part * width + {MAX_EDITS})) AS start")
-        .where("start >= 0")
-        .selectExpr("vendor", "style", "xxhash64(vendor, part, substr(style, start + 1, width)) AS signature")
+
+
+def _segments(styles: DataFrame) -> DataFrame:
+    """Long styles cut into segments of several widths, each also at every ``shift`` that two edits could cause."""
+    return (
+        styles.where(F.length("style") > _SHORT_STYLE_LENGTH)
+        .selectExpr("*", f"explode(array{_SEGMENT_WIDTHS}) AS width")
+        .selectExpr("*", "explode(sequence(0, length(style), width)) AS start")
+        .selectExpr("*", f"explode(sequence(-{MAX_EDITS}, {MAX_EDITS})) AS shift")
+        .where("start + shift BETWEEN 0 AND length(style) - width")
+        .selectExpr("*", "xxhash64(vendor, start, substr(style, start + shift + 1, width)) AS signature")
     )
-    return deleted.union(thirds)
 
 
-def _third(length: Column) -> Column:
-    return F.floor(length / 3).cast("int")
+def _rarest_segments(segments: DataFrame) -> DataFrame:
+    """Two edits leave one of any three segments intact, so each style asks with the three that the fewest hold."""
+    holders = stored(segments.groupBy("signature").agg(F.count("*").alias("holders")))
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("holders", "signature"))), 1, MAX_EDITS + 1)
+    return (
+        segments.where("shift = 0")
+        .join(holders, "signature")
+        .groupBy("vendor", "style", "width")
+        .agg(rarest.alias("rarest"))
+        .groupBy("vendor", "style")
+        .agg(F.explode(F.min_by("rarest.signature", F.reverse("rarest.holders"))).alias("signature"))
+    )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+import string
 from itertools import combinations, permutations
 
 import pytest
@@ -11,7 +13,7 @@ from linekin import DEFAULT_SPEC
 from linekin.operators.blocks import vector_neighbours
 from linekin.operators.entities import vector_groups
 from linekin.operators.set_similarity import SetSimilarity
-from linekin.operators.styles import edit_pairs, suffix_pairs
+from linekin.operators.styles import edit_candidates, edit_pairs, suffix_pairs
 from linekin.operators.vector_search import neighbour_lists
 from linekin.queries.inputs import read_search_rows, read_vectors
 from linekin.queries.sql import statement
@@ -56,6 +58,14 @@ def test_edit_pairs(spark, styles):
     assert rows_of(found) == in_order((vendor, *pair) for vendor in "VW" for pair in close)
 
 
+@pytest.mark.parametrize("own_letters", [10, 24])
+def test_long_styles_with_a_common_prefix_are_not_all_compared(spark, own_letters):
+    draw = random.Random(1)
+    styles = ["".join(draw.choices(string.ascii_uppercase, k=own_letters)).rjust(40, "X") for _ in range(4_000)]
+    candidates = edit_candidates(keys_of(spark, styles).where("vendor_name = 'V'"))
+    assert candidates.count() < 0.02 * math.comb(4_000, 2)
+
+
 def test_suffix_pairs(spark, styles):
     extended = [(a, b, b[len(a) :]) for a, b in permutations(styles, 2) if len(a) >= 4 and b.startswith(a)]
     found = suffix_pairs(keys_of(spark, styles))
