@@ -7,14 +7,14 @@ lateness, pass it as ``lateness`` and older ids expire.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linekin.functions.cleaning import is_filled, is_shifted
 from linekin.operators.scoring import found_itself
+from linekin.sources.scratch import session_defaults
 from linekin.sources.table import DELETED, Table
 from linekin.sources.warehouse import Warehouse
 from linekin.spec import DEFAULT_SPEC, VARIANT, MatchSpec
@@ -85,24 +85,11 @@ def _keep_current(warehouse: Warehouse, name: str, counts: DataFrame, key: Seque
     def write(batch: Batch) -> None:
         table.upsert(batch.rows.withColumn(DELETED, F.lit(False)), key)
 
-    with _state_on_disk(counts.sparkSession):
+    with session_defaults(counts.sparkSession, _STATE_ON_DISK):
         run_available(warehouse, name, counts, write, output_mode="update")
     return table
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Choose the state store for the length of one run, unless the session has made its own choice."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def _once_each(events: DataFrame, id_col: str, time_col: str, lateness: str | None) -> DataFrame:
     """Copies of an event share its time, so with a watermark an id is forgotten once its time has passed."""
     if lateness is None:
