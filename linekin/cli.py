@@ -25,7 +25,8 @@ from linekin.operators.search import ANN, HYBRID, QUERY_TYPES
 from linekin.operators.search_profiles import facets
 from linekin.operators.search_rows import MALFORMED_MODES, QUARANTINE
 from linekin.plans import build, chain, embed, ingest, match, serve, sync
-from linekin.plans.index import SearchIndex, create_index
+from linekin.plans.cell_index import CellIndex
+from linekin.plans.index import OutsideVectors, SearchIndex, create_index
 from linekin.sources import schemas
 from linekin.sources.csv_extract import read_label_file, write_extract
 from linekin.sources.csv_parts import Delivery
@@ -38,9 +39,11 @@ from linekin.streaming.runner import read_arrivals, read_arriving_paths
 
 Output = DataFrame | Facts | list[Facts]
 
-_PARQUET_STREAMS = {
-    "search-table": (tables.stream_lines_to_search_table, schemas.LINE_SCHEMA),
-    "dedupe-table": (tables.stream_lines_to_dedupe_table, schemas.LINE_SCHEMA),
+_LINE_STREAMS = {
+    "search-table": tables.stream_lines_to_search_table,
+    "dedupe-table": tables.stream_lines_to_dedupe_table,
+}
+_MONITORS = {
     "change-quality": (monitors.watch_change_quality, schemas.CHANGE_SCHEMA),
     "self-retrieval": (monitors.watch_self_retrieval, schemas.RESPONSE_SCHEMA),
 }
@@ -111,8 +114,10 @@ def _embed(warehouse: Warehouse, args: Namespace) -> Output:
 
 def _create_index(warehouse: Warehouse, args: Namespace) -> Output:
     """Create the index of the full or the collapsed table, or sync it with that table."""
-    report = create_index(warehouse, args.variant, _vectors(warehouse, args))
-    return report | SearchIndex(warehouse, args.variant).store_keywords() if args.store_keywords else report
+    report = create_index(warehouse, args.variant, _vectors(warehouse, args), rebuild=args.rebuild)
+    if args.store_keywords:
+        report |= SearchIndex(warehouse, args.variant).store_keywords()
+    return report | _sync_cells(warehouse, args.variant, create=args.store_cells)
 
 
 def _run(warehouse: Warehouse, args: Namespace) -> Output:
@@ -131,7 +136,7 @@ def _merge_changes(warehouse: Warehouse, args: Namespace) -> Output:
 def _sync_index(warehouse: Warehouse, args: Namespace) -> Output:
     """Merge a Parquet change feed straight into the full index."""
     feed = _parquet(warehouse, args.changes_path, schemas.CHANGE_SCHEMA)
-    return SearchIndex(warehouse, FULL).apply_feed(feed, _vectors(warehouse, args))
+    return SearchIndex(warehouse, FULL).apply_feed(feed, _vectors(warehouse, args)) | _sync_cells(warehouse, FULL)
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> Output:
@@ -142,9 +147,12 @@ def _stream(warehouse: Warehouse, args: Namespace) -> Output:
     elif args.target == "index":
         feed = read_arrivals(spark, args.source_path, schemas.CHANGE_SCHEMA)
         table = tables.stream_changes_to_index(warehouse, feed, _vectors(warehouse, args))
+        _sync_cells(warehouse, FULL)
+    elif args.target in _MONITORS:
+        watch, schema = _MONITORS[args.target]
+        table = watch(warehouse, read_arrivals(spark, args.source_path, schema), args.lateness)
     else:
-        run, schema = _PARQUET_STREAMS[args.target]
-        table = run(warehouse, read_arrivals(spark, args.source_path, schema))
+        table = _LINE_STREAMS[args.target](warehouse, read_arrivals(spark, args.source_path, schemas.LINE_SCHEMA))
     return {"table": table.path, **table.facts()}
 
 
@@ -168,17 +176,31 @@ def _search(warehouse: Warehouse, args: Namespace) -> Output:
     filters = filters_from(allowed, warehouse.spec)
     request = (1, args.text, None, args.k, args.query_type, args.variant, filters, args.cluster)
     requests = literal_rows(warehouse.spark, [request], schemas.SEARCH_REQUEST_SCHEMA)
-    if args.query_type == ANN and not SearchIndex(warehouse, args.variant).table.version().facts["model"]:
+    by_vector_alone = args.query_type == ANN or args.approximate
+    if by_vector_alone and not SearchIndex(warehouse, args.variant).table.version().facts["model"]:
         raise ConfigError("the model behind this index is not stored here; use answer with ready-made vectors")
-    return serve.answer_requests(warehouse, serve.embed_requests(warehouse, requests)).drop("request_id").orderBy(RANK)
+    requests = serve.embed_requests(warehouse, requests)
+    if args.approximate:
+        effort = CellIndex(warehouse, args.variant).members.facts().get("measured_effort")
+        hits = serve.answer_approximately(warehouse, requests, effort)
+    else:
+        hits = serve.answer_requests(warehouse, requests, show=warehouse.spec.cleaned_fields)
+    return hits.drop("request_id").orderBy(RANK)
 
 
 def _answer(warehouse: Warehouse, args: Namespace) -> Output:
     """Answer a Parquet table of search requests into the answers table."""
     requests = _parquet(warehouse, args.requests_path, schemas.SEARCH_REQUEST_SCHEMA)
+    answer = serve.answer_approximately if args.approximate else serve.answer_requests
     answers = warehouse.table("answers")
-    answers.overwrite(serve.answer_requests(warehouse, serve.embed_requests(warehouse, requests)))
-    return {"table": answers.path}
+    answers.overwrite(answer(warehouse, serve.embed_requests(warehouse, requests)))
+    return {"table": answers.path, **warehouse.table("rejected_requests").facts()}
+
+
+def _build_master(warehouse: Warehouse, args: Namespace) -> Output:
+    """Write the normalised catalogue, one record per entity, from the bronze table."""
+    table = match.build_product_master(warehouse, warehouse.bronze.read())
+    return {"table": table.path, "entities": table.read().count()}
 
 
 def _resolve(warehouse: Warehouse, args: Namespace) -> Output:
@@ -211,8 +233,15 @@ def _browse(warehouse: Warehouse, args: Namespace) -> Output:
     return serve.browse_table(warehouse, args.name, args.offset, args.limit).orderBy("row_position")
 
 
-def _vectors(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
-    return warehouse.spark.read.parquet(args.vectors_path) if args.vectors_path else None
+def _vectors(warehouse: Warehouse, args: Namespace) -> OutsideVectors | None:
+    if not args.vectors_path:
+        return None
+    return OutsideVectors(warehouse.spark.read.parquet(args.vectors_path), args.vectors_model)
+
+
+def _sync_cells(warehouse: Warehouse, variant: str, create: bool = False) -> Facts:
+    cells = CellIndex(warehouse, variant)
+    return {"cells": cells.create_or_sync()["cells"]} if create or cells.members.exists() else {}
 
 
 def _parquet(warehouse: Warehouse, path: str, schema: str) -> DataFrame:
@@ -234,7 +263,8 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--table", default=DEFAULT_BASE_NAME, help="the base name of all tables and indexes")
     common.add_argument("--config", help="a YAML or JSON file of column roles")
     common.add_argument("--log-level", default="INFO", type=str.upper, choices=("DEBUG", "INFO", "WARNING", "ERROR"))
-    vectors.add_argument("--vectors-path", help="Parquet vectors by id or by text; by default those from embed")
+    vectors.add_argument("--vectors-path", help="Parquet vectors by id, text or change_id; by default from embed")
+    vectors.add_argument("--vectors-model", default=OutsideVectors.name, help="a name for the model that made them")
     csv.add_argument("--source-path", required=True, help="a CSV file, folder or glob")
     row_check = csv.add_mutually_exclusive_group(required=True)
     row_check.add_argument("--expected-rows", type=int, help="fail unless exactly this many rows are read")
@@ -266,7 +296,9 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("create-index", _create_index, vectors)
     option("--variant", choices=VARIANTS, default=FULL)
-    option("--store-keywords", action="store_true", help="also store postings and term weights")
+    option("--store-keywords", action="store_true", help="also store postings; later syncs keep them current")
+    option("--store-cells", action="store_true", help="also store the approximate index; likewise kept current")
+    option("--rebuild", action="store_true", help="start afresh, as a change of model requires")
 
     option = command("run", _run, csv, vectors)
     option("--run-id", default=uuid.uuid4().hex, help="the id of a stopped run to resume")
@@ -277,8 +309,9 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact)("suffix", nargs="*", help="what follows the base name, such as dedupe_index")
 
     option = command("stream", _stream, vectors)
-    option("target", choices=("bronze", "index", *_PARQUET_STREAMS))
+    option("target", choices=("bronze", "index", *_LINE_STREAMS, *_MONITORS))
     option("--source-path", required=True, help="where CSV parts (for bronze) or Parquet files arrive")
+    option("--lateness", help="for the monitors: forget event ids after this long, such as '10 days'")
 
     option = command("evaluate", _evaluate)
     option("--variant", choices=VARIANTS, default=FULL)
@@ -295,8 +328,13 @@ def _parser() -> argparse.ArgumentParser:
     option("--k", type=int, default=DEFAULT_TOP_K)
     option("--filter", action="append", default=[], metavar="FIELD=VALUE", help="repeat for more values or fields")
     option("--cluster", help="mark the hits that have this label")
+    option("--approximate", action="store_true", help="search by vector in the nearest cells only")
+
+    option = command("answer", _answer)
+    option("--requests-path", required=True)
+    option("--approximate", action="store_true", help="search by vector in the nearest cells only")
 
-    command("answer", _answer)("--requests-path", required=True)
+    command("build-master", _build_master)
     command("resolve", _resolve)
     command("facets", _facets)
 

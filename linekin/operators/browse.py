@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linekin.errors import ConfigError
-from linekin.operators.joins import join_small
+from linekin.operators.joins import Measured, join_small
 from linekin.operators.ranking import first_rows, numbered, top_rows
 from linekin.operators.reshape import stacked
 from linekin.operators.search_rows import labelled
@@ -21,6 +23,7 @@ DEFAULT_PAGE_ROWS = 25
 MAX_PAGE_ROWS = 200
 
 _GRAM_LENGTH = 3
+_SCREENED_LOOKUPS = 100
 _SHALLOW_ROWS = 1_000
 
 
@@ -79,7 +82,10 @@ def _check_page(offset: int, limit: int) -> None:
 
 
 def _containing_terms(requests: DataFrame, catalogue: DataFrame, spec: MatchSpec) -> DataFrame:
-    """A value that contains a term contains its last few characters, which gives the join an equality."""
+    """A value that contains a term contains its last few characters, which gives the join an equality.
+
+    For a few lookups, the values that contain none of the terms are screened out before they are cut into pieces.
+    """
     terms = requests.selectExpr(
         "lookup_id",
         f"nvl(max_rows, {DEFAULT_LOOKUP_ROWS}) AS max_rows",
@@ -88,18 +94,27 @@ def _containing_terms(requests: DataFrame, catalogue: DataFrame, spec: MatchSpec
         "if(style_term IS NULL, 1, 0) AS side",
         f"right(nvl(style_term, vendor_term), {_GRAM_LENGTH}) AS gram",
     ).where(f"gram IS NOT NULL AND max_rows BETWEEN 1 AND {MAX_LOOKUP_ROWS}")
+    terms = Measured(terms)
+    values = [F.col("style"), F.col("vendor")]
+    if terms.count <= _SCREENED_LOOKUPS:
+        asked = terms.rows.select("side", F.coalesce("style_term", "vendor_term")).collect()
+        values = [_if_holding(value, {term for side, term in asked if side == n}) for n, value in enumerate(values)]
     shown = [*spec.hit_columns, *spec.style_key, "source_row_count"]
     grams = (
         catalogue.select(*shown, F.lower(spec.style_col).alias("style"), F.lower(spec.vendor_col).alias("vendor"))
-        .selectExpr("*", "posexplode(array(style, vendor)) AS (side, value)")
+        .select("*", F.posexplode(F.array(*values)).alias("side", "value"))
         .selectExpr("*", "explode(sequence(1, length(value))) AS start")
         .selectExpr("*", f"explode(sequence(1, least({_GRAM_LENGTH}, length(value) - start + 1))) AS width")
         .selectExpr("*", "substr(value, start, width) AS gram")
     )
     return (
-        join_small(grams, terms, ["side", "gram"], other_rows=terms.count())
+        join_small(grams, terms, ["side", "gram"])
         .where("instr(value, gram) = start")
         .where("style_term IS NULL OR contains(style, style_term)")
         .where("vendor_term IS NULL OR contains(vendor, vendor_term)")
         .select("lookup_id", "max_rows", *shown)
     )
+
+
+def _if_holding(value: Column, terms: set[str]) -> Column:
+    return F.when(reduce(operator.or_, map(value.contains, sorted(terms)), F.lit(False)), value)

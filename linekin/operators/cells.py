@@ -1,8 +1,4 @@
-"""Approximate vector search through an inverted file (Jegou, Douze and Schmid, 2011).
-
-K-means divides n vectors into about sqrt(n) cells, and a query is compared only with the members of
-its nearest cells. How many cells that must be depends on the data, so it is measured, not assumed.
-"""
+"""The cells of an inverted file (Jegou, Douze and Schmid, 2011): k-means divides n vectors into sqrt(n) of them."""
 
 from __future__ import annotations
 
@@ -15,31 +11,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linekin.operators.joins import join_small
-from linekin.operators.kernels import as_lists, centre_closeness, cosines, unit_rows
-from linekin.operators.tiles import ranked_matches, scan_matches
-from linekin.operators.vector_search import (
-    COSINE_DECIMALS,
-    as_neighbour_queries,
-    contenders,
-    nearest_in_groups,
-    neighbour_lists,
-)
+from linekin.errors import DataCheckError
+from linekin.functions.vectors import unit_vector
+from linekin.operators.kernels import as_lists, centre_closeness, unit_rows
 from linekin.sources.scratch import materialize
-from linekin.spec import DEDUPE, DEFAULT_SPEC, RANK, TEXT, VARIANT, VECTOR, MatchSpec
+from linekin.spec import VECTOR
 
-# Bounds the centres, the one thing that is collected and broadcast, to 128 MB a set at 32 dimensions.
+# The centres are the one thing that is collected and broadcast. So many take 128 MB a set at 32 dimensions.
 MAX_CELLS = 500_000
-# The share of exact neighbours to find. Queries from outside are harder to foresee, so they get more margin.
-QUERY_RECALL = 0.96
-NEIGHBOUR_RECALL = 0.935
+MAX_PASSES = 200
 
-_CELL = ["cell_id"]
-_MAX_PASSES = 30
 _SETTLED_SHARE = 0.91
-_TRIAL_QUERIES = 400
-_TRIAL_PRODUCTS = 2_000
-_MAX_TRIAL_DEPTH = 500
+# Directions that agree to this many steps per unit are the same. Rounding errors would choose between their cells.
+_DIRECTION_STEPS = 10_000
 
 
 @dataclass(frozen=True)
@@ -51,26 +35,30 @@ class Cells:
     sizes: np.ndarray
 
     @classmethod
-    def train(cls, points: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> Cells:
+    def train(cls, points: DataFrame, max_cells: int = MAX_CELLS, max_passes: int = MAX_PASSES) -> Cells:
         """Run k-means on all ``points`` until over nine in ten have no centre nearer than their own.
 
-        Each pass is one scan in which tasks sum their vectors by cell. MLlib's k-means has no such
-        stopping rule, and seeds its centres on one machine in time quadratic in their number.
+        Each pass is one scan in which tasks sum their vectors by cell, and a cell that runs empty is seeded anew.
+        MLlib's k-means has no such stopping rule, and seeds its centres on one machine in time quadratic in their
+        number. Needing more than ``max_cells`` or ``max_passes`` is an error.
         """
-        vectors = points.select(VECTOR)
-        cell_count = min(math.ceil(math.sqrt(points.count())), MAX_CELLS)
+        vectors, cell_count = points.select(VECTOR), math.ceil(math.sqrt(points.count()))
+        if cell_count > max_cells:
+            raise DataCheckError(f"the vectors need {cell_count:,} cells; raise max_cells if the driver can hold them")
         if not cell_count:
-            return cls(np.empty((0, spec.vector_size)), np.empty((0, spec.vector_size)), np.empty(0, int))
-        seeds = vectors.distinct().orderBy(F.xxhash64(VECTOR)).limit(cell_count).toArrow()[VECTOR]
-        # Seeds that differ only in length would give two cells that rounding errors choose between.
-        sites = np.unique(unit_rows(seeds).round(5), axis=0)
+            return cls(np.empty((0, 0)), np.empty((0, 0)), np.empty(0, int))
+        direction = F.transform(unit_vector(VECTOR), lambda element: F.rint(element * _DIRECTION_STEPS).cast("int"))
+        seeds = vectors.select(direction.alias(VECTOR)).distinct().orderBy(F.xxhash64(VECTOR)).limit(2 * cell_count)
+        sites, spares = np.split(unit_rows(seeds.toArrow()[VECTOR]), [cell_count])
         cells, _ = cls(sites, sites, np.zeros(len(sites), int))._refined(vectors)
-        for _ in range(_MAX_PASSES):
+        for _ in range(max_passes):
+            empty = np.flatnonzero(cells.sizes == 0)[: len(spares)]
+            cells.centres[empty], spares = np.split(spares, [len(empty)])
             refined, settled = cells._refined(vectors)
-            if settled >= _SETTLED_SHARE:
-                break
+            if settled >= _SETTLED_SHARE and not len(empty):
+                return cells
             cells = refined
-        return cells
+        raise DataCheckError(f"the cells did not settle in {max_passes} passes")
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add ``cell_id`` and the ``squared_distance`` of the unit vector from that cell's centre."""
@@ -104,20 +92,9 @@ class Cells:
         routed = materialize(queries.withColumn("cell_id", nearest_cells(VECTOR)))
         return routed.withColumn("cell_id", F.explode("cell_id"))
 
-    def probes_needed(self, members: DataFrame, trials: np.ndarray, recall: float, depth: int, skip: int = 0) -> int:
-        """The probes that find ``recall`` of the exact places ``skip + 1`` to ``depth`` of ``trials``."""
-        depth = min(depth, _MAX_TRIAL_DEPTH)
-        queries = pa.Table.from_pylist(
-            [{VARIANT: DEDUPE, "query_id": number, "depth": depth, VECTOR: row} for number, row in enumerate(trials)]
-        )
-        items = members.select(F.lit(DEDUPE).alias(VARIANT), "cell_id", VECTOR)
-        exact = ranked_matches(scan_matches(queries, items, cosines, COSINE_DECIMALS, ["cell_id"]), ["cell_id"], depth)
-        homes = exact.where(F.col(RANK) > skip).groupBy("query_id").agg(F.collect_list("cell_id")).collect()
-        places = [np.zeros(1)]
-        for number, cell_ids in homes:
-            closeness = next(centre_closeness(trials[[number]], self.sites))[0]
-            places.append(np.argsort(np.argsort(-closeness))[cell_ids])
-        return int(np.quantile(np.concatenate(places), recall, method="higher")) + 1
+    def nearest_first(self, vectors: pa.ChunkedArray) -> Iterator[np.ndarray]:
+        """For each vector, all cells from the nearest to the farthest."""
+        return (order for run in centre_closeness(unit_rows(vectors), self.sites) for order in np.argsort(-run))
 
     def _refined(self, vectors: DataFrame) -> tuple[Cells, float]:
         """The cells around the present centres, and the share of vectors that are in the right one already."""
@@ -144,39 +121,3 @@ class Cells:
         centres, sizes = self.centres.copy(), np.zeros(len(self.centres), int)
         centres[cell_ids], sizes[cell_ids] = np.column_stack(sums) / counts[:, None], counts
         return Cells(self.centres, centres, sizes), settled.sum() / counts.sum()
-
-
-def probes_for_any_query(cells: Cells, members: DataFrame, depth: int, recall: float = QUERY_RECALL) -> int:
-    """Probes for queries from outside, measured on random directions: no cluster is near, the hardest case."""
-    directions = np.random.default_rng(0).normal(size=(_TRIAL_QUERIES, cells.sites.shape[1]))
-    return cells.probes_needed(members, directions / np.linalg.norm(directions, axis=1, keepdims=True), recall, depth)
-
-
-def approximate_hits(
-    queries: DataFrame, cells: Cells, members: DataFrame, probes: int, max_depth: int, spec: MatchSpec = DEFAULT_SPEC
-) -> DataFrame:
-    """For each query (``query_id``, ``depth``, ``embedding``), the best members of the cells it probes."""
-    probing = cells.probe(queries, probes, max_depth)
-    visited = join_small(members, probing.select(*_CELL).distinct(), _CELL, "left_semi", other_rows=len(cells.sizes))
-    matches = nearest_in_groups(probing, visited.select(*_CELL, spec.id_col, TEXT, VECTOR), _CELL, spec)
-    return ranked_matches(matches, [spec.id_col, TEXT], max_depth)
-
-
-def approximate_neighbours(
-    points: DataFrame, spec: MatchSpec = DEFAULT_SPEC, k: int = 3, recall: float = NEIGHBOUR_RECALL
-) -> DataFrame:
-    """For each product in ``points``, ``k`` others from the whole catalogue, nearly always the nearest.
-
-    A product first searches its own cell. The other cells then report only what is at least as near as
-    the last place found there, which for most of them is nothing.
-    """
-    points = materialize(points.select(spec.id_col, TEXT, VECTOR))
-    cells = Cells.train(points, spec)
-    members = materialize(cells.assign(points))
-    trials = members.orderBy(F.xxhash64(TEXT)).limit(_TRIAL_PRODUCTS).select(VECTOR).toArrow()[VECTOR]
-    probes = cells.probes_needed(members, unit_rows(trials), recall, k + 1, skip=1) if len(trials) else 1
-    queries, items = as_neighbour_queries(members, k, _CELL), contenders(members, _CELL, k + 1, spec)
-    at_home = ranked_matches(nearest_in_groups(queries, items, _CELL, spec), [], k + 1)
-    floors = at_home.where(f"{RANK} = depth").selectExpr("query_id", "score AS floor")
-    queries = queries.join(floors.hint("merge"), "query_id", "left").fillna({"floor": -1.0})
-    return neighbour_lists(nearest_in_groups(cells.probe(queries, probes, k + 1), items, _CELL, spec), k, spec)

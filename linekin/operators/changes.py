@@ -5,17 +5,20 @@ Both give a *patch*: for every changed id its new rows, or one row with ``is_del
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linekin.functions.cleaning import is_filled
-from linekin.operators.joins import join_small
+from linekin.functions.vectors import is_usable_vector
+from linekin.operators.joins import Measured, join_small
 from linekin.operators.ranking import first_rows
 from linekin.operators.reshape import stacked
 from linekin.operators.search_rows import clean_lines, is_indexable
-from linekin.sources.scratch import materialize
+from linekin.sources.scratch import materialize, stored
 from linekin.sources.table import DELETED
-from linekin.spec import DEFAULT_SPEC, RANK, TEXT, MatchSpec
+from linekin.spec import DEFAULT_SPEC, RANK, TEXT, VECTOR, MatchSpec
 
 CHANGE_TYPES = ("insert", "update", "delete")
 # What a patch from the feed says about the change behind each row.
@@ -40,35 +43,45 @@ def feed_patch(feed: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
     return clean_lines(latest, spec, carry=list(FEED_NOTES)).withColumn(DELETED, F.expr("entry_state != 'indexed'"))
 
 
+def feed_vectors(feed: DataFrame, change_vectors: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
+    """Vectors by ``change_id`` as vectors by text. Of the changes that leave an entry with a text, the first wins."""
+    usable = change_vectors.where(is_usable_vector(VECTOR, spec.vector_size)).select("change_id", VECTOR)
+    indexed = feed_patch(feed, spec).where(f"NOT {DELETED}").select("change_id", TEXT)
+    return stored(indexed.join(usable, "change_id").groupBy(TEXT).agg(F.min_by(VECTOR, "change_id").alias(VECTOR)))
+
+
 def newer_than(patch: DataFrame, applied: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
     """The rows of a feed patch that were committed after everything ``applied`` to their id so far."""
     stamp = F.struct("committed_at", "change_id")
-    last = applied.where("change_id IS NOT NULL").groupBy(spec.id_col).agg(F.max(stamp).alias("last"))
-    return patch.join(last, spec.id_col, "left").where(F.isnull("last") | (stamp > F.col("last"))).drop("last")
+    earlier = applied.where("change_id IS NOT NULL").select(F.col(spec.id_col).alias("_id"), stamp.alias("_stamp"))
+    return patch.join(earlier, (F.col(spec.id_col) == F.col("_id")) & (stamp <= F.col("_stamp")), "left_anti")
 
 
 def touched_rows(rows: DataFrame, patch: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> tuple[DataFrame, DataFrame]:
     """The rows of the ids in a patch, before and after it. No other row can differ between the versions."""
     patch = materialize(patch)
-    before = join_small(rows, patch.select(spec.id_col), [spec.id_col], "left_semi", other_rows=patch.count())
+    before = join_small(rows, patch.select(spec.id_col), [spec.id_col], "left_semi")
     return before, patch.where(f"NOT {DELETED}").select(*rows.columns)
 
 
-def difference(old: DataFrame, new: DataFrame, spec: MatchSpec = DEFAULT_SPEC, repeats: bool = False) -> DataFrame:
+def difference(
+    old: DataFrame, new: DataFrame, spec: MatchSpec = DEFAULT_SPEC, repeats: bool = False, ignore: Sequence[str] = ()
+) -> DataFrame:
     """The patch that turns ``old`` into ``new``. With ``repeats``, a changed number of copies is a change.
 
     Each row also tells the id's ``change_kind``, its ``old_text`` and ``new_text``, and whether it
-    ``needs_embedding``. Rows are compared by a hash, so only ids and texts are shuffled.
+    ``needs_embedding``. Rows are compared by a hash of all but the ``ignore`` columns, so only ids and
+    texts are shuffled.
     """
     # The hash function skips nulls, so a value moving to a neighbouring column needs the null flags to show.
-    content = F.xxhash64(*[part for name in new.columns for part in (F.isnull(name), name)])
+    content = F.xxhash64(*[part for name in new.drop(*ignore).columns for part in (F.isnull(name), name)])
     counted = (
         stacked({"old": old.select(*new.columns), "new": new}, "version")
         .groupBy(spec.id_col, TEXT, content)
         .agg(F.expr("count_if(version = 'old') AS old_copies"), F.expr("count_if(version = 'new') AS new_copies"))
     )
     differs = "old_copies != new_copies" if repeats else "old_copies = 0 OR new_copies = 0"
-    changes = materialize(
+    changes = Measured(
         counted.groupBy(spec.id_col)
         .agg(
             F.expr(f"bool_or({differs}) AS differs"),
@@ -85,15 +98,15 @@ def difference(old: DataFrame, new: DataFrame, spec: MatchSpec = DEFAULT_SPEC, r
             f"new_text IS NULL AS {DELETED}",
         )
     )
-    written = join_small(new, changes, [spec.id_col], other_rows=changes.count())
-    return written.unionByName(changes.where(DELETED), allowMissingColumns=True)
+    written = join_small(new, changes, [spec.id_col])
+    return written.unionByName(changes.rows.where(DELETED), allowMissingColumns=True)
 
 
 def embedding_worklist(rows: DataFrame, patch: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
     """The texts to 'embed', which a patch brings to ``rows``, and those to 'retire', which it leaves unused."""
     patch = materialize(patch)
     replaced = patch.select(spec.id_col, F.lit("retire").alias("action")).distinct()
-    old = join_small(rows.select(spec.id_col, TEXT), replaced, [spec.id_col], "left", other_rows=patch.count())
+    old = join_small(rows.select(spec.id_col, TEXT), replaced, [spec.id_col], "left")
     new = patch.where(f"NOT {DELETED}").select(spec.id_col, TEXT, F.lit("embed").alias("action"))
     return (
         old.fillna({"action": "keep"})

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linekin.functions.cleaning import blank_to_null, cleaned
 from linekin.functions.ratios import pair_ratio, pairs_among, total
 from linekin.operators import kernels
 from linekin.operators.blocks import block_members
@@ -14,6 +16,7 @@ from linekin.operators.components import with_component_totals
 from linekin.operators.entries import with_vectors
 from linekin.operators.joins import join_spread
 from linekin.operators.products import products
+from linekin.operators.reshape import cells
 from linekin.operators.search_rows import labelled
 from linekin.operators.styles import style_keys, suffix_pairs
 from linekin.operators.tiles import TILE_ROWS, compare_in_tiles
@@ -58,6 +61,43 @@ def line_entities(rows: DataFrame, entities: DataFrame, spec: MatchSpec = DEFAUL
     return joined.select(spec.id_col, "entity_id")
 
 
+def product_master(
+    rows: DataFrame, entities: DataFrame, fields: Sequence[str], order_col: str, spec: MatchSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """One record per entity: the usual value of its label and of each of ``fields``, its styles and its orders.
+
+    The usual value is the one on most lines, and the least wins a tie. All fields are counted in one pass, and
+    every step combines within a task first, so an entity may hold any share of the lines.
+    """
+    named = [*fields, spec.label_col]
+    values = rows.select(TEXT, *dict.fromkeys([*named, spec.style_col, order_col])).withColumns(
+        {spec.label_col: blank_to_null(spec.label_col), order_col: cleaned(order_col, spec.placeholders)}
+    )
+    # The long text that names an entity would otherwise be repeated beside every value.
+    entities = materialize(entities.withColumn("entity", F.unhex(F.sha2("entity_text", 256))))
+    placed = join_spread(values, entities.select(TEXT, "entity"), [TEXT])
+    ballots = cells(placed, values.columns[1:], keep=["entity"]).dropna().groupBy("entity", "field_name", "field_value")
+
+    def of(name: str, value: Column) -> Column:
+        return F.when(F.col("field_name") == name, value)
+
+    merit = F.struct(-F.col("count"), "field_value")
+    summaries = ballots.count().groupBy("entity").agg(
+        *[F.min(of(name, merit))["field_value"].alias(name) for name in named],
+        F.sort_array(F.collect_list(of(spec.style_col, F.col("field_value")))).alias("vendor_styles"),
+        F.count_if(F.col("field_name") == order_col).alias("order_count"),
+    )
+    return entities.where(f"{TEXT} = entity_text").drop(spec.label_col).join(summaries, "entity", "left").select(
+        F.col(TEXT).alias("first_text"),
+        "entity_id",
+        *named,
+        F.coalesce("vendor_styles", F.array()).alias("vendor_styles"),
+        "entity_products",
+        "entity_lines",
+        F.coalesce("order_count", F.lit(0)).alias("order_count"),
+    )
+
+
 def entity_quality(entities: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
     """One row of pairwise precision and recall against the known clusters, counted from group sizes."""
     overlaps = labelled(entities, spec).groupBy("entity_text", spec.label_col).count()

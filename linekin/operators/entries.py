@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from linekin.functions.text import field_tokens
 from linekin.functions.vectors import is_usable_vector, vector_problem
-from linekin.operators.joins import join_spread
+from linekin.operators.joins import join_small
+from linekin.sources.scratch import stored
 from linekin.spec import DEFAULT_SPEC, TEXT, TOKENS, VECTOR, MatchSpec
 
+# Where an entry got its vector when it was last written.
+VECTOR_SOURCE = "vector_source"
+KEPT, REUSED, EMBEDDED, PENDING = VECTOR_SOURCES = ("kept", "reused", "embedded", "pending")
+
 
 def with_tokens(rows: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
     """Add the tokens that keyword search matches."""
@@ -19,32 +24,54 @@ def with_tokens(rows: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
 
 
 def with_vectors(
-    rows: DataFrame, vectors: DataFrame, spec: MatchSpec = DEFAULT_SPEC, required: bool = False, lines: bool = False
+    rows: DataFrame, vectors: DataFrame, spec: MatchSpec = DEFAULT_SPEC, required: bool = False
 ) -> DataFrame:
     """Add each row's usable vector. Rows without one get null, or are dropped if it is ``required``.
 
-    ``vectors`` has one row per id or, as the embedding jobs write it, per text. Among uncollapsed
-    ``lines`` either may be on a large share of the rows, so for those the join is spread.
+    ``vectors`` has one row per id or, as the embedding jobs write it, per text. It comes straight from a scan, so
+    adaptive execution splits the join where one of those is on a large share of the rows.
     """
     key = spec.id_col if spec.id_col in vectors.columns else TEXT
     usable = vectors.where(is_usable_vector(VECTOR, spec.vector_size)).select(key, VECTOR)
-    how = "inner" if required else "left"
-    joined = join_spread(rows, usable, [key], how) if lines else rows.join(usable, key, how)
-    return joined.select(*rows.columns, VECTOR)
+    return rows.join(usable, key, "inner" if required else "left").select(*rows.columns, VECTOR)
 
 
-def index_entries(
-    rows: DataFrame,
-    vectors: DataFrame | None,
-    spec: MatchSpec = DEFAULT_SPEC,
-    carry: Sequence[str] = (),
-    lines: bool = False,
-) -> DataFrame:
+def index_entries(rows: DataFrame, vectors: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
     """The search columns, vector and tokens of every row. Rows without a vector stay, for keyword search."""
-    rows = rows.select(*spec.search_columns, *carry)
-    if vectors is None:
-        return with_tokens(rows.withColumn(VECTOR, F.lit(None).cast("array<float>")), spec)
-    return with_tokens(with_vectors(rows, vectors, spec, lines=lines), spec)
+    return with_tokens(with_vectors(rows.select(*spec.search_columns), vectors, spec), spec)
+
+
+def with_carried_vectors(
+    rows: DataFrame, entries: DataFrame, spec: MatchSpec, identity: str, reuse: bool = True
+) -> DataFrame:
+    """Give ``rows`` the vectors that existing ``entries`` have for their texts, and say which in ``vector_source``.
+
+    A vector is 'kept' from the entry with the same text and ``identity`` column, else with ``reuse`` it is 'reused'
+    from the least id with the same text, else it is still 'pending'. No vector ever follows an id to another text.
+    """
+    keys = {KEPT: sorted({identity, TEXT})} | ({REUSED: [TEXT]} if reuse and identity != TEXT else {})
+    embedded = entries.where(F.isnotnull(VECTOR)).select(spec.id_col, TEXT, VECTOR)
+    held, carried = join_small(embedded, rows.select(TEXT).distinct(), [TEXT]), rows
+    for source, key in keys.items():
+        least = [F.min(spec.id_col).alias(spec.id_col)] * (spec.id_col not in key)
+        held = stored(held.groupBy(*key).agg(F.min_by(VECTOR, spec.id_col).alias(VECTOR), *least))
+        carried = carried.join(held.select(*key, F.col(VECTOR).alias(source)), key, "left")
+    source = F.coalesce(*[F.when(F.isnotnull(name), name) for name in keys], F.lit(PENDING))
+    return carried.select(*rows.columns, F.coalesce(*keys).alias(VECTOR), source.alias(VECTOR_SOURCE))
+
+
+def with_offered_vectors(rows: DataFrame, vectors: DataFrame, spec: MatchSpec, source: str) -> DataFrame:
+    """Fill the pending vectors of ``rows`` and mark them with ``source``. A vector by id also replaces another."""
+    offers = with_vectors(rows.withColumnRenamed(VECTOR, "held"), vectors, spec)
+    offered = F.col(VECTOR).cast("array<float>")
+    is_wanted = ~offered.eqNullSafe(F.col("held")) if spec.id_col in vectors.columns else F.isnull("held")
+    is_taken = F.isnotnull(VECTOR) & is_wanted
+    return offers.withColumns(
+        {
+            VECTOR: F.when(is_taken, offered).otherwise(F.col("held")),
+            VECTOR_SOURCE: F.when(is_taken, source).otherwise(F.col(VECTOR_SOURCE)),
+        }
+    ).select(rows.columns)
 
 
 def vector_problems(rows: DataFrame, vectors: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:

@@ -13,7 +13,8 @@ from linekin.errors import ConfigError, require_choice
 from linekin.functions.cleaning import blank_to_null
 from linekin.operators import scoring
 from linekin.operators.entries import with_tokens
-from linekin.operators.joins import join_small, join_spread
+from linekin.operators.joins import Measured, join_small, join_spread
+from linekin.operators.keyword_search import Keywords
 from linekin.operators.products import products
 from linekin.operators.ranking import first_rows
 from linekin.operators.reshape import one_row_each, stacked
@@ -61,7 +62,7 @@ def evaluation_columns(entries: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> Da
 
 
 def query_scores(
-    entries: DataFrame, settings: Evaluation, spec: MatchSpec = DEFAULT_SPEC, term_weights: DataFrame | None = None
+    entries: DataFrame, settings: Evaluation, spec: MatchSpec = DEFAULT_SPEC, keywords: Keywords | None = None
 ) -> DataFrame:
     """Search with every sampled entry, and score its list.
 
@@ -69,20 +70,20 @@ def query_scores(
     """
     log.info("evaluating %s", settings)
     entries = entries.where(F.col(VARIANT).isin(*settings.variants))
-    queries = materialize(_sampled_queries(entries, settings, spec))
-    if queries.isEmpty():
+    queries = Measured(_sampled_queries(entries, settings, spec))
+    if not queries.count:
         log.warning("no row is eligible: no cluster qualifies for %s", settings)
     in_rank_order = F.sort_array(F.collect_list(F.struct(RANK, *spec.hit_columns)))
-    found = search(queries, entries, spec, term_weights).groupBy("query_id").agg(in_rank_order.alias("hits"))
-    lists = queries.join(found, "query_id", "left").withColumn("hits", F.coalesce("hits", F.array()))
+    found = search(queries.rows, entries, spec, keywords).groupBy("query_id").agg(in_rank_order.alias("hits"))
+    lists = queries.rows.join(found, "query_id", "left").withColumn("hits", F.coalesce("hits", F.array()))
     return scoring.score(scoring.judge(lists, spec, settings.distinct_texts), settings.k)
 
 
 def evaluate(
-    entries: DataFrame, settings: Evaluation, spec: MatchSpec = DEFAULT_SPEC, term_weights: DataFrame | None = None
+    entries: DataFrame, settings: Evaluation, spec: MatchSpec = DEFAULT_SPEC, keywords: Keywords | None = None
 ) -> DataFrame:
     """``query_scores`` as one row of settings and metrics per variant and query type; zeros without queries."""
-    scores = query_scores(entries, settings, spec, term_weights)
+    scores = query_scores(entries, settings, spec, keywords)
     runs = literal_rows(
         entries.sparkSession,
         [
@@ -142,14 +143,13 @@ def exact_key_quality(catalogue: DataFrame, spec: MatchSpec = DEFAULT_SPEC, k: i
 
 def _sampled_queries(entries: DataFrame, settings: Evaluation, spec: MatchSpec) -> DataFrame:
     """A query per sampled entry and query type. Tokens and vectors are fetched for the drawn rows only."""
-    sample = materialize(draw_sample(entries, settings.sample_size, spec, [settings.population]))
+    sample = draw_sample(entries, settings.sample_size, spec, [settings.population])
     entry = [VARIANT, spec.id_col, TEXT]
     searchable = entries.select(*entry, *[name for name in (TOKENS, VECTOR) if name in entries.columns])
-    most_rows = settings.sample_size * len(settings.variants)
-    drawn = join_small(searchable, sample.select(*entry), entry, "left_semi", other_rows=most_rows)
     fetched = settings.k + OVERFETCH
     return (
-        sample.join(drawn.dropDuplicates(entry), entry)
+        join_small(searchable, sample, entry)
+        .dropDuplicates([VARIANT, "sample_no"])
         .withColumn("query_type", F.explode(F.lit(list(settings.query_types))))
         .selectExpr(
             "*",

@@ -5,7 +5,9 @@ Filters are data, so every query of a batch has its own, and values never need e
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,12 +49,9 @@ def with_conditions(requests: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> Data
     return requests.withColumn(CONDITIONS, F.coalesce(tidied, F.array())).withColumn("rejected", unknown)
 
 
-def with_json_conditions(queries: DataFrame) -> DataFrame:
-    """``conditions`` as JSON text, for handing to Python.
-
-    The JVM sends a list within an empty list without its offsets, and PyArrow can crash on that.
-    """
-    return queries.withColumn(CONDITIONS, F.to_json(CONDITIONS))
+def as_predicate(conditions: Iterable[Mapping]) -> Column:
+    """One known filter as a plain condition on columns, which Spark can push down to a scan. Null meets none."""
+    return reduce(operator.and_, [F.col(each["field_name"]).isin(each["allowed"]) for each in conditions], F.lit(True))
 
 
 def passes(fields: Sequence[str]) -> Column:
@@ -62,7 +61,7 @@ def passes(fields: Sequence[str]) -> Column:
         value = F.coalesce(*[F.when(condition["field_name"] == name, F.col(name)) for name in fields])
         return F.array_contains(condition["allowed"], value).eqNullSafe(True)
 
-    return F.forall(CONDITIONS, holds)
+    return F.forall(CONDITIONS, holds) if fields else F.size(CONDITIONS) == 0
 
 
 def narrowing(requests: DataFrame, rows: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
@@ -82,7 +81,7 @@ def narrowing(requests: DataFrame, rows: DataFrame, spec: MatchSpec = DEFAULT_SP
     )
     offered = cells(combinations, fields, keep=combinations.columns)
     passing = (
-        join_small(offered, anchors, ["field_name", "field_value"], other_rows=anchors.count())
+        join_small(offered, anchors, ["field_name", "field_value"])
         .where(passes(fields))
         .groupBy("request_id")
         .agg(F.sum("lines").alias("passing"))

@@ -8,44 +8,61 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linekin.errors import require_choice
-from linekin.sources.scratch import literal_rows
+from linekin.sources.scratch import literal_rows, materialize
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_SLICE = 10_000
 # For joins where both sides repeat a key, so that the work grows with the square of its rows.
 PAIRED_ROWS_PER_SLICE = 500
 
-_ESTIMATE_MARGIN = 8
 _MAX_HOT_KEYS = 10_000
+_ROW_OVERHEAD_BYTES = 16
 _SAMPLED_ROWS_PER_SLICE = 20
 _SLICES_PER_PARTITION = 8
 
 
+class Measured:
+    """Materialized ``rows`` with their ``count``, their ``size`` in bytes and any other ``figures`` asked for.
+
+    All of these are taken while the rows are written, so they cost no job of their own.
+    """
+
+    def __init__(self, rows: DataFrame, *figures: Column) -> None:
+        seen = Observation()
+        size = F.expr(f"nvl(sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}), 0) AS _size")
+        self.rows = materialize(rows.observe(seen, F.count("*").alias("_count"), size, *figures))
+        self.figures = seen.get
+        self.count, self.size = self.figures["_count"], self.figures["_size"]
+
+    @property
+    def is_small(self) -> bool:
+        return self.size <= MAX_BROADCAST_BYTES
+
+    def side(self, derived: DataFrame | None = None) -> DataFrame:
+        """The rows, or a frame ``derived`` from them that is no larger, marked for broadcast if they are small."""
+        rows = self.rows if derived is None else derived
+        return F.broadcast(rows) if self.is_small else rows.hint("merge")
+
+
 def join_spread(
     rows: DataFrame,
     other: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
-    shuffle: bool = False,
 ) -> DataFrame:
     """An equi-join that deals the frequent keys of ``rows`` out over many tasks.
 
     A sample of ``rows``, taken now, finds those keys. Their rows are salted, and their partners in
     ``other`` are repeated once per salt. The sample only decides where work happens: the result is
     that of the plain join. ``rows`` is read twice, so materialize it if it took a shuffle to make.
-
-    Nothing needs spreading if ``other`` is so far below Spark's broadcast threshold that the join takes
-    no shuffle. Size estimates overlook exploded arrays; for such a side, ``shuffle`` rules that out.
     """
     require_choice("how", how, ("inner", "left", "left_semi", "left_anti"))
     keys = list(keys)
-    if not shuffle and _is_tiny(other):
-        return rows.join(other, keys, how)
     other, hot = other.hint("merge"), _hot_keys(rows, keys, rows_per_slice)
     if not hot:
         return rows.join(other, keys, how)
@@ -66,13 +83,10 @@ def join_spread(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_small(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", *, other_rows: int
-) -> DataFrame:
-    """Join a side known to have at most ``other_rows`` rows: broadcast if that is few, else spread."""
-    if other_rows <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(other), list(keys), how)
-    return join_spread(rows, other, keys, how)
+def join_small(rows: DataFrame, other: DataFrame | Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a side that is usually small. Its bytes are measured now: it is broadcast if they are few, else spread."""
+    other = other if isinstance(other, Measured) else Measured(other)
+    return rows.join(other.side(), list(keys), how) if other.is_small else join_spread(rows, other.rows, keys, how)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -84,12 +98,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _is_tiny(side: DataFrame) -> bool:
-    """Spark estimates sizes from compressed files, and repetitive text compresses well, hence the margin."""
-    threshold = side.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * _ESTIMATE_MARGIN <= threshold
-
-
 def _hot_keys(rows: DataFrame, keys: list[str], rows_per_slice: int) -> list[tuple[int, int]]:
     """The hashes of the most frequent keys, each with the number of slices it needs.
 

@@ -7,10 +7,8 @@ imports nothing from this package.
 
 from __future__ import annotations
 
-import json
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,31 +40,6 @@ def cosines(queries: pa.Table, items: pa.Table) -> Iterator[tuple[slice, np.ndar
     return ((run, left[run] @ right) for run in _runs(len(queries), len(items)))
 
 
-def bm25(k1: float, b: float) -> Scorer:
-    """Score ``tokens`` by BM25. Items that share none with a query score minus infinity.
-
-    Queries are of one variant. Each has distinct tokens, their ``idf`` and the variant's ``mean_length``.
-    """
-
-    def score(queries: pa.Table, items: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
-        lengths = np.asarray(pc.list_value_length(items["tokens"]))
-        damping = k1 * (1 - b + b * lengths / queries["mean_length"][0].as_py())
-        postings = {
-            token: (rows, (k1 + 1) * counts / (counts + damping[rows]))
-            for token, (rows, counts) in _holders(items["tokens"], queries["tokens"]).items()
-        }
-        for run in _runs(len(queries), len(items)):
-            scores = np.zeros((len(queries[run]), len(items)))
-            for row, query in zip(scores, queries.select(["tokens", "idf"])[run].to_pylist()):
-                for token, idf in zip(query["tokens"], query["idf"]):
-                    if token in postings:
-                        rows, saturations = postings[token]
-                        row[rows] += idf * saturations
-            yield run, np.where(scores > 0, scores, -np.inf)
-
-    return score
-
-
 def centre_closeness(units: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
     """For runs of unit vectors, a score per centre that rises as the Euclidean distance falls."""
     handicaps = 0.5 * np.square(centres).sum(axis=1)
@@ -95,40 +68,41 @@ def weighted_overlaps(weights: Mapping[str, float]) -> Scorer:
 def best_matches(
     queries: pa.Table, items: pa.Table, scorer: Scorer, decimals: int, hit_columns: Sequence[str]
 ) -> pa.Table:
-    """Each query's ``depth`` best items that meet its ``conditions``, by rounded score, then ``hit_columns``.
+    """Each query's ``depth`` best items, by rounded score, then ``hit_columns``.
 
     Queries may have a ``floor``: a score below which items are known to be of no use.
     """
-    items = items.sort_by([(name, "ascending") for name in hit_columns], null_placement="at_start")
-    depths, exclusions = np.asarray(queries["depth"]), _exclusions(queries, items)
+    items, depths, picks = _in_tie_order(items, hit_columns), np.asarray(queries["depth"]), []
     floors = np.asarray(queries["floor"]) if "floor" in queries.column_names else np.full(len(queries), -1.0)
-    picks = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     if len(queries) and len(items):
         for run, scores in scorer(queries, items):
-            for row, masks in zip(scores, exclusions[run]):
-                for mask in masks:
-                    np.putmask(row, mask, -np.inf)
             rows, columns, best = _best_cells(scores, depths[run], floors[run], decimals)
             picks.append((rows + run.start, columns, best))
-    rows, columns, best = map(np.concatenate, zip(*picks))
-    asked, found = queries.select(["query_id", "depth"]).take(rows), items.select(hit_columns).take(columns)
-    return pa.table([*asked.columns, *found.columns, best], [*asked.column_names, *hit_columns, "score"])
+    return _as_matches(queries, items.select(hit_columns), picks)
 
 
-def scan_best_matches(
-    queries: pa.Table, batches: Iterator[pa.RecordBatch], scorer: Scorer, decimals: int, hit_columns: Sequence[str]
+def scan_nearest(
+    queries: pa.Table, batches: Iterator[pa.RecordBatch], decimals: int, hit_columns: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """``best_matches`` over a stream of items, each for the queries of its variant. Only the best so far are held."""
-    order = [("query_id", "ascending"), ("score", "descending"), *[(name, "ascending") for name in hit_columns]]
-    best = []
+    """Each query's ``depth`` nearest among a stream of items. Only those that share one of its ``groups`` are scored.
+
+    The matches so far are cut back whenever they have doubled, so deep lists are not sorted anew for every batch.
+    """
+    asked, depths, askers = unit_rows(queries["embedding"]), np.asarray(queries["depth"]), _members(queries["groups"])
+    found, kept = [], 0
     for batch in filter(len, batches):
-        for variant in pc.unique(batch["index_variant"]):
-            askers, items = (side.filter(pc.equal(side["index_variant"], variant)) for side in (queries, batch))
-            best.append(best_matches(askers, pa.table(items), scorer, decimals, hit_columns))
-        merged = pa.concat_tables(best).sort_by(order, null_placement="at_start")
-        query_numbers = np.asarray(pc.rank(merged["query_id"], tiebreaker="dense"))
-        best = [merged.filter(_earlier_equals(query_numbers) < np.asarray(merged["depth"]))]
-    return (batch for table in best for batch in table.to_batches())
+        items, picks = _in_tie_order(pa.table(batch), hit_columns), []
+        units = unit_rows(items["embedding"])
+        for group, members in _members(items["groups"]).items():
+            among, candidates = askers.get(group, ()), units[members].T
+            for run in _runs(len(among), len(members)):
+                rows, columns, best = _best_cells(asked[among[run]] @ candidates, depths[among[run]], -1.0, decimals)
+                picks.append((among[run][rows], members[columns], best))
+        found.append(_as_matches(queries, items.select(hit_columns), picks))
+        if sum(map(len, found)) > 2 * kept:
+            found = [_best_of(found, hit_columns)]
+            kept = len(found[0])
+    return iter(_best_of(found, hit_columns).to_batches() if found else ())
 
 
 def close_vector_links(left: pa.Table, right: pa.Table, least_cosine: float) -> pa.Table:
@@ -167,7 +141,7 @@ def _runs(rows: int, width: int) -> Iterator[slice]:
 
 
 def _best_cells(
-    scores: np.ndarray, depths: np.ndarray, floors: np.ndarray, decimals: int
+    scores: np.ndarray, depths: np.ndarray, floors: np.ndarray | float, decimals: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and half-up rounded score of the ``depth`` best cells of each row; the left one wins a tie."""
     scale = 10**decimals
@@ -194,15 +168,31 @@ def _earlier_equals(ascending: np.ndarray) -> np.ndarray:
     return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
 
 
-def _exclusions(queries: pa.Table, items: pa.Table) -> list[list[np.ndarray]]:
-    """For each query and each of its conditions, which items fail it."""
+def _in_tie_order(items: pa.Table, hit_columns: Sequence[str]) -> pa.Table:
+    return items.sort_by([(name, "ascending") for name in hit_columns], null_placement="at_start")
+
+
+def _as_matches(queries: pa.Table, hits: pa.Table, picks: Sequence[tuple[np.ndarray, ...]]) -> pa.Table:
+    """A row for each pick of a query's row, a hit's row and their score."""
+    rows, columns, scores = map(np.concatenate, zip((np.empty(0, int), np.empty(0, int), np.empty(0)), *picks))
+    asked = queries.select(["query_id", "depth"]).take(rows)
+    names = [*asked.column_names, *hits.column_names, "score"]
+    return pa.table([*asked.columns, *hits.take(columns).columns, scores], names)
+
+
+def _best_of(matches: Sequence[pa.Table], hit_columns: Sequence[str]) -> pa.Table:
+    order = [("query_id", "ascending"), ("score", "descending"), *[(name, "ascending") for name in hit_columns]]
+    merged = pa.concat_tables(matches).sort_by(order, null_placement="at_start")
+    query_numbers = np.asarray(pc.rank(merged["query_id"].combine_chunks(), tiebreaker="dense"))
+    return merged.filter(_earlier_equals(query_numbers) < np.asarray(merged["depth"]))
 
-    @cache
-    def failing(field_name: str, *allowed: str) -> np.ndarray:
-        return ~np.asarray(pc.is_in(items[field_name], pa.array(allowed)))
 
-    filters = map(json.loads, queries["conditions"].to_pylist()) if "conditions" in queries.column_names else []
-    return [[failing(each["field_name"], *each["allowed"]) for each in conditions] for conditions in filters]
+def _members(group_lists: pa.ChunkedArray) -> dict[int, np.ndarray]:
+    """For each group that some row lists, those rows in order."""
+    groups = np.asarray(pc.list_flatten(group_lists))
+    order = np.argsort(groups, kind="stable")
+    names, starts = np.unique(groups[order], return_index=True)
+    return dict(zip(names.tolist(), np.split(np.asarray(pc.list_parent_indices(group_lists))[order], starts[1:])))
 
 
 def _holders(token_lists: pa.ChunkedArray, asked: pa.ChunkedArray) -> dict[str, tuple[np.ndarray, np.ndarray]]:

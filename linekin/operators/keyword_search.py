@@ -1,153 +1,153 @@
 """Keyword search by BM25 (Robertson and Zaragoza, 2009), which finds the codes that vectors blur.
 
-Some words are on a quarter of all products, so joining queries to entries on every shared token would
-pair each query with most of the catalogue. Neither way of searching here does that, and both are exact.
+Some words are on a quarter of all products, so joining queries to postings on every token would pair each query with
+most of the catalogue. The search prunes exactly instead (Turtle and Flood, 1995). A query first meets the holders of
+its rarest tokens. The last place of the list they fill is a floor that the true list cannot fall below. The query's
+commonest tokens cannot reach that floor together, so an entry needs one of the others, and only those are joined.
+
 Term statistics always cover the whole variant, whatever a query's filter.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linekin.functions.ratios import total
-from linekin.operators import kernels
-from linekin.operators.filters import CONDITIONS, with_json_conditions
-from linekin.operators.joins import join_small, join_spread
-from linekin.operators.tiles import ranked_matches, scan_matches, tile_matches
-from linekin.sources.scratch import materialize
-from linekin.spec import RANK, TEXT, TOKENS, VARIANT, VECTOR, MatchSpec
+from linekin.operators.filters import CONDITIONS, passes
+from linekin.operators.joins import Measured, join_spread
+from linekin.operators.tiles import ranked_matches
+from linekin.spec import RANK, TOKENS, VARIANT, MatchSpec
 
 # The usual BM25 settings: how fast repeats of a token saturate, and how much length is penalised.
 K1 = 1.2
 B = 0.75
 SCORE_DECIMALS = 6
+# Stored postings are sorted by this many buckets of tokens, and a search reads only the buckets of its own.
+TOKEN_BUCKETS = 4096
 
 _SEEDS_PER_PLACE = 4
-_POSTINGS_PER_BUCKET = 2_000
 _TERM = [VARIANT, "token"]
 _TERM_COUNT = f"size({TOKENS}) - size(array_remove({TOKENS}, token))"
 
 
-def measure_terms(entries: DataFrame, only: pa.Array | None = None) -> DataFrame:
-    """Per variant and token, or ``only`` some tokens: its ``holders``, its ``idf`` and the ``mean_length``.
+@dataclass(frozen=True)
+class Keywords:
+    """The ``postings`` of some variants, and the number and mean length of each variant's entries in ``totals``."""
 
-    The totals that are broadcast are one row per variant.
-    """
-    totals = entries.groupBy(VARIANT).agg(F.count("*").alias("entry_count"), F.avg(F.size(TOKENS)).alias("mean_length"))
-    held = _by_token(entries.select(VARIANT, TOKENS)).drop(TOKENS)
-    return (
-        (held if only is None else _among(held, only))
-        .groupBy(*_TERM)
-        .agg(F.count("*").alias("holders"))
-        .join(F.broadcast(totals), VARIANT)
-        .selectExpr("*", "ln(1 + (entry_count - holders + 0.5D) / (holders + 0.5D)) AS idf")
-    )
+    postings: DataFrame
+    totals: Mapping[str, tuple[int, float]]
 
+    @classmethod
+    def of(cls, entries: DataFrame, spec: MatchSpec) -> Keywords:
+        """Postings that are derived whenever they are read, for entries that are searched only once."""
+        totals = entries.groupBy(VARIANT).agg(F.struct(F.count("*"), F.avg(F.size(TOKENS))))
+        return cls(postings(entries, [VARIANT, spec.id_col, *spec.filter_fields]), dict(totals.collect()))
 
-def postings(entries: DataFrame, term_weights: DataFrame, spec: MatchSpec) -> DataFrame:
-    """One row per entry and distinct token, with the counts that go into its score."""
-    held = _by_token(entries).selectExpr(
-        *_TERM,
-        f"`{spec.id_col}`",
-        TEXT,
+    def total(self, position: int) -> Column:
+        """The number (0) or mean length (1) of the entries of a row's variant."""
+        cases = [F.when(F.col(VARIANT) == variant, figures[position]) for variant, figures in self.totals.items()]
+        return F.coalesce(*cases, F.lit(1.0))
+
+
+def postings(entries: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per entry and distinct ``token``, with the counts that go into its score and any ``keep`` columns."""
+    return entries.withColumn("token", F.explode(F.array_distinct(TOKENS))).selectExpr(
+        "token",
+        *[f"`{name}`" for name in keep if name in entries.columns],
         f"bigint({_TERM_COUNT}) AS term_count",
         f"bigint(size({TOKENS})) AS text_length",
     )
-    return join_spread(held, term_weights.selectExpr(*_TERM, "holders AS product_frequency"), _TERM)
-
-
-def scan_by_keywords(
-    queries: pa.Table, entries: DataFrame, spec: MatchSpec, term_weights: DataFrame | None = None
-) -> DataFrame:
-    """Matches that include each query's ``depth`` best entries, for a batch small enough to broadcast.
-
-    The weights of the batch's own tokens travel with it, and every task ranks the entries it holds.
-    """
-    asked = pc.unique(pc.list_flatten(queries[TOKENS]))
-    weights = measure_terms(entries, asked) if term_weights is None else _among(term_weights, asked)
-    known = {(term[VARIANT], term["token"]): term for term in weights.toArrow().to_pylist()}
-    weighted = []
-    for query in queries.drop_columns(VECTOR).to_pylist():
-        if terms := [term for token in dict.fromkeys(query[TOKENS]) if (term := known.get((query[VARIANT], token)))]:
-            tokens, idf = [term["token"] for term in terms], [term["idf"] for term in terms]
-            weighted.append(query | {TOKENS: tokens, "idf": idf, "mean_length": terms[0]["mean_length"]})
-    schema = pa.schema([*queries.schema, ("idf", pa.list_(pa.float64())), ("mean_length", pa.float64())])
-    askers = pa.Table.from_pylist(weighted, schema)
-    return scan_matches(askers, entries.drop(VECTOR), kernels.bm25(K1, B), SCORE_DECIMALS, spec.hit_columns)
-
-
-def join_by_keywords(
-    queries: DataFrame, entries: DataFrame, max_depth: int, spec: MatchSpec, term_weights: DataFrame | None = None
-) -> DataFrame:
-    """``scan_by_keywords`` for a batch of any size, as a join on rare tokens (Turtle and Flood, 1995).
-
-    A query first meets the holders of its rarest tokens. The last place of the list they fill is a floor
-    that the true list cannot fall below. The query's commonest tokens cannot reach that floor together,
-    so an entry needs one of the others, and the query then meets the holders of just those.
 
-    Tokens are hashed into buckets, so that the many rare ones do not each make a group of their own.
-    """
-    entries = materialize(entries.drop(VECTOR).withColumn("entry_no", F.monotonically_increasing_id()))
-    weights = measure_terms(entries) if term_weights is None else term_weights
-    profiles = materialize(_query_profiles(with_json_conditions(queries), entries, weights))
-    bucket_count = 1 + entries.agg(total(F.size(TOKENS))).first()[0] // _POSTINGS_PER_BUCKET
-    group, hit_columns = [VARIANT, "bucket"], [*spec.hit_columns, "entry_no"]
 
-    def by_bucket(rows: DataFrame, tokens: str) -> DataFrame:
-        buckets = F.expr(f"transform({tokens}, token -> pmod(xxhash64(token), {bucket_count}))")
-        return rows.withColumn("bucket", F.explode(F.array_distinct(buckets)))
+def clustered_by_token(held: DataFrame) -> DataFrame:
+    """Postings in the order to store them in. The holders of a frequent token are still shared out over tasks."""
+    ranges = held.withColumn("token_bucket", _token_bucket()).repartitionByRange("token_bucket", F.hash(*held.columns))
+    return ranges.sortWithinPartitions("token_bucket", "token")
 
-    def matches(askers: DataFrame, is_joined: str) -> DataFrame:
-        probing = by_bucket(askers, f"filter(terms, term -> {is_joined}).token").drop("terms")
-        probed = materialize(probing.select(*group).distinct())
-        holders = join_small(by_bucket(entries, TOKENS), probed, group, "left_semi", other_rows=probed.count())
-        found = tile_matches(probing, holders, group, kernels.bm25(K1, B), SCORE_DECIMALS, hit_columns)
-        return found.repartition("query_id").distinct()
 
-    last_places = ranked_matches(matches(profiles, "term.is_seed"), [], max_depth).where(f"{RANK} = depth")
-    floored = profiles.join(last_places.selectExpr("query_id", "score AS floor"), "query_id", "left")
-    floored = materialize(floored.fillna({"floor": 0.0}))
-    return matches(floored, f"term.reach >= floor - 1e-{SCORE_DECIMALS}").drop("entry_no")
+def with_frequencies(held: DataFrame) -> DataFrame:
+    """Postings with the number of entries that hold their token, as ``product_frequency``."""
+    return join_spread(held, held.groupBy("token").agg(F.count("*").alias("product_frequency")), ["token"])
 
 
-def _query_profiles(queries: DataFrame, entries: DataFrame, term_weights: DataFrame) -> DataFrame:
-    """Each query with its known ``tokens``, their ``idf``, and ``terms`` that say which of them to join.
+def match_keywords(
+    queries: Measured, entries: DataFrame, keywords: Keywords, spec: MatchSpec, hit_columns: Sequence[str]
+) -> DataFrame:
+    """Matches that include each query's ``depth`` best entries among those that pass its filter."""
+    asked = queries.rows.select("query_id", "depth", CONDITIONS, VARIANT, F.explode(TOKENS).alias("token"))
+    held = keywords.postings
+    if "token_bucket" in held.columns:
+        buckets = [bucket for (bucket,) in asked.select(_token_bucket()).distinct().collect()]
+        held = held.where(f"token_bucket IN ({', '.join(map(str, buckets))})")
+    profiles = Measured(_query_profiles(asked, held.join(queries.side(asked), _TERM, "left_semi"), keywords))
+    admitted = passes(spec.filter_fields) if queries.figures["has_filters"] else F.lit(True)
+
+    def matches(askers: DataFrame, is_joined: str, may_rank: str) -> DataFrame:
+        probes = askers.selectExpr("*", "inline(terms)").drop("terms", "idf_of").where(is_joined)
+        candidates = (
+            held.join(profiles.side(probes), _TERM)
+            .where(admitted)
+            .groupBy("query_id", VARIANT, spec.id_col)
+            .agg(F.expr(f"{may_rank} AS may_rank"))
+            .where("may_rank")
+        )
+        found = entries.join(Measured(candidates.drop("may_rank")).side(), [VARIANT, spec.id_col])
+        scored = found.join(profiles.side(), ["query_id", VARIANT]).where(admitted)
+        return scored.select("query_id", "depth", *hit_columns, F.explode(_score()).alias("score"))
+
+    seeded = ranked_matches(matches(profiles.rows, "is_seed", "count(*) > 0"), [], queries.figures["max_depth"])
+    floors = seeded.where(f"{RANK} = depth").selectExpr("query_id", f"score - 1e-{SCORE_DECIMALS} AS floor")
+    floored = profiles.rows.join(profiles.side(floors), "query_id", "left").fillna({"floor": 0.0})
+    floored = floored.selectExpr("*", "nvl(array_max(filter(terms.reach, reach -> reach < floor)), 0) AS unjoined")
+    return matches(floored, "reach >= floor", f"sum(idf * {_saturation('term_count')}) >= min(floor - unjoined)")
+
+
+def _query_profiles(asked: DataFrame, held: DataFrame, keywords: Keywords) -> DataFrame:
+    """Each query with the ``idf_of`` its known tokens, and ``terms`` that say which of them to join.
 
     ``reach`` is the most that a token and all commoner ones can score together. ``is_seed`` marks the
     rarest tokens, as many as should fill the query's list a few times over.
     """
-    saturation = f"{K1 + 1}D * repeats / (repeats + {K1}D * ({1 - B}D + {B}D * least_length / mean_length))"
-    peaks = (
-        _by_token(entries)
-        .groupBy(*_TERM, F.expr(f"{_TERM_COUNT} AS repeats"))
-        .agg(F.min(F.size(TOKENS)).alias("least_length"))
-        .join(term_weights, _TERM)
-        .groupBy(*_TERM, "holders", "idf", "mean_length")
-        .agg(F.expr(f"max(idf * {saturation}) AS peak"))
+    statistics = (
+        held.withColumn("mean_length", keywords.total(1))
+        .groupBy(*_TERM, "mean_length")
+        .agg(F.count("*").alias("holders"), F.expr(f"max({_saturation('term_count')}) AS peak"))
+        .withColumn("idf", F.log1p((keywords.total(0) - F.col("holders") + 0.5) / (F.col("holders") + 0.5)))
     )
     rarest_first = Window.partitionBy("query_id").orderBy("holders", "token")
+    commoner = rarest_first.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     term = F.struct(
         "token",
         "idf",
-        F.sum("peak").over(rarest_first.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("reach"),
+        F.sum(F.col("idf") * F.col("peak")).over(commoner).alias("reach"),
         (F.sum("holders").over(rarest_first) - F.col("holders") < _SEEDS_PER_PLACE * F.col("depth")).alias("is_seed"),
     )
     return (
-        join_spread(_by_token(queries).select("query_id", "depth", CONDITIONS, *_TERM), peaks, _TERM, shuffle=True)
+        asked.join(statistics, _TERM)
         .withColumn("term", term)
         .groupBy("query_id", VARIANT, "depth", CONDITIONS, "mean_length")
-        .agg(F.sort_array(F.collect_list("term")).alias("terms"))
-        .selectExpr("*", f"terms.token AS {TOKENS}", "terms.idf AS idf")
+        .agg(F.collect_list("term").alias("terms"))
+        .withColumn("idf_of", F.map_from_arrays("terms.token", "terms.idf"))
+    )
+
+
+def _score() -> Column:
+    """An entry's score as an array: of one number if it shares a token with the query, else empty."""
+    weight = f"idf_of[token] * {_saturation(_TERM_COUNT, f'size({TOKENS})')}"
+    return F.expr(
+        f"""aggregate(
+            array_intersect({TOKENS}, map_keys(idf_of)), 0D, (total, token) -> total + {weight},
+            total -> if(total > 0, array(round(total, {SCORE_DECIMALS})), array())
+        )"""
     )
 
 
-def _among(rows: DataFrame, tokens: pa.Array) -> DataFrame:
-    wanted = rows.sparkSession.createDataFrame(pa.table({"token": tokens}))
-    return join_small(rows, wanted, ["token"], "left_semi", other_rows=len(tokens))
+def _saturation(count: str, length: str = "text_length") -> str:
+    return f"({K1 + 1}D / (1 + {K1}D * ({1 - B}D + {B}D * {length} / mean_length) / ({count})))"
 
 
-def _by_token(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("token", F.explode(F.array_distinct(TOKENS)))
+def _token_bucket() -> Column:
+    return F.pmod(F.hash("token"), F.lit(TOKEN_BUCKETS))

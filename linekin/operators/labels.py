@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linekin.functions.cleaning import blank_to_null, is_filled, is_shifted
 from linekin.functions.ratios import ratio, total
 from linekin.operators.joins import join_spread
-from linekin.sources.scratch import materialize
+from linekin.sources.scratch import materialize, stored
 from linekin.spec import DEFAULT_SPEC, MatchSpec
 
 
@@ -31,6 +31,29 @@ def attach_labels(lines: DataFrame, label_file: DataFrame, spec: MatchSpec = DEF
     return joined.select(*kept.columns, spec.label_col, "label_line_no")
 
 
+def label_crosswalk(lines: DataFrame, label_file: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
+    """Each pair of a line's old label and its new one, and whether the cluster stayed, split, merged or both.
+
+    An old label's successor is the new one with most of its lines; the least wins a tie.
+    """
+    known = lines.where(is_filled(spec.label_col)).select(spec.id_col, spec.label_col)
+    both = attach_labels(known, label_file, spec).select("old_label", F.col(spec.label_col).alias("new_label")).dropna()
+    pairs = stored(both.groupBy("old_label", "new_label").agg(F.count("*").alias("shared_lines")))
+    old = pairs.groupBy("old_label").agg(
+        F.sum("shared_lines").alias("old_lines"),
+        (F.count("*") > 1).alias("split"),
+        F.min_by("new_label", F.struct(-F.col("shared_lines"), "new_label")).alias("successor"),
+    )
+    new = pairs.groupBy("new_label").agg(F.sum("shared_lines").alias("new_lines"), (F.count("*") > 1).alias("merged"))
+    return pairs.join(stored(old), "old_label").join(stored(new), "new_label").selectExpr(
+        *pairs.columns,
+        "old_lines",
+        "new_lines",
+        "if(split, if(merged, 'regrouped', 'split'), if(merged, 'merged', 'same')) AS relation",
+        "new_label = successor AS is_successor",
+    )
+
+
 def label_outcomes(lines: DataFrame, label_file: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
     """How many lines the file labels, and why the others get no label."""
     outcome = (

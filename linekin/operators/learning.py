@@ -115,7 +115,7 @@ def peer_pairs(members: DataFrame, features: dict[str, Column], spec: MatchSpec
     """
     left, right = (members.withColumnRenamed("product", side) for side in "ab")
     return (
-        join_spread(left, right, spec.peer_fields, rows_per_slice=PAIRED_ROWS_PER_SLICE, shuffle=True)
+        join_spread(left, right, spec.peer_fields, rows_per_slice=PAIRED_ROWS_PER_SLICE)
         .where("a.text < b.text")
         .select(
             F.expr("a.text AS text_a"),

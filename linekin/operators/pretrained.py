@@ -92,11 +92,13 @@ def trigram_model(dimensions: int = 128) -> PretrainedModel:
     """Hashed character trigrams: a model without weights, for trying a deployment before a real one is there."""
 
     def encode(texts: list[str]) -> np.ndarray:
-        vectors = np.zeros((len(texts), dimensions))
-        for vector, text in zip(vectors, texts):
-            codes = np.frombuffer(f" {text.lower()} ".encode(), np.uint8).astype(np.int64)
-            hashes = (codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]) * 2654435761 >> 16
-            vector += np.bincount((hashes >> 1) % dimensions, 2 * (hashes & 1) - 1, dimensions)
+        padded = [f" {text.lower()} ".encode() for text in texts]
+        codes = np.frombuffer(b"".join(padded), np.uint8).astype(np.int64)
+        owners = np.repeat(np.arange(len(texts)), list(map(len, padded)))
+        hashes = (codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]) * 2654435761 >> 16
+        signs = (2 * (hashes & 1) - 1) * (owners[:-2] == owners[2:])
+        cells = owners[:-2] * dimensions + (hashes >> 1) % dimensions
+        vectors = np.bincount(cells, signs, len(texts) * dimensions).reshape(-1, dimensions)
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
     return PretrainedModel(f"trigrams:{dimensions}", lambda: encode, batch_size=2_000)

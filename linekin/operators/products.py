@@ -24,26 +24,19 @@ def products(rows: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
     Every aggregate is a minimum, maximum or count. The result therefore does not depend on row order,
     and each task reduces even the most repeated text to one row before the shuffle.
     """
-    return (
-        rows.withColumn(spec.label_col, blank_to_null(spec.label_col))
-        .groupBy(TEXT)
-        .agg(
-            *_least(spec.id_col, spec.label_col),
-            F.count("*").alias("source_row_count"),
-            *_least(*spec.cleaned_fields),
-            _labels_differ(spec).alias("label_ambiguous"),
-        )
-    )
+    return _grouped(rows, [TEXT], spec)
 
 
 def collapse(rows: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
     """The collapsed table: ``products`` with the first ids of each in ``source_rec_ids``.
 
-    Ids are cut to the listed number before they are gathered, so no task holds all ids of a text.
+    Ids are cut to the listed number before they are gathered, so no task holds all ids of a text. They travel
+    with a digest of the text, which is a fraction of its size and sorts by its first bytes.
     """
-    first_ids = first_rows(rows.select(TEXT, spec.id_col).distinct(), [TEXT], [spec.id_col], LISTED_IDS)
-    lineage = first_ids.groupBy(TEXT).agg(F.sort_array(F.collect_list(spec.id_col)).alias("source_rec_ids"))
-    return _in_table_order(products(rows, spec).join(lineage.hint("merge"), TEXT), spec)
+    keyed = rows.withColumn("digest", F.unhex(F.sha2(TEXT, 256)))
+    first_ids = first_rows(keyed.select("digest", spec.id_col).distinct(), ["digest"], [spec.id_col], LISTED_IDS)
+    lineage = first_ids.groupBy("digest").agg(F.sort_array(F.collect_list(spec.id_col)).alias("source_rec_ids"))
+    return _in_table_order(_grouped(keyed, ["digest"], spec, *_least(TEXT)).join(lineage.hint("merge"), "digest"), spec)
 
 
 def combine(collapsed: DataFrame, more: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
@@ -94,6 +87,20 @@ def line_products(rows: DataFrame, collapsed: DataFrame, spec: MatchSpec = DEFAU
     )
 
 
+def _grouped(rows: DataFrame, key: list[str], spec: MatchSpec, *more: Column) -> DataFrame:
+    return (
+        rows.withColumn(spec.label_col, blank_to_null(spec.label_col))
+        .groupBy(*key)
+        .agg(
+            *_least(spec.id_col, spec.label_col),
+            F.count("*").alias("source_row_count"),
+            *_least(*spec.cleaned_fields),
+            _labels_differ(spec).alias("label_ambiguous"),
+            *more,
+        )
+    )
+
+
 def _least(*names: str) -> list[Column]:
     return [F.expr(f"min(`{name}`) AS `{name}`") for name in names]
 

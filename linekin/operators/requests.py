@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,15 +13,11 @@ from linekin.spec import DEDUPE, DEFAULT_SPEC, FULL, TOKENS, VARIANT, VECTOR, Ma
 
 DEFAULT_TOP_K = 10
 
-_LOGGED_REJECTIONS = 20
-
-log = logging.getLogger(__name__)
-
 
 def request_queries(requests: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
     """Search requests as queries. Absent settings mean ten hits by hybrid search among the products.
 
-    Requests that filter on an unknown field are left out; ``report_rejected`` names them.
+    Requests that filter on an unknown field are left out; ``rejected_requests`` names them.
     """
     return with_conditions(requests, spec).where("NOT rejected").select(
         F.col("request_id").alias("query_id"),
@@ -48,13 +42,6 @@ def rejected_requests(requests: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> Da
     return with_conditions(requests, spec).where("rejected").select("request_id", unknown)
 
 
-def report_rejected(requests: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> None:
-    """Log a warning about the first few rejected requests."""
-    first = rejected_requests(requests, spec).orderBy("request_id").take(_LOGGED_REJECTIONS)
-    if first:
-        log.warning("requests that filter on unknown fields get no hits; among them: %s", dict(first))
-
-
 def with_cluster_match(hits: DataFrame, requests: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
     """Mark the hits from the cluster that their request expects; null if it expects none."""
     expected = requests.select(F.col("request_id").alias("query_id"), "query_cluster_id")

@@ -30,7 +30,7 @@ def result_lists(responses: DataFrame, rows: DataFrame, spec: MatchSpec = DEFAUL
     )
     place = F.struct("place", spec.id_col, f"row.{TEXT}", f"row.{spec.label_col}")
     lists = (
-        join_spread(mentions, directory, [spec.id_col], "left", shuffle=True)
+        join_spread(mentions, directory, [spec.id_col], "left")
         .groupBy("response_id", VARIANT, "query_type")
         .agg(F.sort_array(F.collect_set(place)).alias("places"))
     )

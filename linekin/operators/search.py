@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linekin.operators.entries import with_tokens
-from linekin.operators.filters import CONDITIONS, with_json_conditions
-from linekin.operators.joins import join_small
-from linekin.operators.keyword_search import join_by_keywords, scan_by_keywords
+from linekin.operators.filters import CONDITIONS
+from linekin.operators.joins import Measured, join_small
+from linekin.operators.keyword_search import Keywords, match_keywords
+from linekin.operators.ranking import first_rows
 from linekin.operators.reshape import stacked
-from linekin.operators.tiles import ranked_matches
-from linekin.operators.vector_search import join_by_vector, scan_by_vector
+from linekin.operators.vector_search import all_matches, query_blocks
 from linekin.sources.schemas import FILTERS_TYPE
 from linekin.sources.scratch import materialize
 from linekin.spec import DEDUPE, DEFAULT_SPEC, RANK, TEXT, TOKENS, VARIANT, VECTOR, MatchSpec
@@ -31,9 +28,7 @@ OVERFETCH = 50
 # Reciprocal rank fusion (Cormack, Clarke and Buettcher, 2009) scores a place as 1 / (60 + rank).
 FUSION_OFFSET = 60
 FUSION_DECIMALS = 9
-MAX_BROADCAST_QUERIES = 10_000
 
-_MAX_BROADCAST_BYTES = 64 * 2**20
 _MAX_DEPTH = 2**31 - 1
 _OPTIONAL_COLUMNS = {
     TOKENS: "CAST(array() AS array<string>)",
@@ -47,36 +42,45 @@ def search(
     queries: DataFrame,
     entries: DataFrame,
     spec: MatchSpec = DEFAULT_SPEC,
-    term_weights: DataFrame | None = None,
-    max_broadcast_queries: int = MAX_BROADCAST_QUERIES,
+    keywords: Keywords | None = None,
+    show: Sequence[str] = (),
 ) -> DataFrame:
-    """The ``k`` best entries for each query: ``query_id``, ``hit_rank``, id, text, label and ``score``.
+    """The ``k`` best entries for each query: ``query_id``, ``hit_rank``, id, text, label, ``show`` and ``score``.
 
     ``queries`` has ``query_id``, ``index_variant``, ``query_type`` and ``k``, and as needed ``tokens``,
     ``embedding``, ``conditions`` and the ``depth`` of the lists that are fused. A query searches the
     entries of its variant, and its filter applies before ranking, so k rows return whenever k match.
-    Equal scores go by id, text and label.
-
-    A small batch is broadcast and answered by scanning the entries; a large one is joined to them. The
-    results are the same. Keyword search reads ``entries`` once more unless ``term_weights`` is given.
+    Equal scores go by id, text and label. Without stored ``keywords``, postings are derived from ``entries``.
     """
+    batch, hit_columns = as_batch(queries), [*spec.hit_columns, *show]
+    blocks = query_blocks(batch) if batch.figures["has_vectors"] else ()
+    nearest = [block.nearest(entries, hit_columns) for block in blocks]
+    lists = {ANN: all_matches(nearest, batch.rows, entries, hit_columns)}
+    if batch.figures["has_tokens"]:
+        lists[KEYWORD] = match_keywords(batch, entries, keywords or Keywords.of(entries, spec), spec, hit_columns)
+    return _fused(stacked(lists, "list"), batch, hit_columns)
+
+
+def as_batch(queries: DataFrame) -> Measured:
+    """The queries that ask for any hits, with every optional column, and only the inputs that their type uses."""
     absent = {name: F.expr(sql) for name, sql in _OPTIONAL_COLUMNS.items() if name not in queries.columns}
-    settings = ["query_id", "query_type", "k"]
-    queries = queries.where("k >= 1").withColumns(absent).select(*settings, VARIANT, *_OPTIONAL_COLUMNS)
-    batch = with_json_conditions(queries).limit(max_broadcast_queries + 1).toArrow()
-    if len(batch) <= max_broadcast_queries and batch.nbytes <= _MAX_BROADCAST_BYTES:
-        lists = _scanned_lists(batch, entries, spec, term_weights)
-        asked = F.broadcast(queries.sparkSession.createDataFrame(batch.select(settings)))
-    else:
-        queries = materialize(queries)
-        lists, asked = _joined_lists(queries, entries, spec, term_weights), queries.select(*settings)
-    return _fused(stacked(lists, "list").repartition("query_id").join(asked, "query_id"), spec)
+    complete = queries.where("k >= 1").withColumns(absent)
+    return Measured(
+        complete.selectExpr(
+            *("query_id", "query_type", "k", "depth", VARIANT, CONDITIONS),
+            f"if(query_type = '{ANN}', array(), array_distinct({TOKENS})) AS {TOKENS}",
+            f"if(query_type = '{KEYWORD}', NULL, {VECTOR}) AS {VECTOR}",
+        ),
+        F.expr("nvl(max(depth), 1) AS max_depth"),
+        F.expr(f"bool_or(size({TOKENS}) > 0) AS has_tokens"),
+        F.expr(f"bool_or({VECTOR} IS NOT NULL) AS has_vectors"),
+        F.expr(f"bool_or(size({CONDITIONS}) > 0) AS has_filters"),
+    )
 
 
 def lines_behind(hits: DataFrame, rows: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
     """For each hit on a product, all of ``rows`` that have its text, with ``product_rec_id``."""
-    found = materialize(hits.select("query_id", F.col(spec.id_col).alias("product_rec_id"), TEXT))
-    return join_small(rows, found, [TEXT], other_rows=found.count())
+    return join_small(rows, hits.select("query_id", F.col(spec.id_col).alias("product_rec_id"), TEXT), [TEXT])
 
 
 def closest_products(newcomers: DataFrame, catalogue: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
@@ -95,54 +99,24 @@ def closest_products(newcomers: DataFrame, catalogue: DataFrame, spec: MatchSpec
     )
 
 
-def _scanned_lists(
-    batch: pa.Table, entries: DataFrame, spec: MatchSpec, term_weights: DataFrame | None
-) -> dict[str, DataFrame]:
-    filtered = {condition["field_name"] for text in batch[CONDITIONS].to_pylist() for condition in json.loads(text)}
-    entries = _searched_columns(entries, filtered, spec)
-    by_keywords, by_vector = (batch.filter(pc.not_equal(batch["query_type"], other)) for other in (ANN, KEYWORD))
-    lists = {}
-    if len(by_keywords) or VECTOR not in entries.columns:
-        lists[KEYWORD] = scan_by_keywords(by_keywords, entries, spec, term_weights)
-    if len(by_vector) or not lists:
-        lists[ANN] = scan_by_vector(by_vector, entries, spec)
-    return lists
-
-
-def _joined_lists(
-    queries: DataFrame, entries: DataFrame, spec: MatchSpec, term_weights: DataFrame | None
-) -> dict[str, DataFrame]:
-    entries = _searched_columns(entries, spec.filter_fields, spec)
-    max_depth, query_types = queries.agg(F.max("depth"), F.collect_set("query_type")).first()
-    by_keywords, by_vector = (queries.where(F.col("query_type") != other) for other in (ANN, KEYWORD))
-    lists = {}
-    if query_types != [ANN]:
-        lists[KEYWORD] = join_by_keywords(by_keywords, entries, max_depth, spec, term_weights)
-    if query_types != [KEYWORD]:
-        lists[ANN] = join_by_vector(by_vector, entries, spec)
-    return {name: ranked_matches(matches, spec.hit_columns, max_depth) for name, matches in lists.items()}
-
-
-def _searched_columns(entries: DataFrame, filter_fields: Iterable[str], spec: MatchSpec) -> DataFrame:
-    wanted = {VARIANT, *spec.hit_columns, *filter_fields, TOKENS, VECTOR}
-    return entries.drop(*[name for name in entries.columns if name not in wanted])
-
-
-def _fused(matches: DataFrame, spec: MatchSpec) -> DataFrame:
+def _fused(matches: DataFrame, batch: Measured, hit_columns: Sequence[str]) -> DataFrame:
     """Rank each list, then merge the two lists of hybrid queries by rank. Other queries keep their scores.
 
-    Entries that are equal in all hit columns are told apart by counting them off in each list.
+    Lists are cut in every task before they are gathered. Entries that are equal in all hit columns are told
+    apart by counting them off in each list.
     """
-    best_first = [F.desc("score"), *spec.hit_columns]
-    place = F.row_number().over(Window.partitionBy("query_id", "list").orderBy(*best_first))
+    best_first = [F.desc("score"), *hit_columns]
     first_equal_place = F.rank().over(Window.partitionBy("query_id", "list").orderBy(*best_first))
     by_rank = f"round(sum(1D / ({FUSION_OFFSET} + place)), {FUSION_DECIMALS})"
     return (
-        matches.withColumns({"place": place, "copy": place - first_equal_place})
+        first_rows(matches, ["query_id", "list"], best_first, batch.figures["max_depth"], "place")
         .where("place <= depth")
-        .groupBy("query_id", "query_type", "k", *spec.hit_columns, "copy")
+        .withColumn("copy", F.col("place") - first_equal_place)
+        .repartition("query_id")
+        .join(batch.side(batch.rows.select("query_id", "query_type", "k")), "query_id")
+        .groupBy("query_id", "query_type", "k", *hit_columns, "copy")
         .agg(F.expr(f"if(query_type = '{HYBRID}', {by_rank}, max(score)) AS score"))
         .withColumn(RANK, F.row_number().over(Window.partitionBy("query_id").orderBy(*best_first)))
         .where(f"{RANK} <= k")
-        .select("query_id", RANK, *spec.hit_columns, "score")
+        .select("query_id", RANK, *hit_columns, "score")
     )

@@ -67,7 +67,7 @@ def irregular_values(
     is_region = F.col("field_name") == region_col
     real_regions = values.where(is_region).orderBy(F.desc("line_count"), "field_value").limit(region_count)
     suspects = values.where(is_region | ~is_country_code(F.col("field_value")))
-    return join_small(suspects, real_regions, ["field_name", "field_value"], "left_anti", other_rows=region_count)
+    return join_small(suspects, real_regions, ["field_name", "field_value"], "left_anti")
 
 
 def text_duplication(rows: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def top_texts(
     counts = materialize(rows.groupBy(TEXT).agg(F.count("*").alias("line_count")))
     top = top_rows(counts, [F.desc("line_count"), TEXT], limit, "text_rank")
     return (
-        join_small(rows, top, [TEXT], other_rows=limit)
+        join_small(rows, top, [TEXT])
         .groupBy("text_rank", TEXT, "line_count")
         .agg(
             F.count_distinct(cleaned(order_col, spec.placeholders)).alias("order_count"),

@@ -77,7 +77,7 @@ class SetSimilarity:
         held = held.withColumn("token", F.xxhash64("block", "part", "word")).drop("block", "tokens", "word")
         shared = held.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
         commonest_first = Window.partitionBy("record_no").orderBy(F.desc("holders"), F.desc("token"))
-        ranked = join_spread(held, shared, ["token"], shuffle=True).withColumns(
+        ranked = join_spread(held, shared, ["token"]).withColumns(
             {f"left_{part}": F.count_if(F.col("part") == part).over(commonest_first) for part in range(len(names))}
         )
         return ranked.where(self._may_qualify(lambda part: f"left_{part}, size_{part}")).withColumn(
@@ -94,7 +94,7 @@ class SetSimilarity:
         leading = open_tokens.where("is_leading").select("token", F.struct("*").alias("x"))
         partners = open_tokens.select("token", F.struct("*").alias("y"))
         pairs = (
-            join_spread(leading, partners, ["token"], rows_per_slice=PAIRED_ROWS_PER_SLICE, shuffle=True)
+            join_spread(leading, partners, ["token"], rows_per_slice=PAIRED_ROWS_PER_SLICE)
             .where("x.record_no < y.record_no OR NOT y.is_leading")
             .where(self._may_qualify(best_case))
             .selectExpr("least(x.record_no, y.record_no) AS a_no", "greatest(x.record_no, y.record_no) AS b_no")

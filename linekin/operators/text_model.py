@@ -35,6 +35,7 @@ class TextModel:
     frequencies: DataFrame
     text_count: int
     field_names: tuple[str, ...]
+    name: str = "unsaved"
 
     @classmethod
     def fit(cls, texts: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> TextModel:

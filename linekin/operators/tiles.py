@@ -15,9 +15,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from linekin.operators import kernels
-from linekin.operators.joins import join_small, shuffle_partitions
+from linekin.operators.joins import Measured, join_small, shuffle_partitions
 from linekin.operators.ranking import first_rows
-from linekin.sources.scratch import materialize
 from linekin.spec import RANK
 
 TILE_ROWS = 16_384
@@ -41,11 +40,10 @@ def compare_in_tiles(
         F.expr(f"int(ceil(count_if(is_left) / {tile_rows:d})) AS _left_cuts"),
         F.expr(f"int(ceil(count_if(NOT is_left) / {tile_rows:d})) AS _right_cuts"),
     )
-    oversized = materialize(cuts.where("_left_cuts > 1 OR _right_cuts > 1"))
-    oversized_groups = oversized.count()
+    oversized = Measured(cuts.where("_left_cuts > 1 OR _right_cuts > 1"))
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        sized = join_small(side, oversized, on, "left", other_rows=oversized_groups)
+        sized = join_small(side, oversized, on, "left")
         return sized.select(
             *side.columns,
             F.pmod(F.hash(F.spark_partition_id(), *side.columns), _cuts(own)).alias(f"_{own}_tile"),
@@ -53,7 +51,7 @@ def compare_in_tiles(
         )
 
     keys = on
-    if oversized_groups:
+    if oversized.count:
         left, right = tiled(left, "left", "right"), tiled(right, "right", "left")
         keys = [*on, "_left_tile", "_right_tile"]
     left, right = (side.repartition(shuffle_partitions(side), *keys) for side in (left, right))
@@ -81,18 +79,16 @@ def tile_matches(
     return compare_in_tiles(queries, items, on, compare, schema, tile_rows)
 
 
-def scan_matches(
-    queries: pa.Table, items: DataFrame, scorer: kernels.Scorer, decimals: int, hit_columns: Sequence[str]
-) -> DataFrame:
-    """For each of a bounded number of queries, its ``depth`` best items of its ``index_variant`` in every task.
+def scan_matches(queries: pa.Table, items: DataFrame, decimals: int, hit_columns: Sequence[str]) -> DataFrame:
+    """For each of a bounded number of queries, every task's ``depth`` nearest items from its ``groups``.
 
     The queries are broadcast and the items are scored where they lie, so no item is shuffled.
     """
-    hit_columns, scan = list(hit_columns), kernels.scan_best_matches
+    hit_columns, scan = list(hit_columns), kernels.scan_nearest
     shared = items.sparkSession.sparkContext.broadcast(queries)
 
     def scan_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return scan(shared.value, batches, scorer, decimals, hit_columns)
+        return scan(shared.value, batches, decimals, hit_columns)
 
     return items.mapInArrow(scan_task, _match_schema(from_arrow_schema(queries.schema), items.schema, hit_columns))
 

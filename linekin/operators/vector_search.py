@@ -1,34 +1,90 @@
-"""Exact nearest neighbours by cosine."""
+"""Exact nearest neighbours by cosine.
+
+Searches are answered in blocks of bounded size. A block is broadcast, its filters become a predicate on the scan of
+the entries, and each task scores only the rows that pass, where they lie.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import math
+import operator
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linekin.operators import kernels
-from linekin.operators.filters import with_json_conditions
+from linekin.operators.filters import CONDITIONS, as_predicate
+from linekin.operators.joins import Measured
 from linekin.operators.ranking import first_rows
 from linekin.operators.tiles import TILE_ROWS, scan_matches, tile_matches
 from linekin.sources.scratch import materialize
-from linekin.spec import RANK, TEXT, TOKENS, VARIANT, VECTOR, MatchSpec
+from linekin.spec import RANK, TEXT, VARIANT, VECTOR, MatchSpec
 
 COSINE_DECIMALS = 6
+BLOCK_BYTES = 64 * 2**20
+# Each distinct filter of a block adds a term to the predicate on the scan.
+BLOCK_FILTERS = 200
 
 
-def scan_by_vector(queries: pa.Table, entries: DataFrame, spec: MatchSpec) -> DataFrame:
-    """Matches that include each query's ``depth`` nearest entries, for a batch small enough to broadcast."""
-    askers, items = queries.filter(pc.is_valid(queries[VECTOR])), entries.where(F.isnotnull(VECTOR)).drop(TOKENS)
-    return scan_matches(askers, items, kernels.cosines, COSINE_DECIMALS, spec.hit_columns)
+@dataclass(frozen=True)
+class QueryBlock:
+    """Queries (``query_id``, ``depth``, ``embedding``), and for each its ``filter_no`` among the distinct ``filters``.
 
+    The variant counts as one more condition of a filter.
+    """
 
-def join_by_vector(queries: DataFrame, entries: DataFrame, spec: MatchSpec) -> DataFrame:
-    """``scan_by_vector`` for a batch of any size, tile by tile."""
-    askers, items = (side.where(F.isnotnull(VECTOR)).drop(TOKENS) for side in (with_json_conditions(queries), entries))
-    return tile_matches(askers, items, [VARIANT], kernels.cosines, COSINE_DECIMALS, spec.hit_columns)
+    queries: pa.Table
+    filter_no: np.ndarray
+    filters: list[list[dict]]
+
+    def take(self, rows: np.ndarray) -> QueryBlock:
+        """A block of some of the queries, with just the filters that those use."""
+        used, filter_no = np.unique(self.filter_no[rows], return_inverse=True)
+        return QueryBlock(self.queries.take(rows), filter_no, [self.filters[number] for number in used])
+
+    def candidates(self, entries: DataFrame) -> DataFrame:
+        """The entries with a vector that pass any of the filters, with the numbers of those in ``groups``."""
+        tests = [as_predicate(conditions) for conditions in self.filters]
+        numbers = F.array(*[F.when(test, number).otherwise(-1) for number, test in enumerate(tests)])
+        passing = entries.where(F.isnotnull(VECTOR) & reduce(operator.or_, tests))
+        return passing.withColumn("groups", F.array_remove(numbers, -1))
+
+    def nearest(self, entries: DataFrame, hit_columns: Sequence[str]) -> DataFrame:
+        """Matches that include each query's ``depth`` nearest among the entries that pass its filter."""
+        askers = self.queries.append_column("groups", kernels.as_lists(self.filter_no[:, None]))
+        items = self.candidates(entries).select(*hit_columns, VECTOR, "groups")
+        return scan_matches(askers, items, COSINE_DECIMALS, hit_columns)
+
+
+def query_blocks(queries: Measured) -> Iterator[QueryBlock]:
+    """The queries that have a vector, fetched one block at a time."""
+    variant = F.array(F.struct(F.lit(VARIANT).alias("field_name"), F.array(VARIANT).alias("allowed")))
+    asked = queries.rows.where(F.isnotnull(VECTOR)).select(
+        "query_id", "depth", VECTOR, F.to_json(F.concat(variant, CONDITIONS)).alias("filter")
+    )
+    parts = math.ceil(queries.size / BLOCK_BYTES)
+    for part in range(parts):
+        fetched = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(parts)) == part).toArrow()
+        filters = fetched["filter"].combine_chunks().dictionary_encode()
+        numbers, distinct = np.asarray(filters.indices), [json.loads(text) for text in filters.dictionary.to_pylist()]
+        whole = QueryBlock(fetched.drop_columns("filter"), numbers, distinct)
+        for share in range(math.ceil(len(distinct) / BLOCK_FILTERS)):
+            yield whole.take(np.flatnonzero(numbers // BLOCK_FILTERS == share))
+
+
+def all_matches(
+    parts: Iterable[DataFrame], queries: DataFrame, entries: DataFrame, hit_columns: Sequence[str]
+) -> DataFrame:
+    """The union of the matches of any number of blocks."""
+    hit = [F.lit(None).cast(entries.schema[name].dataType).alias(name) for name in hit_columns]
+    none = queries.select("query_id", "depth", *hit, F.lit(0.0).alias("score")).limit(0)
+    return reduce(DataFrame.unionByName, parts, none)
 
 
 def contenders(items: DataFrame, on: Sequence[str], max_depth: int, spec: MatchSpec) -> DataFrame:

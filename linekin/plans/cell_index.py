@@ -1,4 +1,4 @@
-"""The stored approximate vector index: cell centres, and the products of each cell."""
+"""The stored approximate vector index: cell centres, and the entries of each cell."""
 
 from __future__ import annotations
 
@@ -8,59 +8,74 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linekin.operators.cells import Cells, approximate_hits, probes_for_any_query
+from linekin.operators.cell_search import TRIAL_QUERIES, CellSearch
+from linekin.operators.cells import Cells
+from linekin.operators.search import ANN, as_batch
+from linekin.operators.tiles import ranked_matches
+from linekin.operators.vector_search import all_matches, query_blocks
+from linekin.plans.index import SearchIndex
 from linekin.sources.scratch import literal_rows, materialize
 from linekin.sources.table import Facts
 from linekin.sources.warehouse import Warehouse
-from linekin.spec import RANK, TEXT, VECTOR
+from linekin.spec import DEDUPE, RANK, VARIANT, VECTOR
 
 log = logging.getLogger(__name__)
 
 
 class CellIndex:
-    """Built once from the products that have a vector, then searched any number of times."""
+    """Cells are trained once. Members are stored in the order of their cells and follow the search index."""
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self.spec = warehouse.spec
-        self.centres = warehouse.table("cell_centres")
-        self._members = warehouse.table("cell_members")
+    def __init__(self, warehouse: Warehouse, variant: str = DEDUPE) -> None:
+        self.spec, self.variant, self._index = warehouse.spec, variant, SearchIndex(warehouse, variant)
+        self.centres = warehouse.variant_table(variant, "cell_centres")
+        self.members = warehouse.variant_table(variant, "cell_members")
 
-    def build(self, points: DataFrame) -> Facts:
-        """Train cells on ``points`` and store both. The centres, written last, name the members they go with."""
-        points = materialize(points.select(self.spec.id_col, TEXT, VECTOR))
-        cells = Cells.train(points, self.spec)
-        members = self._members.overwrite(cells.assign(points))
+    def build(self, points: DataFrame, **facts) -> Facts:
+        """Train cells on the ``points`` with a vector. The members, written last, name the centres they go with."""
+        points = materialize(self._embedded(points))
+        cells = Cells.train(points)
         centres = literal_rows(
             points.sparkSession,
             zip(range(len(cells.sizes)), cells.sizes, cells.sites, cells.centres),
             "cell_id int, size bigint, site array<double>, centre array<double>",
         )
-        report = self.centres.overwrite(
-            centres, members_version=members.number, cells=len(cells.sizes), products=int(cells.sizes.sum())
-        ).facts
-        log.info("wrote %s: %s", self.centres.path, report)
+        facts |= {"centres_version": self.centres.overwrite(centres).number, "cells": len(cells.sizes)}
+        report = self.members.overwrite(self._by_cell(points, cells), **facts).facts
+        log.info("wrote %s: %s", self.members.path, report)
         return report
 
-    def members(self) -> DataFrame:
-        """Each product with its vector, ``cell_id`` and ``squared_distance`` from the cell's centre."""
-        return self._members.read(self.centres.version().facts["members_version"])
+    def create_or_sync(self) -> Facts:
+        """Put the entries that changed in the search index into the existing cells; train cells if there are none."""
+        if not (self._index.can_update(self.members) and self.members.facts()["cells"]):
+            return self.build(self._index.table.read(), revision=self._index.revision)
+        cells = self.cells()
+        return self._index.update_derived(self.members, lambda entries: self._by_cell(self._embedded(entries), cells))
 
     def cells(self) -> Cells:
-        stored = self.centres.read().toArrow().sort_by("cell_id").to_pydict()
-        sites, centres = (np.reshape(stored[name], (-1, self.spec.vector_size)) for name in ("site", "centre"))
-        return Cells(sites, centres, np.array(stored["size"], dtype=int))
+        stored = self.centres.read(self.members.version().facts["centres_version"]).toArrow().sort_by("cell_id")
+        return Cells(*(np.array(stored[name].to_pylist()) for name in ("site", "centre", "size")))
 
-    def search(self, queries: DataFrame, probes: int | None = None) -> DataFrame:
-        """About the ``k`` nearest products for each query (``query_id``, ``k``, ``embedding``), with true cosines.
+    def search(self, queries: DataFrame, effort: float | None = None) -> DataFrame:
+        """About the ``k`` nearest members for each query (``query_id``, ``k``, ``embedding``, any ``conditions``).
 
-        Without ``probes``, the number of cells to visit is measured on the first search and stored. It is
-        measured again only if a later search asks for longer lists.
+        Scores are true cosines, and k rows return whenever k pass the filter. Without an ``effort`` (see
+        ``cell_search``) it is measured on these queries, and stored as ``measured_effort`` if they are enough.
         """
-        queries = queries.where(f"k >= 1 AND {VECTOR} IS NOT NULL").selectExpr("query_id", "k AS depth", VECTOR)
-        max_depth = queries.agg(F.max("depth")).first()[0] or 1
-        cells, members, stored = self.cells(), self.members(), self.centres.facts()
-        if probes is None and stored.get("measured_depth", 0) < max_depth:
-            needed = probes_for_any_query(cells, members, max_depth)
-            stored = self.centres.record(probes=needed, measured_depth=max_depth).facts
-        hits = approximate_hits(queries, cells, members, probes or stored["probes"], max_depth, self.spec)
-        return hits.select("query_id", RANK, self.spec.id_col, TEXT, "score")
+        batch = as_batch(queries.withColumns({VARIANT: F.lit(self.variant), "query_type": F.lit(ANN)}))
+        members, hit_columns = self.members.read().withColumn(VARIANT, F.lit(self.variant)), self.spec.hit_columns
+        searcher = CellSearch(self.cells(), members, hit_columns)
+        parts = [part for block in query_blocks(batch) for part in searcher.matches(block, effort)]
+        for trial in searcher.trials:
+            log.info("searching %s: %s", self.members.path, trial)
+        if reliable := [trial for trial in searcher.trials if trial.queries >= TRIAL_QUERIES]:
+            self.members.record(measured_effort=max(reliable).effort, measured_recall=max(reliable).recall)
+        matches, max_depth = all_matches(parts, batch.rows, members, hit_columns), batch.figures["max_depth"]
+        return ranked_matches(matches, hit_columns, max_depth).select("query_id", RANK, *hit_columns, "score")
+
+    def _embedded(self, entries: DataFrame) -> DataFrame:
+        return entries.where(F.isnotnull(VECTOR)).select(*self.spec.hit_columns, *self.spec.filter_fields, VECTOR)
+
+    def _by_cell(self, points: DataFrame, cells: Cells) -> DataFrame:
+        """With ``cell_id`` and ``squared_distance``. Copies of one vector share a cell, but not a task."""
+        placed = materialize(cells.assign(points))
+        return placed.repartitionByRange("cell_id", self.spec.id_col).sortWithinPartitions("cell_id")

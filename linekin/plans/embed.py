@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from linekin.errors import DataCheckError
 from linekin.operators.pretrained import PretrainedModel, model_named
 from linekin.operators.text_model import TextModel
-from linekin.sources.scratch import materialize
+from linekin.sources.scratch import materialize, scratch_folder
 from linekin.sources.warehouse import Warehouse
 from linekin.spec import TEXT
 
 TEXTS_PER_INSTALMENT = 1_000_000
 
-_MAX_INSTALMENTS = 100
 _FITTED = "fitted:"
 
 log = logging.getLogger(__name__)
@@ -36,12 +35,16 @@ def fit_and_embed(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 
 
 def embed_pending(
-    warehouse: Warehouse, rows: DataFrame, model: PretrainedModel, texts_per_instalment: int = TEXTS_PER_INSTALMENT
+    warehouse: Warehouse,
+    rows: DataFrame,
+    model: PretrainedModel | TextModel,
+    texts_per_instalment: int = TEXTS_PER_INSTALMENT,
+    stop_after: int | None = None,
 ) -> DataFrame:
     """Add the distinct texts of ``rows`` that the vector table lacks to it, and return the table.
 
-    The work is stored in instalments. After a stop, a new run finds the finished texts there and embeds
-    only the others.
+    The work is stored in instalments, each of which reads only its own texts; ``stop_after`` so many of them, if
+    given. After any stop, a new run finds the finished texts in the table and embeds only the others.
     """
     table, pending = warehouse.vectors, rows.select(TEXT).distinct()
     if table.exists():
@@ -49,12 +52,16 @@ def embed_pending(
             raise DataCheckError(f"{table.path} holds vectors of {table.facts()['model']}, not of {model.name}")
         pending = pending.join(table.read(), TEXT, "left_anti")
     pending = materialize(pending)
-    instalments = min(math.ceil(pending.count() / texts_per_instalment), _MAX_INSTALMENTS)
-    for number in range(instalments):
-        table.append(model.embed(pending.where(F.pmod(F.xxhash64(TEXT), instalments) == number)), model=model.name)
-        log.info("stored instalment %d of %d in %s", number + 1, instalments, table.path)
+    instalments, folder = math.ceil(pending.count() / texts_per_instalment), scratch_folder(warehouse.spark)
+    if instalments:
+        dealt = pending.withColumn("instalment", F.pmod(F.xxhash64(TEXT), instalments))
+        dealt.write.partitionBy("instalment").parquet(folder)
+        dealt = warehouse.spark.read.schema(dealt.schema).parquet(folder)
+        for number in range(instalments)[:stop_after]:
+            table.append(model.embed(dealt.where(F.col("instalment") == number).select(TEXT)), model=model.name)
+            log.info("stored instalment %d of %d in %s", number + 1, instalments, table.path)
     if not table.exists():
-        table.append(model.embed(pending), model=model.name)
+        table.append(model.embed(pending.limit(0)), model=model.name)
     return table.read()
 
 
@@ -67,4 +74,4 @@ def stored_model(warehouse: Warehouse, name: str | None = None) -> TextModel | P
 def _fitted_model(warehouse: Warehouse, version: int) -> TextModel:
     table = warehouse.table("text_model")
     facts = table.version(version).facts
-    return TextModel(table.read(version), facts["text_count"], tuple(facts["field_names"]))
+    return TextModel(table.read(version), facts["text_count"], tuple(facts["field_names"]), f"{_FITTED}{version}")

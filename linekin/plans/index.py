@@ -3,131 +3,238 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from linekin.errors import DataCheckError
-from linekin.operators.changes import FEED_NOTES, difference
-from linekin.operators.entries import index_entries
-from linekin.operators.keyword_search import measure_terms, postings
+from linekin.errors import ConfigError, DataCheckError
+from linekin.operators.changes import FEED_NOTES, difference, feed_vectors
+from linekin.operators.entries import (
+    EMBEDDED,
+    KEPT,
+    PENDING,
+    VECTOR_SOURCE,
+    VECTOR_SOURCES,
+    with_carried_vectors,
+    with_offered_vectors,
+    with_tokens,
+)
+from linekin.operators.keyword_search import Keywords, clustered_by_token, postings
 from linekin.plans.build import key_check
-from linekin.plans.sync import merge_feed
-from linekin.sources.table import DELETED, Facts
+from linekin.plans.embed import embed_pending, stored_model
+from linekin.plans.sync import merge_feed, with_feed_notes
+from linekin.sources.scratch import materialize
+from linekin.sources.table import DELETED, Facts, Table
 from linekin.sources.warehouse import Warehouse
-from linekin.spec import FULL, TOKENS, VARIANT, VECTOR
+from linekin.spec import FULL, TEXT, TOKENS, VARIANT, VECTOR
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class OutsideVectors:
+    """Vectors from a model outside the warehouse, by id, by text or by ``change_id``. ``name`` tells models apart."""
+
+    table: DataFrame
+    name: str = "outside"
+
+
+Vectors = OutsideVectors | DataFrame | None
+
+
 @dataclass(frozen=True)
 class _VectorSource:
-    """Vectors for an index. ``model`` is set if the warehouse made them, and so can embed queries alike."""
+    """An outside ``table``, or without one the warehouse's own model, or without a ``name`` no vectors at all."""
 
-    vectors: DataFrame | None
+    name: str | None
     size: int
-    model: str | None = None
+    table: DataFrame | None = None
 
     @property
     def facts(self) -> Facts:
-        return {"vector_size": self.size, "model": self.model}
+        return {"vectors_from": self.name, "vector_size": self.size, "model": self.name if self.table is None else None}
 
 
 class SearchIndex:
     """One entry per row: id, label, text, text and filter fields, vector and tokens.
 
-    The index is *ready* once it is completely written and its ids are unique. Wherever ``vectors`` is
-    left out, those of the warehouse are used; if it has none, entries are found by keywords only.
+    The index is *ready* once it is completely written and its ids are unique. Wherever ``vectors`` is left out, the
+    warehouse's own model supplies them; if it has none, entries are found by keywords only.
+
+    A sync never costs an unchanged text its vector, and never leaves an old vector on a new text. Texts that the index
+    has no vector for are embedded once each, or stay 'pending'. Cosines between the vectors of two models mean
+    nothing, so the index records their source and refuses a sync with another or with none.
     """
 
     def __init__(self, warehouse: Warehouse, variant: str) -> None:
         self.warehouse, self.variant, self.spec = warehouse, variant, warehouse.spec
         self.table = warehouse.variant_table(variant, "index")
         self.postings = warehouse.variant_table(variant, "index", "postings")
-        self.terms = warehouse.variant_table(variant, "index", "terms")
+        # A line stays the same line under its id. A product stays the same under its text, whichever id stands for it.
+        self._identity = self.spec.id_col if variant == FULL else TEXT
 
     @property
     def is_ready(self) -> bool:
         return bool(self.table.facts().get("ready"))
 
+    @property
+    def revision(self) -> int:
+        """The version of the table that last changed entries."""
+        return self.table.version().facts["revision"]
+
     def entries(self, require_ready: bool = True) -> DataFrame:
         """The current entries, with ``index_variant``."""
         if require_ready and not self.is_ready:
             raise DataCheckError(f"{self.table.path} is not ready: it is absent, or its ids repeat")
         return self.table.read().withColumn(VARIANT, F.lit(self.variant))
 
-    def create_or_sync(self, rows: DataFrame, vectors: DataFrame | None = None, **facts) -> Facts:
-        """Create the index of ``rows``; if it exists with the same columns, write just the entries that differ."""
-        source = self._vector_source(vectors)
-        wanted, facts = self._as_entries(rows, source, lines=self.variant == FULL), facts | source.facts
-        stored = self.table.read() if self.table.exists() else None
-        if stored is not None and sorted(stored.dtypes) == sorted(wanted.dtypes):
-            patch = difference(stored, wanted, self.spec, repeats=True)
-            report = self._upsert(patch.select(*wanted.columns, DELETED), **facts)
-        else:
-            report = self.table.overwrite(wanted, self._readiness, action="created", **facts).facts
-        log.info("%s %s: %s", report["action"], self.table.path, report)
-        return report
-
-    def apply_patch(self, patch: DataFrame, vectors: DataFrame | None = None) -> Facts:
+    def create_or_sync(self, rows: DataFrame, vectors: Vectors = None, rebuild: bool = False, **facts) -> Facts:
+        """Create the index of ``rows``; if it exists with the same columns, write just the entries that differ.
+
+        Vectors by id are taken to describe ``rows`` as they are now. Only a ``rebuild`` may change their source.
+        """
+        source, rows = self._vector_source(vectors), rows.select(*self.spec.search_columns)
+        if not rebuild and self.table.facts().get("vectors_from"):
+            self._require_same(source)
+        stored = self.table.read() if self.table.exists() and not rebuild else None
+        if stored is None or sorted(stored.drop(VECTOR, VECTOR_SOURCE, TOKENS).dtypes) != sorted(rows.dtypes):
+            entries, facts = self._as_entries(rows, source), facts | self._facts_of_write(source, "created")
+            return self._finished(self.table.overwrite(entries, self._readiness, **facts).facts)
+        wanted = materialize(self._as_entries(rows, source, stored))
+        removed = stored.join(wanted, self._identity, "left_anti").count()
+        patch = difference(stored, wanted, self.spec, repeats=True, ignore=[VECTOR_SOURCE])
+        report = self._upsert(patch.select(*wanted.columns, DELETED), source, **facts)
+        return self._finished(report | {"removed": removed})
+
+    def apply_patch(self, patch: DataFrame, vectors: Vectors = None) -> Facts:
         """Sync from a patch of search rows, such as the one that ``write_row_changes`` stores."""
-        source = self._compatible_source(vectors)
-        return self._upsert(self._as_entries(patch, source, carry=[DELETED]), **source.facts)
+        source, rows = self._source_for_changes(vectors), patch.select(*self.spec.search_columns, DELETED)
+        return self._finished(self._upsert(self._as_entries(rows, source, self.table.read()), source))
 
-    def apply_feed(self, feed: DataFrame, vectors: DataFrame | None = None) -> Facts:
+    def apply_feed(self, feed: DataFrame, vectors: Vectors = None) -> Facts:
         """Sync from a feed of line changes. That leaves one entry per changed id, so a ready index stays so."""
-        source, ready = self._compatible_source(vectors), self.is_ready or not self.table.exists()
-        facts = {"action": "synced", "ready": ready, "entries": None, **source.facts}
+        source, stored = self._source_for_changes(vectors), self.table.read() if self.table.exists() else None
+        if source.table is not None and "change_id" in source.table.columns:
+            source = replace(source, table=feed_vectors(feed, source.table, self.spec))
+        ready, tally = self.is_ready or stored is None, Observation()
 
         def as_entries(patch: DataFrame) -> DataFrame:
-            return self._as_entries(patch, source, carry=[DELETED, *FEED_NOTES])
+            rows = patch.select(*self.spec.search_columns, DELETED, *FEED_NOTES)
+            return _tallied(self._as_entries(rows, source, stored), tally)
 
+        facts = {"ready": ready, "entries": None, **self._facts_of_write(source, "synced")}
         report = merge_feed(self.table, feed, self.spec, as_entries, **facts)
-        return report if ready else self.table.record(**self._readiness(self.table.read())).facts
+        if not ready:
+            report = self.table.record(**self._readiness(self.table.read())).facts
+        return self._finished(report | tally.get)
 
     def store_keywords(self) -> Facts:
-        """Store the postings, and the term weights that spare keyword searches a scan until the next sync."""
-        entries_version, entries = self.table.version().number, self.entries(require_ready=False)
-        entry_count, mean_length = entries.agg(F.count("*"), F.avg(F.size(TOKENS))).first()
-        report = {"entries_version": entries_version, "entry_count": entry_count, "mean_length": mean_length}
-        self.terms.overwrite(measure_terms(entries), **report)
-        self.postings.overwrite(postings(entries, self.terms.read(), self.spec).drop(VARIANT), **report)
-        log.info("wrote %s: %s", self.postings.path, report)
-        return report
-
-    def stored_term_weights(self) -> DataFrame | None:
-        """The stored term weights, if they describe the current entries."""
-        is_current = self.terms.facts().get("entries_version") == self.table.version().number
-        return self.terms.read() if is_current else None
-
-    def _vector_source(self, vectors: DataFrame | None) -> _VectorSource:
+        """Store the postings, so that a search reads only those of its tokens. Every later sync keeps them current."""
+        entry_count, mean_length = self.table.read().agg(F.count("*"), F.avg(F.size(TOKENS))).first()
+        kept = [self.spec.id_col, *self.spec.filter_fields]
+        totals = {"entry_count": entry_count, "mean_length": mean_length}
+        return self.update_derived(self.postings, lambda entries: clustered_by_token(postings(entries, kept)), **totals)
+
+    def stored_keywords(self) -> Keywords | None:
+        """The stored postings, unless there are none or a sync stopped before it reached them."""
+        facts = self.postings.facts()
+        if facts.get("revision") != self.revision:
+            return None
+        held = self.postings.read().withColumn(VARIANT, F.lit(self.variant))
+        return Keywords(held, {self.variant: (facts["entry_count"], facts["mean_length"])})
+
+    def can_update(self, derived: Table) -> bool:
+        """Whether a table was derived from these entries since they were last created."""
+        return derived.facts().get("revision", -1) >= self.table.version().last_load
+
+    def update_derived(self, derived: Table, derive: Callable[[DataFrame], DataFrame], **facts) -> Facts:
+        """Make a table equal to ``derive`` of the entries, rewriting only the ids that changed since it last was.
+
+        The table notes the revision it reflects in the same write, so this can be repeated or interrupted.
+        """
+        reflected, facts = derived.facts().get("revision"), facts | {"revision": self.revision}
+        if not self.can_update(derived):
+            derived.overwrite(derive(self.table.read()), **facts)
+        elif reflected != self.revision:
+            patch = self.table.history(since=reflected)
+            written = derive(patch.where(f"NOT {DELETED}")).withColumn(DELETED, F.lit(False))
+            gone = patch.select(self.spec.id_col, F.lit(True).alias(DELETED))
+            derived.upsert(written.unionByName(gone, allowMissingColumns=True), [self.spec.id_col], **facts)
+        return derived.facts()
+
+    def _vector_source(self, vectors: Vectors) -> _VectorSource:
+        if vectors is not None:
+            outside = vectors if isinstance(vectors, OutsideVectors) else OutsideVectors(vectors)
+            return _VectorSource(outside.name, self.spec.vector_size, outside.table)
         own = self.warehouse.vectors
-        if vectors is None and own.exists() and (first := own.read().first()):
-            return _VectorSource(own.read(), len(first[VECTOR]), own.facts()["model"])
-        return _VectorSource(vectors, self.spec.vector_size)
+        if own.exists() and (first := own.read().first()):
+            return _VectorSource(own.facts()["model"], len(first[VECTOR]))
+        return _VectorSource(None, self.spec.vector_size)
 
-    def _compatible_source(self, vectors: DataFrame | None) -> _VectorSource:
-        """Cosines between the vectors of two models mean nothing, so a partial sync may not mix them."""
+    def _source_for_changes(self, vectors: Vectors) -> _VectorSource:
         source = self._vector_source(vectors)
-        if self.table.exists() and not source.facts.items() <= self.table.facts().items():
-            raise DataCheckError(f"{self.table.path} holds vectors of another model; sync all of it first")
+        if self._is_by_id(source):
+            raise ConfigError("vectors by id cannot tell an old text from a new one; key them by text or change_id")
+        if self.table.exists():
+            self._require_same(source)
         return source
 
-    def _as_entries(self, rows: DataFrame, source: _VectorSource, **options) -> DataFrame:
-        return index_entries(rows, source.vectors, replace(self.spec, vector_size=source.size), **options)
-
-    def _upsert(self, patch: DataFrame, **facts) -> Facts:
-        self.table.upsert(patch, [self.spec.id_col], action="synced", ready=False)
-        return self.table.record(**self._readiness(self.table.read()), **facts).facts
+    def _is_by_id(self, source: _VectorSource) -> bool:
+        return source.table is not None and self.spec.id_col in source.table.columns
+
+    def _require_same(self, source: _VectorSource) -> None:
+        facts = self.table.facts()
+        if not source.facts.items() <= facts.items():
+            raise DataCheckError(
+                f"{self.table.path} holds vectors of another model ({facts['vectors_from']}, not {source.name}); "
+                "pass those, or rebuild it"
+            )
+
+    def _as_entries(self, rows: DataFrame, source: _VectorSource, stored: DataFrame | None = None) -> DataFrame:
+        """The entries of a first build count as 'kept', since that is what a sync that leaves them alone does."""
+        spec = replace(self.spec, vector_size=source.size)
+        if source.name and stored is not None:
+            rows = with_carried_vectors(materialize(rows), stored, spec, self._identity, not self._is_by_id(source))
+        else:
+            rows = rows.withColumns({VECTOR: F.lit(None).cast("array<float>"), VECTOR_SOURCE: F.lit(PENDING)})
+        if source.name:
+            offered = self._embedded(rows, source.name) if source.table is None else source.table
+            rows = with_offered_vectors(rows, offered, spec, KEPT if stored is None else EMBEDDED)
+        return with_tokens(rows, spec)
+
+    def _embedded(self, rows: DataFrame, model: str) -> DataFrame:
+        live = rows.where(f"NOT {DELETED}") if DELETED in rows.columns else rows
+        return embed_pending(self.warehouse, live.where(F.isnull(VECTOR)), stored_model(self.warehouse, model))
+
+    def _upsert(self, patch: DataFrame, source: _VectorSource, **facts) -> Facts:
+        patch, tally = with_feed_notes(patch, self.table, self.spec), Observation()
+        unfinished = {"ready": False, **self._facts_of_write(source, "synced")}
+        self.table.upsert(_tallied(patch, tally), [self.spec.id_col], list(FEED_NOTES), **unfinished)
+        self._refresh_keywords()
+        return self.table.record(**self._readiness(self.table.read()), **facts).facts | tally.get
+
+    def _facts_of_write(self, source: _VectorSource, action: str) -> Facts:
+        revision = self.table.version().number + 1 if self.table.exists() else 1
+        return {"action": action, "revision": revision, **source.facts}
+
+    def _refresh_keywords(self) -> None:
+        if self.postings.exists() and self.postings.facts()["revision"] != self.revision:
+            self.store_keywords()
 
     def _readiness(self, entries: DataFrame) -> Facts:
         counts = key_check(entries, self.spec)
         return {"entries": counts["rows"], "ready": counts["ids_unique"]}
 
+    def _finished(self, report: Facts) -> Facts:
+        self._refresh_keywords()
+        log.info("%s %s: %s", report["action"], self.table.path, report)
+        return report
+
 
 def create_index(
-    warehouse: Warehouse, variant: str, vectors: DataFrame | None = None, allow_repeated_ids: bool = False
+    warehouse: Warehouse, variant: str, vectors: Vectors = None, allow_repeated_ids: bool = False, rebuild: bool = False
 ) -> Facts:
     """Create or sync the index of a stored table. A table that failed its key check is refused."""
     source = warehouse.variant_table(variant)
@@ -135,4 +242,10 @@ def create_index(
     if version.facts.get("ids_unique") is False and not allow_repeated_ids:
         raise DataCheckError(f"ids repeat in {source.path}, so they cannot be the primary key of an index")
     index = SearchIndex(warehouse, variant)
-    return index.create_or_sync(source.read(version.number), vectors, source_version=version.number)
+    return index.create_or_sync(source.read(version.number), vectors, rebuild, source_version=version.number)
+
+
+def _tallied(patch: DataFrame, tally: Observation) -> DataFrame:
+    """Count, as a patch is written, its entries by the source of their vector and the ids that it removes."""
+    counts = [F.expr(f"count_if(NOT {DELETED} AND {VECTOR_SOURCE} = '{name}') AS {name}") for name in VECTOR_SOURCES]
+    return patch.observe(tally, *counts, F.count_if(DELETED).alias("removed"))

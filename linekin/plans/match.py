@@ -9,15 +9,19 @@ from pyspark.sql import DataFrame
 
 from linekin.errors import DataCheckError
 from linekin.operators import learning
-from linekin.operators.entities import line_entities, resolve_entities
+from linekin.operators.entities import line_entities, product_master, resolve_entities
 from linekin.operators.learning import LogisticModel
 from linekin.operators.products import products
-from linekin.sources.scratch import literal_rows
+from linekin.operators.search_rows import search_rows
+from linekin.sources.scratch import literal_rows, stored
+from linekin.sources.table import Table
 from linekin.sources.warehouse import Warehouse
 from linekin.spec import MatchSpec
 
 PAIR_MATCHER = "pair_matcher"
 TIER_WEIGHTS = "tier_weights"
+# Text fields that describe how a product was bought, and so have no place in its master record.
+ORDER_FIELDS = ("buyer_name", "export_country")
 
 log = logging.getLogger(__name__)
 
@@ -29,15 +33,24 @@ def resolve(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     return entities
 
 
+def build_product_master(warehouse: Warehouse, lines: DataFrame, order_col: str = "po_mstr_num") -> Table:
+    """Replace the 'product_master' table, the normalised catalogue, by one record per entity of raw ``lines``."""
+    spec, table = warehouse.spec, warehouse.table("product_master")
+    rows = search_rows(lines, spec, carry=[order_col] if order_col not in spec.search_columns else [])
+    fields = [name for name in spec.text_fields if name not in ORDER_FIELDS]
+    table.overwrite(product_master(rows, resolve_entities(products(rows, spec), spec), fields, order_col, spec))
+    log.info("wrote %s", table.path)
+    return table
+
+
 def train_pair_matcher(warehouse: Warehouse, catalogue: DataFrame) -> DataFrame:
     """Train on three quarters of the vendors, store the model with its quality on the rest, and score those."""
     spec = warehouse.spec
     members = learning.peers(catalogue, spec)
     features, held_out = learning.matcher_features(spec), learning.is_held_out(spec)
     model = LogisticModel.fit(learning.peer_pairs(members.where(~held_out), features, spec), list(features))
-    predictions = learning.peer_pairs(members.where(held_out), features, spec).select(
-        *learning.PAIR_COLUMNS, model.probability().alias("match_probability")
-    )
+    unseen = learning.peer_pairs(members.where(held_out), features, spec)
+    predictions = stored(unseen.select(*learning.PAIR_COLUMNS, model.probability().alias("match_probability")))
     _store(warehouse, PAIR_MATCHER, model, held_out=learning.prediction_quality(predictions, model))
     return predictions
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
@@ -10,29 +11,64 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linekin.errors import DataCheckError, require_choice
+from linekin.errors import ConfigError, DataCheckError, require_choice
 from linekin.operators.browse import DEFAULT_PAGE_ROWS, page
 from linekin.operators.evaluation import Evaluation, evaluate
-from linekin.operators.requests import report_rejected, request_queries, requested_variant, with_cluster_match
+from linekin.operators.keyword_search import Keywords
+from linekin.operators.requests import rejected_requests, request_queries, requested_variant, with_cluster_match
 from linekin.operators.search import search
+from linekin.plans.cell_index import CellIndex
 from linekin.plans.embed import stored_model
 from linekin.plans.index import SearchIndex
 from linekin.sources.warehouse import Warehouse
-from linekin.spec import DEDUPE, FULL
+from linekin.spec import DEDUPE, FULL, VARIANT, MatchSpec
 
 BROWSABLE_TABLES = ("bronze", "quarantine", FULL, DEDUPE)
 
+log = logging.getLogger(__name__)
 
-def answer_requests(warehouse: Warehouse, requests: DataFrame, require_ready: bool = True) -> DataFrame:
-    """Answer each request from the stored index of its variant, marking hits from the expected cluster."""
-    report_rejected(requests, warehouse.spec)
+
+def answer_requests(
+    warehouse: Warehouse, requests: DataFrame, require_ready: bool = True, show: Sequence[str] = ()
+) -> DataFrame:
+    """Answer each request from the stored index of its variant, marking hits from the expected cluster.
+
+    Hits also have the ``show`` columns of their entries.
+    """
+    store_rejected(warehouse, requests)
     indexes = _requested_indexes(warehouse, requests)
-    entries = _union([index.entries(require_ready) for index in indexes])
-    spec = replace(warehouse.spec, vector_size=_shared_fact(indexes, "vector_size"))
-    hits = search(request_queries(requests, spec), entries, spec, _stored_term_weights(indexes))
+    entries, spec = _union([index.entries(require_ready) for index in indexes]), _spec_of(indexes)
+    hits = search(request_queries(requests, spec), entries, spec, _stored_keywords(indexes), show)
     return with_cluster_match(hits, requests, spec).withColumnRenamed("query_id", "request_id")
 
 
+def answer_by_text(warehouse: Warehouse, requests: DataFrame, require_ready: bool = True) -> DataFrame:
+    """Answer requests from their text alone, with every text and filter field of each hit."""
+    if not warehouse.vectors.exists():
+        raise ConfigError("no model is stored here to embed the texts with; run embed first")
+    return answer_requests(warehouse, embed_requests(warehouse, requests), require_ready, warehouse.spec.cleaned_fields)
+
+
+def answer_approximately(warehouse: Warehouse, requests: DataFrame, effort: float | None = None) -> DataFrame:
+    """Answer each request by its vector and filters from the approximate index of its variant."""
+    store_rejected(warehouse, requests)
+    indexes = _requested_indexes(warehouse, requests)
+    queries = request_queries(requests, _spec_of(indexes))
+    hits = [
+        CellIndex(warehouse, index.variant).search(queries.where(F.col(VARIANT) == index.variant), effort)
+        for index in indexes
+    ]
+    return with_cluster_match(_union(hits), requests, warehouse.spec).withColumnRenamed("query_id", "request_id")
+
+
+def store_rejected(warehouse: Warehouse, requests: DataFrame) -> int:
+    """Write every request that filters on an unknown field to the 'rejected_requests' table, and count them."""
+    table, rejected = warehouse.table("rejected_requests"), rejected_requests(requests, warehouse.spec)
+    if count := table.overwrite(rejected, lambda written: {"rejected": written.count()}).facts["rejected"]:
+        log.warning("%d requests filter on unknown fields and get no hits; they are listed in %s", count, table.path)
+    return count
+
+
 def embed_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Set each request's vector from its text, if the model behind the requested indexes is stored here."""
     model = _shared_fact(_requested_indexes(warehouse, requests), "model")
@@ -43,7 +79,7 @@ def evaluate_index(warehouse: Warehouse, settings: Evaluation, require_ready: bo
     """Measure the stored indexes: one row of settings and metrics per variant and query type."""
     indexes = [SearchIndex(warehouse, variant) for variant in settings.variants]
     entries = _union([index.entries(require_ready) for index in indexes])
-    return evaluate(entries, settings, warehouse.spec, _stored_term_weights(indexes))
+    return evaluate(entries, settings, warehouse.spec, _stored_keywords(indexes))
 
 
 def browse_table(warehouse: Warehouse, name: str, offset: int = 0, limit: int = DEFAULT_PAGE_ROWS) -> DataFrame:
@@ -64,9 +100,16 @@ def _shared_fact(indexes: Sequence[SearchIndex], name: str) -> Any:
     return values.pop()
 
 
-def _stored_term_weights(indexes: Sequence[SearchIndex]) -> DataFrame | None:
-    stored = [index.stored_term_weights() for index in indexes]
-    return None if None in stored else _union(stored)
+def _spec_of(indexes: Sequence[SearchIndex]) -> MatchSpec:
+    return replace(indexes[0].spec, vector_size=_shared_fact(indexes, "vector_size"))
+
+
+def _stored_keywords(indexes: Sequence[SearchIndex]) -> Keywords | None:
+    stored = [index.stored_keywords() for index in indexes]
+    if None in stored:
+        return None
+    totals = {variant: figures for each in stored for variant, figures in each.totals.items()}
+    return Keywords(_union([each.postings for each in stored]), totals)
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linekin.operators.changes import FEED_NOTES, difference, feed_patch, latest_per_id, newer_than, touched_rows
-from linekin.operators.joins import join_small
+from linekin.operators.joins import Measured, join_small
 from linekin.operators.products import collapse
 from linekin.plans.build import build_dedupe_table
 from linekin.sources.scratch import materialize
@@ -38,6 +38,12 @@ def merge_feed(
     return version.facts
 
 
+def with_feed_notes(patch: DataFrame, table: Table, spec: MatchSpec) -> DataFrame:
+    """A patch that no feed made, with the last change of each id, so that the table does not forget those."""
+    notes = table.history(_NOTES_SCHEMA).where("change_id IS NOT NULL").select(spec.id_col, *FEED_NOTES)
+    return patch.join(notes.distinct(), spec.id_col, "left")
+
+
 def applied_changes(table: Table, spec: MatchSpec) -> DataFrame:
     """Per id that a feed has touched: its last change, the state it left, and text and label if indexed."""
     is_indexed = ~F.col(DELETED)
@@ -71,12 +77,11 @@ def refresh_dedupe_table(warehouse: Warehouse) -> Facts:
         return {"source_version": reflected, "touched_products": 0}
 
     before, after = touched_rows(warehouse.full.read(reflected), warehouse.full.history(since=reflected), spec)
-    texts = materialize(before.select(TEXT).union(after.select(TEXT)).distinct())
-    text_count = texts.count()
+    texts = Measured(before.select(TEXT).union(after.select(TEXT)).distinct())
     current = warehouse.full.read(source.number)
-    rows = materialize(join_small(current, texts, [TEXT], "left_semi", other_rows=text_count))
-    patch = texts.join(collapse(rows, spec), TEXT, "left").withColumn(DELETED, F.isnull("source_row_count"))
-    report = {"source_version": source.number, "touched_products": text_count}
+    rows = materialize(join_small(current, texts, [TEXT], "left_semi"))
+    patch = texts.rows.join(collapse(rows, spec), TEXT, "left").withColumn(DELETED, F.isnull("source_row_count"))
+    report = {"source_version": source.number, "touched_products": texts.count}
     warehouse.dedupe.upsert(patch, [TEXT], ids_unique=source.facts.get("ids_unique") or None, **report)
     log.info("refreshed %s: %s", warehouse.dedupe.path, report)
     return report

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from linekin.functions.vectors import unit_vector
 from linekin.operators import changes
+from linekin.operators.entries import VECTOR_SOURCE
 from linekin.operators.products import products
 from linekin.operators.search import closest_products
-from linekin.plans import build, sync
-from linekin.plans.index import SearchIndex
-from linekin.queries.inputs import read_products, read_search_rows
+from linekin.plans import build, serve, sync
+from linekin.plans.cell_index import CellIndex
+from linekin.plans.index import SearchIndex, create_index
+from linekin.queries.inputs import read_products, read_search_rows, read_vectors
 from linekin.sources.inputs import read_input
 from linekin.sources.table import DELETED
 from linekin.sources.warehouse import Warehouse
-from linekin.spec import DEFAULT_SPEC, FULL, TEXT
+from linekin.spec import DEDUPE, DEFAULT_SPEC, FULL, RANK, TEXT, VARIANTS, VECTOR
 
 
 def sync_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +38,40 @@ def merge_dedupe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embed_changed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync the full index with the feed and its vectors, and return each entry with where its vector came from."""
+    index = SearchIndex(Warehouse.scratch(spark), FULL)
+    index.create_or_sync(read_search_rows(spark, data_dir), read_vectors(spark, data_dir))
+    index.apply_feed(_read_feed(spark, data_dir), read_input(spark, data_dir, "change_vectors"))
+    return index.table.read().select("rec_id", "ps_product_id", TEXT, VECTOR_SOURCE, _unit_vector())
+
+
+def sync_dedupe_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into the collapsed table and sync its index. Each entry comes with the id it had before."""
+    warehouse = _indexed_products(spark, data_dir)
+    index = SearchIndex(warehouse, DEDUPE)
+    index.store_keywords()
+    before = index.table.read().selectExpr(TEXT, "rec_id AS previous_rec_id")
+    _sync_products(warehouse, data_dir)
+    entries = index.table.read().join(before, TEXT, "left")
+    return entries.select(TEXT, "rec_id", "ps_product_id", "previous_rec_id", VECTOR_SOURCE, _unit_vector())
+
+
+def serve_synced_ann_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build approximate indexes of both variants, sync them with the feed, and answer the requests from them."""
+    warehouse = _indexed_products(spark, data_dir)
+    full, approximate = SearchIndex(warehouse, FULL), [CellIndex(warehouse, variant) for variant in VARIANTS]
+    full.create_or_sync(warehouse.full.read(), read_vectors(spark, data_dir))
+    for cells in approximate:
+        cells.create_or_sync()
+    full.apply_feed(_read_feed(spark, data_dir), read_input(spark, data_dir, "change_vectors"))
+    _sync_products(warehouse, data_dir)
+    for cells in approximate:
+        cells.create_or_sync()
+    hits = serve.answer_approximately(warehouse, read_input(spark, data_dir, "search_requests"))
+    return hits.select("request_id", RANK, "rec_id", TEXT, "score")
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids whose search rows differ before and after the feed, and whether their text is new."""
     patch = changes.feed_patch(_read_feed(spark, data_dir))
@@ -55,5 +92,25 @@ def match_new_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return closest_products(products(arrivals), read_products(spark, data_dir))
 
 
+def _indexed_products(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse with the search table, the collapsed table and its index, all as they were before the feed."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.full.overwrite(read_search_rows(spark, data_dir))
+    build.build_dedupe_table(warehouse)
+    create_index(warehouse, DEDUPE, read_vectors(spark, data_dir), allow_repeated_ids=True)
+    return warehouse
+
+
+def _sync_products(warehouse: Warehouse, data_dir: str) -> None:
+    feed = _read_feed(warehouse.spark, data_dir)
+    sync.merge_feed_into_tables(warehouse, feed)
+    vectors = changes.feed_vectors(feed, read_input(warehouse.spark, data_dir, "change_vectors"))
+    create_index(warehouse, DEDUPE, vectors, allow_repeated_ids=True)
+
+
+def _unit_vector() -> Column:
+    return unit_vector(VECTOR).alias("unit_vector")
+
+
 def _read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "po_line_changes")

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linekin.operators import cluster_profiles, sampling
 from linekin.operators.evaluation import evaluation_columns
+from linekin.operators.labels import label_crosswalk
 from linekin.operators.reshape import stacked
-from linekin.queries.inputs import read_both_variants, read_products, read_search_rows
+from linekin.queries.inputs import read_both_variants, read_lines, read_products, read_search_rows
+from linekin.sources.inputs import read_input
 from linekin.sources.scratch import materialize
 from linekin.spec import DEDUPE, TEXT, VARIANT
 
@@ -47,6 +49,11 @@ def ambiguous_label_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_profiles.conflicting_labels(read_search_rows(spark, data_dir))
 
 
+def cluster_label_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the clusters of the extract map to those of the label file: renumbered, split, merged or regrouped."""
+    return label_crosswalk(read_lines(spark, data_dir), read_input(spark, data_dir, "cluster_labels"))
+
+
 def eligible_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per variant, the clusters that retrieval can be scored on."""
     return sampling.clusters_with_siblings(read_both_variants(spark, data_dir))

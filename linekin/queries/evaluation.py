@@ -58,7 +58,7 @@ def evaluate_fitted_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full and the collapsed table side by side, by vector and by hybrid search."""
     rows, vectors = read_search_rows(spark, data_dir), read_vectors(spark, data_dir)
-    variants = {FULL: index_entries(rows, vectors, lines=True), DEDUPE: index_entries(products(rows), vectors)}
+    variants = {FULL: index_entries(rows, vectors), DEDUPE: index_entries(products(rows), vectors)}
     entries = materialize(evaluation_columns(stacked(variants, VARIANT)))
     settings = Evaluation(VARIANTS, (ANN, HYBRID), MULTI_VSN, sample_size=150)
     return evaluate(entries, settings).drop("population", "sample_size", "k")
@@ -97,7 +97,7 @@ def duplicate_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _full_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = with_vectors(read_search_rows(spark, data_dir), read_vectors(spark, data_dir), lines=True)
+    rows = with_vectors(read_search_rows(spark, data_dir), read_vectors(spark, data_dir))
     return materialize(evaluation_columns(stacked({FULL: rows}, VARIANT)))
 
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linekin.operators import blocks, cells, entities, styles
+from linekin.operators import blocks, cell_search, entities, styles
 from linekin.plans import match
-from linekin.queries.inputs import read_embedded_products, read_products, read_search_rows, read_vectors
+from linekin.queries.inputs import read_embedded_products, read_lines, read_products, read_search_rows, read_vectors
 from linekin.sources.scratch import materialize
 from linekin.sources.warehouse import Warehouse
 from linekin.spec import TEXT
@@ -71,7 +71,7 @@ def blocked_vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ann_product_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's three nearest products in the whole catalogue, approximately."""
-    return cells.approximate_neighbours(read_embedded_products(spark, data_dir))
+    return cell_search.approximate_neighbours(read_embedded_products(spark, data_dir))
 
 
 def resolve_product_identities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +80,11 @@ def resolve_product_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select(TEXT, "rec_id", "entity_id", "entity_products", "entity_lines")
 
 
+def build_product_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the normalised catalogue: one record per entity, with its usual names and all its styles."""
+    return match.build_product_master(Warehouse.scratch(spark), read_lines(spark, data_dir)).read()
+
+
 def resolution_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resolved entities judged against the known clusters."""
     return entities.entity_quality(entities.resolve_entities(read_products(spark, data_dir)))

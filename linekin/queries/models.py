@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linekin.operators.pretrained import onnx_model, trigram_model
+from linekin.errors import ConfigError
+from linekin.operators.pretrained import model_named
 from linekin.plans import embed, match
 from linekin.plans.cell_index import CellIndex
 from linekin.queries.inputs import read_embedded_products, read_products, read_search_rows
@@ -12,7 +13,8 @@ from linekin.sources.scratch import literal_rows
 from linekin.sources.warehouse import Warehouse
 from linekin.spec import TEXT
 
-MODEL_FOLDER_SETTING = "spark.linekin.modelFolder"
+MODEL_SETTING = "spark.linekin.model"
+WAREHOUSE_SETTING = "spark.linekin.warehouse"
 
 
 def fit_text_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,17 +23,21 @@ def fit_text_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hosted_model_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct text's vector from the ONNX model in ``spark.linekin.modelFolder``, else from trigrams."""
-    folder = spark.conf.get(MODEL_FOLDER_SETTING, None)
-    model = onnx_model(folder) if folder else trigram_model()
-    return embed.embed_pending(Warehouse.scratch(spark), read_search_rows(spark, data_dir), model)
+    """Each distinct text's vector from the model in ``spark.linekin.model``, such as ``onnx:/models/encoder``.
+
+    The vectors are kept in the warehouse under ``spark.linekin.warehouse``, so a run that was stopped resumes.
+    """
+    model, root = (spark.conf.get(setting, None) for setting in (MODEL_SETTING, WAREHOUSE_SETTING))
+    if not (model and root):
+        raise ConfigError(f"set {MODEL_SETTING} to a model and {WAREHOUSE_SETTING} to a folder for its vectors")
+    return embed.embed_pending(Warehouse(spark, root), read_search_rows(spark, data_dir), model_named(model))
 
 
 def train_vector_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the product vectors into cells, store them, and return each product's cell."""
     index = CellIndex(Warehouse.scratch(spark))
     index.build(read_embedded_products(spark, data_dir))
-    return index.members().select(TEXT, "cell_id", "squared_distance")
+    return index.members.read().select(TEXT, "cell_id", "squared_distance")
 
 
 def learned_pair_matcher(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from linekin.functions.vectors import unit_vector
 from linekin.operators import browse, filters
 from linekin.operators.entries import with_tokens, with_vectors
+from linekin.operators.keyword_search import postings, with_frequencies
 from linekin.operators.products import products
-from linekin.operators.requests import report_rejected, request_queries
+from linekin.operators.requests import request_queries
 from linekin.operators.reshape import stacked
 from linekin.operators.search import ANN, HYBRID, KEYWORD, lines_behind, search
 from linekin.operators.search_rows import search_rows
-from linekin.plans import serve
+from linekin.plans import embed, serve
 from linekin.plans.cell_index import CellIndex
 from linekin.plans.index import SearchIndex
 from linekin.queries.inputs import read_embedded_products, read_lines, read_products, read_search_rows, read_vectors
 from linekin.sources.inputs import read_input
 from linekin.sources.schemas import FILTERS_TYPE
-from linekin.sources.scratch import materialize
+from linekin.sources.scratch import materialize, stored
 from linekin.sources.warehouse import Warehouse
 from linekin.spec import DEDUPE, DEFAULT_SPEC, FULL, RANK, TEXT, TOKENS, VARIANT, VARIANTS, VECTOR
 
@@ -35,18 +36,34 @@ def create_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_keyword_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the postings of the products: which tokens each holds, and how often."""
-    index = SearchIndex(Warehouse.scratch(spark), DEDUPE)
-    index.create_or_sync(read_products(spark, data_dir))
-    index.store_keywords()
-    return index.postings.read().drop("rec_id")
+    warehouse, catalogue = Warehouse.scratch(spark), materialize(_tokenised_products(spark, data_dir))
+    entry_count, mean_length = catalogue.agg(F.count("*"), F.avg(F.size(TOKENS))).first()
+    table, held = warehouse.table("product_postings"), with_frequencies(postings(catalogue, [TEXT]))
+    table.overwrite(held, entry_count=entry_count, mean_length=mean_length)
+    return table.read()
 
 
 def answer_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request from the stored indexes, with its own variant, type, size and filters."""
     warehouse, requests = _indexed_warehouse(spark, data_dir), read_input(spark, data_dir, "search_requests")
+    for variant in VARIANTS:
+        SearchIndex(warehouse, variant).store_keywords()
     return serve.answer_requests(warehouse, requests, require_ready=False).drop("ps_product_id")
 
 
+def search_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index both variants with a model fitted here, and answer every request from its text, with readable hits."""
+    warehouse, rows = Warehouse.scratch(spark), stored(read_search_rows(spark, data_dir))
+    embed.fit_and_embed(warehouse, rows)
+    for variant, table in ((FULL, rows), (DEDUPE, products(rows))):
+        index = SearchIndex(warehouse, variant)
+        index.create_or_sync(table)
+        index.store_keywords()
+    hits = serve.answer_by_text(warehouse, read_input(spark, data_dir, "search_requests"), require_ready=False)
+    entry = ["rec_id", "ps_product_id", TEXT, *DEFAULT_SPEC.cleaned_fields]
+    return hits.select("request_id", RANK, "score", "cluster_match", *entry)
+
+
 def keyword_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best products for every request by BM25."""
     return _search_products(spark, data_dir, KEYWORD, materialize(_tokenised_products(spark, data_dir)))
@@ -66,9 +83,9 @@ def hybrid_topk(spark: SparkSession, data_dir: str) -> DataFrame:
 def filtered_vector_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best lines for every request by exact cosine, among those that pass its filters."""
     requests = read_input(spark, data_dir, "search_requests")
-    report_rejected(requests)
+    serve.store_rejected(Warehouse.scratch(spark), requests)
     queries = request_queries(requests).withColumns({VARIANT: F.lit(FULL), "query_type": F.lit(ANN)})
-    rows = with_vectors(read_search_rows(spark, data_dir), read_vectors(spark, data_dir), required=True, lines=True)
+    rows = with_vectors(read_search_rows(spark, data_dir), read_vectors(spark, data_dir), required=True)
     return _by_request(search(queries, stacked({FULL: rows}, VARIANT)))
 
 

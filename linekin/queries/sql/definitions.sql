@@ -107,6 +107,40 @@ usable_vectors AS (
       AND len([x FOR x IN embedding IF x <> 0]) > 0
 )
 
+feed_vectors AS (
+    SELECT embed_text, arg_min(embedding::DOUBLE[], change_id) AS embedding
+    FROM latest_changes JOIN change_vectors USING (change_id)
+    WHERE change_type <> 'delete' AND usable AND NOT shifted
+      AND len(embedding) = 32 AND len([x FOR x IN embedding IF isfinite(x)]) = 32
+      AND len([x FOR x IN embedding IF x <> 0]) > 0
+    GROUP BY embed_text
+)
+
+synced_line_entries AS (
+    SELECT line.*, coalesce(kept.embedding, reused.embedding, fed.embedding) AS embedding,
+           CASE WHEN kept.embedding IS NOT NULL THEN 'kept' WHEN reused.embedding IS NOT NULL THEN 'reused'
+                WHEN fed.embedding IS NOT NULL THEN 'embedded' ELSE 'pending' END AS vector_source
+    FROM (SELECT *, rec_id IN (SELECT rec_id FROM latest_changes) AS written FROM synced_rows) line
+    LEFT JOIN (SELECT DISTINCT rec_id, embed_text, embedding FROM search_rows JOIN usable_vectors USING (rec_id)) kept
+        ON kept.rec_id = line.rec_id AND kept.embed_text = line.embed_text
+    LEFT JOIN (SELECT embed_text, arg_min(embedding, rec_id) AS embedding
+               FROM search_rows JOIN usable_vectors USING (rec_id) GROUP BY embed_text) reused
+        ON reused.embed_text = if(written, line.embed_text, NULL)
+    LEFT JOIN feed_vectors fed ON fed.embed_text = if(written, line.embed_text, NULL)
+)
+
+synced_product_entries AS (
+    SELECT product.*, old.rec_id AS previous_rec_id, coalesce(kept.embedding, fed.embedding) AS embedding,
+           CASE WHEN kept.embedding IS NOT NULL THEN 'kept' WHEN fed.embedding IS NOT NULL THEN 'embedded'
+                ELSE 'pending' END AS vector_source
+    FROM (SELECT embed_text, min(COLUMNS(* EXCLUDE (embed_text, ps_product_id))),
+                 min(ps_product_id) FILTER (trim(ps_product_id, ' ') <> '') AS ps_product_id
+          FROM synced_rows GROUP BY embed_text) product
+    LEFT JOIN products old ON old.embed_text = product.embed_text
+    LEFT JOIN usable_vectors kept ON kept.rec_id = old.rec_id
+    LEFT JOIN feed_vectors fed ON fed.embed_text = product.embed_text
+)
+
 style_keys AS (
     SELECT DISTINCT vendor_name, vendor_style FROM search_rows
     WHERE vendor_name IS NOT NULL AND vendor_style IS NOT NULL

@@ -13,6 +13,7 @@ INPUT_SCHEMAS = {
     "extract_files": schemas.FILE_SCHEMA,
     "cluster_labels": schemas.LABEL_SCHEMA,
     "line_vectors": schemas.VECTOR_SCHEMA,
+    "change_vectors": schemas.CHANGE_VECTOR_SCHEMA,
     "index_responses": schemas.RESPONSE_SCHEMA,
     "search_requests": schemas.SEARCH_REQUEST_SCHEMA,
     "lookup_requests": schemas.LOOKUP_REQUEST_SCHEMA,

@@ -52,6 +52,7 @@ CHANGE_SCHEMA = f"change_id bigint, change_type string, committed_at timestamp,
 FILE_SCHEMA = "file_id bigint, file_name string, received_at timestamp, csv_text string"
 LABEL_SCHEMA = "line_no bigint, rec_id string, ps_product_id string"
 VECTOR_SCHEMA = "rec_id string, embedding array<float>"
+CHANGE_VECTOR_SCHEMA = "change_id bigint, embedding array<float>"
 RESPONSE_SCHEMA = (
     "response_id bigint, asked_at timestamp, index_variant string, query_type string, rec_id string, "
     "hits array<struct<rec_id: string, score: double>>"

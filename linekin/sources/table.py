@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linekin.errors import DataCheckError
-from linekin.operators.joins import join_spread
 
 DELETED = "is_deleted"
 WRITTEN_IN = "written_in_version"
+MAX_PATCHES = 8
 
 Facts = dict[str, Any]
 
@@ -29,9 +29,9 @@ Facts = dict[str, Any]
 class Version:
     """One published state of a table.
 
-    ``folders`` hold its rows. ``patches`` are the upserts since the last overwrite, which name rows by
-    ``key``; every version after ``last_load`` changed rows through one of them. ``facts`` is what the
-    writing jobs recorded, such as counts and the last stream batch.
+    ``folders`` hold its loaded rows. ``patches`` hold the upserts since the last overwrite, which name rows by
+    ``key``; those up to version ``compacted`` are in the folders already. Every version after ``last_load``
+    changed rows by upsert only. ``facts`` is what the writing jobs recorded, such as counts.
     """
 
     number: int
@@ -41,6 +41,7 @@ class Version:
     patches: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     facts: Facts = field(default_factory=dict)
+    compacted: int = 0
 
 
 class Table:
@@ -68,22 +69,22 @@ class Table:
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the given or else the latest version."""
         version = self.version(number)
-        pending = sorted(set(version.patches) & set(version.folders))
-        if not pending:
+        if not version.patches:
             return self._scan(version.folders, version.schema)
         schema = _with_bookkeeping(version.schema)
-        replaced = self._scan(pending, schema).groupBy(*version.key).agg(F.max(WRITTEN_IN).alias("replaced_in"))
-        rows = join_spread(self._scan(version.folders, schema), replaced, version.key, "left")
-        current = rows.where(f"{WRITTEN_IN} >= coalesce(replaced_in, 0) AND {DELETED} IS NOT TRUE")
-        return current.select(*self._scan(pending, version.schema).columns)
+        pending = self._scan(version.patches, schema).where(F.col(WRITTEN_IN) > version.compacted)
+        rows = self._scan(version.folders, schema).union(pending) if version.folders else pending
+        current = _unreplaced(rows, pending, version.key).where(f"{DELETED} IS NOT TRUE")
+        return current.drop(WRITTEN_IN, DELETED)
 
     def history(self, extra_schema: str = "", since: int = 0) -> DataFrame:
-        """The rows and deletions upserted after version ``since``, with any further columns they had."""
+        """The last rows or deletion of each key upserted after version ``since``, with any further columns."""
         version = self.version()
         schema = ", ".join(filter(None, [_with_bookkeeping(version.schema), extra_schema]))
         if not version.patches:
             return self._scan(version.folders[:1], schema).limit(0)
-        return self._scan(version.patches, schema).where(F.col(WRITTEN_IN) > since)
+        upserted = self._scan(version.patches, schema).where(F.col(WRITTEN_IN) > since)
+        return _unreplaced(upserted, upserted, version.key) if len(version.patches) > 1 else upserted
 
     def overwrite(
         self, rows: DataFrame, /, inspect: Callable[[DataFrame], Facts] | None = None, **facts: Any
@@ -104,15 +105,17 @@ class Table:
     def upsert(self, patch: DataFrame, key: Sequence[str], notes: Sequence[str] = (), **facts: Any) -> Version:
         """Replace all rows of each key in ``patch``; a row with ``is_deleted`` set only removes them.
 
-        Just the patch is written. Its ``notes`` columns show in ``history`` but are no part of the table.
+        Just the patch is written. Its ``notes`` columns show in ``history`` but are no part of the table. Once
+        there are ``MAX_PATCHES``, they are folded into one, so reads do not slow down with the number of upserts.
         """
         base = self._next_version(_schema_of(patch.drop(DELETED, *notes)), facts)
         if base.patches and base.key != list(key):
             raise DataCheckError(f"{self.path} is keyed by {base.key}, not by {list(key)}")
-        folder = self._write(patch, base.number)
-        return self._log.publish(
-            replace(base, folders=[*base.folders, folder], patches=[*base.patches, folder], key=list(key))
-        )
+        earlier = base.patches
+        if len(earlier) >= MAX_PATCHES:
+            upserted = self.spark.read.parquet(*map(self._folder, earlier), mergeSchema=True)
+            earlier = [self._write(_unreplaced(upserted, upserted, key).hint("rebalance"), base.number, stamp=False)]
+        return self._log.publish(replace(base, patches=[*earlier, self._write(patch, base.number)], key=list(key)))
 
     def record(self, **facts: Any) -> Version:
         """Add facts without changing any row."""
@@ -121,7 +124,7 @@ class Table:
     def compact(self) -> Version:
         """Rewrite the current rows as one folder, so that reads no longer have to apply patches."""
         base = self._next_version(self.version().schema, {})
-        return self._log.publish(replace(base, folders=[self._write(self.read(), base.number)]))
+        return self._log.publish(replace(base, folders=[self._write(self.read(), base.number)], compacted=base.number))
 
     def _next_version(self, schema: str, facts: Facts) -> Version:
         if not self.exists():
@@ -131,26 +134,33 @@ class Table:
             raise DataCheckError(f"{self.path} has the columns ({latest.schema}), not ({schema})")
         return replace(latest, number=latest.number + 1, facts=latest.facts | facts)
 
-    def _write(self, rows: DataFrame, number: int) -> str:
-        folder = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-        rows.withColumn(WRITTEN_IN, F.lit(number)).write.parquet(f"{self.path}/data/{folder}")
-        return folder
+    def _write(self, rows: DataFrame, number: int, stamp: bool = True) -> str:
+        name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+        (rows.withColumn(WRITTEN_IN, F.lit(number)) if stamp else rows).write.parquet(self._folder(name))
+        return name
+
+    def _scan(self, names: Sequence[str], schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(self._folder, names))
 
-    def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/data/{folder}" for folder in folders])
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/data/{name}"
 
 
 class _VersionLog:
     """The numbered version files of one table, through Hadoop's file system interface."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder = folder
+        self._folder, self._latest = folder, 0
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def latest_number(self) -> int:
-        by_name = self._files.globStatus(self._path(f"{self._folder}/*.json"))
-        return int(by_name[len(by_name) - 1].getPath().getName().removesuffix(".json")) if by_name else 0
+        """Numbers have no gaps, so strides that double find the last one without listing the folder."""
+        stride = 1
+        while stride:
+            found = self._files.exists(self._file(self._latest + stride))
+            self._latest, stride = (self._latest + stride, 2 * stride) if found else (self._latest, stride // 2)
+        return self._latest
 
     def read(self, number: int) -> Version:
         stream = self._files.open(self._file(number))
@@ -174,6 +184,12 @@ class _VersionLog:
         return self._path(f"{self._folder}/{number:010d}.json")
 
 
+def _unreplaced(rows: DataFrame, upserted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key no later upsert has. Being distinct by version too lets Spark split a skewed join."""
+    later = upserted.select(F.struct(*key).alias("_key"), F.col(WRITTEN_IN).alias("_later")).distinct()
+    return rows.join(later, (F.struct(*key) == F.col("_key")) & (F.col(WRITTEN_IN) < F.col("_later")), "left_anti")
+
+
 def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
 

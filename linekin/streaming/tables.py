@@ -12,7 +12,7 @@ from linekin.functions.cleaning import is_shifted
 from linekin.operators.joins import join_small
 from linekin.operators.products import collapse, combine
 from linekin.operators.search_rows import is_indexable, search_rows, shifted_lines
-from linekin.plans.index import SearchIndex
+from linekin.plans.index import SearchIndex, Vectors
 from linekin.sources.csv_parts import Delivery
 from linekin.sources.schemas import FILE_SCHEMA
 from linekin.sources.scratch import literal_rows, materialize
@@ -80,15 +80,14 @@ def stream_lines_to_dedupe_table(warehouse: Warehouse, lines: DataFrame) -> Tabl
         touched = collapse(search_rows(batch.rows, spec), spec)
         if table.exists():
             touched = materialize(touched)
-            stored = join_small(table.read(), touched.select(TEXT), [TEXT], "left_semi", other_rows=touched.count())
-            touched = combine(stored, touched, spec)
+            touched = combine(join_small(table.read(), touched.select(TEXT), [TEXT], "left_semi"), touched, spec)
         table.upsert(touched.withColumn(DELETED, F.lit(False)), [TEXT], ids_unique=None, **batch.stamp)
 
     run_available(warehouse, "dedupe_table", lines, write)
     return table
 
 
-def stream_changes_to_index(warehouse: Warehouse, feed: DataFrame, vectors: DataFrame | None = None) -> Table:
+def stream_changes_to_index(warehouse: Warehouse, feed: DataFrame, vectors: Vectors = None) -> Table:
     """Apply a stream of line changes to the full index.
 
     The index remembers the last change of every id, so late, repeated and replayed ones do nothing and
