@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable
 
@@ -11,6 +13,10 @@ from pyspark.sql import DataFrame
 
 from linekin.sources.inputs import INPUT_SCHEMAS
 
+# True where a row meets all ``conditions`` of one of the statements' ``requests``.
+PASSES_FILTERS = """len(conditions) = len([c FOR c IN conditions IF list_contains(
+    c.allowed, [source_region, export_country, import_domestic, banner, department_num, class_num][c.field_no])])"""
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the input tables as views."""
@@ -26,6 +32,12 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return in_order(zip(*[column.to_pylist() for column in table.columns]))
 
 
+def plan_of(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: repr([_sortable(value) for value in row]))
 
@@ -38,6 +50,7 @@ def assert_same_rows(result: DataFrame | pa.Table, connection: duckdb.DuckDBPyCo
     for found, wanted in zip(actual, expected):
         assert _same(found, wanted), f"{found} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
+    assert expected, "two empty results prove nothing"
 
 
 def _sortable(value):

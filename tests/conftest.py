@@ -3,12 +3,19 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linekin import Warehouse
+from tests.comparison import plan_of
 from tests.made_up import write_awkward_tables
 
 
+def generated_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = (
@@ -34,12 +41,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return generated_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return generated_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +56,21 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def plans(spark, monkeypatch) -> list[str]:
+    """The plans of all frames that are checkpointed or written during one test."""
+    seen, frame_type = [], type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
+
+    def noted(rows: DataFrame) -> DataFrame:
+        seen.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: write(noted(rows))))
+    return seen
+
+
 @pytest.fixture
 def configured(spark):
     """Sets session options for the length of one test."""

@@ -72,6 +72,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         {**dict.fromkeys(LINE_COLUMNS), "rec_id": "R900", "export_country": "PRT"},
         {**dict.fromkeys(LINE_COLUMNS), "rec_id": "R901", "ps_product_id": "ALONE", "buyer_name": "?!"},
         dict.fromkeys(LINE_COLUMNS),
+        *[line(f"R91{n}", product_description="DISPUTED", ps_product_id=f"C{label}") for n, label in enumerate("233")],
         line("B7", product_description='WOK 12\\"', department_num=' RED"', confidence_score="R902", class_num=" 1.0"),
         line("B8", product_description='PAN 9\\"', department_num=None, confidence_score="R903", class_num="1"),
         line("B9", product_description='POT 5\\"', confidence_score="R904", class_num=None),
@@ -107,6 +108,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
             }
             for number in range(50)
         ],
+        change_vectors=[{"change_id": number, "embedding": draw.choice(vectors)} for number in range(10, 130)],
     )
 
 

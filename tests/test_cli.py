@@ -44,24 +44,29 @@ def test_from_delivered_parts_to_a_scored_and_searchable_index(linekin, tmp_path
     assert linekin("build-table")[0]["indexable"] == 5
     assert linekin("build-dedupe")[0]["collapse_ratio"] == 1.25
     assert linekin("embed") == [{"model": "fitted:1"}]
-    assert linekin("create-index", "--variant", "dedupe", "--store-keywords")[0]["action"] == "created"
+    assert linekin("create-index", "--variant", "dedupe", "--store-keywords", "--store-cells")[0]["action"] == "created"
 
     (quality,) = linekin("evaluate", "--variant", "dedupe", "--multi-vsn-only", "--k", 1)
     assert (quality["sampled"], quality["precision_at_k"], quality["self_not_returned"]) == (4, 1.0, 0)
     hits = linekin("search", "iron wok w5", "--query-type", "ANN", "--k", 2, "--cluster", "C2")
     assert [(hit["rec_id"], hit["cluster_match"]) for hit in hits] == [("R5", True), ("R4", True)]
-    assert [hit["rec_id"] for hit in linekin("search", "mug", "--filter", "source_region=ISLES")] == ["R3"]
+    (hit,) = linekin("search", "mug", "--filter", "source_region=ISLES")
+    assert (hit["rec_id"], hit["vendor_style"], hit["source_region"]) == ("R3", "KT00417-RED", "ISLES")
+    (hit,) = linekin("search", "wok", "--filter", "source_region=ISLES", "--approximate")
+    assert hit["rec_id"] == "R3"
     assert [hit["rec_id"] for hit in linekin("lookup", "--style", "kt004")] == ["R1", "R3"]
     assert [row["rec_id"] for row in linekin("browse", "dedupe", "--offset", 1, "--limit", 2)] == ["R3", "R4"]
     assert len(linekin("samples", "--size", 3)) == 3
     assert {"field_name": "source_region", "value_rank": 2, "field_value": "WEB"} in linekin("facets")
     assert linekin("resolve") == [{"products": 4, "entities": 2}]
+    assert linekin("build-master")[0]["entities"] == 2
 
     pq.write_table(arrow_table([change(1, "delete", 0, "R3")], CHANGE_SCHEMA), tmp_path / "feed.parquet")
     assert linekin("merge-changes", "--changes-path", tmp_path / "feed.parquet")[0]["touched_products"] == 1
     linekin("compact", "dedupe")
     (report,) = linekin("create-index", "--variant", "dedupe")
     assert (report["action"], report["entries"]) == ("synced", 3)
+    assert linekin("search", "wok", "--filter", "source_region=ISLES", "--approximate") == []
 
 
 def test_from_arriving_parts_to_answers(linekin, warehouse, tmp_path):

@@ -53,7 +53,8 @@ def test_syncing_an_index_writes_only_the_entries_that_differ(spark, warehouse):
     new = rows_for(spark, line("R1"), line("R2", banner="QUILLET"), line("R4"), line("R5"))
     for _ in range(2):
         report = index.create_or_sync(new, vectors(2))
-        assert report == {"action": "synced", "entries": 4, "ready": True, "vector_size": 32, "model": None}
+        expected = {"action": "synced", "entries": 4, "ready": True, "vector_size": 32, "model": None}
+        assert {name: report[name] for name in expected} == expected
     written = rows_of(index.table.history().select("rec_id", "is_deleted"))
     assert written == [("R2", False), ("R3", True), ("R4", False), ("R5", False)]
     assert rows_of(index.entries().select(*new.columns)) == rows_of(new)
@@ -120,18 +121,21 @@ def test_a_merge_that_stopped_between_the_two_tables_is_finished_by_the_next(spa
     assert_same_rows(merged, connect(awkward_dir), statement("merge_dedupe_changes"))
 
 
-def test_stored_term_weights_are_used_until_the_index_changes(spark, warehouse):
+def test_stored_postings_answer_like_derived_ones_and_follow_a_sync(spark, warehouse):
     index = SearchIndex(warehouse, "dedupe")
     index.create_or_sync(rows_for(spark, line("R1"), line("R2", product_description="TALL MUG LID")))
     request = {"request_id": 1, "query_text": "mug lid", "query_cluster_id": "C1"}
     requests = frame(spark, [request], SEARCH_REQUEST_SCHEMA)
-    measured = rows_of(serve.answer_requests(warehouse, requests))
-    assert [(row[2], row[-1]) for row in measured] == [("R2", True), ("R1", True)]
-    assert index.store_keywords() == {"entries_version": 1, "entry_count": 2, "mean_length": 9.5}
-    assert index.stored_term_weights() is not None
-    assert rows_of(serve.answer_requests(warehouse, requests)) == measured
-    index.create_or_sync(rows_for(spark, line("R1")))
-    assert index.stored_term_weights() is None
+    derived = rows_of(serve.answer_requests(warehouse, requests))
+    assert [(row[2], row[-1]) for row in derived] == [("R2", True), ("R1", True)]
+    assert index.stored_keywords() is None
+    assert index.store_keywords() == {"revision": 1, "entry_count": 2, "mean_length": 9.5}
+    assert rows_of(serve.answer_requests(warehouse, requests)) == derived
+
+    index.create_or_sync(rows_for(spark, line("R1"), line("R3", product_description="LID")))
+    assert index.stored_keywords().totals == {"dedupe": (2, 8.5)}
+    assert {row.rec_id for row in index.postings.history().collect()} == {"R2", "R3"}
+    assert [row[2] for row in rows_of(serve.answer_requests(warehouse, requests))] == ["R3", "R1"]
 
 
 def test_the_chained_job_resumes_without_reading_the_csv_again(spark, warehouse, tmp_path):

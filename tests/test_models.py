@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from linekin import DataCheckError
+from linekin.operators.cells import Cells
 from linekin.operators.learning import LogisticModel
 from linekin.plans import embed, match
 from linekin.plans.cell_index import CellIndex
-from linekin.queries import evaluation, matching, models, profiles, retrieval
+from linekin.queries import changes, evaluation, matching, models, profiles, retrieval
 from linekin.queries.inputs import read_embedded_products, read_products, read_search_rows
 from linekin.queries.sql import statement, with_definitions
-from tests.comparison import connect, rows_of
+from linekin.sources.schemas import LINE_SCHEMA
+from tests.comparison import PASSES_FILTERS, connect, rows_of
 from tests.made_up import frame, line, write_tables
 
 
@@ -98,8 +101,58 @@ def test_a_stored_cell_index_is_exact_when_all_cells_are_probed(spark, warehouse
     asked = fetch(small_dir, "SELECT {query_id: query_id, k: k, embedding: embedding} FROM requests")
     queries = frame(spark, [record for (record,) in asked], "query_id bigint, k int, embedding array<double>")
     exact = set(stated(small_dir, "vector_topk"))
-    few, every = (set(rows_of(CellIndex(warehouse).search(queries, probes))) for probes in (1, 1_000))
-    assert few != exact == every
+    few, every = (set(rows_of(CellIndex(warehouse).search(queries, effort).drop("ps_product_id"))) for effort in (0, 1))
+    assert few != exact == every and len(few) == len(exact)
+
+
+def points_of(spark, vectors: np.ndarray):
+    records = [line(f"R{n}", embed_text=f"T{n}", embedding=vector) for n, vector in enumerate(vectors.tolist())]
+    return frame(spark, records, f"{LINE_SCHEMA}, embed_text string, embedding array<float>")
+
+
+def test_short_and_very_long_lists_both_reach_their_recall(spark, warehouse):
+    vectors = np.random.default_rng(1).normal(size=(12_060, 32))
+    asked, units = vectors[:60], vectors[60:] / np.linalg.norm(vectors[60:], axis=1, keepdims=True)
+    index = CellIndex(warehouse)
+    index.build(points_of(spark, units))
+    for count, k in [(60, 3), (20, 5_000)]:
+        records = [{"query_id": n, "k": k, "embedding": asked[n].tolist()} for n in range(count)]
+        hits = index.search(frame(spark, records, "query_id int, k int, embedding array<double>")).toArrow()
+        last_exact = np.sort(asked @ units.T)[:, -k] / np.linalg.norm(asked, axis=1)
+        assert len(hits) == count * k
+        assert 0.9 <= np.mean(hits["score"].to_numpy() >= last_exact[hits["query_id"].to_numpy()] - 1e-5) < 1
+    assert index.members.facts()["measured_recall"] >= 0.97
+
+
+def test_scaled_copies_of_one_vector_do_not_use_up_the_cells(spark):
+    draw = np.random.default_rng(2)
+    copies = np.outer(draw.uniform(0.1, 9, 1_800), draw.normal(size=32))
+    points = points_of(spark, np.vstack([copies, draw.normal(size=(700, 32))]))
+    assert np.count_nonzero(Cells.train(points).sizes) == 50
+    with pytest.raises(DataCheckError, match="need 50 cells"):
+        Cells.train(points, max_cells=49)
+    with pytest.raises(DataCheckError, match="did not settle"):
+        Cells.train(points_of(spark, draw.normal(size=(6_000, 32))), max_passes=1)
+
+
+def test_synced_approximate_indexes_fill_filtered_lists(spark, data_dir):
+    sql = f"""
+        SELECT query_id, k, len(conditions) > 0,
+               list((rec_id, embed_text, list_cosine_similarity(q.embedding, e.embedding)))
+        FROM requests q JOIN (SELECT 'full' AS index_variant, * FROM synced_line_entries
+                              UNION ALL BY NAME
+                              SELECT 'dedupe' AS index_variant, * FROM synced_product_entries) e USING (index_variant)
+        WHERE k >= 1 AND q.embedding IS NOT NULL AND e.embedding IS NOT NULL AND {PASSES_FILTERS}
+        GROUP BY ALL"""
+    hits, good = sorted(rows_of(changes.serve_synced_ann_index(spark, data_dir))), {True: [], False: []}
+    for request_id, k, is_filtered, candidates in fetch(data_dir, sql):
+        found, cosines = [hit for hit in hits if hit[0] == request_id], {each[:2]: each[2] for each in candidates}
+        assert [hit[1] for hit in found] == list(range(1, min(k, len(candidates)) + 1))
+        assert Counter(hit[2:4] for hit in found) <= Counter(each[:2] for each in candidates)
+        assert all(abs(hit[4] - cosines[hit[2:4]]) < 1e-5 for hit in found)
+        last_exact = sorted(each[2] for each in candidates)[-len(found)]
+        good[is_filtered] += [hit[4] >= last_exact - 1e-5 for hit in found]
+    assert sum(map(len, good.values())) == len(hits) and min(map(np.mean, good.values())) >= 0.9
 
 
 def test_fitted_vectors_retrieve_nearly_as_well_as_keywords(spark, medium_dir):

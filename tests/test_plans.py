@@ -6,34 +6,24 @@ import inspect
 import re
 from pathlib import Path
 
-import pytest
-
 from linekin.operators.products import collapse
 from linekin.queries import changes, clusters, evaluation, matching, models, profiles, retrieval, tables
 from linekin.queries.inputs import read_search_rows
+from tests.comparison import plan_of
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows) -> str:
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
-def test_cleaning_takes_one_scan_and_neither_a_shuffle_nor_python(spark, small_dir, plan_of):
+def test_cleaning_takes_one_scan_and_neither_a_shuffle_nor_python(spark, small_dir):
     operators = re.findall(r"^\(\d+\) (\w+)", plan_of(read_search_rows(spark, small_dir)), re.MULTILINE)
     assert operators.count("Scan") == 1
     assert set(operators) <= {"Scan", "ColumnarToRow", "Filter", "Project"}
 
 
-def test_a_report_reads_only_the_columns_it_needs(spark, small_dir, plan_of):
+def test_a_report_reads_only_the_columns_it_needs(spark, small_dir):
     (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of(profiles.dnu_marker_counts(spark, small_dir)))
     assert schema == "class_name:string,category_name:string,confidence_score:string"
 
 
-def test_the_ids_of_a_text_are_cut_before_the_shuffle(spark, small_dir, plan_of):
+def test_the_ids_of_a_text_are_cut_before_the_shuffle(spark, small_dir):
     assert "row_number(), 20, Partial" in plan_of(collapse(read_search_rows(spark, small_dir)))
 
 

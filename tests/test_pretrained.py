@@ -3,11 +3,11 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from linekin import DataCheckError
+from linekin import ConfigError, DataCheckError
 from linekin.operators.pretrained import PretrainedModel, trigram_model
 from linekin.plans.embed import embed_pending
 from linekin.queries.inputs import read_products
-from linekin.queries.models import MODEL_FOLDER_SETTING, hosted_model_embeddings
+from linekin.queries.models import MODEL_SETTING, WAREHOUSE_SETTING, hosted_model_embeddings
 from linekin.sources.table import Table
 from tests.made_up import frame, line, write_tables
 
@@ -37,8 +37,14 @@ def test_a_stopped_run_resumes_without_embedding_finished_texts_again(spark, war
         embed_pending(warehouse, rows, trigram_model())
 
 
-def test_without_a_model_folder_texts_get_trigram_vectors(spark, awkward_dir):
-    texts, vectors = zip(*hosted_model_embeddings(spark, awkward_dir).collect())
+def test_the_model_has_to_be_chosen_and_a_second_run_embeds_nothing(spark, warehouse, awkward_dir, configured):
+    configured(WAREHOUSE_SETTING, warehouse.root)
+    with pytest.raises(ConfigError, match=MODEL_SETTING):
+        hosted_model_embeddings(spark, awkward_dir)
+    configured(MODEL_SETTING, "trigrams:128")
+    for _ in range(2):
+        texts, vectors = zip(*hosted_model_embeddings(spark, awkward_dir).collect())
+        assert warehouse.vectors.version().number == 1
     assert sorted(texts) == sorted(row.embed_text for row in read_products(spark, awkward_dir).collect())
     assert np.allclose(vectors, trigram_model().load()(list(texts)), atol=1e-6)
     assert np.allclose(np.linalg.norm(vectors, axis=1), 1)
@@ -79,7 +85,8 @@ def test_an_onnx_model_reads_all_of_a_long_text(spark, tmp_path, configured):
     (tmp_path / "model.onnx").write_bytes(one_hot_onnx_model(3))
     write_tables(tmp_path, po_lines=[line("R1"), line("R2", product_description="MUG " * 700 + "LID")])
 
-    configured(MODEL_FOLDER_SETTING, str(tmp_path))
+    configured(MODEL_SETTING, f"onnx:{tmp_path}")
+    configured(WAREHOUSE_SETTING, str(tmp_path / "warehouse"))
     found = hosted_model_embeddings(spark, str(tmp_path)).collect()
     assert len(found) == 2
     for text, vector in found:

@@ -1,24 +1,33 @@
 from __future__ import annotations
 
+import re
+from collections import Counter
+from itertools import pairwise
+
+import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import functions as F
 
 from linekin import ConfigError
-from linekin.operators import scoring
+from linekin.operators import joins, scoring, vector_search
 from linekin.operators.entries import with_tokens, with_vectors
 from linekin.operators.evaluation import Evaluation, evaluate
 from linekin.operators.filters import filters_from
-from linekin.operators.requests import rejected_requests, report_rejected, request_queries
+from linekin.operators.requests import rejected_requests, request_queries
 from linekin.operators.sampling import draw_sample
-from linekin.operators.search import search
+from linekin.operators.search import as_batch, search
+from linekin.operators.search_rows import search_rows
+from linekin.plans import serve
+from linekin.plans.index import SearchIndex
 from linekin.queries.clusters import sample_products
-from linekin.queries.inputs import read_both_variants, read_vectors
-from linekin.queries.sql import with_definitions
+from linekin.queries.inputs import read_both_variants, read_search_rows, read_vectors
+from linekin.queries.retrieval import search_by_text
+from linekin.queries.sql import statement, with_definitions
 from linekin.sources.inputs import read_input
 from linekin.sources.schemas import SEARCH_REQUEST_SCHEMA
 from linekin.sources.scratch import materialize
-from tests.comparison import connect, rows_of
-from tests.made_up import frame
+from tests.comparison import PASSES_FILTERS, connect, plan_of, rows_of
+from tests.made_up import frame, line
 
 HIT_FIELDS = "rec_id string, embed_text string, ps_product_id string"
 
@@ -33,15 +42,72 @@ def entries(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
-def test_joining_a_large_batch_gives_what_scanning_a_small_one_does(spark, request, configured, folder):
+def test_a_batch_beyond_any_broadcast_or_block_gives_the_same_hits(spark, request, configured, monkeypatch, folder):
     data_dir = request.getfixturevalue(folder)
     queries = request_queries(read_input(spark, data_dir, "search_requests"))
     queries = queries.withColumn("query_type", F.expr("if(query_id % 3 = 0, 'KEYWORD', query_type)"))
     entries = entries_of(spark, data_dir)
+    at_once = rows_of(search(queries, entries))
+    assert at_once
     configured("spark.sql.execution.arrow.maxRecordsPerBatch", "150")
-    scanned = rows_of(search(queries, entries))
-    assert scanned
-    assert rows_of(search(queries, entries, max_broadcast_queries=0)) == scanned
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(vector_search, "BLOCK_BYTES", as_batch(queries).size - 1)
+    monkeypatch.setattr(vector_search, "BLOCK_FILTERS", 20)
+    assert rows_of(search(queries, entries)) == at_once
+
+
+def test_filters_reach_the_scan_of_the_index(spark, warehouse, small_dir):
+    SearchIndex(warehouse, "full").create_or_sync(read_search_rows(spark, small_dir), read_vectors(spark, small_dir))
+    filters = [filters_from({"source_region": "WEB"}), filters_from({"class_num": ["010", "011"]})]
+    asked = {"embedding": [1.0] * 32, "query_type": "ANN", "index_variant": "full"}
+    records = [{"request_id": number, "filters": each, **asked} for number, each in enumerate(filters)]
+    hits = serve.answer_requests(warehouse, frame(spark, records, SEARCH_REQUEST_SCHEMA), show=["source_region"])
+    assert re.search(r"PushedFilters: .*Or\(EqualTo\(source_region,WEB\),In\(class_num", plan_of(hits))
+    assert [hit.source_region for hit in hits.where("request_id = 0").collect()] == ["WEB"] * 10
+
+
+def test_a_rare_token_reads_a_small_part_of_the_stored_postings(spark, warehouse, medium_dir, plans, configured):
+    configured("parquet.block.size", "32768")
+    index = SearchIndex(warehouse, "full")
+    rare = search_rows(frame(spark, [line("RARE", vendor_style="ZQ999111")]))
+    index.create_or_sync(read_search_rows(spark, medium_dir).union(rare))
+    index.store_keywords()
+    request = {"request_id": 1, "query_text": "zq999111", "index_variant": "full"}
+    requests = frame(spark, [request], SEARCH_REQUEST_SCHEMA)
+    plans.clear()
+    assert [hit.rec_id for hit in serve.answer_requests(warehouse, requests, require_ready=False).collect()] == ["RARE"]
+
+    pushed = re.findall(r"Location: .*_postings/.*\n(.*)", "".join(plans))
+    (bucket,) = {int(re.search(r"EqualTo\(token_bucket,(\d+)\)", filters)[1]) for filters in pushed}
+    files = list(ds.dataset(f"{index.postings.path}/data").get_fragments())
+    read = [group for file in files for group in file.subset(ds.field("token_bucket") == bucket).row_groups]
+    assert 0 < sum(group.num_rows for group in read) < 0.1 * sum(file.count_rows() for file in files)
+
+
+def test_text_alone_fills_every_list_with_readable_hits(spark, awkward_dir):
+    hits = search_by_text(spark, awkward_dir).toArrow()
+    sql = f"""
+        SELECT query_id, k, list(({", ".join(hits.column_names[4:])}))
+        FROM requests JOIN variant_rows USING (index_variant)
+        WHERE k >= 1 AND len(tokens) > 0 AND embed_text <> 'buyer_name: ?!' AND {PASSES_FILTERS}
+        GROUP BY ALL"""
+    candidates = connect(awkward_dir).sql(with_definitions(sql)).fetchall()
+    assert set(hits["request_id"].to_pylist()) == {request_id for request_id, *_ in candidates} != set()
+    for request_id, k, entries in candidates:
+        found = sorted(hit for hit in rows_of(hits) if hit[0] == request_id)
+        assert [hit[1] for hit in found] == list(range(1, min(k, len(entries)) + 1))
+        assert all(first[2] >= second[2] for first, second in pairwise(found))
+        assert Counter(hit[4:] for hit in found) <= Counter(entries)
+
+
+def test_text_alone_finds_the_expected_cluster_about_as_often_as_keywords(spark, medium_dir):
+    connection, hits = connect(medium_dir), search_by_text(spark, medium_dir).where("cluster_match").collect()
+    connection.register("keyword_hits", connection.sql(statement("keyword_topk")).to_arrow_table())
+    sql = """SELECT DISTINCT request_id FROM keyword_hits JOIN products USING (embed_text)
+             JOIN requests ON query_id = request_id AND query_cluster_id = ps_product_id
+             WHERE index_variant = 'dedupe' AND len(conditions) = 0"""
+    by_keywords = {request_id for (request_id,) in connection.sql(with_definitions(sql)).fetchall()}
+    assert len(by_keywords & {hit.request_id for hit in hits}) >= 0.9 * len(by_keywords) > 20
 
 
 def test_a_batch_without_any_token_or_vector_finds_nothing(spark, entries):
@@ -49,7 +115,7 @@ def test_a_batch_without_any_token_or_vector_finds_nothing(spark, entries):
     assert search(request_queries(requests), entries).collect() == []
 
 
-def test_a_filter_narrows_and_an_unknown_field_is_reported(spark, entries, caplog):
+def test_a_filter_narrows_and_an_unknown_field_is_reported(spark, entries):
     asked = {"query_text": "mug", "index_variant": "full", "top_k": 1_000}
     filters = [None, filters_from({"banner": "ORVEL'S", "class_num": None}), [{"field_name": "hue", "allowed": ["x"]}]]
     records = [{"request_id": number, "filters": each, **asked} for number, each in enumerate(filters)]
@@ -59,13 +125,18 @@ def test_a_filter_narrows_and_an_unknown_field_is_reported(spark, entries, caplo
     assert found == {0: mugs.count(), 1: mugs.where(mugs.banner == "ORVEL'S").count()}
     assert 0 < found[1] < found[0]
 
-    report_rejected(requests)
     assert rows_of(rejected_requests(requests)) == [(2, ["hue"])]
-    assert "hue" in caplog.text
     with pytest.raises(ConfigError, match="hue"):
         filters_from({"hue": "x"})
 
 
+def test_every_rejected_request_is_stored_and_counted(spark, warehouse, caplog):
+    records = [{"request_id": n, "filters": [{"field_name": f"hue{n}", "allowed": ["x"]}]} for n in range(50)]
+    assert serve.store_rejected(warehouse, frame(spark, [*records, {"request_id": 99}], SEARCH_REQUEST_SCHEMA)) == 50
+    assert sorted(warehouse.table("rejected_requests").read().collect()) == [(n, [f"hue{n}"]) for n in range(50)]
+    assert "50 requests" in caplog.text
+
+
 # A hit is written as its text and its label; the query is "q" in cluster 1.
 @pytest.mark.parametrize(
     ("hits", "k", "siblings", "distinct_texts", "expected"),

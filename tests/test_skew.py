@@ -9,8 +9,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from linekin.operators import joins
 from linekin.operators.components import connected_components
-from linekin.operators.joins import join_small, join_spread
+from linekin.operators.joins import Measured, join_small, join_spread
 from linekin.operators.ranking import first_rows, numbered
 from linekin.operators.tiles import compare_in_tiles
 from tests.comparison import rows_of
@@ -25,18 +26,24 @@ def skewed(spark, size):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_spread_join_equals_the_plain_one(spark, how):
     rows, other = skewed(spark, 2_000), spark.range(120).selectExpr("int(nullif(id % 60, 5)) AS key", "id AS value")
-    spread = join_spread(rows, other, ["key"], how, rows_per_slice=20, shuffle=True)
+    spread = join_spread(rows, other, ["key"], how, rows_per_slice=20)
     assert rows_of(spread) == rows_of(rows.join(other, "key", how))
 
 
-def test_a_side_too_large_to_broadcast_is_joined_with_the_hot_key_spread(spark, configured):
-    configured("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_a_side_too_large_to_broadcast_is_joined_with_the_hot_key_spread(spark, configured, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
     configured("spark.sql.adaptive.enabled", "false")
-    joined = join_small(skewed(spark, 600_000), spark.range(101).toDF("key"), ["key"], other_rows=10**9)
+    joined = join_small(skewed(spark, 600_000), spark.range(101).toDF("key"), ["key"])
     loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(loads) < 0.3 * sum(loads)
 
 
+def test_bytes_and_not_rows_decide_on_a_broadcast(spark):
+    assert Measured(spark.range(200_000)).is_small
+    wide = Measured(spark.range(40).selectExpr("repeat('x', 1000000) AS text"))
+    assert wide.count == 40 and not wide.is_small
+
+
 @pytest.mark.parametrize("limit", [3, 1_500])
 def test_first_rows_for_small_and_large_limits(spark, limit):
     rows = spark.range(9_000, numPartitions=2).selectExpr("id % 2 AS parity", "id")

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from linekin.queries import changes, clusters, evaluation, matching, profiles, retrieval, sql, tables
-from tests.comparison import assert_same_rows, connect
+from tests.comparison import assert_same_rows, connect, plan_of
 from tests.made_up import write_tables
 
 STATED = {
@@ -19,30 +19,31 @@ STATED = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def check(spark, data_dir, name, capsys):
+def check(spark, data_dir, name, plans):
     result = STATED[name](spark, data_dir)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    every_step = "".join([*plans, plan_of(result)])
+    assert data_dir in every_step
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in every_step]
     assert_same_rows(result, connect(data_dir), sql.statement(name))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_dir, name, capsys):
-    check(spark, awkward_dir, name, capsys)
+def test_on_awkward_tables(spark, awkward_dir, name, plans):
+    check(spark, awkward_dir, name, plans)
 
 
 @pytest.mark.parametrize(
-    "name", ["evaluate_dedupe_hybrid", "hybrid_topk", "resolution_quality", "style_rule_quality", "precision_by_k"]
+    "name",
+    "evaluate_dedupe_hybrid hybrid_topk match_new_texts resolution_quality style_rule_quality precision_by_k".split(),
 )
-def test_on_generated_tables(spark, medium_dir, name, capsys):
-    check(spark, medium_dir, name, capsys)
+def test_on_generated_tables(spark, medium_dir, name, plans):
+    check(spark, medium_dir, name, plans)
 
 
 @pytest.mark.parametrize(
     "name",
     ["build_reconciliation", "dedupe_audit", "column_missingness", "cluster_shape_profile", "compare_variants"],
 )
-def test_reports_keep_their_rows_without_input(spark, tmp_path, name, capsys):
+def test_reports_keep_their_rows_without_input(spark, tmp_path, name, plans):
     write_tables(tmp_path)
-    check(spark, str(tmp_path), name, capsys)
+    check(spark, str(tmp_path), name, plans)
