@@ -11,46 +11,71 @@ from linekin.llm import words
 
 # The memory of words starts afresh beyond this size.
 _MAX_REMEMBERED_BYTES = 48_000_000
-_WORDS_PER_CALL = 1000
-_PROBE = " One word,  it's\n\n42 \tmore "
+_WORDS_PER_CALL = 200
+# A plain word is Latin letters and then any of these marks.
+_MARKS = ".,;:!?#$%&*"
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ɏ]+[{_MARKS}]*$"
+_PROBE = " One WORD,  it's\n\n42 \tÉtés?! "
 
 
 class Encoder:
     """Gives what ``Tokenizer.encode(text, add_special_tokens=False)`` gives.
 
-    If the tokenizer drops white space, a text's ids are those of its words in a row. Words repeat so much that
-    looking them up is several times faster than encoding the text. Any other tokenizer gets whole texts.
+    If the tokenizer drops white space, ignores case and parts letters from punctuation, a text's ids are those of its
+    words and marks in a row. These repeat so much that looking them up is several times faster than encoding the
+    text. A trial decides whether that holds; any other tokenizer gets whole texts.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = self._ids(_PROBE) == [token for word in _PROBE.split() for token in self._ids(word)]
         self._forget()
+        added = " ".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        trial = f"{_PROBE}{added} {added.swapcase()}"
+        self.by_word = self._encode_by_word(pa.array([trial]))[0].tolist() == self._ids(trial)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text among them."""
-        if not self.by_word:
-            return words.from_lists(pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.uint32())))
-        if self.known_words.nbytes + self.known_ids.nbytes > _MAX_REMEMBERED_BYTES:
+        if self.by_word:
+            return self._encode_by_word(texts.cast(pa.string()))
+        return words.from_lists(pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.uint32())))
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        split = pc.ascii_split_whitespace(texts)
+        numbered = split.flatten().dictionary_encode()
+        halves = self._remembered_ids(_letters_and_marks(numbered.dictionary))
+        ids = pa.ListArray.from_arrays(halves.offsets[::2], halves.values).take(numbered.indices)
+        return np.asarray(ids.values), np.asarray(ids.offsets)[split.offsets].astype(np.int64)
+
+    def _remembered_ids(self, parts: pa.Array) -> pa.Array:
+        if self.known_parts.nbytes + self.known_ids.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        word_bounds = words.bounds_of(np.asarray(pc.list_value_length(split)))
-        # Known words come first, so they keep their numbers and the new ones follow them in the dictionary.
-        numbered = pa.chunked_array([self.known_words, split.flatten()]).dictionary_encode().chunks[-1]
-        new = numbered.dictionary[len(self.known_words) :]
-        learnt = [self._word_ids(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL)]
-        self.known_words, self.known_ids = numbered.dictionary, pa.concat_arrays([self.known_ids, *learnt])
-        ids = self.known_ids.take(numbered.indices)
-        return np.asarray(ids.values), np.asarray(ids.offsets)[word_bounds].astype(np.int64)
+        # Known parts come first, so they keep their numbers and the new ones follow them in the dictionary.
+        numbered = pa.chunked_array([self.known_parts, parts]).dictionary_encode().chunks[-1]
+        new = numbered.dictionary[len(self.known_parts) :]
+        learnt = [self._ids_of_each(new[n : n + _WORDS_PER_CALL]) for n in range(0, len(new), _WORDS_PER_CALL)]
+        self.known_parts, self.known_ids = numbered.dictionary, pa.concat_arrays([self.known_ids, *learnt])
+        return self.known_ids.take(numbered.indices)
 
     def _forget(self) -> None:
-        self.known_words, self.known_ids = pa.array([""]), pa.array([[]], pa.list_(pa.uint32()))
+        self.known_parts, self.known_ids = pa.array([""]), pa.array([[]], pa.list_(pa.uint32()))
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _word_ids(self, new: pa.Array) -> pa.Array:
-        encoded = self.tokenizer.encode(new.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        return words.to_lists(np.array(encoded.ids, np.uint32), np.searchsorted(encoded.word_ids, range(len(new) + 1)))
+    def _ids_of_each(self, parts: pa.Array) -> pa.Array:
+        encoded = self.tokenizer.encode(" ".join(parts.to_numpy(zero_copy_only=False)), add_special_tokens=False)
+        starts = words.bounds_of(np.asarray(pc.utf8_length(parts)) + 1)
+        bounds = np.searchsorted([start for start, _ in encoded.offsets], starts)
+        return words.to_lists(np.array(encoded.ids, np.uint32), bounds)
+
+
+def _letters_and_marks(distinct: pa.Array) -> pa.Array:
+    """Two parts for each word: the lower-cased letters and the marks of a plain one, else all of it and nothing."""
+    plain = pc.match_substring_regex(distinct, _PLAIN_WORD)
+    letters = pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(distinct, _MARKS)), distinct)
+    lowered = pc.if_else(plain, pc.ascii_lower(distinct), distinct)
+    bounds = np.repeat(words.bounds_of(np.asarray(pc.binary_length(lowered))), 2)[:-1].astype(np.int32)
+    bounds[1::2] += np.asarray(pc.binary_length(letters))
+    return pa.StringArray.from_buffers(2 * len(distinct), pa.py_buffer(bounds), lowered.buffers()[2])
