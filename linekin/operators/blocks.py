@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 
 from linekin.functions.ratios import pair_ratio, pairs_among, total
 from linekin.functions.text import tier_token_sets, tokens
+from linekin.operators.block_cells import BlockCells
 from linekin.operators.entries import with_vectors
 from linekin.operators.products import products
 from linekin.operators.search_rows import labelled
 from linekin.operators.set_similarity import SetSimilarity
-from linekin.operators.tiles import TILE_ROWS
-from linekin.operators.vector_search import as_neighbour_queries, contenders, nearest_in_groups, neighbour_lists
+from linekin.operators.tiles import TILE_ROWS, with_floors
+from linekin.operators.vector_search import (
+    COSINE_DECIMALS,
+    as_neighbour_queries,
+    contenders,
+    nearest_in_groups,
+    neighbour_lists,
+)
 from linekin.sources.scratch import materialize
 from linekin.spec import DEFAULT_SPEC, TEXT, MatchSpec
 
@@ -116,10 +123,19 @@ def tier_neighbours(rows: DataFrame, spec: MatchSpec = DEFAULT_SPEC, k: int = 3,
 def vector_neighbours(
     rows: DataFrame, vectors: DataFrame, spec: MatchSpec = DEFAULT_SPEC, k: int = 3, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Each product's ``k`` nearest products by cosine, among those that share a block with it."""
+    """Each product's ``k`` nearest products by cosine, among those that share a block with it.
+
+    In a large block a product first searches its own cell, and then only the cells that could hold something nearer.
+    """
     catalogue = with_vectors(products(rows, spec).select(spec.id_col, TEXT), vectors, spec, required=True)
     members = materialize(block_members(catalogue, rows, spec))
-    queries = as_neighbour_queries(members, k, spec.block_fields)
+    queries = as_neighbour_queries(members, k, spec.block_fields).withColumn("floor", F.lit(-1.0))
     items = contenders(members, spec.block_fields, k + 1, spec)
-    matches = nearest_in_groups(queries, items, spec.block_fields, spec, tile_rows)
+    cells = BlockCells(items, spec.block_fields, tile_rows)
+    items = cells.at_home(items)
+    if cells.divides_any:
+        at_home = nearest_in_groups(cells.at_home(queries), items, cells.key, spec, tile_rows)
+        queries = materialize(with_floors(queries, at_home.repartition("query_id").distinct(), k + 1))
+    queries = cells.within_reach(queries, F.col("floor") - 10**-COSINE_DECIMALS)
+    matches = nearest_in_groups(queries, items, cells.key, spec, tile_rows)
     return neighbour_lists(matches.repartition("query_id").distinct(), k, spec)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from linekin.operators.cells import Cells
 from linekin.operators.joins import join_small
-from linekin.operators.tiles import ranked_matches, scan_matches
+from linekin.operators.tiles import ranked_matches, scan_matches, with_floors
 from linekin.operators.vector_search import (
     COSINE_DECIMALS,
     QueryBlock,
@@ -130,9 +130,7 @@ def approximate_neighbours(
         _, places, hits = _places_of_exact_hits(QueryBlock(drawn, np.zeros(len(drawn), int), [[]]), cells, members, 1)
         probes, reached = _least_enough(places, hits, recall)
         log.info("%d of %d cells give a recall of %.3f on %d products", probes, len(cells.sites), reached, len(drawn))
-    at_home = ranked_matches(nearest_in_groups(queries, items, _CELL, spec), [], k + 1)
-    floors = at_home.where(f"{RANK} = depth").selectExpr("query_id", "score AS floor")
-    queries = queries.join(floors.hint("merge"), "query_id", "left").fillna({"floor": -1.0})
+    queries = with_floors(queries, nearest_in_groups(queries, items, _CELL, spec), k + 1)
     return neighbour_lists(nearest_in_groups(cells.probe(queries, probes, k + 1), items, _CELL, spec), k, spec)
 
 

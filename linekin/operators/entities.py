@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from linekin.functions.cleaning import blank_to_null, cleaned
 from linekin.functions.ratios import pair_ratio, pairs_among, total
 from linekin.operators import kernels
+from linekin.operators.block_cells import BlockCells
 from linekin.operators.blocks import block_members
 from linekin.operators.components import with_component_totals
 from linekin.operators.entries import with_vectors
@@ -128,8 +129,8 @@ def vector_groups(
 ) -> DataFrame:
     """Every product with its group: all that close vectors within blocks chain it to.
 
-    Members of a block are compared with one holder of each of its distinct vectors. A tile returns at
-    most one link per row, however many of its pairs are close.
+    Members of a block are compared with one holder of each distinct vector in the cells within their reach. A
+    tile returns at most one link per row, however many of its pairs are close.
     """
     catalogue = materialize(products(rows, spec).select(TEXT, spec.id_col))
     embedded = block_members(with_vectors(catalogue, vectors, spec, required=True), rows, spec)
@@ -137,7 +138,9 @@ def vector_groups(
     holders = materialize(members.groupBy(*spec.block_fields, VECTOR).agg(F.min("node").alias("node")))
     least_cosine = threshold - 0.5 * 10**-COSINE_DECIMALS
     compare = partial(kernels.close_vector_links, least_cosine=least_cosine)
-    links = compare_in_tiles(members, holders, spec.block_fields, compare, "node_a string, node_b string", tile_rows)
+    cells = BlockCells(holders, spec.block_fields, tile_rows)
+    members, holders = cells.within_reach(members, F.lit(least_cosine)), cells.at_home(holders)
+    links = compare_in_tiles(members, holders, cells.key, compare, "node_a string, node_b string", tile_rows)
     return with_component_totals(
         catalogue.withColumn("node", F.col(TEXT)),
         links,

@@ -105,6 +105,21 @@ def scan_nearest(
     return iter(_best_of(found, hit_columns).to_batches() if found else ())
 
 
+def reachable_cells(rows: pa.Table, seeds: pa.Table) -> pa.Table:
+    """``rows`` with, in place of ``reach``, their nearest seed's cell and all cells within that distance."""
+    names, lists = np.asarray(seeds["block_cell"]), []
+    if len(rows):
+        directions = unit_rows(seeds["embedding"])
+        apart = np.sqrt(np.maximum(2 - 2 * directions @ directions.T, 0)) + 1e-7
+        for run, scores in cosines(rows, seeds):
+            homes, reaches = scores.argmax(axis=1), np.asarray(rows["reach"][run])[:, None]
+            near = scores.max(axis=1, keepdims=True) - scores <= reaches * apart[homes]
+            near[np.arange(len(homes)), homes] = True
+            bounds = np.append(0, np.cumsum(near.sum(axis=1))).astype(np.int32)
+            lists.append(pa.ListArray.from_arrays(bounds, names[np.nonzero(near)[1]]))
+    return rows.drop_columns("reach").append_column("block_cell", pa.chunked_array(lists, pa.list_(pa.int64())))
+
+
 def close_vector_links(left: pa.Table, right: pa.Table, least_cosine: float) -> pa.Table:
     """Links between ``node`` values that connect what close pairs connect, at most one per row."""
     roots = np.arange(len(left) + len(right))

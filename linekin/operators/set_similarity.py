@@ -22,7 +22,7 @@ from linekin.errors import ConfigError
 from linekin.functions.text import jaccard, token_hashes
 from linekin.operators import kernels
 from linekin.operators.joins import PAIRED_ROWS_PER_SLICE, join_spread
-from linekin.operators.tiles import tile_matches
+from linekin.operators.tiles import tile_matches, with_floors
 from linekin.sources.scratch import materialize
 
 CROWDED_TOKEN_RECORDS = 250
@@ -55,13 +55,15 @@ class SetSimilarity:
         """Distinct matches that reach the threshold and include the ``k`` best of every record.
 
         Among the holders of one token nearly all pairs may qualify. Where there are more than ``crowd``
-        of them, they are scored in tiles, which give back only each record's best few.
+        of them, they are scored in tiles, which give back only each record's best few. A record skips those
+        tokens whose best case is below the last place that its rarer tokens have already filled.
         """
         sparse = self._open_tokens.where(F.col("holders") <= crowd)
         matches = self._joined_matches(sparse, name_col, hit_columns, k, decimals)
         crowded = self._open_tokens.where(F.col("holders") > crowd)
         if not crowded.where("is_leading").isEmpty():
-            matches = matches.unionByName(self._tile_matches(crowded, name_col, hit_columns, k, decimals))
+            matches = materialize(matches.distinct())
+            matches = matches.unionByName(self._tile_matches(crowded, matches, name_col, hit_columns, k, decimals))
         return matches.where(F.col("score") >= self._threshold).repartition("query_id").distinct()
 
     def _find_open_tokens(self) -> DataFrame:
@@ -132,21 +134,27 @@ class SetSimilarity:
         )
 
     def _tile_matches(
-        self, crowded: DataFrame, name_col: str, hit_columns: Sequence[str], k: int, decimals: int
+        self, crowded: DataFrame, found: DataFrame, name_col: str, hit_columns: Sequence[str], k: int, decimals: int
     ) -> DataFrame:
         """Leading holders of a token are compared with all its holders, the others with the leading ones."""
         led = join_spread(crowded, crowded.where("is_leading").select("token").distinct(), ["token"], "left_semi")
-        holders = materialize(led.select("record_no", "token", "is_leading").join(self._records, "record_no"))
-        queries = holders.select("token", "is_leading", F.col(name_col).alias("query_id"), *self._weights)
-        queries = queries.withColumns({"depth": F.lit(k + 1), "floor": F.lit(self._threshold)})
+        best_case = self._weighted(lambda part: f"left_{part}, size_{part}").alias("best_case")
+        led = led.select("record_no", "token", "is_leading", best_case)
+        holders = materialize(led.join(self._records, "record_no"))
+        queries = holders.select("token", "is_leading", "best_case", F.col(name_col).alias("query_id"), *self._weights)
+        queries = with_floors(queries, found, k, self._threshold).where(F.col("best_case") >= F.col("floor") - _SLACK)
+        queries = materialize(queries.withColumn("depth", F.lit(k + 1)))
         audience = F.expr("explode(if(is_leading, array(true, false), array(true))) AS is_leading")
         items = holders.select("token", audience, *hit_columns, *self._weights)
         group, scorer = ["token", "is_leading"], kernels.weighted_overlaps(self._weights)
         return tile_matches(queries, items, group, scorer, decimals, hit_columns, _TILE_ROWS).drop("depth")
 
     def _may_qualify(self, fraction: Callable[[int], str]) -> Column:
-        """Whether a weighted sum of fractions, each given as 'numerator, denominator', reaches the threshold."""
+        return self._weighted(fraction) >= self._threshold - _SLACK
+
+    def _weighted(self, fraction: Callable[[int], str]) -> Column:
+        """A weighted sum of fractions, each given as 'numerator, denominator'."""
         terms = [
             f"{weight}D * nvl(try_divide({fraction(part)}), 0)" for part, weight in enumerate(self._weights.values())
         ]
-        return F.expr(" + ".join(terms)) >= self._threshold - _SLACK
+        return F.expr(" + ".join(terms))

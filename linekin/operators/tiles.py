@@ -50,14 +50,14 @@ def compare_in_tiles(
             F.explode(F.sequence(F.lit(0), _cuts(other) - 1)).alias(f"_{other}_tile"),
         )
 
-    keys = on
+    keys, left_columns, right_columns = on, left.columns, right.columns
     if oversized.count:
         left, right = tiled(left, "left", "right"), tiled(right, "right", "left")
         keys = [*on, "_left_tile", "_right_tile"]
     left, right = (side.repartition(shuffle_partitions(side), *keys) for side in (left, right))
     # Renaming gives the right side columns of its own, even where both sides come from one table.
     groups = left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))
-    return groups.applyInArrow(lambda left_tile, right_tile: compare(left_tile, right_tile), schema)
+    return groups.applyInArrow(lambda a, b: compare(a.select(left_columns), b.select(right_columns)), schema)
 
 
 def tile_matches(
@@ -99,6 +99,13 @@ def ranked_matches(matches: DataFrame, hit_columns: Sequence[str], max_depth: in
     return ranked.where(f"{RANK} <= depth")
 
 
+def with_floors(queries: DataFrame, matches: DataFrame, depth: int, default: float = -1.0) -> DataFrame:
+    """Set each query's ``floor``: the score at place ``depth`` among distinct ``matches`` found so far, if any."""
+    ranked = first_rows(matches.select("query_id", "score"), ["query_id"], [F.desc("score")], depth)
+    floors = ranked.where(F.col(RANK) == depth).selectExpr("query_id", "score AS floor")
+    return queries.drop("floor").join(floors.hint("merge"), "query_id", "left").fillna({"floor": default})
+
+
 def _match_schema(queries: StructType, items: StructType, hit_columns: Sequence[str]) -> StructType:
     fields = [queries["query_id"], queries["depth"], *[items[name] for name in hit_columns]]
     return StructType(fields).add("score", "double").toNullable()

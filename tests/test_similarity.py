@@ -7,18 +7,22 @@ import random
 import string
 from itertools import combinations, permutations
 
+import numpy as np
 import pytest
 
 from linekin import DEFAULT_SPEC
+from linekin.operators import blocks, entities, set_similarity
 from linekin.operators.blocks import vector_neighbours
 from linekin.operators.entities import vector_groups
+from linekin.operators.search_rows import search_rows
 from linekin.operators.set_similarity import SetSimilarity
 from linekin.operators.styles import edit_candidates, edit_pairs, suffix_pairs
 from linekin.operators.vector_search import neighbour_lists
 from linekin.queries.inputs import read_search_rows, read_vectors
 from linekin.queries.sql import statement
+from linekin.sources.schemas import VECTOR_SCHEMA
 from tests.comparison import assert_same_rows, connect, in_order, rows_of
-from tests.made_up import frame
+from tests.made_up import frame, line
 
 WEIGHTS = {"first": 0.6, "second": 0.3, "third": 0.1}
 
@@ -126,3 +130,41 @@ def test_best_matches_by_join_by_tiles_and_by_both(spark, records, crowd):
 def test_cutting_blocks_into_tiles_changes_nothing(spark, medium_dir, operator, name):
     result = operator(read_search_rows(spark, medium_dir), read_vectors(spark, medium_dir), tile_rows=16)
     assert_same_rows(result, connect(medium_dir), statement(name))
+
+
+def pairs_compared(monkeypatch, module, name: str) -> list[int]:
+    """Counts, for each call of a function of two sides and their key, the pairs of rows that it brings together."""
+    counts, function = [], getattr(module, name)
+
+    def counting(left, right, key, *rest):
+        sizes = left.groupBy(*key).count().join(right.groupBy(*key).count().withColumnRenamed("count", "other"), key)
+        counts.append(sizes.selectExpr("nvl(sum(count * other), 0)").first()[0])
+        return function(left, right, key, *rest)
+
+    monkeypatch.setattr(module, name, counting)
+    return counts
+
+
+@pytest.mark.parametrize(
+    ("operator", "module", "step"),
+    [(vector_neighbours, blocks, "nearest_in_groups"), (vector_groups, entities, "compare_in_tiles")],
+)
+def test_a_hot_block_of_clustered_vectors_is_not_compared_in_full(spark, monkeypatch, operator, module, step):
+    draw, size = np.random.default_rng(0), 3_000
+    points = np.eye(32)[np.arange(size) % 12] + draw.normal(0, 0.03, (size, 32))
+    rows = search_rows(frame(spark, [line(f"R{n}", vendor_style=f"S{n}") for n in range(size)]))
+    records = [{"rec_id": f"R{n}", "embedding": point} for n, point in enumerate(points.tolist())]
+    in_full = rows_of(operator(rows, frame(spark, records, VECTOR_SCHEMA)))
+    compared = pairs_compared(monkeypatch, module, step)
+    assert rows_of(operator(rows, frame(spark, records, VECTOR_SCHEMA), tile_rows=100)) == in_full
+    assert sum(compared) < 0.2 * size**2
+
+
+def test_records_with_better_matches_skip_the_tiles_of_a_crowded_token(spark, monkeypatch):
+    shared = {"block": 0, "second": ["mug"], "third": ["home"]}
+    styles = [f"style{min(n, 400) // 4 + max(n - 400, 0)}" for n in range(440)]
+    records = [{"rec_id": "R", "embed_text": f"T{n}", "first": ["a", "b", s], **shared} for n, s in enumerate(styles)]
+    compared = pairs_compared(monkeypatch, set_similarity, "tile_matches")
+    matches = similarity_of(spark, records, WEIGHTS, 0.5).best_matches("embed_text", ["rec_id", "embed_text"], 3, 9)
+    assert neighbour_lists(matches, 3, DEFAULT_SPEC).count() == 3 * 440
+    assert 0 < sum(compared) <= 3 * 40 * 440
