@@ -22,6 +22,7 @@ WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 
 _STEM_BYTES = 5
+_STRIP_WORDS = 4096
 _REACH = max(WIDTHS)
 # All filters are stored at the greatest width. This marks the taps that each really has.
 _TAPS = np.arange(_REACH * DIMENSIONS) < DIMENSIONS * np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None]
@@ -64,8 +65,8 @@ def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def predict(net: ConvNet, rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The probability of label 1 for each text, given the embedding ``rows`` of its words."""
-    responses = net.filters @ _windows(net, _padded(rows)).T
-    return _output(net, np.maximum.reduceat(responses, bounds[:-1], axis=1).T)[1]
+    maxima, _ = _pooled(net, _padded(rows), bounds)
+    return _output(net, maxima)[1]
 
 
 def train(texts: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: int) -> ConvNet:
@@ -100,18 +101,17 @@ def gradients(
 ) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Of ``loss``: the embedding rows under each filter's best window, their gradients, and those of the rest."""
     rows = _padded(rows)
-    windows = _windows(net, rows)
-    responses = net.filters @ windows.T
-    best = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in zip(bounds, bounds[1:])])
-    hidden, scores = _output(net, responses[np.arange(len(responses)), best])
+    maxima, places = _pooled(net, rows, bounds)
+    hidden, scores = _output(net, maxima)
+    touched = rows[places[:, :, None] + np.arange(_REACH)]
+    windows = net.embeddings[touched].sum(axis=3).reshape(*places.shape, -1)
 
     by_logit = (1 - 2 * labels) * (1 - 2 * _LABEL_NOISE) * scores * (1 - scores) / _likelihoods(scores, labels)
     by_maximum = np.outer(by_logit, net.weights) * (hidden > 0)
-    by_filter = np.einsum("tf,tfw->fw", by_maximum, windows[best]) * _TAPS
+    by_filter = np.einsum("tf,tfw->fw", by_maximum, windows) * _TAPS
     by_word = (by_maximum[:, :, None] * net.filters).reshape(-1, DIMENSIONS)
-    touched = rows[best[:, :, None] + np.arange(_REACH)].ravel()
     by_dense = [by_filter, by_maximum.sum(axis=0), by_logit @ hidden, by_logit.sum(keepdims=True)]
-    return touched, np.repeat(by_word, 2, axis=0), by_dense
+    return touched.ravel(), np.repeat(by_word, 2, axis=0), by_dense
 
 
 def loss(scores: np.ndarray, labels: np.ndarray) -> float:
@@ -127,6 +127,20 @@ def _padded(rows: np.ndarray) -> np.ndarray:
     return np.pad(rows, ((0, _REACH - 1), (0, 0)))
 
 
+def _pooled(net: ConvNet, rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text and filter, the strongest response and its place. Strips keep the memory small for any length."""
+    shape = len(bounds) - 1, len(net.filters)
+    maxima, places, filters = np.full(shape, -np.inf), np.zeros(shape, np.int64), np.arange(len(net.filters))
+    for start in range(0, bounds[-1], _STRIP_WORDS):
+        responses = net.filters @ _windows(net, rows[start : start + _STRIP_WORDS + _REACH - 1]).T
+        cuts = np.clip(bounds - start, 0, responses.shape[1])
+        for text in np.flatnonzero(np.diff(cuts)):
+            best = cuts[text] + responses[:, cuts[text] : cuts[text + 1]].argmax(axis=1)
+            places[text] = np.where(responses[filters, best] > maxima[text], start + best, places[text])
+            maxima[text] = np.maximum(maxima[text], responses[filters, best])
+    return maxima, places
+
+
 def _windows(net: ConvNet, rows: np.ndarray) -> np.ndarray:
     vectors = net.embeddings.take(rows[:, 0], axis=0) + net.embeddings.take(rows[:, 1], axis=0)
     return np.ascontiguousarray(sliding_window_view(vectors.ravel(), _REACH * DIMENSIONS)[::DIMENSIONS])

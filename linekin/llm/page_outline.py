@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Container, Sequence
 from dataclasses import dataclass, field
@@ -32,6 +33,8 @@ _FURNITURE_WORDS = set(
     sponsored subscribe toolbar widget""".split()
 )
 _STORY_WORDS = {"article", "entry", "post", "story"}
+# Digits belong to a word, or a generated name such as "c3ad9" would seem to hold one.
+_NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
 
 _BOX_CHARS = 400
 _MAX_LINK_SHARE = 0.5
@@ -72,10 +75,12 @@ def main_text(outline: Outline, template: Container[int] = ()) -> str:
             opened[tree.first] += 1
             opened[tree.end] -= 1
     sizes = [0 if deleted else len(block) for block, deleted in zip(outline.blocks, accumulate(opened))]
-    span = _largest(outline.subtrees, ARTICLE, sizes)
+    titles = [tree.first for tree in outline.subtrees if tree.kind == TITLE and sizes[tree.first]]
+    span = _marked(outline.subtrees, ARTICLE, sizes, titles)
     if not span:
         sizes = [size * (links <= _MAX_LINK_SHARE * size) for size, links in zip(sizes, outline.link_chars)]
-        span = _around_title(outline.subtrees, _largest(outline.subtrees, MAIN, sizes) or range(len(sizes)), sizes)
+        region = _marked(outline.subtrees, MAIN, sizes, titles) or range(len(sizes))
+        span = _around(outline.subtrees, region, sizes, [n for n in sorted(titles) if n in region and sizes[n]])
     return "\n".join(outline.blocks[n] for n in span if sizes[n])
 
 
@@ -83,16 +88,21 @@ def digest_of(text: str) -> int:
     return int.from_bytes(hashlib.sha256(text.encode()).digest()[:8], signed=True)
 
 
-def _largest(subtrees: Sequence[Subtree], kind: int, sizes: list[int]) -> range:
-    before = [0, *accumulate(sizes)]
-    spans = [range(tree.first, tree.end) for tree in subtrees if tree.kind == kind]
-    return max([range(0), *spans], key=lambda span: before[span.stop] - before[span.start])
+def _marked(subtrees: Sequence[Subtree], kind: int, sizes: list[int], titles: list[int]) -> range:
+    """The largest subtree of a kind, if possible with a title. One with neither title nor much text is a teaser."""
+    before, titles, best = [0, *accumulate(sizes)], sorted(titles), range(0)
+    bar = False, _MIN_ARTICLE_SHARE * before[-1]
+    for tree in subtrees:
+        if tree.kind == kind:
+            has_title = bisect_left(titles, tree.first) < bisect_left(titles, tree.end)
+            if (merit := (has_title, before[tree.end] - before[tree.first])) > bar:
+                best, bar = range(tree.first, tree.end), merit
+    return best
 
 
-def _around_title(subtrees: Sequence[Subtree], region: range, sizes: list[int]) -> range:
-    """Where no article is marked: the smallest subtree with the title and a fair share of the region's other text."""
+def _around(subtrees: Sequence[Subtree], region: range, sizes: list[int], titles: list[int]) -> range:
+    """Where no article is marked: the smallest subtree with the titles and a fair share of the region's other text."""
     before = [0, *accumulate(sizes)]
-    titles = [tree.first for tree in subtrees if tree.kind == TITLE and tree.first in region and sizes[tree.first]]
     headings = sum(sizes[title] for title in titles)
     enough = headings + _MIN_ARTICLE_SHARE * (before[region.stop] - before[region.start] - headings)
     for tree in subtrees if titles else ():
@@ -201,7 +211,7 @@ def _markings(attrs: list[tuple[str, str | None]]) -> tuple[set[str], bool]:
     names, hidden = set(), False
     for name, value in attrs:
         if name in ("class", "id", "role"):
-            names.update(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", value or ""))
+            names.update(word.lower() for word in _NAME_WORD.findall(value or ""))
         elif name == "hidden" or (name == "style" and re.search(r"display\s*:\s*none", value or "")):
             hidden = True
     return names, hidden

@@ -22,7 +22,8 @@ ODD_LABELS = [(1, 1), (4, 0), (4, 0), (5, 0), (5, 1), (6, None), (-7, 1), (None,
 
 
 @pytest.mark.parametrize(
-    ("query", "name", "rare_label", "least_recall"), [(quality_scores, "quality", 0, 0.95), (toxicity_scores, "toxic", 1, 0.7)]
+    ("query", "name", "rare_label", "least_recall"),
+    [(quality_scores, "quality", 0, 0.95), (toxicity_scores, "toxic", 1, 0.7)],
 )
 def test_held_out_documents_are_judged_well(spark, medium_dir, query, name, rare_label, least_recall):
     labels = {row["doc_id"]: row[name] for row in pq.read_table(f"{medium_dir}/labels.parquet").to_pylist()}
@@ -56,7 +57,7 @@ def test_a_sample_is_bounded_and_skips_unusable_labels(spark):
     assert sorted(sample.select("doc_id", "label").collect()) == [(-7, 1), (1, 1), (4, 0)]
     docs, labels = documents(spark, ["text"] * 200), labels_of(spark, [(n, int(n < 15)) for n in range(200)])
     assert labelled_sample(docs, labels, 20).count() == 20
-    assert sorted(row.label for row in labelled_sample(docs, labels, 20, balanced=True).collect()) == [0] * 10 + [1] * 10
+    assert rows_of(labelled_sample(docs, labels, 20, balanced=True).groupBy("label").count()) == [(0, 10), (1, 10)]
 
 
 def test_quality_of_odd_rows_and_of_no_rows(spark):
@@ -94,7 +95,7 @@ def test_the_net_finds_an_insult_anywhere_and_is_not_misled_by_copies(spark):
     texts += [edited(draw, rant, 1) + " grolk" for _ in range(150)]
     labels = labels_of(spark, [(n, int("grolk" in text or "snarv" in text)) for n, text in enumerate(texts)])
     net = fit_toxicity(documents(spark, texts), labels)
-    unseen = [f"{LONG_TEXT} grolk", "“SNARV!”", f"{prose(draw, 9)} grolks", LONG_TEXT, "my teapot", prose(draw, 500), None]
+    unseen = [f"{LONG_TEXT} grolk", "“SNARV!”", "you grolks", LONG_TEXT, "my teapot", prose(draw, 500), None]
     scores = rows_of(score_toxicity(documents(spark, unseen).select("doc_id", "text"), net))
     assert [score >= 0.5 for _, score in scores] == [True] * 3 + [False] * 4
     assert scores == rows_of(score_toxicity(documents(spark, unseen).select("doc_id", "text").coalesce(1), net))
@@ -102,7 +103,7 @@ def test_the_net_finds_an_insult_anywhere_and_is_not_misled_by_copies(spark):
 
 def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     examples = {"en": (0.1, 0.9, 30), "de": (0.69, 0.95, 30), "fr": (0.05, 0.31, 30), "es": (0.7, 0.9, 3)}
-    rows = [(lang, score, label) for lang, (*scores, size) in examples.items() for label, score in [*enumerate(scores)] * size]
+    rows = [(lang, scores[label], label) for lang, (*scores, size) in examples.items() for label in [0, 1] * size]
     records = [{"doc_id": n, "lang": lang, "score": score} for n, (lang, score, _) in enumerate(rows)]
     scores = frame(spark, records, "doc_id bigint, lang string, score double")
     thresholds = calibrate_thresholds(scores, labels_of(spark, [(n, row[2]) for n, row in enumerate(rows)]))

@@ -30,7 +30,7 @@ def matched_items(docs, benchmark) -> dict[int, list]:
 
 
 def test_numbers_names_and_units_become_typed_placeholders(spark):
-    (template,) = with_template(documents(spark, ["If Mary Lee pays $1,200.50 for two kg, is 5% OK?"])).select("template").first()
+    template = with_template(documents(spark, ["If Mary Lee pays $1,200.50 for two kg, is 5% OK?"])).first().template
     assert " ".join(template) == "if <name> pays <unit> <number> for <number> <unit> is <number> <unit> ok"
 
 

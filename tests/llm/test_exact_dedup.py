@@ -22,7 +22,7 @@ def with_documents(arrow_table) -> duckdb.DuckDBPyConnection:
 def corpus(spark):
     draw = random.Random(1)
     texts = [prose(draw, 6) for _ in range(300)]
-    variants = ["Mug", "mUG", "mug ", "Émile", "émile", "ÉMILE", "K", "K", "İ", "i", "", None]
+    variants = ["Mug", "mUG", "mug ", "Émile", "émile", "ÉMILE", "K", "\u212a", "İ", "i", "", None]
     return documents(spark, draw.sample([*texts, *texts[:40], *variants, *["the hot text"] * 200], 552))
 
 

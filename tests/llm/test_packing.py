@@ -4,7 +4,6 @@ import math
 import os
 import zlib
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -72,9 +71,11 @@ def test_the_plan_does_not_grow_with_the_corpus():
 @pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_the_encoder_gives_the_ids_of_the_tokenizer(name, by_word, monkeypatch):
     monkeypatch.setattr(tokens, "_MAX_REMEMBERED_BYTES", 2_000)
-    encoder, tokenizer = tokens.Encoder(Path(tokenizer_path(name)).read_text()), Tokenizer.from_file(tokenizer_path(name))
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
+    encoder = tokens.Encoder(tokenizer.to_str())
     assert encoder.by_word == by_word
-    parts = st.sampled_from([*" \n\t\x0b\x0c\x1c\x00 ́eΣİ's9!工", "<|endoftext|>", "word"]) | st.characters(codec="utf-8")
+    awkward = [*" \n\t\x0b\x0c\x1c\x00\u00a0\u0301\u030cJeÉΣİ's9!.*工", "<|endoftext|>", "<|ENDOFTEXT|>", "Word"]
+    parts = st.sampled_from(awkward) | st.characters(codec="utf-8")
 
     @given(st.lists(st.lists(parts).map("".join), min_size=1))
     @settings(deadline=None)

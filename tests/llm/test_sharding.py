@@ -72,5 +72,5 @@ def test_odd_rows_and_no_rows(spark):
 def test_the_manifest_describes_every_document(spark, small_dir):
     manifest = stratified_shards(spark, small_dir).collect()
     assert_even_and_gapless(manifest, 8)
-    contents = {row["doc_id"]: row["text"].encode() for row in pq.read_table(f"{small_dir}/documents.parquet").to_pylist()}
-    assert {row[:4] for row in manifest} == {(n, len(data) + 1, zlib.crc32(data), "rows") for n, data in contents.items()}
+    texts = {row["doc_id"]: row["text"].encode() for row in pq.read_table(f"{small_dir}/documents.parquet").to_pylist()}
+    assert {row[:4] for row in manifest} == {(n, len(text) + 1, zlib.crc32(text), "rows") for n, text in texts.items()}

@@ -57,9 +57,11 @@ def test_copies_of_an_article_do_not_erase_each_other(spark):
         ("<div id=cookieNotice>c</div><p>kept<span class=ad>buy</span></p><div class='comment-list'><p>c", "kept"),
         ("<article><header><h1>T</h1></header><p><a href=x>link</a></p></article><p>outside", "T\nlink"),
         ("<article><p>kept</p><div id=comments><article><p>a far longer comment</article></div></article>", "kept"),
-        ("<form><div class='with-sidebar'><h1>T</h1><p>the story</div><div class=sidebar>s</div></form>", "T\nthe story"),
+        ("<form><div class='with-sidebar'><h1>T</h1><p>story</div><div class=sidebar>s</div></form>", "T\nstory"),
         ("<div><a href=/>Home</a> | <a href=/b>Blog</a></div><div><h1>T</h1><p>story</div><div>reader", "T\nstory"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></p><![x[ y ]]>", "a\nb\nc"),
+        ("<div><h1>T</h1><p class=c3ad9>the whole story</div><article>ad</article>", "T\nthe whole story"),
+        ("<article><h1>T</h1>story</article><article>what a reader has to say</article>", "T\nstory"),
         ("plain text", "plain text"),
     ],
 )

@@ -12,7 +12,7 @@ from linekin.llm import words
 from linekin.llm.corpus import one_row_per_id
 from tests.llm.made_up import ODD_IDS, odd_documents
 
-TEXTS = st.lists(st.text("ab é工\n.", max_size=40) | st.sampled_from(["a" * 17, "a" * 16 + "b"]), min_size=1, max_size=6)
+TEXTS = st.lists(st.text("ab é工\n.", max_size=40) | st.sampled_from(["a" * 17, "a" * 16 + "b"]), min_size=1)
 
 
 def by_text(values: np.ndarray, bounds: np.ndarray) -> list[list]:
@@ -64,7 +64,7 @@ def test_chunks_hold_every_text_whole():
 def test_broken_utf8_is_replaced_before_it_reaches_arrow(spark):
     # Deliberately corrupted: the byte FF occurs in no UTF-8 text.
     broken = spark.sql("SELECT CAST(X'61FF62' AS string) AS text")
-    assert words.map_texts(broken, lambda texts: [texts], "seen string").first() == ("a�b",)
+    assert words.map_texts(broken, lambda texts: [texts], "seen string").first() == ("a\ufffdb",)
 
 
 def test_a_repeated_id_is_one_document_and_a_missing_id_none(spark):
