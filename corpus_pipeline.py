@@ -16,6 +16,7 @@ from linekin.llm.line_dedup import remove_repeated_lines
 from linekin.llm.near_dedup import find_near_duplicates
 from linekin.llm.queries import packing_manifest, training_labels
 from linekin.llm.toxicity import flag_toxic
+from linekin.operators.joins import Measured
 from linekin.sources.scratch import stored
 
 
@@ -68,4 +69,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(stored(dropped.select("doc_id")), "doc_id", "left_anti")
+    return docs.join(Measured(dropped.select("doc_id")).side(), "doc_id", "left_anti")

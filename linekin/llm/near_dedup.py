@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from linekin.errors import require_positive, require_share
 from linekin.llm import order_minhash
 from linekin.llm.corpus import document_texts, join_by_id
-from linekin.llm.words import map_texts
+from linekin.llm.words import map_texts, stored_in_small_batches
 from linekin.operators.components import connected_components
 from linekin.sources.scratch import stored
 
@@ -50,12 +50,12 @@ def find_near_duplicates(
     require_positive(shingle_words=shingle_words, bands=bands, band_kmers=band_kmers, slice_texts=slice_texts)
     texts = document_texts(docs).withColumn("doc_id", F.col("doc_id").cast("bigint"))
     sketch = partial(order_minhash.sketch, k=shingle_words, bands=bands, band_kmers=band_kmers)
-    sketches = stored(map_texts(texts, sketch, "digest binary, size bigint, bands array<bigint>"))
+    sketches = stored_in_small_batches(map_texts(texts, sketch, "digest binary, size bigint, bands array<bigint>"))
     originals = stored(sketches.groupBy("digest").agg(F.min("doc_id").alias("original")))
 
     members = _group_members(sketches.join(originals, F.col("doc_id") == F.col("original"), "left_semi"), slice_texts)
-    candidates = join_by_id(texts, members, "left_semi")
-    kmers = stored(map_texts(candidates, partial(order_minhash.kmer_lists, k=shingle_words), "kmers array<int>"))
+    kmer_lists = partial(order_minhash.kmer_lists, k=shingle_words)
+    kmers = stored_in_small_batches(map_texts(join_by_id(texts, members, "left_semi"), kmer_lists, "kmers array<int>"))
     links = _verify(_slices(members.join(kmers, "doc_id")), threshold)
     components = _components(links)
 

@@ -20,9 +20,8 @@ from linekin.llm.corpus import document_texts
 from linekin.llm.packing_plan import Placement, plan_packing
 from linekin.llm.tokens import Encoder
 from linekin.operators.ranking import numbered
-from linekin.sources.scratch import literal_rows, stored
+from linekin.sources.scratch import literal_rows
 
-_TEXT_BYTES_AT_ONCE = 8_000_000
 _ID_TYPE = np.dtype("<u4")
 
 
@@ -49,7 +48,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for chunk in words.chunks(batches, _TEXT_BYTES_AT_ONCE):
+        for chunk in words.chunks(batches, 2 * words.BATCH_BYTES):
             encoder = encoder or Encoder(tokenizer.value)
             ids, bounds = encoder.encode(chunk["text"])
             yield _pieces(chunk["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
@@ -66,7 +65,7 @@ def place_pieces(pieces: DataFrame, capacity: int, groups: int = 128, small_shar
     """
     require_positive(capacity=capacity, groups=groups)
     require_share(small_share=small_share)
-    pieces = stored(pieces.drop("sequence_id", "offset"))
+    pieces = words.stored_in_small_batches(pieces.drop("sequence_id", "offset"))
     length = F.col("length")
     counts = dict(pieces.groupBy(F.when(length.between(1, capacity), length)).count().collect())
     if None in counts:

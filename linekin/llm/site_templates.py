@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linekin.errors import require_positive, require_share
 from linekin.llm.page_outline import BOX, FURNITURE, Outline, Subtree, digest_of, main_text, outline_of
-from linekin.llm.words import map_texts
+from linekin.llm.words import map_texts, stored_in_small_batches
 from linekin.sources.scratch import stored
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]+)"
@@ -48,7 +48,7 @@ def extract_main_text(
     require_share(min_share=min_share, min_box_share=min_box_share)
     host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
     raw = pages.select("page_id", "url", host, F.col("html").alias("text"))
-    outlines = stored(map_texts(raw, _outline_columns, _OUTLINE_COLUMNS))
+    outlines = stored_in_small_batches(map_texts(raw, _outline_columns, _OUTLINE_COLUMNS))
     templates = stored(_site_templates(outlines, min_pages, min_share, min_box_share))
     schema = raw.select("page_id", "url", "text").schema
     return outlines.drop("content").join(templates, "host", "left").mapInArrow(_article_texts, schema)

@@ -34,7 +34,7 @@ def flag_toxic(docs: DataFrame, labels: DataFrame, net: convnet.ConvNet | None =
     are ignored and an empty table gives no rows.
     """
     net = net or fit_toxicity(docs, labels)
-    scores = stored(score_toxicity(docs.select("doc_id", or_empty("lang"), "text"), net))
+    scores = words.stored_in_small_batches(score_toxicity(docs.select("doc_id", or_empty("lang"), "text"), net))
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return scores.join(stored(calibrate_thresholds(scores, labels)), "lang", "left").select(
         "doc_id", "score", threshold.alias("threshold"), (F.col("score") >= threshold).alias("rejected")

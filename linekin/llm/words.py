@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linekin.llm.corpus import or_empty
+from linekin.sources.scratch import session_defaults, stored
 
+BATCH_BYTES = 4_000_000
 # So much text keeps the arrays made from it within the processor's cache.
 CHUNK_BYTES = 400_000
 
@@ -58,6 +60,12 @@ def map_texts(
     return with_valid_text(rows).mapInArrow(convert, schema)
 
 
+def stored_in_small_batches(rows: DataFrame) -> DataFrame:
+    """``stored`` for a plan that hands texts to Python. The JVM and the worker each hold a batch several times over."""
+    with session_defaults(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}):
+        return stored(rows)
+
+
 def with_valid_text(rows: DataFrame) -> DataFrame:
     """Make ``text`` safe for Arrow's string functions: never null, and with broken UTF-8 replaced."""
     return rows.withColumn("text", F.make_valid_utf8(or_empty("text")))
@@ -65,7 +73,10 @@ def with_valid_text(rows: DataFrame) -> DataFrame:
 
 def chunks(batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in runs with about ``size`` bytes of ``text``. No text is ever divided."""
-    return (run for batch in batches for run in runs(batch, pc.binary_length(batch["text"]), size))
+    for batch in batches:
+        yield from runs(batch, pc.binary_length(batch["text"]), size)
+        # Workers outlive their tasks, and would go on holding the most that Arrow ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def runs(batch: pa.RecordBatch, sizes: pa.Array, size: int) -> Iterator[pa.RecordBatch]:
