@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linekin.errors import ConfigError, require_positive
-from linekin.llm.corpus import document_texts
+from linekin.llm.corpus import document_texts, join_by_id
 from linekin.operators.joins import shuffle_partitions
 from linekin.sources.scratch import scratch_folder, stored
 
@@ -50,7 +50,7 @@ def find_copies(
     keyed = stored(digests.withColumn("key", _key(F.col("text_sha256"), key_bits)))
     keys = stored(_groups(keyed, "key"))
 
-    sharing = keyed.join(keys.where("group_size > 1"), "key", "left_semi").join(texts, "doc_id")
+    sharing = join_by_id(texts, keyed.join(keys.where("group_size > 1"), "key", "left_semi"))
     sharing = stored(sharing.withColumn("bytes", fold_case(F.col("text")).cast("binary")).drop("text"))
     entries = _groups(sharing, "key", "bytes").unionByName(keys.where("group_size = 1"), allowMissingColumns=True)
     index = _write_index(entries, _local_depths(keys, bucket_keys), index_path or scratch_folder(docs.sparkSession))
