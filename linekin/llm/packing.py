@@ -57,7 +57,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
-def place_pieces(pieces: DataFrame, capacity: int, groups: int = 128, small_share: float = 0.25) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int, groups: int = 256, small_share: float = 1 / 3) -> DataFrame:
     """``pieces`` (``doc_id``, ``piece``, ``length``) with their ``sequence_id`` and gapless ``offset`` in it.
 
     Pieces of equal length take their places in the order of a hash, so neighbours in the corpus are not packed
