@@ -58,8 +58,8 @@ def with_carried_vectors(
     return carried.select(*rows.columns, F.coalesce(*keys).alias(VECTOR), source.alias(VECTOR_SOURCE))
 
 
-def with_offered_vectors(rows: DataFrame, vectors: DataFrame, spec: MatchSpec, source: str) -> DataFrame:
-    """Fill the pending vectors of ``rows`` and mark them with ``source``. A vector by id also replaces another."""
+def with_offered_vectors(rows: DataFrame, vectors: DataFrame, spec: MatchSpec) -> DataFrame:
+    """Fill the pending vectors of ``rows`` and mark them as 'embedded'. A vector by id also replaces another."""
     offers = with_vectors(rows.withColumnRenamed(VECTOR, "held"), vectors, spec)
     offered = F.col(VECTOR).cast("array<float>")
     is_wanted = ~offered.eqNullSafe(F.col("held")) if spec.id_col in vectors.columns else F.isnull("held")
@@ -67,7 +67,7 @@ def with_offered_vectors(rows: DataFrame, vectors: DataFrame, spec: MatchSpec, s
     return offers.withColumns(
         {
             VECTOR: F.when(is_taken, offered).otherwise(F.col("held")),
-            VECTOR_SOURCE: F.when(is_taken, source).otherwise(F.col(VECTOR_SOURCE)),
+            VECTOR_SOURCE: F.when(is_taken, EMBEDDED).otherwise(F.col(VECTOR_SOURCE)),
         }
     ).select(rows.columns)
 

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linekin.functions.text import token_hashes
 from linekin.operators.filters import CONDITIONS, passes
 from linekin.operators.joins import Measured, join_spread
 from linekin.operators.tiles import ranked_matches
@@ -29,6 +30,8 @@ SCORE_DECIMALS = 6
 TOKEN_BUCKETS = 4096
 
 _SEEDS_PER_PLACE = 4
+# Beyond those, tokens are seeds as long as their holders stay this few. A high floor saves far more than it costs.
+_SPARE_SEEDS = 300
 _TERM = [VARIANT, "token"]
 _TERM_COUNT = f"size({TOKENS}) - size(array_remove({TOKENS}, token))"
 
@@ -54,11 +57,13 @@ class Keywords:
 
 def postings(entries: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per entry and distinct ``token``, with the counts that go into its score and any ``keep`` columns."""
-    return entries.withColumn("token", F.explode(F.array_distinct(TOKENS))).selectExpr(
+    distinct = entries.withColumn("distinct_tokens", F.array_distinct(TOKENS))
+    return distinct.withColumn("token", F.explode("distinct_tokens")).selectExpr(
         "token",
         *[f"`{name}`" for name in keep if name in entries.columns],
         f"bigint({_TERM_COUNT}) AS term_count",
         f"bigint(size({TOKENS})) AS text_length",
+        f"size({TOKENS}) - size(distinct_tokens) AS repeats",
     )
 
 
@@ -84,32 +89,42 @@ def match_keywords(
         held = held.where(f"token_bucket IN ({', '.join(map(str, buckets))})")
     profiles = Measured(_query_profiles(asked, held.join(queries.side(asked), _TERM, "left_semi"), keywords))
     admitted = passes(spec.filter_fields) if queries.figures["has_filters"] else F.lit(True)
+    hashed = entries.withColumn(TOKENS, token_hashes(TOKENS))
 
     def matches(askers: DataFrame, is_joined: str, may_rank: str) -> DataFrame:
         probes = askers.selectExpr("*", "inline(terms)").drop("terms", "idf_of").where(is_joined)
         candidates = (
             held.join(profiles.side(probes), _TERM)
             .where(admitted)
-            .groupBy("query_id", VARIANT, spec.id_col)
+            .groupBy("query_no", spec.id_col)
             .agg(F.expr(f"{may_rank} AS may_rank"))
             .where("may_rank")
         )
-        found = entries.join(Measured(candidates.drop("may_rank")).side(), [VARIANT, spec.id_col])
-        scored = found.join(profiles.side(), ["query_id", VARIANT]).where(admitted)
+        found = hashed.join(Measured(candidates.drop("may_rank")).side(), spec.id_col)
+        scored = found.join(profiles.side(), ["query_no", VARIANT]).where(admitted)
         return scored.select("query_id", "depth", *hit_columns, F.explode(_score()).alias("score"))
 
     seeded = ranked_matches(matches(profiles.rows, "is_seed", "count(*) > 0"), [], queries.figures["max_depth"])
     floors = seeded.where(f"{RANK} = depth").selectExpr("query_id", f"score - 1e-{SCORE_DECIMALS} AS floor")
     floored = profiles.rows.join(profiles.side(floors), "query_id", "left").fillna({"floor": 0.0})
-    floored = floored.selectExpr("*", "nvl(array_max(filter(terms.reach, reach -> reach < floor)), 0) AS unjoined")
-    return matches(floored, "reach >= floor", f"sum(idf * {_saturation('term_count')}) >= min(floor - unjoined)")
+    floored = floored.selectExpr(
+        "*",
+        "filter(terms, term -> term.reach < floor).idf AS unjoined",
+        "aggregate(unjoined, 0D, (total, idf) -> total + idf) AS unjoined_sum",
+        "nvl(array_max(unjoined), 0) AS unjoined_most",
+    )
+    # At best an entry holds every token that is not joined, and all of its repeats are of the rarest of those.
+    once, twice = _saturation("1"), _saturation("2")
+    at_best = f"unjoined_sum * {once} + repeats * unjoined_most * ({twice} - {once})"
+    return matches(floored, "reach >= floor", f"sum(idf * {_saturation('term_count')}) + max({at_best} - floor) >= 0")
 
 
 def _query_profiles(asked: DataFrame, held: DataFrame, keywords: Keywords) -> DataFrame:
     """Each query with the ``idf_of`` its known tokens, and ``terms`` that say which of them to join.
 
     ``reach`` is the most that a token and all commoner ones can score together. ``is_seed`` marks the
-    rarest tokens, as many as should fill the query's list a few times over.
+    rarest tokens, as many as should fill the query's list a few times over. ``query_no`` stands in for an
+    id that may be a whole text.
     """
     statistics = (
         held.withColumn("mean_length", keywords.total(1))
@@ -119,18 +134,20 @@ def _query_profiles(asked: DataFrame, held: DataFrame, keywords: Keywords) -> Da
     )
     rarest_first = Window.partitionBy("query_id").orderBy("holders", "token")
     commoner = rarest_first.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    met, needed = F.sum("holders").over(rarest_first), _SEEDS_PER_PLACE * F.col("depth")
     term = F.struct(
         "token",
         "idf",
         F.sum(F.col("idf") * F.col("peak")).over(commoner).alias("reach"),
-        (F.sum("holders").over(rarest_first) - F.col("holders") < _SEEDS_PER_PLACE * F.col("depth")).alias("is_seed"),
+        ((met - F.col("holders") < needed) | (met <= needed + _SPARE_SEEDS)).alias("is_seed"),
     )
     return (
         asked.join(statistics, _TERM)
         .withColumn("term", term)
         .groupBy("query_id", VARIANT, "depth", CONDITIONS, "mean_length")
         .agg(F.collect_list("term").alias("terms"))
-        .withColumn("idf_of", F.map_from_arrays("terms.token", "terms.idf"))
+        .withColumn("idf_of", F.map_from_arrays(token_hashes("terms.token"), "terms.idf"))
+        .withColumn("query_no", F.monotonically_increasing_id())
     )
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from linekin.errors import ConfigError, DataCheckError
 from linekin.operators.changes import FEED_NOTES, difference, feed_vectors
 from linekin.operators.entries import (
-    EMBEDDED,
     KEPT,
     PENDING,
     VECTOR_SOURCE,
@@ -20,6 +19,7 @@ from linekin.operators.entries import (
     with_carried_vectors,
     with_offered_vectors,
     with_tokens,
+    with_vectors,
 )
 from linekin.operators.keyword_search import Keywords, clustered_by_token, postings
 from linekin.plans.build import key_check
@@ -195,18 +195,26 @@ class SearchIndex:
     def _as_entries(self, rows: DataFrame, source: _VectorSource, stored: DataFrame | None = None) -> DataFrame:
         """The entries of a first build count as 'kept', since that is what a sync that leaves them alone does."""
         spec = replace(self.spec, vector_size=source.size)
-        if source.name and stored is not None:
-            rows = with_carried_vectors(materialize(rows), stored, spec, self._identity, not self._is_by_id(source))
-        else:
+        if source.name is None:
             rows = rows.withColumns({VECTOR: F.lit(None).cast("array<float>"), VECTOR_SOURCE: F.lit(PENDING)})
-        if source.name:
-            offered = self._embedded(rows, source.name) if source.table is None else source.table
-            rows = with_offered_vectors(rows, offered, spec, KEPT if stored is None else EMBEDDED)
+        elif stored is None:
+            rows = with_vectors(rows, self._offered(rows, source), spec).withColumns(
+                {
+                    VECTOR: F.col(VECTOR).cast("array<float>"),
+                    VECTOR_SOURCE: F.when(F.isnull(VECTOR), PENDING).otherwise(KEPT),
+                }
+            )
+        else:
+            rows = with_carried_vectors(materialize(rows), stored, spec, self._identity, not self._is_by_id(source))
+            live = rows.where(f"NOT {DELETED}") if DELETED in rows.columns else rows
+            rows = with_offered_vectors(rows, self._offered(live.where(F.isnull(VECTOR)), source), spec)
         return with_tokens(rows, spec)
 
-    def _embedded(self, rows: DataFrame, model: str) -> DataFrame:
-        live = rows.where(f"NOT {DELETED}") if DELETED in rows.columns else rows
-        return embed_pending(self.warehouse, live.where(F.isnull(VECTOR)), stored_model(self.warehouse, model))
+    def _offered(self, rows: DataFrame, source: _VectorSource) -> DataFrame:
+        """The source's vectors. The warehouse's own model first embeds those texts of ``rows`` that it has not yet."""
+        if source.table is not None:
+            return source.table
+        return embed_pending(self.warehouse, rows, stored_model(self.warehouse, source.name))
 
     def _upsert(self, patch: DataFrame, source: _VectorSource, **facts) -> Facts:
         patch, tally = with_feed_notes(patch, self.table, self.spec), Observation()

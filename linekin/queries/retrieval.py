@@ -38,7 +38,7 @@ def build_keyword_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the postings of the products: which tokens each holds, and how often."""
     warehouse, catalogue = Warehouse.scratch(spark), materialize(_tokenised_products(spark, data_dir))
     entry_count, mean_length = catalogue.agg(F.count("*"), F.avg(F.size(TOKENS))).first()
-    table, held = warehouse.table("product_postings"), with_frequencies(postings(catalogue, [TEXT]))
+    table, held = warehouse.table("product_postings"), with_frequencies(postings(catalogue, [TEXT]).drop("repeats"))
     table.overwrite(held, entry_count=entry_count, mean_length=mean_length)
     return table.read()
 
