@@ -35,7 +35,7 @@ from linekin.sources.table import Facts
 from linekin.sources.warehouse import DEFAULT_BASE_NAME, Warehouse
 from linekin.spec import DEDUPE, DEFAULT_SPEC, FULL, RANK, TEXT, VARIANT, VARIANTS, load_spec
 from linekin.streaming import monitors, tables
-from linekin.streaming.runner import read_arrivals, read_arriving_paths
+from linekin.streaming.runner import read_arrivals
 
 Output = DataFrame | Facts | list[Facts]
 
@@ -143,7 +143,7 @@ def _stream(warehouse: Warehouse, args: Namespace) -> Output:
     """Process the files that have arrived in a folder since the last run."""
     spark = warehouse.spark
     if args.target == "bronze":
-        table = tables.stream_files_to_bronze(warehouse, read_arriving_paths(spark, args.source_path))
+        table = tables.stream_folder_to_bronze(warehouse, args.source_path)
     elif args.target == "index":
         feed = read_arrivals(spark, args.source_path, schemas.CHANGE_SCHEMA)
         table = tables.stream_changes_to_index(warehouse, feed, _vectors(warehouse, args))

@@ -13,13 +13,13 @@ from linekin.operators.joins import join_small
 from linekin.operators.products import collapse, combine
 from linekin.operators.search_rows import is_indexable, search_rows, shifted_lines
 from linekin.plans.index import SearchIndex, Vectors
-from linekin.sources.csv_parts import Delivery
+from linekin.sources.csv_parts import Delivery, zero_byte_files
 from linekin.sources.schemas import FILE_SCHEMA
 from linekin.sources.scratch import literal_rows, materialize
 from linekin.sources.table import DELETED, Table
 from linekin.sources.warehouse import Warehouse
 from linekin.spec import FULL, TEXT
-from linekin.streaming.runner import Batch, run_available
+from linekin.streaming.runner import Batch, read_arriving_paths, run_available
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +43,17 @@ def stream_files_to_bronze(warehouse: Warehouse, files: DataFrame) -> Table:
     return warehouse.bronze
 
 
+def stream_folder_to_bronze(warehouse: Warehouse, folder: str) -> Table:
+    """``stream_files_to_bronze`` for a folder. No stream shows files of zero bytes, so those are listed afterwards."""
+    bronze = stream_files_to_bronze(warehouse, read_arriving_paths(warehouse.spark, folder))
+    rejected_files, empty = warehouse.table("rejected_files"), zero_byte_files(warehouse.spark, folder)
+    unreported = empty.join(rejected_files.read(), "file_id", "left_anti") if rejected_files.exists() else empty
+    if count := unreported.count():
+        rejected_files.append(unreported)
+        log.warning("%d files have no bytes; they are listed in %s", count, rejected_files.path)
+    return bronze
+
+
 def stream_lines_to_search_table(warehouse: Warehouse, lines: DataFrame) -> Table:
     """Append arriving lines to the search table or the quarantine. The table's facts keep the running counts."""
     spec = warehouse.spec

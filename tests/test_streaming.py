@@ -17,7 +17,7 @@ from linekin.sources.csv_parts import Delivery
 from linekin.sources.schemas import CHANGE_SCHEMA, FILE_SCHEMA, LINE_SCHEMA, RESPONSE_SCHEMA
 from linekin.sources.table import Table
 from linekin.streaming import monitors, tables
-from linekin.streaming.runner import read_arrivals, read_arriving_paths
+from linekin.streaming.runner import read_arrivals
 from tests.comparison import rows_of
 from tests.made_up import START, arrow_table, awkward_files, change, frame
 
@@ -73,7 +73,7 @@ def test_csv_files_are_loaded_once(spark, warehouse, tmp_path, crash_after_one_w
     inbox.mkdir()
 
     def start() -> None:
-        tables.stream_files_to_bronze(warehouse, read_arriving_paths(spark, str(inbox)))
+        tables.stream_folder_to_bronze(warehouse, str(inbox))
 
     for delivery in (files[::2], files[1::2]):
         for file in delivery:
@@ -82,6 +82,7 @@ def test_csv_files_are_loaded_once(spark, warehouse, tmp_path, crash_after_one_w
         start()
     (inbox / "nothing.csv").touch()
     start()
+    start()
     expected = Delivery.of_texts(frame(spark, files, FILE_SCHEMA)).records
     assert rows_of(warehouse.bronze.read().drop("file_id")) == rows_of(expected.drop("file_id"))
     statuses = [status for (status,) in rows_of(warehouse.table("rejected_files").read().select("status"))]
