@@ -4,5 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Code of this package travels with the tasks that use it, so executors need no copy of the library.
+# Code of this package travels with the tasks that use it, so executors need no copy of the library. A module
+# that task code names as a whole travels whole, and so must import nothing from outside this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from linekin.errors import require_positive, require_share
 from linekin.llm import order_minhash
 from linekin.llm.corpus import document_texts, join_by_id
-from linekin.llm.words import map_texts, stored_in_small_batches
+from linekin.llm.text_tasks import map_texts, stored_in_small_batches
 from linekin.operators.components import connected_components
 from linekin.sources.scratch import stored
 

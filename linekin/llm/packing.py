@@ -18,6 +18,7 @@ from linekin.errors import DataCheckError, require_positive, require_share
 from linekin.llm import words
 from linekin.llm.corpus import document_texts
 from linekin.llm.packing_plan import Placement, plan_packing
+from linekin.llm.text_tasks import BATCH_BYTES, stored_in_small_batches, with_valid_text
 from linekin.llm.tokens import Encoder
 from linekin.operators.ranking import numbered
 from linekin.sources.scratch import literal_rows
@@ -48,12 +49,12 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for chunk in words.chunks(batches, 2 * words.BATCH_BYTES):
+        for chunk in words.chunks(batches, 2 * BATCH_BYTES):
             encoder = encoder or Encoder(tokenizer.value)
             ids, bounds = encoder.encode(chunk["text"])
             yield _pieces(chunk["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
 
-    texts = words.with_valid_text(document_texts(docs)).withColumn("doc_id", F.col("doc_id").cast("bigint"))
+    texts = with_valid_text(document_texts(docs)).withColumn("doc_id", F.col("doc_id").cast("bigint"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
@@ -65,7 +66,7 @@ def place_pieces(pieces: DataFrame, capacity: int, groups: int = 256, small_shar
     """
     require_positive(capacity=capacity, groups=groups)
     require_share(small_share=small_share)
-    pieces = words.stored_in_small_batches(pieces.drop("sequence_id", "offset"))
+    pieces = stored_in_small_batches(pieces.drop("sequence_id", "offset"))
     length = F.col("length")
     counts = dict(pieces.groupBy(F.when(length.between(1, capacity), length)).count().collect())
     if None in counts:

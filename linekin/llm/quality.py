@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from linekin.errors import require_positive
 from linekin.llm import words
 from linekin.llm.labelled import labelled_sample
+from linekin.llm.text_tasks import map_texts, with_valid_text
 
 # Classes of bytes that make up a word's shape; all others, which are symbols, form class 0.
 _BYTE_CLASSES = (range(97, 123), range(65, 91), range(48, 58), range(128, 256), b".,;:?'\"()-")
@@ -52,7 +53,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 6000, di
     """
     require_positive(max_examples=max_examples, dimensions=dimensions)
     idf = _inverse_frequencies(docs)
-    sample = words.map_texts(labelled_sample(docs, labels, max_examples), _count_lists, "counts array<int>").toArrow()
+    sample = map_texts(labelled_sample(docs, labels, max_examples), _count_lists, "counts array<int>").toArrow()
     batches = sample.to_batches(_ROWS_PER_BLOCK)
     blocks = [words.from_lists(batch["counts"])[0].reshape(-1, _TERMS) for batch in batches] or [np.zeros((0, _TERMS))]
 
@@ -77,7 +78,7 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 7) ->
         fitted = QualityModel(*shared.value)
         return [vote(latent_vectors(texts, fitted), fitted, neighbours)]
 
-    return words.map_texts(docs.select("doc_id", "text"), score, "score double")
+    return map_texts(docs.select("doc_id", "text"), score, "score double")
 
 
 def latent_vectors(texts: pa.Array, model: QualityModel) -> np.ndarray:
@@ -135,7 +136,7 @@ def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
             holders += np.append(np.count_nonzero(_term_counts(chunk["text"]), axis=0), len(chunk))
         yield pa.record_batch({"term": np.arange(_TERMS + 1), "holders": holders})
 
-    tallies = words.with_valid_text(docs.select("text")).mapInArrow(tally, "term bigint, holders bigint")
+    tallies = with_valid_text(docs.select("text")).mapInArrow(tally, "term bigint, holders bigint")
     totals = dict(tallies.groupBy("term").agg(F.sum("holders")).collect())
     holders = np.array([totals.get(term, 0) for term in range(_TERMS + 1)])
     return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linekin.errors import require_positive, require_share
 from linekin.llm.page_outline import BOX, FURNITURE, Outline, Subtree, digest_of, main_text, outline_of
-from linekin.llm.words import map_texts, stored_in_small_batches
+from linekin.llm.text_tasks import map_texts, stored_in_small_batches
 from linekin.sources.scratch import stored
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]+)"

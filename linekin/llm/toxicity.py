@@ -17,6 +17,7 @@ from linekin.errors import require_positive
 from linekin.llm import convnet, words
 from linekin.llm.corpus import or_empty
 from linekin.llm.labelled import draw, labelled_sample, usable_labels
+from linekin.llm.text_tasks import map_texts, stored_in_small_batches
 from linekin.sources.scratch import stored
 
 DEFAULT_THRESHOLD = 0.5
@@ -34,7 +35,7 @@ def flag_toxic(docs: DataFrame, labels: DataFrame, net: convnet.ConvNet | None =
     are ignored and an empty table gives no rows.
     """
     net = net or fit_toxicity(docs, labels)
-    scores = words.stored_in_small_batches(score_toxicity(docs.select("doc_id", or_empty("lang"), "text"), net))
+    scores = stored_in_small_batches(score_toxicity(docs.select("doc_id", or_empty("lang"), "text"), net))
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return scores.join(stored(calibrate_thresholds(scores, labels)), "lang", "left").select(
         "doc_id", "score", threshold.alias("threshold"), (F.col("score") >= threshold).alias("rejected")
@@ -56,7 +57,7 @@ def fit_toxicity(
     require_positive(max_examples=max_examples, max_words=max_words, steps=steps)
     sample = labelled_sample(docs, labels, max_examples, balanced=True)
     size = F.size("buckets") / 2
-    encoded = stored(words.map_texts(sample, _bucket_lists, "buckets array<int>")).where(size <= max_words)
+    encoded = stored(map_texts(sample, _bucket_lists, "buckets array<int>")).where(size <= max_words)
     totals = encoded.select("doc_id", F.sum(size).over(Window.orderBy(draw())).alias("words"))
     examples = encoded.join(F.broadcast(totals.where(F.col("words") <= max_words)), "doc_id").toArrow()
 
@@ -76,7 +77,7 @@ def score_toxicity(rows: DataFrame, net: convnet.ConvNet) -> DataFrame:
         buckets, bounds = convnet.encode(texts)
         return [convnet.predict(convnet.ConvNet(*parameters), row_numbers[buckets], bounds).round(9)]
 
-    return words.map_texts(rows.drop("score"), score, "score double")
+    return map_texts(rows.drop("score"), score, "score double")
 
 
 def calibrate_thresholds(scores: DataFrame, labels: DataFrame, min_examples: int = 20) -> DataFrame:

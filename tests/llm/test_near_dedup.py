@@ -89,7 +89,7 @@ def test_band_keys_agree_as_often_as_the_similarity_predicts_and_less_after_reor
 
 
 @given(st.lists(st.integers(0, 5), max_size=300), st.lists(st.integers(0, 5), min_size=1, max_size=300), st.data())
-@settings(deadline=None, max_examples=60)
+@settings(max_examples=60)
 def test_the_band_never_loses_an_alignment(a, b, data):
     a, b = a * data.draw(st.integers(1, 400 // max(len(a), 1))), b * data.draw(st.integers(1, 400 // len(b)))
     matches, arrays = common_subsequence(a, b), (np.array(a, np.int32), np.array(b, np.int32))

@@ -1,12 +1,17 @@
 from __future__ import annotations
 
+import pickle
 import random
+import subprocess
+import sys
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 import corpus_pipeline
 from linekin.llm.corpus import CORPUS_SCHEMAS, read_corpus
+from linekin.llm.queries import page_texts, quality_scores
 from linekin.sources.scratch import stored
 from tests.llm.made_up import documents, edited, odd_documents, prose
 from tests.made_up import arrow_table
@@ -58,3 +63,18 @@ def test_odd_rows_and_no_rows(spark, corpus_dir):
 def test_later_stages_take_odd_rows_on_their_own(spark, corpus_dir, number, dropped):
     kept = corpus_pipeline.STAGES[number][1](spark, odd_documents(spark), corpus_dir)
     assert sorted(row.doc_id for row in kept.collect()) == sorted({-7, 1, 2, 3, 4, 5, 6, 2**62} - dropped)
+
+
+def test_tasks_need_no_copy_of_the_library(spark, small_dir, tmp_path, monkeypatch):
+    shipped, dumps = [], CloudPickleSerializer.dumps
+
+    def recording(serializer, task) -> bytes:
+        shipped.append(dumps(serializer, task))
+        return shipped[-1]
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", recording)
+    for query in (corpus_pipeline.run, quality_scores, page_texts):
+        query(spark, small_dir)
+    load = "import pickle, sys; sys.modules['linekin'] = None; list(map(pickle.loads, pickle.load(sys.stdin.buffer)))"
+    assert len(shipped) > 10
+    subprocess.run([sys.executable, "-c", load], input=pickle.dumps(shipped), cwd=tmp_path, check=True)

@@ -5,11 +5,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from linekin.llm import words
 from linekin.llm.corpus import one_row_per_id
+from linekin.llm.text_tasks import map_texts
 from tests.llm.made_up import ODD_IDS, odd_documents
 
 TEXTS = st.lists(st.text("ab é工\n.", max_size=40) | st.sampled_from(["a" * 17, "a" * 16 + "b"]), min_size=1)
@@ -26,7 +27,6 @@ def assert_one_to_one(things: list[list], hashes: list[list]) -> None:
 
 
 @given(TEXTS)
-@settings(deadline=None)
 def test_words_and_shingles_hash_alike_exactly_when_they_are_equal(texts):
     found, split = words.split_words(pa.array(["sliced off", *texts])[1:]), [text.split() for text in texts]
     assert_one_to_one(split, by_text(found.hashes(), found.bounds))
@@ -35,7 +35,6 @@ def test_words_and_shingles_hash_alike_exactly_when_they_are_equal(texts):
 
 
 @given(TEXTS)
-@settings(deadline=None)
 def test_repeats_are_counted_within_each_text(texts):
     found = words.split_words(pa.array(texts))
     hashes, bounds = words.shingles(found.hashes(), found.bounds, 1)
@@ -64,7 +63,7 @@ def test_chunks_hold_every_text_whole():
 def test_broken_utf8_is_replaced_before_it_reaches_arrow(spark):
     # Deliberately corrupted: the byte FF occurs in no UTF-8 text.
     broken = spark.sql("SELECT CAST(X'61FF62' AS string) AS text")
-    assert words.map_texts(broken, lambda texts: [texts], "seen string").first() == ("a\ufffdb",)
+    assert map_texts(broken, lambda texts: [texts], "seen string").first() == ("a\ufffdb",)
 
 
 def test_a_repeated_id_is_one_document_and_a_missing_id_none(spark):
