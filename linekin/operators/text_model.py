@@ -65,7 +65,11 @@ class TextModel:
             vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
             return as_lists(vectors.astype(np.float32))
 
-        return rows.withColumn(VECTOR, fold(token_hashes(_value_tokens(text_col, self.field_names))))
+        words = _value_tokens(text_col, self.field_names)
+        if text_col != TEXT:
+            # A query that holds nothing but a field's name is still asking for those words.
+            words = F.when(F.size(words) > 0, words).otherwise(tokens(text_col))
+        return rows.withColumn(VECTOR, fold(token_hashes(words)))
 
 
 def _value_tokens(text_col: str, field_names: tuple[str, ...]) -> Column:

@@ -44,8 +44,8 @@ def answer_requests(
 
 def answer_by_text(warehouse: Warehouse, requests: DataFrame, require_ready: bool = True) -> DataFrame:
     """Answer requests from their text alone, with every text and filter field of each hit."""
-    if not warehouse.vectors.exists():
-        raise ConfigError("no model is stored here to embed the texts with; run embed first")
+    if not _shared_fact(_requested_indexes(warehouse, requests), "model"):
+        raise ConfigError("the model behind the requested indexes is not stored here, so it cannot embed the texts")
     return answer_requests(warehouse, embed_requests(warehouse, requests), require_ready, warehouse.spec.cleaned_fields)
 
 

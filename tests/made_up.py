@@ -187,9 +187,10 @@ def _awkward_request(draw: random.Random, number: int, vectors: list, labels: li
         (None, ["WEB"]),
     ]
     filters = [{"field_name": name, "allowed": allowed} for name, allowed in conditions] + [None]
+    unknown = "unheard" if number % 2 else "class_name: "
     return {
         "request_id": number,
-        "query_text": draw.choice(["glazed MUG mug", "kt00417", "vendor_name: crème 工房", "prt", "unheard", "", None]),
+        "query_text": draw.choice(["glazed MUG mug", "kt00417", "vendor_name: crème 工房", "prt", unknown, "", None]),
         "embedding": draw.choice(vectors),
         "top_k": draw.choice([None, 0, -1, 1, 3, 3, 25, 2**31 - 1]),
         "query_type": draw.choice(["ANN", "HYBRID", "ann", None]),
