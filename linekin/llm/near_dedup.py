@@ -56,7 +56,7 @@ def find_near_duplicates(
     members = _group_members(sketches.join(originals, F.col("doc_id") == F.col("original"), "left_semi"), slice_texts)
     kmer_lists = partial(order_minhash.kmer_lists, k=shingle_words)
     kmers = stored_in_small_batches(map_texts(join_by_id(texts, members, "left_semi"), kmer_lists, "kmers array<int>"))
-    links = _verify(_slices(members.join(kmers, "doc_id")), threshold)
+    links = _verify(_slices(members, kmers), threshold)
     components = _components(links)
 
     split = members.where("slices > 1")
@@ -102,10 +102,10 @@ def _every_part(parts: str) -> Column:
     return F.sequence(F.lit(0), F.col(parts) - 1)
 
 
-def _slices(members: DataFrame) -> DataFrame:
+def _slices(members: DataFrame, kmers: DataFrame) -> DataFrame:
     """Every member in one slice, and the hub in all of them so that they can link up through it."""
-    slices = F.when(F.col("doc_id") == F.col("hub"), _every_part("slices")).otherwise(F.array(_own_part("slices")))
-    return members.withColumn("slice", F.explode(slices)).selectExpr(
+    places = members.select("hub", _own_part("slices").alias("slice"), F.explode(F.array("doc_id", "hub")).alias("id"))
+    return places.distinct().join(kmers, F.col("id") == F.col("doc_id")).selectExpr(
         "xxhash64(hub, slice) AS tile", "doc_id", "doc_id AS component", "kmers", "true AS asks", "true AS answers"
     )
 

@@ -17,6 +17,13 @@ from tests.llm.made_up import documents, edited, odd_documents, prose
 from tests.made_up import arrow_table
 
 TOXIC, COPY, QUOTING, NEAR_COPY, LEAK = range(1_000, 1_005)
+# Unpickles tasks as a worker would on which the library cannot be imported.
+LOAD_TASKS = """
+import pickle, sys, pyspark.core.broadcast
+pyspark.core.broadcast._from_id, sys.modules["linekin"] = int, None
+for task in pickle.load(sys.stdin.buffer):
+    pickle.loads(task)
+"""
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +82,5 @@ def test_tasks_need_no_copy_of_the_library(spark, small_dir, tmp_path, monkeypat
     monkeypatch.setattr(CloudPickleSerializer, "dumps", recording)
     for query in (corpus_pipeline.run, quality_scores, page_texts):
         query(spark, small_dir)
-    load = "import pickle, sys; sys.modules['linekin'] = None; list(map(pickle.loads, pickle.load(sys.stdin.buffer)))"
     assert len(shipped) > 10
-    subprocess.run([sys.executable, "-c", load], input=pickle.dumps(shipped), cwd=tmp_path, check=True)
+    subprocess.run([sys.executable, "-c", LOAD_TASKS], input=pickle.dumps(shipped), cwd=tmp_path, check=True)
