@@ -4,7 +4,7 @@
 2. Originals with a common band key form a bucket, whose most central member is its *hub*. All buckets of a hub are
    one *group*. It is verified in one task, which gets each text once and returns a spanning forest instead of pairs.
 3. A group too large for that is cut into slices. What they link up usually is one component and a few *strays*.
-4. Strays that share too few k-mers with other components are ruled out exactly. The others meet every slice.
+4. Members that share too few k-mers with other components are ruled out exactly. Remaining strays meet the rest.
 
 So no pair of a bucket is left undecided, however large the bucket is, and none is ever a row of its own.
 """
@@ -56,15 +56,7 @@ def find_near_duplicates(
     members = _group_members(sketches.join(originals, F.col("doc_id") == F.col("original"), "left_semi"), slice_texts)
     kmer_lists = partial(order_minhash.kmer_lists, k=shingle_words)
     kmers = stored_in_small_batches(map_texts(join_by_id(texts, members, "left_semi"), kmer_lists, "kmers array<int>"))
-    links = _verify(_slices(members, kmers), threshold)
-    components = _components(links)
-
-    split = members.where("slices > 1")
-    if not split.isEmpty():
-        split = stored(_with_component(split, components).join(kmers, "doc_id"))
-        strays = stored(_open_strays(split, threshold))
-        if not strays.isEmpty() and not (more := _verify(_tiles(strays, split), threshold)).isEmpty():
-            components = _components(links.union(more))
+    components = _linked_components(members, kmers, threshold)
 
     least = stored(components.groupBy("component").agg(F.min("doc_id").alias("class_id")))
     classes = components.join(least, "component").selectExpr("doc_id AS original", "class_id")
@@ -87,11 +79,24 @@ def _group_members(originals: DataFrame, slice_texts: int) -> DataFrame:
     hubs = stored(met.groupBy("band").agg(F.max_by("doc_id", F.struct("company", "doc_id")).alias("hub")))
     members = met.join(hubs, "band").select("hub", "doc_id", "size").distinct()
     members = stored(members.withColumn("weight", F.greatest(F.col("size") / SLICE_KMERS, F.lit(1 / slice_texts))))
-    return members.join(_parts_needed(members, "slices"), "hub")
+    return members.join(stored(_parts_needed(members, "slices")), "hub")
+
+
+def _linked_components(members: DataFrame, kmers: DataFrame, threshold: float) -> DataFrame:
+    """The ``component`` of each ``doc_id`` that has a link, first within slices and then, where needed, across them."""
+    links = _verify(_slices(members, kmers), threshold)
+    components, split = _components(links), members.where("slices > 1")
+    if split.isEmpty():
+        return components
+    hopeful = stored(_hopeful(stored(_with_component(split, components).join(kmers, "doc_id")), threshold))
+    if hopeful.where("is_stray").isEmpty():
+        return components
+    more = _verify(_tiles(hopeful), threshold)
+    return components if more.isEmpty() else _components(links.union(more))
 
 
 def _parts_needed(members: DataFrame, name: str) -> DataFrame:
-    return stored(members.groupBy("hub").agg(F.ceil(F.round(F.sum("weight"), 6)).alias(name)))
+    return members.groupBy("hub").agg(F.ceil(F.round(F.sum("weight"), 6)).alias(name))
 
 
 def _own_part(parts: str) -> Column:
@@ -110,8 +115,8 @@ def _slices(members: DataFrame, kmers: DataFrame) -> DataFrame:
     )
 
 
-def _open_strays(split: DataFrame, threshold: float) -> DataFrame:
-    """The members outside their group's largest component that could still be linked to another component.
+def _hopeful(split: DataFrame, threshold: float) -> DataFrame:
+    """The members that could still be linked to another component. One ``is_stray`` unless it is in the largest.
 
     A k-mer that is confined to one component cannot be matched in another. Counting those rules out the texts that
     met by a passage which they all quote, without comparing any two of them.
@@ -134,18 +139,18 @@ def _open_strays(split: DataFrame, threshold: float) -> DataFrame:
     needed = threshold / (1 + threshold) * (F.col("size") + F.greatest("shortest", threshold * F.col("size")))
     return (
         split.join(groups, "hub")
-        .where("component != main")
         .join(unmatched, ["hub", "doc_id"], "left")
         .where(F.expr("size - nvl(count, 0)") >= needed - 1e-6)
-        .select(split.columns)
+        .selectExpr("hub", "doc_id", "weight", "component", "kmers", "component != main AS is_stray")
     )
 
 
-def _tiles(strays: DataFrame, split: DataFrame) -> DataFrame:
-    """Every block of a group's strays beside every slice of its members."""
-    blocks = _parts_needed(strays, "blocks")
-    asking = strays.join(blocks, "hub").withColumns({"block": _own_part("blocks"), "asks": F.lit(True)})
-    answering = split.join(blocks, "hub").withColumns({"slice": _own_part("slices"), "asks": F.lit(False)})
+def _tiles(hopeful: DataFrame) -> DataFrame:
+    """Of a group's hopeful members, every block of the strays beside every slice of all."""
+    blocks, slices = _parts_needed(hopeful.where("is_stray"), "blocks"), _parts_needed(hopeful, "slices")
+    sized = hopeful.join(stored(blocks.join(slices, "hub")), "hub")
+    asking = sized.where("is_stray").withColumns({"block": _own_part("blocks"), "asks": F.lit(True)})
+    answering = sized.withColumns({"slice": _own_part("slices"), "asks": F.lit(False)})
     return (
         asking.withColumn("slice", F.explode(_every_part("slices")))
         .unionByName(answering.withColumn("block", F.explode(_every_part("blocks"))))
