@@ -165,9 +165,12 @@ class _VersionLog:
     def read(self, number: int) -> Version:
         stream = self._files.open(self._file(number))
         try:
-            return Version(**json.loads(stream.readAllBytes()))
+            fields = json.loads(stream.readAllBytes())
         finally:
             stream.close()
+        if fields["patches"] and "compacted" not in fields:
+            raise DataCheckError(f"{self._folder} lists patches in the layout of release 0.1; build the table again")
+        return Version(**fields)
 
     def publish(self, version: Version) -> Version:
         draft, target = self._path(f"{self._folder}/{uuid.uuid4().hex}.draft"), self._file(version.number)
