@@ -44,7 +44,7 @@ class Cells:
         """
         vectors, cell_count = points.select(VECTOR), math.ceil(math.sqrt(points.count()))
         if cell_count > max_cells:
-            raise DataCheckError(f"the vectors need {cell_count:,} cells; raise max_cells if the driver can hold them")
+            raise DataCheckError(f"the vectors need {cell_count:,} cells; raise max_cells if memory allows")
         if not cell_count:
             return cls(np.empty((0, 0)), np.empty((0, 0)), np.empty(0, int))
         direction = F.transform(unit_vector(VECTOR), lambda element: F.rint(element * _DIRECTION_STEPS).cast("int"))
