@@ -1,6 +1,6 @@
 """Packing tokenised documents into training sequences with hardly any padding and no needless cuts.
 
-The packing is global, yet the driver sees only a histogram of at most ``capacity`` lengths. It plans on that (see
+The packing is global, yet all that is collected is a histogram of at most ``capacity`` lengths to plan on (see
 ``packing_plan``). Spark ranks the pieces by length and each looks up its place in the broadcast plan.
 """
 
@@ -38,7 +38,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
-    """Each document's token ids and then ``end_id``, cut every ``capacity`` ids. Only the driver reads the tokenizer.
+    """Each document's token ids and then ``end_id``, cut every ``capacity`` ids. Executors need no tokenizer file.
 
     Per piece: ``doc_id``, its number ``piece``, its ``start`` in the document, its ``length``, and its ``ids`` as
     little-endian unsigned 32-bit numbers. A null or empty text is the one ``end_id``. Rows without an id are left
