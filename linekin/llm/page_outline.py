@@ -61,9 +61,10 @@ class Outline(NamedTuple):
 def outline_of(html: str) -> Outline:
     """Parse a whole page, tolerating the unclosed and stray tags that browsers tolerate."""
     parser = _Outliner()
-    # The standard parser raises on unknown marked sections, which browsers read as comments.
-    parser.feed(html.replace("<![", "<! ["))
-    parser.close()
+    # The standard parser raises on unknown marked sections, which browsers read as comments, and on endless numbers.
+    parser.feed(re.sub("&#[0-9]{100,}", "&#0", html.replace("<![", "<! [")))
+    # This flushes the last text. Closing would also turn a cut-off tag or comment into text, in quadratic time.
+    parser.feed("<br>")
     return parser.finish()
 
 

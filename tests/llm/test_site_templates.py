@@ -62,7 +62,10 @@ def test_copies_of_an_article_do_not_erase_each_other(spark):
         ("<table><tr><td>a<td>b<tr><td>c</table></div></p><![x[ y ]]>", "a\nb\nc"),
         ("<div><h1>T</h1><p class=c3ad9>the whole story</div><article>ad</article>", "T\nthe whole story"),
         ("<article><h1>T</h1>story</article><article>what a reader has to say</article>", "T\nstory"),
-        ("plain text", "plain text"),
+        ("plain text &amp", "plain text &"),
+        ("<p>cut off in a tag<a href='/mo", "cut off in a tag"),
+        ("<p>cut off in a comment<!-- <p>old", "cut off in a comment"),
+        pytest.param("a&#" + "9" * 5_000 + ";b" + "<a " * 30_000, "a\ufffdb", id="endless number and tag"),
     ],
 )
 def test_one_page(page, expected):
