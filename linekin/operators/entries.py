@@ -26,12 +26,12 @@ def with_vectors(
 ) -> DataFrame:
     """Add each row's usable vector. Rows without one get null, or are dropped if it is ``required``.
 
-    ``vectors`` has one row per id or, as the embedding jobs write it, per text. It comes straight from a scan, so
-    adaptive execution splits the join where one of those is on a large share of the rows.
+    ``vectors`` has one row per id or, as the embedding jobs write it, per text. It grows with the rows, so it is
+    never broadcast. Adaptive execution splits the join where one id or text is on a large share of them.
     """
     key = spec.id_col if spec.id_col in vectors.columns else TEXT
     usable = vectors.where(is_usable_vector(VECTOR, spec.vector_size)).select(key, VECTOR)
-    return rows.join(usable, key, "inner" if required else "left").select(*rows.columns, VECTOR)
+    return rows.join(usable.hint("merge"), key, "inner" if required else "left").select(*rows.columns, VECTOR)
 
 
 def index_entries(rows: DataFrame, vectors: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
