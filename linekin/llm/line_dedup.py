@@ -7,19 +7,26 @@ are never paired with each other.
 A frequent line says nothing about where a document was copied from, and nothing is fetched for it. It is aligned
 with the places that the table of lines records in its source, so boilerplate and much-quoted passages go too.
 
+The first holder of a line need not hold the block around it. So the shortest runs of lines that make a block have
+sources too, and each is matched with the first document that holds the run itself. Every common block is covered by
+such runs or is one long line, so what is deleted does not depend on how frequent a line is.
+
 Alignment works on the digests of shared lines. Texts are shuffled at most once, to have the cuts applied.
 """
 
 from __future__ import annotations
 
+import hashlib
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from linekin.errors import require_positive
 from linekin.llm.corpus import document_texts, join_by_id
@@ -27,6 +34,9 @@ from linekin.llm.patience import patience_matches, with_moves
 from linekin.sources.scratch import stored
 
 _BLOCK_COLUMNS = ("doc_id", "source_id", "first_line", "last_line")
+_RUN_SCHEMA = pa.schema(
+    {"doc_id": pa.int64(), "run": pa.binary(), "first_line": pa.int64(), "last_line": pa.int64(), "needed": pa.bool_()}
+)
 _OUTLINES_AT_ONCE = 256
 
 
@@ -36,7 +46,8 @@ def remove_repeated_lines(docs: DataFrame, min_block_chars: int = 20, max_rare_c
     Documents are ordered by id, so the first holder of a line keeps it. Lines are equal if they are without the white
     space at their ends. A block is a run of lines that are consecutive in both documents, blank lines aside, and goes
     if it has ``min_block_chars`` characters: a lone "Thanks!" stays. A line is rare up to ``max_rare_count``
-    occurrences. Repeats within one document stay.
+    occurrences, which bears on the partners in ``source_ids`` but not on the text. Repeats within one document
+    stay.
 
     A null text is empty, a document that loses every line stays with an empty text, and texts of any length are
     handled whole. Rows without an id are left out, a repeated id counts once and other columns are ignored. An empty
@@ -98,7 +109,45 @@ def _common_blocks(shared: DataFrame, min_block_chars: int, max_rare_count: int)
         .repartition("doc_id")
         .sortWithinPartitions("doc_id", "source_id")
         .mapInArrow(partial(_align, min_block_chars), ", ".join(f"{name} bigint" for name in _BLOCK_COLUMNS))
+        .unionByName(_repeated_runs(outlines, min_block_chars))
+    )
+
+
+def _repeated_runs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
+    """The shortest runs that an earlier document holds, as blocks. Long lines that touch go without their help."""
+    runs = stored(outlines.mapInArrow(partial(_list_runs, min_block_chars), from_arrow_schema(_RUN_SCHEMA)))
+    sources = (
+        runs.groupBy("run")
+        .agg(F.min("doc_id").alias("source_id"), F.max(F.when(F.col("needed"), F.col("doc_id"))).alias("last"))
+        .where("source_id < last")
+        .drop("last")
     )
+    matched = runs.where("needed").join(stored(sources).hint("shuffle_hash"), "run")
+    return matched.where("source_id < doc_id").select(*_BLOCK_COLUMNS)
+
+
+def _list_runs(min_block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in (rows for batch in batches for rows in pa.table(batch).to_batches(_OUTLINES_AT_ONCE)):
+        found = []
+        for row in rows.to_pylist():
+            for run in _shortest_runs(row["outline"], min_block_chars):
+                first, last = run[0]["position"], run[-1]["position"]
+                needed = last - first >= len(run) or any(line["chars"] < min_block_chars for line in run)
+                digest = hashlib.blake2b(b"".join(line["line"] for line in run), digest_size=16).digest()
+                found.append((row["doc_id"], digest, first, last, needed))
+        if found:
+            yield pa.record_batch(list(zip(*found)), schema=_RUN_SCHEMA)
+
+
+def _shortest_runs(outline: list[dict], min_block_chars: int) -> Iterator[list[dict]]:
+    """For each line, the shortest runs of two or more lines that begin or end with it and are long enough to go."""
+    for _, stretch in groupby(enumerate(outline), lambda pair: pair[1]["rank"] - pair[0]):
+        lines, spans = [line for _, line in stretch], set()
+        before = [0, *accumulate(line["chars"] for line in lines)]
+        for n in range(len(lines)):
+            spans.add((n, max(n + 2, bisect_left(before, before[n] + min_block_chars))))
+            spans.add((min(n - 1, bisect_right(before, before[n + 1] - min_block_chars) - 1), n + 1))
+        yield from (lines[start:end] for start, end in spans if start >= 0 and end <= len(lines))
 
 
 def _align(min_block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -54,6 +54,29 @@ def test_mass_copies_and_a_frequent_menu_go_although_no_line_of_them_is_rare(spa
     assert texts_of(documents(spark, texts), max_rare_count=2) == expected
 
 
+@pytest.mark.parametrize("copies", [3, 120])
+def test_a_passage_goes_whole_although_its_short_lines_were_first_seen_apart(spark, copies):
+    menu = ["Home", "About us", "Products", "Contact", "Jobs"]
+    passages = ["\n".join(menu), f"{A}\nYes."]
+    first = [*menu, "Yes.", *passages]
+    later = [f"{passage}\npage {n}" for n, passage in enumerate(passages * copies)]
+    assert texts_of(documents(spark, first + later)) == first + [f"page {n}" for n in range(len(later))]
+
+
+@pytest.mark.parametrize("max_rare_count", [1, 100])
+def test_exactly_the_blocks_that_any_earlier_document_holds_go(spark, max_rare_count):
+    draw, pool = random.Random(3), ["", "}", "else", "Yes.", "return x", "About us", "a longer line", A, B]
+    docs = [draw.choices(pool, k=draw.randint(1, 12)) for _ in range(250)]
+    seen, expected = set(), []
+    for lines in docs:
+        filled = [n for n, line in enumerate(lines) if line]
+        blocks = {(i, j): tuple(filter(None, lines[i : j + 1])) for i in filled for j in filled if i <= j}
+        cut = {n for (i, j), block in blocks.items() if block in seen for n in range(i, j + 1)}
+        expected.append("\n".join(line for n, line in enumerate(lines) if n not in cut))
+        seen.update(block for block in blocks.values() if sum(map(len, block)) >= 20)
+    assert texts_of(documents(spark, map("\n".join, docs)), max_rare_count=max_rare_count) == expected
+
+
 def test_patience_anchors_on_unique_elements_and_not_on_the_most_matches():
     assert patience_matches("X---a", "b---X") == {0: 4}
     assert patience_matches("aX--Yb", "cX--Yd") == {1: 1, 2: 2, 3: 3, 4: 4}
