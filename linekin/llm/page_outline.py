@@ -13,7 +13,7 @@ from itertools import accumulate
 from typing import NamedTuple
 
 # What a subtree is, as far as its own markup says. A box is a short container with a class or an id.
-PLAIN, BOX, TITLE, ARTICLE, MAIN, FURNITURE = range(6)
+PLAIN, BOX, TITLE, ARTICLE, MAIN, FURNITURE, PROSE = range(7)
 
 # HTML elements by their part in a page.
 _RUNNING_TEXT = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary td th".split())
@@ -39,6 +39,7 @@ _NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
 _BOX_CHARS = 400
 _MAX_LINK_SHARE = 0.5
 _MIN_ARTICLE_SHARE = 0.2
+_LABEL_CHARS = 20
 
 
 class Subtree(NamedTuple):
@@ -79,9 +80,11 @@ def main_text(outline: Outline, template: Container[int] = ()) -> str:
     titles = [tree.first for tree in outline.subtrees if tree.kind == TITLE and sizes[tree.first]]
     span = _marked(outline.subtrees, ARTICLE, sizes, titles)
     if not span:
-        sizes = [size * (links <= _MAX_LINK_SHARE * size) for size, links in zip(sizes, outline.link_chars)]
-        region = _marked(outline.subtrees, MAIN, sizes, titles) or range(len(sizes))
-        span = _around(outline.subtrees, region, sizes, [n for n in sorted(titles) if n in region and sizes[n]])
+        unlinked = [size * (links <= _MAX_LINK_SHARE * size) for size, links in zip(sizes, outline.link_chars)]
+        span = _marked(outline.subtrees, MAIN, unlinked, titles)
+        if not span:
+            sizes = unlinked
+            span = _around(outline.subtrees, sizes, [n for n in titles if sizes[n]])
     return "\n".join(outline.blocks[n] for n in span if sizes[n])
 
 
@@ -101,15 +104,17 @@ def _marked(subtrees: Sequence[Subtree], kind: int, sizes: list[int], titles: li
     return best
 
 
-def _around(subtrees: Sequence[Subtree], region: range, sizes: list[int], titles: list[int]) -> range:
-    """Where no article is marked: the smallest subtree with the titles and a fair share of the region's other text."""
+def _around(subtrees: Sequence[Subtree], sizes: list[int], titles: list[int]) -> range:
+    """Where nothing is marked: the whole page, but for a stray label outside the subtree with all titles and prose."""
     before = [0, *accumulate(sizes)]
-    headings = sum(sizes[title] for title in titles)
-    enough = headings + _MIN_ARTICLE_SHARE * (before[region.stop] - before[region.start] - headings)
-    for tree in subtrees if titles else ():
-        if tree.first <= titles[0] and titles[-1] < tree.end and before[tree.end] - before[tree.first] >= enough:
-            return range(tree.first, tree.end)
-    return region
+    prose = [tree for tree in subtrees if tree.kind in (TITLE, PROSE) and before[tree.first] < before[tree.end]]
+    if titles:
+        first, end = min(tree.first for tree in prose), max(tree.end for tree in prose)
+        enough = max(before[-1] - _LABEL_CHARS, sum(sizes[title] for title in titles))
+        for tree in subtrees:
+            if tree.first <= first and end <= tree.end and before[tree.end] - before[tree.first] > enough:
+                return range(tree.first, tree.end)
+    return range(len(sizes))
 
 
 @dataclass
@@ -203,7 +208,7 @@ class _Outliner(HTMLParser):
         if signs and not element.has_story and element.tag != "body":
             return FURNITURE
         is_box = element.names and element.tag in _CONTAINERS and self.chars - element.chars_before <= _BOX_CHARS
-        other = BOX if is_box and not element.has_title else PLAIN
+        other = BOX if is_box and not element.has_title else PROSE if element.tag in _RUNNING_TEXT else PLAIN
         return {"h1": TITLE, "article": ARTICLE, "main": MAIN}.get(element.tag, other)
 
 

@@ -72,6 +72,20 @@ def test_one_page(page, expected):
     assert main_text(outline_of(page)) == expected
 
 
+@pytest.mark.parametrize("wrapper", ["<main>{}</main>", "<div>{}</div>", "{}"])
+@pytest.mark.parametrize("section", ["<section><h2>U</h2><p>{}</p></section>", "<div>U<br>{}</div>"])
+@pytest.mark.parametrize("chars", [25, 700])
+def test_every_section_stays_without_an_article_tag(wrapper, section, chars):
+    lead, rest = "a" * 300, "b" * chars
+    story = wrapper.format(f"<section><h1>T</h1><p>{lead}</p></section>{section.format(rest)}")
+    assert main_text(outline_of(f"<nav>menu</nav>{story}<footer>f</footer>")) == f"T\n{lead}\nU\n{rest}"
+
+
+def test_a_marked_main_keeps_its_links_and_labels():
+    page = "<main><div><h1>T</h1><p>story</div><h2><a href=#u>U</a></h2><div>end</div><nav>m</nav></main><p>outside"
+    assert main_text(outline_of(page)) == "T\nstory\nU\nend"
+
+
 PIECES = "<p> </p> <div> </div> <a> </a> <h1> <article> <main> <li> <td> <svg> <b hidden> <![ <!-- <? < &# & x".split()
 
 
