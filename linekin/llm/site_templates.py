@@ -3,7 +3,8 @@
 Each page is parsed once, into blocks of text and hashed subtrees. Spark counts the subtrees per host, and those on
 many of a host's pages are its *template*. Only digests are shuffled for that, and they are counted in each task
 first, so a host may hold any share of the pages. Because a template subtree must be on a fixed share of the pages,
-a host's template does not grow with their number.
+a host's template does not grow with their number. Each *section* of a host, the pages whose paths begin with one
+segment, has a further template of its own.
 
 What differs from page to page, such as reader comments, cannot be found by counting. It is known by its markup, or
 by lying outside the article. That is also all there is to go by on a host with only a few pages.
@@ -23,52 +24,65 @@ from linekin.llm.text_tasks import map_texts, stored_in_small_batches
 from linekin.sources.scratch import stored
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]+)"
+_SECTION = _HOST + r"[^/?#]*(?<!:)/([^/?#]+)"
 _OUTLINE_COLUMNS = """
     blocks array<string>, link_chars array<int>,
     subtrees array<struct<digest: bigint, kind: bigint, first: bigint, end: bigint>>, content bigint
 """
+_PLACE = ["host", "section"]
 _PAGES_AT_ONCE = 256
 
 
 def extract_main_text(
-    pages: DataFrame, min_pages: int = 4, min_share: float = 0.6, min_box_share: float = 0.01
+    pages: DataFrame,
+    min_pages: int = 4,
+    min_share: float = 0.6,
+    min_box_share: float = 0.01,
+    min_section_pages: int = 20,
 ) -> DataFrame:
     """Per row of ``pages`` (``page_id``, ``url``, ``html``): ``page_id``, ``url`` and the article's ``text``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by line
     feeds. A subtree is deleted if it is on ``min_pages`` pages of its host and on ``min_share`` of them. For a short
     box, such as one of several rotating adverts, ``min_box_share`` is enough. Pages with the same article count as
-    one, so copies don't erase each other.
+    one, so copies don't erase each other. The same shares hold within a section, for subtrees on ``min_section_pages``
+    of its pages: a few pages under one path may well be versions of one story.
 
     Null or empty html gives an empty text, and pages of any length or depth are read whole. A page whose url has no
     host has no template. Null and repeated ids are handled like any row, other columns are ignored and an empty table
     gives no rows.
     """
-    require_positive(min_pages=min_pages)
+    require_positive(min_pages=min_pages, min_section_pages=min_section_pages)
     require_share(min_share=min_share, min_box_share=min_box_share)
     host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
-    raw = pages.select("page_id", "url", host, F.col("html").alias("text"))
+    section = F.regexp_extract(F.lower("url"), _SECTION, 2).alias("section")
+    raw = pages.select("page_id", "url", host, section, F.col("html").alias("text"))
     outlines = stored_in_small_batches(map_texts(raw, _outline_columns, _OUTLINE_COLUMNS))
-    templates = stored(_site_templates(outlines, min_pages, min_share, min_box_share))
-    schema = raw.select("page_id", "url", "text").schema
-    return outlines.drop("content").join(templates, "host", "left").mapInArrow(_article_texts, schema)
+    of_hosts = stored(_templates(outlines, ["host"], min_pages, min_share, min_box_share))
+    of_sections = stored(_templates(outlines, _PLACE, max(min_pages, min_section_pages), min_share, min_box_share))
+    return (
+        outlines.drop("content")
+        .join(of_hosts, "host", "left")
+        .join(of_sections.withColumnRenamed("template", "section_template"), _PLACE, "left")
+        .mapInArrow(_article_texts, raw.select("page_id", "url", "text").schema)
+    )
 
 
-def _site_templates(outlines: DataFrame, min_pages: int, min_share: float, min_box_share: float) -> DataFrame:
-    """For each ``host`` that has one, the digests of its ``template``."""
+def _templates(outlines: DataFrame, by: list[str], min_pages: int, min_share: float, min_box_share: float) -> DataFrame:
+    """For each group of pages that has one, the digests of its ``template``."""
     held = F.expr(f"array_distinct(transform(subtrees, t -> struct(t.digest, t.kind IN ({BOX}, {FURNITURE}) AS box)))")
-    hosted = outlines.where("host IS NOT NULL").select("host", "content", held.alias("subtrees"))
-    distinct_pages = stored(hosted.groupBy("host", "content").agg(F.min("subtrees").alias("subtrees")))
-    sizes = stored(distinct_pages.groupBy("host").agg(F.count("*").alias("host_pages")))
+    hosted = outlines.where("host IS NOT NULL").select(*by, "content", held.alias("subtrees"))
+    distinct_pages = hosted.groupBy(*by, "content").agg(F.min("subtrees").alias("subtrees"))
+    sizes = stored(hosted.groupBy(*by).agg(F.count_distinct("content").alias("all_pages")))
     share = F.when(F.col("box"), min_box_share).otherwise(min_share)
     return (
-        distinct_pages.select("host", F.inline("subtrees"))
-        .groupBy("host", "digest")
+        distinct_pages.select(*by, F.inline("subtrees"))
+        .groupBy(*by, "digest")
         .agg(F.count("*").alias("pages"), F.bool_and("box").alias("box"))
         .where(F.col("pages") >= min_pages)
-        .join(sizes, "host")
-        .where(F.col("pages") >= share * F.col("host_pages"))
-        .groupBy("host")
+        .join(sizes, by)
+        .where(F.col("pages") >= share * F.col("all_pages"))
+        .groupBy(*by)
         .agg(F.collect_list("digest").alias("template"))
     )
 
@@ -83,9 +97,10 @@ def _outline_columns(html: pa.Array) -> list[pa.Array]:
 def _article_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pages in (pages for batch in batches for pages in pa.table(batch).to_batches(_PAGES_AT_ONCE)):
         texts, templates = [], {}
-        for number, page in enumerate(pages.select(["host", *Outline._fields]).to_pylist()):
-            if page["host"] not in templates:
-                templates[page["host"]] = set(pages["template"][number].as_py() or ())
+        for number, page in enumerate(pages.select([*_PLACE, *Outline._fields]).to_pylist()):
+            if (place := (page["host"], page["section"])) not in templates:
+                templates[place] = set(pages["template"][number].as_py() or ())
+                templates[place].update(pages["section_template"][number].as_py() or ())
             outline = Outline(page["blocks"], page["link_chars"], [Subtree(**tree) for tree in page["subtrees"]])
-            texts.append(main_text(outline, templates[page["host"]]))
+            texts.append(main_text(outline, templates[place]))
         yield pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))

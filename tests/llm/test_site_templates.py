@@ -42,6 +42,14 @@ def test_what_a_host_repeats_goes_although_no_markup_gives_it_away(spark):
     assert found[30] == "Welcome\nStory 1\nOffer 1\nTell a friend"
 
 
+def test_what_one_section_of_a_host_repeats_goes_from_that_section(spark):
+    places = [(lang, n) for lang in ("en", "de", "fr") for n in range(25)]
+    pages = [(f"https://a.example:80/{lang}/{n}", f"<p>Story {lang} {n}<p>Notice in {lang}") for lang, n in places]
+    pages += [(f"https://a.example/draft/{n}", f"<p>Version {n}<p>Notice in en") for n in range(5)]
+    expected = [f"Story {lang} {n}" for lang, n in places] + [f"Version {n}\nNotice in en" for n in range(5)]
+    assert texts_of(spark, pages) == expected
+
+
 def test_copies_of_an_article_do_not_erase_each_other(spark):
     stories = ["The same story"] * 40 + [f"Story {n}" for n in range(5)]
     pages = [("https://a.example", f"<p>Motto<p>{story}<footer>{n} visits</footer>") for n, story in enumerate(stories)]
