@@ -8,13 +8,14 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from linekin import DataCheckError
 from linekin.plans.ingest import ingest_csv, union_parts
 from linekin.queries.profiles import extract_file_audit
 from linekin.queries.tables import union_extract_parts
 from linekin.sources.csv_extract import read_label_file, write_extract
-from linekin.sources.csv_parts import Delivery
+from linekin.sources.csv_parts import Delivery, _whole_records
 from linekin.sources.schemas import FILE_SCHEMA, LABEL_SCHEMA, LINE_COLUMNS, PART_COLUMNS
 from tests.comparison import in_order, rows_of
 from tests.made_up import HEADER, awkward_files, frame, line
@@ -86,6 +87,19 @@ def test_line_ends_and_stray_quotes_parse_alike_on_both_routes(spark, tmp_path):
     assert {("a", "x\r\ny"), ("z\r", "b")} <= {record[:2] for record in records}
 
 
+def test_one_large_file_is_shared_by_the_tasks_and_quotes_may_span_its_splits(spark, configured, tmp_path):
+    body = "".join(random.Random(3).choices('""",,\r\n\na', k=6_000))
+    text = "\n" * 600 + f'{HEADER}\r\na,"' + 'x,""\r\n' * 200 + f'"\n{body}'
+    (tmp_path / "part.csv").write_bytes(text.encode())
+    expected = rows_of(Delivery.of_texts(frame(spark, [{"csv_text": text}], FILE_SCHEMA)).records.drop("file_id"))
+    configured("spark.sql.files.maxPartitionBytes", "500")
+    configured("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert rows_of(Delivery.of_files(spark, str(tmp_path)).records.drop("file_id")) == expected
+    records = _whole_records(spark.read.text(str(tmp_path), lineSep="\n"))
+    loads = [row["count"] for row in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(loads) < 0.3 * sum(loads)
+
+
 def test_union_reports_rejected_files_and_checks_the_counts(spark, warehouse):
     delivery = Delivery.of_texts(frame(spark, awkward_files(), FILE_SCHEMA))
     label_file = frame(spark, [], LABEL_SCHEMA)
