@@ -17,27 +17,42 @@ LOSS_ROLE = "assistant"
 
 _OPEN, _ROLE_END, _CLOSE = "<turn ", ">", "</turn>\n"
 _ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
+_TURNS_PER_RANGE = 64
 
 
 def format_turns(turns: DataFrame, by: Sequence[str]) -> DataFrame:
     """One formatted ``text`` for each group of rows (``turn``, ``role``, ``text``) with distinct turn numbers.
 
-    ``loss_spans`` has the ``start``, from 0, and ``length`` of every assistant text in it, in code points.
+    ``loss_spans`` has the ``start``, from 0, and ``length`` of every assistant text in it, in code points. Turns
+    are formatted range by range, so only the finished parts of a long conversation meet in one task.
     """
     opening, body = F.concat(F.lit(_OPEN), escape(or_empty("role")), F.lit(_ROLE_END)), escape(or_empty("text"))
-    pieces = turns.select(*by, "turn", "role", opening.alias("opening"), body.alias("body"))
-    so_far = Window.partitionBy(*by).orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pieces = turns.select(*by, "turn", turn_range(), "role", opening.alias("opening"), body.alias("body"))
+    so_far = Window.partitionBy(*by, "turn_range").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.length("opening") + F.length("body") + len(_CLOSE)).over(so_far)
     span = F.struct((end - len(_CLOSE) - F.length("body")).alias("start"), F.length("body").alias("length"))
     piece = F.struct("turn", F.concat("opening", "body", F.lit(_CLOSE)).alias("text"))
-    return (
+    parts = (
         pieces.withColumn("span", span)
-        .groupBy(*by)
+        .groupBy(*by, "turn_range")
         .agg(
             F.array_join(F.sort_array(F.collect_list(piece))["text"], "").alias("text"),
-            F.sort_array(F.collect_list(F.when(F.col("role") == LOSS_ROLE, F.col("span")))).alias("loss_spans"),
+            F.sort_array(F.collect_list(F.when(F.col("role") == LOSS_ROLE, F.col("span")))).alias("spans"),
         )
     )
+    offset = F.sum(F.length("text")).over(Window.partitionBy(*by).orderBy("turn_range")) - F.length("text")
+    moved = F.transform("spans", lambda span: span.withField("start", span["start"] + F.col("offset")))
+    return (
+        parts.withColumn("offset", offset)
+        .groupBy(*by)
+        .agg(F.sort_array(F.collect_list(F.struct("turn_range", "text", moved.alias("spans")))).alias("parts"))
+        .select(*by, F.array_join("parts.text", "").alias("text"), F.flatten("parts.spans").alias("loss_spans"))
+    )
+
+
+def turn_range() -> Column:
+    """The range of turn numbers that a row is in. Ranges sort as their turns do."""
+    return F.floor(F.col("turn") / _TURNS_PER_RANGE).alias("turn_range")
 
 
 def parse_turns(formatted: Column) -> Column:

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linekin.errors import require_positive
-from linekin.llm.chat_template import format_turns
+from linekin.llm.chat_template import format_turns, turn_range
 from linekin.operators.ranking import first_rows
 from linekin.sources.scratch import stored
 
 _MESSAGE = ["tree_id", "message_id"]
 _BRANCH = ["tree_id", "branch"]
+_RANGE = ["tree_id", "turn_range"]
 
 
 def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -52,10 +53,19 @@ def as_reply_chains(conversations: DataFrame) -> DataFrame:
     """Linear conversations (``conv_id``, ``turn``, ``role``, ``text``) as trees in which each row answers the last.
 
     Every row is a message, repeated ones too. Null turns come first, and equal turns go by role and then by text.
+    Each range of turns is numbered on its own, and only the ranges' row counts are added up per conversation.
     """
-    rows = conversations.selectExpr("conv_id AS tree_id", "turn", "role", "text", "0D AS score")
-    place = F.row_number().over(Window.partitionBy("tree_id").orderBy("turn", "role", "text"))
-    return rows.withColumns({"message_id": place, "parent_id": place - 1}).drop("turn")
+    rows = conversations.select(F.col("conv_id").alias("tree_id"), turn_range(), "turn", "role", "text")
+    before = F.sum("count").over(Window.partitionBy("tree_id").orderBy("turn_range")) - F.col("count")
+    offsets = stored(rows.groupBy(*_RANGE).count().select(*_RANGE, before.alias("before")).where("before > 0"))
+    in_range = F.row_number().over(Window.partitionBy(*_RANGE).orderBy("turn", "role", "text"))
+    place = (F.coalesce("before", F.lit(0)) + F.col("in_range")).cast("int")
+    return (
+        rows.withColumn("in_range", in_range)
+        .join(offsets, _RANGE, "left")
+        .withColumns({"score": F.lit(0.0), "message_id": place, "parent_id": place - 1})
+        .drop("turn", "turn_range", "in_range", "before")
+    )
 
 
 def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:

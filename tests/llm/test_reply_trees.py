@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from linekin.llm.chat_template import masked_text, parse_turns
+from linekin.llm.chat_template import format_turns, masked_text, parse_turns
 from linekin.llm.reply_trees import as_reply_chains, format_reply_trees
+from tests.comparison import plan_of
 from tests.llm.made_up import LONG_TEXT, table, with_clashing_columns
 from tests.made_up import frame
 
@@ -77,6 +80,21 @@ def test_odd_trees(spark):
     assert format_reply_trees(messages_of(spark, [])).collect() == []
 
 
+def test_a_long_conversation_is_numbered_and_formatted_by_many_tasks(spark, configured):
+    configured("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    said = [("assistant" if n % 3 else "user", f"<{n}>") for n in range(3_000)]
+    turns = [None, *range(-500, 2_499)]
+    records = [{"conv_id": 1, "turn": turn, "role": role, "text": text} for turn, (role, text) in zip(turns, said)]
+    rows = table(spark, "conversations", records[::-1])
+    chain = as_reply_chains(rows)
+    placed = sorted(chain.select("message_id", "parent_id", "text", F.spark_partition_id()).collect())
+    assert [row[:3] for row in placed] == [(n + 1, n, text) for n, (_, text) in enumerate(said)]
+    assert max(Counter(row[3] for row in placed).values()) < 0.5 * len(said)
+    formatted = format_turns(chain.selectExpr("*", "message_id AS turn", "1 AS branch"), ["tree_id", "branch"])
+    assert re.search(r"hashpartitioning\(.*turn_range", plan_of(format_turns(rows, ["conv_id"])))
+    assert read_back(formatted) == {(1, 1): said}
+
+
 def test_every_row_of_a_linear_conversation_is_a_turn(spark):
     rows = [(1, "user", "b"), (1, "user", "a"), (1, "user", "a"), (None, "system", None), (0, None, "c")]
     records = [{"conv_id": 5, "turn": turn, "role": role, "text": text} for turn, role, text in rows]
