@@ -65,6 +65,27 @@ def weighted_overlaps(weights: Mapping[str, float]) -> Scorer:
     return score
 
 
+def bm25(k1: float, b: float) -> Scorer:
+    """Score items by their ``tokens``. Queries have distinct ``tokens``, their ``idfs``, and one ``mean_length``."""
+
+    def score(queries: pa.Table, items: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
+        idfs = dict(zip(*(np.asarray(pc.list_flatten(queries[name])).tolist() for name in ("tokens", "idfs"))))
+        lengths = np.asarray(pc.list_value_length(items["tokens"]))
+        damping = k1 * (1 - b + b * lengths / queries["mean_length"][0].as_py())
+        weighted = {
+            token: (rows, idfs[token] * (k1 + 1) / (1 + damping[rows] / counts))
+            for token, (rows, counts) in _holders(items["tokens"], queries["tokens"]).items()
+        }
+        for run in _runs(len(queries), len(items)):
+            scores = np.zeros((len(queries[run]), len(items)))
+            for row, tokens in zip(scores, queries["tokens"][run].to_pylist()):
+                if found := [weighted[token] for token in tokens if token in weighted]:
+                    row[:] = np.bincount(*map(np.concatenate, zip(*found)), len(items))
+            yield run, scores
+
+    return score
+
+
 def best_matches(
     queries: pa.Table, items: pa.Table, scorer: Scorer, decimals: int, hit_columns: Sequence[str]
 ) -> pa.Table:

@@ -5,6 +5,9 @@ most of the catalogue. The search prunes exactly instead (Turtle and Flood, 1995
 its rarest tokens. The last place of the list they fill is a floor that the true list cannot fall below. The query's
 commonest tokens cannot reach that floor together, so an entry needs one of the others, and only those are joined.
 
+Even so, the pairs on one token grow with its queries times its holders. Such crowded tokens are scored in tiles, which
+take each query and each holder as a row and give back only every query's best few. Their pairs are never shuffled.
+
 Term statistics always cover the whole variant, whatever a query's filter.
 """
 
@@ -17,9 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linekin.functions.text import token_hashes
+from linekin.operators import kernels
 from linekin.operators.filters import CONDITIONS, passes
 from linekin.operators.joins import Measured, join_spread
-from linekin.operators.tiles import ranked_matches
+from linekin.operators.tiles import ranked_matches, tile_matches
+from linekin.sources.scratch import materialize
 from linekin.spec import RANK, TOKENS, VARIANT, MatchSpec
 
 # The usual BM25 settings: how fast repeats of a token saturate, and how much length is penalised.
@@ -28,11 +33,16 @@ B = 0.75
 SCORE_DECIMALS = 6
 # Stored postings are sorted by this many buckets of tokens, and a search reads only the buckets of its own.
 TOKEN_BUCKETS = 4096
+# A token is crowded beyond this many pairs of a query and a holder.
+CROWDED_PAIRS = 300
+# Up to this many pairs on all crowded tokens together, joining them is quicker than setting up tiles.
+MAX_JOINED_PAIRS = 250_000
 
 _SEEDS_PER_PLACE = 4
-# Beyond those, tokens are seeds as long as their holders stay this few. A high floor saves far more than it costs.
-_SPARE_SEEDS = 300
+# Beyond those, tokens are seeds as long as their holders stay this few.
+_SPARE_SEEDS = 30
 _TERM = [VARIANT, "token"]
+_CROWD = [*_TERM, CONDITIONS]
 _TERM_COUNT = f"size({TOKENS}) - size(array_remove({TOKENS}, token))"
 
 
@@ -89,22 +99,28 @@ def match_keywords(
         held = held.where(f"token_bucket IN ({', '.join(map(str, buckets))})")
     profiles = Measured(_query_profiles(asked, held.join(queries.side(asked), _TERM, "left_semi"), keywords))
     admitted = passes(spec.filter_fields) if queries.figures["has_filters"] else F.lit(True)
-    hashed = entries.withColumn(TOKENS, token_hashes(TOKENS))
 
     def matches(askers: DataFrame, is_joined: str, may_rank: str) -> DataFrame:
-        probes = askers.selectExpr("*", "inline(terms)").drop("terms", "idf_of").where(is_joined)
+        probes = askers.selectExpr("*", "inline(terms)").drop("terms").where(is_joined)
+        crowds = _crowds(probes)
+        needs_tiles = crowds.figures["pairs"] > MAX_JOINED_PAIRS
+        sparse = probes.join(crowds.side(), _CROWD, "left_anti") if needs_tiles else probes
         candidates = (
-            held.join(profiles.side(probes), _TERM)
+            held.join(profiles.side(sparse.drop("idf_of")), _TERM)
             .where(admitted)
             .groupBy("query_no", spec.id_col)
             .agg(F.expr(f"{may_rank} AS may_rank"))
             .where("may_rank")
+            .drop("may_rank")
         )
-        found = hashed.join(Measured(candidates.drop("may_rank")).side(), spec.id_col)
+        if needs_tiles:
+            candidates = candidates.union(_best_of_crowds(probes, entries, crowds, admitted, spec)).distinct()
+        found = entries.join(Measured(candidates).side(), spec.id_col).withColumn(TOKENS, token_hashes(TOKENS))
         scored = found.join(profiles.side(), ["query_no", VARIANT]).where(admitted)
         return scored.select("query_id", "depth", *hit_columns, F.explode(_score()).alias("score"))
 
-    seeded = ranked_matches(matches(profiles.rows, "is_seed", "count(*) > 0"), [], queries.figures["max_depth"])
+    unfloored = profiles.rows.withColumn("floor", F.lit(0.0))
+    seeded = ranked_matches(matches(unfloored, "is_seed", "count(*) > 0"), [], queries.figures["max_depth"])
     floors = seeded.where(f"{RANK} = depth").selectExpr("query_id", f"score - 1e-{SCORE_DECIMALS} AS floor")
     floored = profiles.rows.join(profiles.side(floors), "query_id", "left").fillna({"floor": 0.0})
     floored = floored.selectExpr(
@@ -114,9 +130,39 @@ def match_keywords(
         "nvl(array_max(unjoined), 0) AS unjoined_most",
     )
     # At best an entry holds every token that is not joined, and all of its repeats are of the rarest of those.
+    # Crowded tokens need no allowance: an entry that holds one is scored in full in that token's tiles.
     once, twice = _saturation("1"), _saturation("2")
     at_best = f"unjoined_sum * {once} + repeats * unjoined_most * ({twice} - {once})"
-    return matches(floored, "reach >= floor", f"sum(idf * {_saturation('term_count')}) + max({at_best} - floor) >= 0")
+    reaches_floor = f"sum(idf * {_saturation('term_count')}) + max({at_best} - floor) >= 0"
+    return matches(materialize(floored), "reach >= floor", reaches_floor)
+
+
+def _crowds(probes: DataFrame) -> Measured:
+    """The crowded tokens, once per filter that they are asked with, and their number of ``pairs`` as a figure."""
+    sizes = probes.groupBy(*_CROWD).agg(F.count("*").alias("left_rows"), F.max("holders").alias("right_rows"))
+    pairs = F.col("left_rows") * F.col("right_rows").cast("double")
+    crowded = sizes.where(pairs > CROWDED_PAIRS).withColumn("crowd_no", F.monotonically_increasing_id())
+    return Measured(crowded, F.coalesce(F.sum(pairs), F.lit(0)).alias("pairs"))
+
+
+def _best_of_crowds(
+    probes: DataFrame, entries: DataFrame, crowds: Measured, admitted: Column, spec: MatchSpec
+) -> DataFrame:
+    """``query_no`` and id of each query's ``depth`` best entries among the holders of every crowded token it probes."""
+    askers = probes.join(crowds.side(), _CROWD).selectExpr(
+        *("crowd_no", "query_no AS query_id", "depth", "floor", "mean_length"),
+        f"map_keys(idf_of) AS {TOKENS}",
+        "map_values(idf_of) AS idfs",
+    )
+    holders = (
+        entries.withColumn("token", F.explode(F.array_distinct(TOKENS)))
+        .join(crowds.side(), _TERM)
+        .where(admitted & F.isnotnull(spec.id_col))
+        .select("crowd_no", spec.id_col, token_hashes(TOKENS).alias(TOKENS))
+    )
+    scorer = kernels.bm25(K1, B)
+    best = tile_matches(askers, holders, ["crowd_no"], scorer, SCORE_DECIMALS, [spec.id_col], sizes=crowds.rows)
+    return best.select(F.col("query_id").alias("query_no"), spec.id_col)
 
 
 def _query_profiles(asked: DataFrame, held: DataFrame, keywords: Keywords) -> DataFrame:
@@ -138,6 +184,7 @@ def _query_profiles(asked: DataFrame, held: DataFrame, keywords: Keywords) -> Da
     term = F.struct(
         "token",
         "idf",
+        "holders",
         F.sum(F.col("idf") * F.col("peak")).over(commoner).alias("reach"),
         ((met - F.col("holders") < needed) | (met <= needed + _SPARE_SEEDS)).alias("is_seed"),
     )

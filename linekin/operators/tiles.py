@@ -29,16 +29,21 @@ def compare_in_tiles(
     compare: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
     tile_rows: int = TILE_ROWS,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Run ``compare`` on tiles such that rows with equal ``on`` meet in exactly one of them.
 
-    Both sides are read twice, first to size the groups.
+    Both sides are read twice, first to size the groups, unless ``sizes`` has their ``left_rows`` and ``right_rows``.
     """
     on = list(on)
-    sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
-    cuts = sides.groupBy(*on).agg(
-        F.expr(f"int(ceil(count_if(is_left) / {tile_rows:d})) AS _left_cuts"),
-        F.expr(f"int(ceil(count_if(NOT is_left) / {tile_rows:d})) AS _right_cuts"),
+    if sizes is None:
+        sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
+        counts = F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows")
+        sizes = sides.groupBy(*on).agg(*counts)
+    cuts = sizes.select(
+        *on,
+        F.expr(f"int(ceil(left_rows / {tile_rows:d})) AS _left_cuts"),
+        F.expr(f"int(ceil(right_rows / {tile_rows:d})) AS _right_cuts"),
     )
     oversized = Measured(cuts.where("_left_cuts > 1 OR _right_cuts > 1"))
 
@@ -68,6 +73,7 @@ def tile_matches(
     decimals: int,
     hit_columns: Sequence[str],
     tile_rows: int = TILE_ROWS,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """For each query (``query_id``, ``depth``), its ``depth`` best items in every tile of its group."""
     hit_columns, best_matches = list(hit_columns), kernels.best_matches
@@ -76,7 +82,7 @@ def tile_matches(
         return best_matches(query_tile, item_tile, scorer, decimals, hit_columns)
 
     schema = _match_schema(queries.schema, items.schema, hit_columns)
-    return compare_in_tiles(queries, items, on, compare, schema, tile_rows)
+    return compare_in_tiles(queries, items, on, compare, schema, tile_rows, sizes)
 
 
 def scan_matches(queries: pa.Table, items: DataFrame, decimals: int, hit_columns: Sequence[str]) -> DataFrame:
