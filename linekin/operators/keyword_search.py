@@ -66,14 +66,20 @@ class Keywords:
 
 
 def postings(entries: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per entry and distinct ``token``, with the counts that go into its score and any ``keep`` columns."""
-    distinct = entries.withColumn("distinct_tokens", F.array_distinct(TOKENS))
-    return distinct.withColumn("token", F.explode("distinct_tokens")).selectExpr(
+    """One row per entry and distinct ``token``, with the counts that go into its score and any ``keep`` columns.
+
+    In sorted order the repeats of a token form a run, so only those tokens have to be looked for to be counted.
+    """
+    repeats = F.size(TOKENS) - F.size(F.array_distinct(TOKENS))
+    ordered = entries.withColumns({"in_order": F.sort_array(TOKENS), "repeats": repeats})
+    occurrences = ordered.select("*", F.posexplode_outer("in_order").alias("token_no", "token"))
+    run_length = "if(token = get(in_order, token_no - 1), token_no + 2 - array_position(in_order, token), 1)"
+    return occurrences.where("NOT token <=> get(in_order, token_no + 1)").selectExpr(
         "token",
         *[f"`{name}`" for name in keep if name in entries.columns],
-        f"bigint({_TERM_COUNT}) AS term_count",
-        f"bigint(size({TOKENS})) AS text_length",
-        f"size({TOKENS}) - size(distinct_tokens) AS repeats",
+        f"bigint({run_length}) AS term_count",
+        "bigint(size(in_order)) AS text_length",
+        "repeats",
     )
 
 

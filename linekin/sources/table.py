@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linekin.errors import DataCheckError
+from linekin.sources.scratch import write_parquet
 
 DELETED = "is_deleted"
 WRITTEN_IN = "written_in_version"
@@ -136,7 +137,7 @@ class Table:
 
     def _write(self, rows: DataFrame, number: int, stamp: bool = True) -> str:
         name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-        (rows.withColumn(WRITTEN_IN, F.lit(number)) if stamp else rows).write.parquet(self._folder(name))
+        write_parquet(rows.withColumn(WRITTEN_IN, F.lit(number)) if stamp else rows, self._folder(name))
         return name
 
     def _scan(self, names: Sequence[str], schema: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.dataset as ds
 from pyspark.sql import functions as F
 
 from linekin.operators import keyword_search
@@ -13,7 +14,7 @@ from linekin.operators.search_rows import search_rows
 from linekin.queries.inputs import read_both_variants
 from linekin.sources.inputs import read_input
 from linekin.sources.scratch import materialize
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 from tests.made_up import frame, line
 
 
@@ -51,3 +52,18 @@ def test_keyword_tiles_give_the_hits_of_the_join(spark, awkward_dir, monkeypatch
     tiled = calls_of(monkeypatch, keyword_search, "tile_matches")
     assert rows_of(search(queries, entries)) == joined != []
     assert len(tiled) == 2
+
+
+def test_a_large_file_of_a_table_can_be_shared_by_tasks(spark, warehouse):
+    table = warehouse.table("noise")
+    table.overwrite(spark.range(3_000_000, numPartitions=1).select(F.rand(0).alias("value")))
+    (file,) = ds.dataset(f"{table.path}/data").get_fragments()
+    assert file.num_row_groups > 1
+
+
+def test_postings_count_repeats_without_copying_the_tokens_for_each(spark):
+    lists = [["b", "a", "c", "b", "a", "b"], ["a"], [], None]
+    entries = frame(spark, [{"n": n, "tokens": each} for n, each in enumerate(lists)], "n int, tokens array<string>")
+    held = keyword_search.postings(entries, ["n"])
+    assert sorted(rows_of(held)) == [("a", 0, 2, 6, 3), ("a", 1, 1, 1, 0), ("b", 0, 3, 6, 3), ("c", 0, 1, 6, 3)]
+    assert "array_remove" not in plan_of(held)
