@@ -20,7 +20,9 @@ from linekin.spec import VECTOR
 # The centres are the one thing that is collected and broadcast. So many take 128 MB a set at 32 dimensions.
 MAX_CELLS = 500_000
 MAX_PASSES = 200
+SAMPLE_ROWS = 100_000
 
+_SAMPLED_ROWS_PER_CELL = 64
 _SETTLED_SHARE = 0.91
 # Directions that agree to this many steps per unit are the same. Rounding errors would choose between their cells.
 _DIRECTION_STEPS = 10_000
@@ -35,14 +37,29 @@ class Cells:
     sizes: np.ndarray
 
     @classmethod
-    def train(cls, points: DataFrame, max_cells: int = MAX_CELLS, max_passes: int = MAX_PASSES) -> Cells:
+    def train_on_sample(cls, points: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Cells:
+        """Cells for all ``points``, from about ``sample_rows`` random ones. Centres and sizes describe the sample.
+
+        There are no more cells than the sample can fill, so training is bounded and assigning all points is linear.
+        """
+        vectors, count = points.select(VECTOR), points.count()
+        if count <= sample_rows:
+            return cls.train(materialize(vectors))
+        tasks = points.sparkSession.sparkContext.defaultParallelism
+        drawn = materialize(vectors.sample(sample_rows / count, seed=0).coalesce(tasks))
+        return cls.train(drawn, cell_count=math.ceil(min(math.sqrt(count), sample_rows / _SAMPLED_ROWS_PER_CELL)))
+
+    @classmethod
+    def train(
+        cls, points: DataFrame, max_cells: int = MAX_CELLS, max_passes: int = MAX_PASSES, cell_count: int | None = None
+    ) -> Cells:
         """Run k-means on all ``points`` until over nine in ten have no centre nearer than their own.
 
         Each pass is one scan in which tasks sum their vectors by cell, and a cell that runs empty is seeded anew.
         MLlib's k-means has no such stopping rule, and seeds its centres on one machine in time quadratic in their
         number. Needing more than ``max_cells`` or ``max_passes`` is an error.
         """
-        vectors, cell_count = points.select(VECTOR), math.ceil(math.sqrt(points.count()))
+        vectors, cell_count = points.select(VECTOR), cell_count or math.ceil(math.sqrt(points.count()))
         if cell_count > max_cells:
             raise DataCheckError(f"the vectors need {cell_count:,} cells; raise max_cells if memory allows")
         if not cell_count:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linekin.operators.cell_search import TRIAL_QUERIES, CellSearch
-from linekin.operators.cells import Cells
+from linekin.operators.cells import SAMPLE_ROWS, Cells
 from linekin.operators.search import ANN, as_batch
 from linekin.operators.tiles import ranked_matches
 from linekin.operators.vector_search import all_matches, query_blocks
@@ -30,10 +30,13 @@ class CellIndex:
         self.centres = warehouse.variant_table(variant, "cell_centres")
         self.members = warehouse.variant_table(variant, "cell_members")
 
-    def build(self, points: DataFrame, **facts) -> Facts:
-        """Train cells on the ``points`` with a vector. The members, written last, name the centres they go with."""
-        points = materialize(self._embedded(points))
-        cells = Cells.train(points)
+    def build(self, points: DataFrame, sample_rows: int | None = None, **facts) -> Facts:
+        """Index all ``points`` with a vector. The members, written last, name the centres they go with.
+
+        With ``sample_rows``, the cells are trained on about that many, and ``points`` is read three times, not copied.
+        """
+        points = self._embedded(points) if sample_rows else materialize(self._embedded(points))
+        cells = Cells.train_on_sample(points, sample_rows) if sample_rows else Cells.train(points)
         centres = literal_rows(
             points.sparkSession,
             zip(range(len(cells.sizes)), cells.sizes, cells.sites, cells.centres),
@@ -44,10 +47,10 @@ class CellIndex:
         log.info("wrote %s: %s", self.members.path, report)
         return report
 
-    def create_or_sync(self) -> Facts:
+    def create_or_sync(self, sample_rows: int | None = SAMPLE_ROWS) -> Facts:
         """Put the entries that changed in the search index into the existing cells; train cells if there are none."""
         if not (self._index.can_update(self.members) and self.members.facts()["cells"]):
-            return self.build(self._index.table.read(), revision=self._index.revision)
+            return self.build(self._index.table.read(), sample_rows, revision=self._index.revision)
         cells = self.cells()
         return self._index.update_derived(self.members, lambda entries: self._by_cell(self._embedded(entries), cells))
 
@@ -76,6 +79,5 @@ class CellIndex:
         return entries.where(F.isnotnull(VECTOR)).select(*self.spec.hit_columns, *self.spec.filter_fields, VECTOR)
 
     def _by_cell(self, points: DataFrame, cells: Cells) -> DataFrame:
-        """With ``cell_id`` and ``squared_distance``. Copies of one vector share a cell, but not a task."""
-        placed = materialize(cells.assign(points))
-        return placed.repartitionByRange("cell_id", self.spec.id_col).sortWithinPartitions("cell_id")
+        """With ``cell_id`` and ``squared_distance``. Adaptive execution shares a very large cell out over tasks."""
+        return cells.assign(points).hint("rebalance", "cell_id").sortWithinPartitions("cell_id")

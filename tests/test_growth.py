@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow.dataset as ds
 from pyspark.sql import functions as F
 
 from linekin.operators import keyword_search
+from linekin.operators.cells import Cells
 from linekin.operators.entries import with_tokens
 from linekin.operators.products import products
 from linekin.operators.requests import request_queries
 from linekin.operators.search import closest_products, search
 from linekin.operators.search_rows import search_rows
+from linekin.plans.cell_index import CellIndex
+from linekin.plans.index import SearchIndex
 from linekin.queries.inputs import read_both_variants
 from linekin.sources.inputs import read_input
+from linekin.sources.schemas import VECTOR_SCHEMA
 from linekin.sources.scratch import materialize
 from tests.comparison import plan_of, rows_of
 from tests.made_up import frame, line
@@ -35,6 +40,16 @@ def styled_rows(spark, size: int, prefix: str = "S"):
     return search_rows(frame(spark, [line(f"R{n}", vendor_style=f"{prefix}{n}") for n in range(size)]))
 
 
+def random_units(size: int, seed: int = 0) -> np.ndarray:
+    vectors = np.random.default_rng(seed).normal(size=(size, 32))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def vectors_by_id(spark, size: int):
+    records = [{"rec_id": f"R{n}", "embedding": unit} for n, unit in enumerate(random_units(size).tolist())]
+    return frame(spark, records, VECTOR_SCHEMA)
+
+
 def test_new_texts_with_only_common_words_are_not_paired_with_every_product(spark, monkeypatch):
     size, measured = 600, calls_of(monkeypatch, keyword_search, "Measured")
     closest = closest_products(products(styled_rows(spark, size, "NEW")), products(styled_rows(spark, size)))
@@ -67,3 +82,17 @@ def test_postings_count_repeats_without_copying_the_tokens_for_each(spark):
     held = keyword_search.postings(entries, ["n"])
     assert sorted(rows_of(held)) == [("a", 0, 2, 6, 3), ("a", 1, 1, 1, 0), ("b", 0, 3, 6, 3), ("c", 0, 1, 6, 3)]
     assert "array_remove" not in plan_of(held)
+
+
+def test_cells_from_a_sample_hold_every_entry_and_find_nine_in_ten(spark, warehouse, monkeypatch):
+    size, asked, passes = 3_000, random_units(60, seed=1), calls_of(monkeypatch, Cells, "_refined")
+    SearchIndex(warehouse, "full").create_or_sync(styled_rows(spark, size), vectors_by_id(spark, size))
+    index = CellIndex(warehouse, "full")
+    index.create_or_sync(sample_rows=1_000)
+    assert passes[-1][1].count() < 1_200 and index.members.read().count() == size
+
+    records = [{"query_id": n, "k": 5, "embedding": unit} for n, unit in enumerate(asked.tolist())]
+    hits = index.search(frame(spark, records, "query_id int, k int, embedding array<double>")).toArrow()
+    last_exact = np.sort(asked @ random_units(size).T)[:, -5]
+    assert len(hits) == 5 * len(asked)
+    assert np.mean(hits["score"].to_numpy() >= last_exact[hits["query_id"].to_numpy()] - 1e-5) >= 0.9
