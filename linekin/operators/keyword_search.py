@@ -84,9 +84,8 @@ def postings(entries: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def clustered_by_token(held: DataFrame) -> DataFrame:
-    """Postings in the order to store them in. The holders of a frequent token are still shared out over tasks."""
-    ranges = held.withColumn("token_bucket", _token_bucket()).repartitionByRange("token_bucket", F.hash(*held.columns))
-    return ranges.sortWithinPartitions("token_bucket", "token")
+    """Postings in the order to store them in. Each task sorts its own, and a search skips most of every file."""
+    return held.withColumn("token_bucket", _token_bucket()).sortWithinPartitions("token_bucket")
 
 
 def with_frequencies(held: DataFrame) -> DataFrame:

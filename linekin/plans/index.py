@@ -25,7 +25,7 @@ from linekin.operators.keyword_search import Keywords, clustered_by_token, posti
 from linekin.plans.build import key_check
 from linekin.plans.embed import embed_pending, stored_model
 from linekin.plans.sync import merge_feed, with_feed_notes
-from linekin.sources.scratch import materialize
+from linekin.sources.scratch import ROW_GROUP_BYTES, materialize, session_defaults
 from linekin.sources.table import DELETED, Facts, Table
 from linekin.sources.warehouse import Warehouse
 from linekin.spec import FULL, TEXT, TOKENS, VARIANT, VECTOR
@@ -135,7 +135,9 @@ class SearchIndex:
         entry_count, mean_length = self.table.read().agg(F.count("*"), F.avg(F.size(TOKENS))).first()
         kept = [self.spec.id_col, *self.spec.filter_fields]
         totals = {"entry_count": entry_count, "mean_length": mean_length}
-        return self.update_derived(self.postings, lambda entries: clustered_by_token(postings(entries, kept)), **totals)
+        # Postings are many times the size of their entries. Those of one row group are sorted without a spill.
+        with session_defaults(self.warehouse.spark, {"spark.sql.files.maxPartitionBytes": str(ROW_GROUP_BYTES)}):
+            return self.update_derived(self.postings, lambda rows: clustered_by_token(postings(rows, kept)), **totals)
 
     def stored_keywords(self) -> Keywords | None:
         """The stored postings, unless there are none or a sync stopped before it reached them."""

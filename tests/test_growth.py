@@ -96,3 +96,11 @@ def test_cells_from_a_sample_hold_every_entry_and_find_nine_in_ten(spark, wareho
     last_exact = np.sort(asked @ random_units(size).T)[:, -5]
     assert len(hits) == 5 * len(asked)
     assert np.mean(hits["score"].to_numpy() >= last_exact[hits["query_id"].to_numpy()] - 1e-5) >= 0.9
+
+
+def test_postings_are_stored_without_a_shuffle(spark, warehouse, plans):
+    index = SearchIndex(warehouse, "full")
+    index.create_or_sync(styled_rows(spark, 5))
+    index.store_keywords()
+    assert "token_bucket" in plans[-1] and "Exchange" not in plans[-1]
+    assert [row.rec_id for row in index.postings.read().where("token = 's3'").collect()] == ["R3"]
