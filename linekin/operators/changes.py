@@ -59,7 +59,7 @@ def newer_than(patch: DataFrame, applied: DataFrame, spec: MatchSpec = DEFAULT_S
 
 def touched_rows(rows: DataFrame, patch: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> tuple[DataFrame, DataFrame]:
     """The rows of the ids in a patch, before and after it. No other row can differ between the versions."""
-    patch = materialize(patch)
+    patch = stored(patch)
     before = join_small(rows, patch.select(spec.id_col), [spec.id_col], "left_semi")
     return before, patch.where(f"NOT {DELETED}").select(*rows.columns)
 

@@ -25,7 +25,8 @@ from linekin.operators.keyword_search import Keywords, clustered_by_token, posti
 from linekin.plans.build import key_check
 from linekin.plans.embed import embed_pending, stored_model
 from linekin.plans.sync import merge_feed, with_feed_notes
-from linekin.sources.scratch import ROW_GROUP_BYTES, materialize, session_defaults
+from linekin.sources import scratch
+from linekin.sources.scratch import ROW_GROUP_BYTES, session_defaults
 from linekin.sources.table import DELETED, Facts, Table
 from linekin.sources.warehouse import Warehouse
 from linekin.spec import FULL, TEXT, TOKENS, VARIANT, VECTOR
@@ -102,7 +103,7 @@ class SearchIndex:
         if stored is None or sorted(stored.drop(VECTOR, VECTOR_SOURCE, TOKENS).dtypes) != sorted(rows.dtypes):
             entries, facts = self._as_entries(rows, source), facts | self._facts_of_write(source, "created")
             return self._finished(self.table.overwrite(entries, self._readiness, **facts).facts)
-        wanted = materialize(self._as_entries(rows, source, stored))
+        wanted = scratch.stored(self._as_entries(rows, source, stored))
         removed = stored.join(wanted, self._identity, "left_anti").count()
         patch = difference(stored, wanted, self.spec, repeats=True, ignore=[VECTOR_SOURCE])
         report = self._upsert(patch.select(*wanted.columns, DELETED), source, **facts)
@@ -207,7 +208,7 @@ class SearchIndex:
                 }
             )
         else:
-            rows = with_carried_vectors(materialize(rows), stored, spec, self._identity, not self._is_by_id(source))
+            rows = with_carried_vectors(scratch.stored(rows), stored, spec, self._identity, not self._is_by_id(source))
             live = rows.where(f"NOT {DELETED}") if DELETED in rows.columns else rows
             rows = with_offered_vectors(rows, self._offered(live.where(F.isnull(VECTOR)), source), spec)
         return with_tokens(rows, spec)

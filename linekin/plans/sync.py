@@ -12,7 +12,7 @@ from linekin.operators.changes import FEED_NOTES, difference, feed_patch, latest
 from linekin.operators.joins import Measured, join_small
 from linekin.operators.products import collapse
 from linekin.plans.build import build_dedupe_table
-from linekin.sources.scratch import materialize
+from linekin.sources.scratch import stored
 from linekin.sources.table import DELETED, Facts, Table
 from linekin.sources.warehouse import Warehouse
 from linekin.spec import TEXT, MatchSpec
@@ -79,7 +79,7 @@ def refresh_dedupe_table(warehouse: Warehouse) -> Facts:
     before, after = touched_rows(warehouse.full.read(reflected), warehouse.full.history(since=reflected), spec)
     texts = Measured(before.select(TEXT).union(after.select(TEXT)).distinct())
     current = warehouse.full.read(source.number)
-    rows = materialize(join_small(current, texts, [TEXT], "left_semi"))
+    rows = stored(join_small(current, texts, [TEXT], "left_semi"))
     patch = texts.rows.join(collapse(rows, spec), TEXT, "left").withColumn(DELETED, F.isnull("source_row_count"))
     report = {"source_version": source.number, "touched_products": texts.count}
     warehouse.dedupe.upsert(patch, [TEXT], ids_unique=source.facts.get("ids_unique") or None, **report)

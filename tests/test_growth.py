@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.dataset as ds
 from pyspark.sql import functions as F
 
-from linekin.operators import keyword_search
+from linekin.operators import joins, keyword_search
 from linekin.operators.cells import Cells
 from linekin.operators.entries import with_tokens
 from linekin.operators.products import products
@@ -104,3 +104,19 @@ def test_postings_are_stored_without_a_shuffle(spark, warehouse, plans):
     index.store_keywords()
     assert "token_bucket" in plans[-1] and "Exchange" not in plans[-1]
     assert [row.rec_id for row in index.postings.read().where("token = 's3'").collect()] == ["R3"]
+
+
+def test_rows_without_a_partner_are_not_shuffled_to_a_large_side(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    spread, other = calls_of(monkeypatch, joins, "join_spread"), spark.range(100).selectExpr("int(id * 7) AS id")
+    assert sorted(rows_of(joins.join_small(spark.range(10_000), other, ["id"]))) == [(7 * n,) for n in range(100)]
+    assert spread[0][0].count() < 110
+
+
+def test_a_sync_makes_no_uncompressed_copy_of_unchanged_entries(spark, warehouse, monkeypatch):
+    index = SearchIndex(warehouse, "dedupe")
+    index.create_or_sync(styled_rows(spark, 20), vectors_by_id(spark, 21))
+    copied = calls_of(monkeypatch, type(spark.range(0)), "checkpoint")
+    report = index.create_or_sync(styled_rows(spark, 21), vectors_by_id(spark, 21))
+    assert (report["entries"], report["embedded"]) == (21, 1)
+    assert not [rows for (rows,) in copied if "vendor_name" in rows.columns]
