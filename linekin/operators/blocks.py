@@ -128,14 +128,14 @@ def vector_neighbours(
     In a large block a product first searches its own cell, and then only the cells that could hold something nearer.
     """
     catalogue = with_vectors(products(rows, spec).select(spec.id_col, TEXT), vectors, spec, required=True)
-    members = materialize(block_members(catalogue, rows, spec))
-    queries = as_neighbour_queries(members, k, spec.block_fields).withColumn("floor", F.lit(-1.0))
-    items = contenders(members, spec.block_fields, k + 1, spec)
+    members, hit_columns = materialize(block_members(catalogue, rows, spec)), [spec.id_col, TEXT]
+    queries = as_neighbour_queries(members, TEXT, k, spec.block_fields).withColumn("floor", F.lit(-1.0))
+    items = contenders(members, spec.block_fields, k + 1, hit_columns)
     cells = BlockCells(items, spec.block_fields, tile_rows)
     items = cells.at_home(items)
     if cells.divides_any:
-        at_home = nearest_in_groups(cells.at_home(queries), items, cells.key, spec, tile_rows)
+        at_home = nearest_in_groups(cells.at_home(queries), items, cells.key, hit_columns, tile_rows)
         queries = materialize(with_floors(queries, at_home.repartition("query_id").distinct(), k + 1))
     queries = cells.within_reach(queries, F.col("floor") - 10**-COSINE_DECIMALS)
-    matches = nearest_in_groups(queries, items, cells.key, spec, tile_rows)
+    matches = nearest_in_groups(queries, items, cells.key, hit_columns, tile_rows)
     return neighbour_lists(matches.repartition("query_id").distinct(), k, spec)

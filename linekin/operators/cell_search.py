@@ -23,13 +23,15 @@ from linekin.operators.joins import join_small
 from linekin.operators.tiles import ranked_matches, scan_matches, with_floors
 from linekin.operators.vector_search import (
     COSINE_DECIMALS,
+    PRODUCT_NO,
     QueryBlock,
     as_neighbour_queries,
     contenders,
+    named_neighbours,
     nearest_in_groups,
-    neighbour_lists,
+    numbered_products,
 )
-from linekin.sources.scratch import materialize
+from linekin.sources.scratch import materialize, stored
 from linekin.spec import DEFAULT_SPEC, RANK, TEXT, VECTOR, MatchSpec
 
 # The share of exact hits to find, and the queries to measure that on. The smaller sample gets more margin.
@@ -120,18 +122,21 @@ def approximate_neighbours(
 
     All products probe as many cells as a random ``trial_products`` of them need to reach ``recall``. A product first
     searches its own cell. The other cells then report only what is at least as near as the last place found there,
-    which for most of them is nothing.
+    which for most of them is nothing. A product travels to those cells as a number and a vector, without its text.
     """
-    points = materialize(points.select(spec.id_col, TEXT, VECTOR))
-    cells = Cells.train(points)
-    members = materialize(cells.assign(points))
-    queries, items, probes = as_neighbour_queries(members, k, _CELL), contenders(members, _CELL, k + 1, spec), 1
-    if len(drawn := queries.drop(*_CELL).orderBy(F.xxhash64("query_id")).limit(trial_products).toArrow()) > 1:
+    catalogue, hit_columns = numbered_products(points.select(spec.id_col, TEXT, VECTOR), spec), [PRODUCT_NO]
+    cells = Cells.train(catalogue)
+    members = stored(cells.assign(catalogue).select(PRODUCT_NO, VECTOR, *_CELL))
+    queries, probes = as_neighbour_queries(members, PRODUCT_NO, k, _CELL), 1
+    items = contenders(members, _CELL, k + 1, hit_columns)
+    tried = catalogue.orderBy(F.xxhash64(TEXT)).limit(trial_products)
+    if len(drawn := as_neighbour_queries(tried, PRODUCT_NO, k).toArrow()) > 1:
         _, places, hits = _places_of_exact_hits(QueryBlock(drawn, np.zeros(len(drawn), int), [[]]), cells, members, 1)
         probes, reached = _least_enough(places, hits, recall)
         log.info("%d of %d cells give a recall of %.3f on %d products", probes, len(cells.sites), reached, len(drawn))
-    queries = with_floors(queries, nearest_in_groups(queries, items, _CELL, spec), k + 1)
-    return neighbour_lists(nearest_in_groups(cells.probe(queries, probes, k + 1), items, _CELL, spec), k, spec)
+    queries = with_floors(queries, nearest_in_groups(queries, items, _CELL, hit_columns), k + 1)
+    matches = nearest_in_groups(cells.probe(queries, probes, k + 1), items, _CELL, hit_columns)
+    return named_neighbours(matches, catalogue, k, spec)
 
 
 def _places_of_exact_hits(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linekin.errors import DataCheckError
 from linekin.functions.vectors import unit_vector
 from linekin.operators.kernels import as_lists, centre_closeness, unit_rows
-from linekin.sources.scratch import materialize
+from linekin.sources.scratch import materialize, stored
 from linekin.spec import VECTOR
 
 # The centres are the one thing that is collected and broadcast. So many take 128 MB a set at 32 dimensions.
@@ -106,7 +106,7 @@ class Cells:
             chosen = np.concatenate([np.argpartition(closeness, -probes)[:, -probes:] for closeness in runs])
             return as_lists(cell_ids[chosen])
 
-        routed = materialize(queries.withColumn("cell_id", nearest_cells(VECTOR)))
+        routed = stored(queries.withColumn("cell_id", nearest_cells(VECTOR)))
         return routed.withColumn("cell_id", F.explode("cell_id"))
 
     def nearest_first(self, vectors: pa.ChunkedArray) -> Iterator[np.ndarray]:

@@ -23,9 +23,10 @@ from linekin.operators.filters import CONDITIONS, as_predicate
 from linekin.operators.joins import Measured
 from linekin.operators.ranking import first_rows
 from linekin.operators.tiles import TILE_ROWS, scan_matches, tile_matches
-from linekin.sources.scratch import materialize
+from linekin.sources.scratch import stored
 from linekin.spec import RANK, TEXT, VARIANT, VECTOR, MatchSpec
 
+PRODUCT_NO = "product_no"
 COSINE_DECIMALS = 6
 BLOCK_BYTES = 64 * 2**20
 # Each distinct filter of a block adds a term to the predicate on the scan.
@@ -87,27 +88,31 @@ def all_matches(
     return reduce(DataFrame.unionByName, parts, none)
 
 
-def contenders(items: DataFrame, on: Sequence[str], max_depth: int, spec: MatchSpec) -> DataFrame:
+def numbered_products(catalogue: DataFrame, spec: MatchSpec) -> DataFrame:
+    """Add ``product_no``, which stands in for id and text while products are compared, and sorts like them."""
+    return stored(catalogue.orderBy(spec.id_col, TEXT).withColumn(PRODUCT_NO, F.monotonically_increasing_id()))
+
+
+def contenders(items: DataFrame, on: Sequence[str], max_depth: int, hit_columns: Sequence[str]) -> DataFrame:
     """The items that can appear in a list of ``max_depth`` within their group.
 
     Items with one vector tie on every score, so only the first ``max_depth`` of them ever can, and the
     others need not be compared at all.
     """
-    hit_columns = [spec.id_col, TEXT]
     first = first_rows(items.select(*on, *hit_columns, VECTOR), [*on, VECTOR], hit_columns, max_depth)
-    return materialize(first.drop(RANK))
+    return stored(first.drop(RANK))
 
 
 def nearest_in_groups(
-    queries: DataFrame, items: DataFrame, on: Sequence[str], spec: MatchSpec, tile_rows: int = TILE_ROWS
+    queries: DataFrame, items: DataFrame, on: Sequence[str], hit_columns: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Matches that include each query's ``depth`` nearest items in every group it is in."""
-    return tile_matches(queries, items, on, kernels.cosines, COSINE_DECIMALS, [spec.id_col, TEXT], tile_rows)
+    return tile_matches(queries, items, on, kernels.cosines, COSINE_DECIMALS, hit_columns, tile_rows)
 
 
-def as_neighbour_queries(catalogue: DataFrame, k: int, keep: Sequence[str] = ()) -> DataFrame:
+def as_neighbour_queries(catalogue: DataFrame, name_col: str, k: int, keep: Sequence[str] = ()) -> DataFrame:
     """Products as queries for their ``k`` neighbours. They fetch one more, since each finds itself."""
-    return catalogue.select(*keep, F.col(TEXT).alias("query_id"), F.lit(k + 1).alias("depth"), VECTOR)
+    return catalogue.select(*keep, F.col(name_col).alias("query_id"), F.lit(k + 1).alias("depth"), VECTOR)
 
 
 def neighbour_lists(matches: DataFrame, k: int, spec: MatchSpec) -> DataFrame:
@@ -120,3 +125,12 @@ def neighbour_lists(matches: DataFrame, k: int, spec: MatchSpec) -> DataFrame:
         F.col(TEXT).alias("neighbour_text"),
         "score",
     )
+
+
+def named_neighbours(matches: DataFrame, catalogue: DataFrame, k: int, spec: MatchSpec) -> DataFrame:
+    """``neighbour_lists`` for matches by ``product_no``. Only the ``k`` best fetch their texts from ``catalogue``."""
+    best = first_rows(matches.where(f"query_id != {PRODUCT_NO}"), ["query_id"], [F.desc("score"), PRODUCT_NO], k)
+    askers = catalogue.select(F.col(PRODUCT_NO).alias("query_id"), TEXT)
+    hits = catalogue.selectExpr(PRODUCT_NO, f"`{spec.id_col}` AS neighbour_rec_id", f"{TEXT} AS neighbour_text")
+    named = best.join(askers.hint("merge"), "query_id").join(hits.hint("merge"), PRODUCT_NO)
+    return named.select(TEXT, RANK, "neighbour_rec_id", "neighbour_text", "score")

@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow.dataset as ds
 from pyspark.sql import functions as F
 
-from linekin.operators import joins, keyword_search
+from linekin.operators import cell_search, joins, keyword_search
 from linekin.operators.cells import Cells
-from linekin.operators.entries import with_tokens
+from linekin.operators.entries import with_tokens, with_vectors
 from linekin.operators.products import products
 from linekin.operators.requests import request_queries
 from linekin.operators.search import closest_products, search
@@ -120,3 +120,15 @@ def test_a_sync_makes_no_uncompressed_copy_of_unchanged_entries(spark, warehouse
     report = index.create_or_sync(styled_rows(spark, 21), vectors_by_id(spark, 21))
     assert (report["entries"], report["embedded"]) == (21, 1)
     assert not [rows for (rows,) in copied if "vendor_name" in rows.columns]
+
+
+def compared_strings(calls: list[tuple]) -> set[str]:
+    assert calls
+    return {name for left, right, *_ in calls for name, kind in left.dtypes + right.dtypes if kind == "string"}
+
+
+def test_products_probe_cells_without_their_texts(spark, monkeypatch):
+    compared = calls_of(monkeypatch, cell_search, "nearest_in_groups")
+    found = cell_search.approximate_neighbours(with_vectors(styled_rows(spark, 30), vectors_by_id(spark, 30)))
+    assert found.where("embed_text != neighbour_text").count() == 3 * 30
+    assert compared_strings(compared) == set()
