@@ -28,7 +28,7 @@ from linekin.operators.sampling import (
 )
 from linekin.operators.search import ANN, KEYWORD, OVERFETCH, QUERY_TYPES, search
 from linekin.operators.search_rows import search_rows
-from linekin.sources.scratch import literal_rows, materialize
+from linekin.sources.scratch import literal_rows, materialize, stored
 from linekin.spec import DEDUPE, DEFAULT_SPEC, FULL, RANK, TEXT, TOKENS, VARIANT, VECTOR, MatchSpec
 
 SETTING_COLUMNS = (VARIANT, "query_type", "population", "sample_size", "k")
@@ -109,14 +109,14 @@ def ablation(
     flags = (spec.gate.flag,) if spec.gate else ()
     spec = replace(spec, filter_fields=flags)
     least = F.min(spec.id_col).alias(spec.id_col), F.min(blank_to_null(spec.label_col)).alias(spec.label_col)
-    combinations = materialize(search_rows(lines, spec).groupBy(*spec.cleaned_fields).agg(*least))
+    combinations = stored(search_rows(lines, spec).groupBy(*spec.cleaned_fields).agg(*least))
     lines = combinations.withColumn(spec.score_col, F.lit(None).cast("string"))
     catalogues = {}
     for name, dropped in dropped_fields.items():
         reduced = spec.without_text_fields(*dropped)
         catalogue = with_tokens(products(search_rows(lines, reduced), reduced), reduced)
         catalogues[name] = catalogue.select(*spec.hit_columns, *spec.style_key, TOKENS)
-    entries = materialize(stacked(catalogues, VARIANT))
+    entries = stored(stacked(catalogues, VARIANT))
     quality = evaluate(entries, Evaluation(tuple(catalogues), (KEYWORD,), MULTI_VSN), spec)
     sizes = entries.groupBy(VARIANT).agg(F.count("*").alias("product_count"))
     return quality.join(sizes, VARIANT, "left").fillna(0).withColumnRenamed(VARIANT, "field_set")

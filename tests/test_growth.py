@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow.dataset as ds
 from pyspark.sql import functions as F
 
-from linekin.operators import cell_search, joins, keyword_search
+from linekin.operators import cell_search, evaluation, joins, keyword_search
 from linekin.operators.cells import Cells
 from linekin.operators.entries import with_tokens, with_vectors
 from linekin.operators.products import products
@@ -132,3 +134,15 @@ def test_products_probe_cells_without_their_texts(spark, monkeypatch):
     found = cell_search.approximate_neighbours(with_vectors(styled_rows(spark, 30), vectors_by_id(spark, 30)))
     assert found.where("embed_text != neighbour_text").count() == 3 * 30
     assert compared_strings(compared) == set()
+
+
+def columns_read(rows) -> set[str]:
+    return set(re.findall(r"(\w+):", "".join(re.findall(r"ReadSchema: (.*)", plan_of(rows)))))
+
+
+def test_an_ablation_can_scan_tokens_without_reading_texts(spark, monkeypatch):
+    searched = calls_of(monkeypatch, evaluation, "search")
+    lines = frame(spark, [line("R1"), line("R2", vendor_style="KT9")])
+    measured = evaluation.ablation(lines, {"all": []}).first()
+    assert (measured.product_count, measured.recall_at_k) == (2, 1)
+    assert columns_read(searched[0][1].select("tokens")) == {"index_variant", "tokens"}
