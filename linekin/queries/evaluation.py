@@ -14,7 +14,7 @@ from linekin.operators.search import ANN, HYBRID
 from linekin.plans import build, embed, index, serve
 from linekin.queries.inputs import read_lines, read_products, read_search_rows, read_vectors
 from linekin.sources.inputs import read_input
-from linekin.sources.scratch import materialize
+from linekin.sources.scratch import materialize, stored
 from linekin.sources.warehouse import Warehouse
 from linekin.spec import DEDUPE, FULL, TEXT, VARIANT, VARIANTS
 
@@ -59,7 +59,7 @@ def compare_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full and the collapsed table side by side, by vector and by hybrid search."""
     rows, vectors = read_search_rows(spark, data_dir), read_vectors(spark, data_dir)
     variants = {FULL: index_entries(rows, vectors), DEDUPE: index_entries(products(rows), vectors)}
-    entries = materialize(evaluation_columns(stacked(variants, VARIANT)))
+    entries = stored(evaluation_columns(stacked(variants, VARIANT)))
     settings = Evaluation(VARIANTS, (ANN, HYBRID), MULTI_VSN, sample_size=150)
     return evaluate(entries, settings).drop("population", "sample_size", "k")
 

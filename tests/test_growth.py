@@ -17,12 +17,13 @@ from linekin.operators.search import closest_products, search
 from linekin.operators.search_rows import search_rows
 from linekin.plans.cell_index import CellIndex
 from linekin.plans.index import SearchIndex
+from linekin.queries.evaluation import compare_variants
 from linekin.queries.inputs import read_both_variants
 from linekin.sources.inputs import read_input
 from linekin.sources.schemas import VECTOR_SCHEMA
 from linekin.sources.scratch import materialize
 from tests.comparison import plan_of, rows_of
-from tests.made_up import frame, line
+from tests.made_up import frame, line, write_tables
 
 
 def calls_of(monkeypatch, owner, name: str) -> list[tuple]:
@@ -146,3 +147,10 @@ def test_an_ablation_can_scan_tokens_without_reading_texts(spark, monkeypatch):
     measured = evaluation.ablation(lines, {"all": []}).first()
     assert (measured.product_count, measured.recall_at_k) == (2, 1)
     assert columns_read(searched[0][1].select("tokens")) == {"index_variant", "tokens"}
+
+
+def test_a_comparison_of_variants_can_scan_tokens_without_reading_vectors(spark, tmp_path, monkeypatch):
+    searched = calls_of(monkeypatch, evaluation, "search")
+    write_tables(tmp_path, po_lines=[line("R1")])
+    compare_variants(spark, str(tmp_path))
+    assert columns_read(searched[0][1].select("tokens")) == {"index_variant", "tokens"}
