@@ -39,18 +39,26 @@ def collapse(rows: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
     return _in_table_order(_grouped(keyed, ["digest"], spec, *_least(TEXT)).join(lineage.hint("merge"), "digest"), spec)
 
 
-def combine(collapsed: DataFrame, more: DataFrame, spec: MatchSpec = DEFAULT_SPEC) -> DataFrame:
-    """What ``collapse`` gives for two sets of rows together, from what it gave for each."""
+def combine(
+    collapsed: DataFrame, more: DataFrame, spec: MatchSpec = DEFAULT_SPEC, touched_only: bool = False
+) -> DataFrame:
+    """What ``collapse`` gives for two sets of rows together, from what it gave for each.
+
+    With ``touched_only``, texts that are not in ``more`` are left out.
+    """
     ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("source_rec_ids"))))
     combined = (
-        collapsed.unionByName(more)
+        collapsed.withColumn("is_wanted", F.lit(not touched_only))
+        .unionByName(more.withColumn("is_wanted", F.lit(True)))
         .groupBy(TEXT)
         .agg(
             *_least(spec.id_col, spec.label_col, *spec.cleaned_fields),
             F.sum("source_row_count").alias("source_row_count"),
             F.slice(ids, 1, LISTED_IDS).alias("source_rec_ids"),
             (F.bool_or("label_ambiguous") | _labels_differ(spec)).alias("label_ambiguous"),
+            F.bool_or("is_wanted").alias("is_wanted"),
         )
+        .where("is_wanted")
     )
     return _in_table_order(combined, spec)
 

@@ -72,11 +72,18 @@ class Table:
         version = self.version(number)
         if not version.patches:
             return self._scan(version.folders, version.schema)
-        schema = _with_bookkeeping(version.schema)
-        pending = self._scan(version.patches, schema).where(F.col(WRITTEN_IN) > version.compacted)
-        rows = self._scan(version.folders, schema).union(pending) if version.folders else pending
-        current = _unreplaced(rows, pending, version.key).where(f"{DELETED} IS NOT TRUE")
-        return current.drop(WRITTEN_IN, DELETED)
+        schema, patches, key = _with_bookkeeping(version.schema), version.patches, version.key
+
+        def pending(names: Sequence[str]) -> DataFrame:
+            return self._scan(names, schema).where(F.col(WRITTEN_IN) > version.compacted)
+
+        # Nothing replaces the last patch, and the first replaces no other.
+        rows = pending(patches[-1:])
+        if len(patches) > 1:
+            rows = _unreplaced(pending(patches[:-1]), pending(patches[1:]), key).union(rows)
+        if version.folders:
+            rows = _unreplaced(self._scan(version.folders, schema), pending(patches), key).union(rows)
+        return rows.where(f"{DELETED} IS NOT TRUE").drop(WRITTEN_IN, DELETED)
 
     def history(self, extra_schema: str = "", since: int = 0) -> DataFrame:
         """The last rows or deletion of each key upserted after version ``since``, with any further columns."""

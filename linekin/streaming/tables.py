@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linekin.functions.cleaning import is_shifted
-from linekin.operators.joins import join_small
+from linekin.functions.sieve import sift
 from linekin.operators.products import collapse, combine
 from linekin.operators.search_rows import is_indexable, search_rows, shifted_lines
 from linekin.plans.index import SearchIndex, Vectors
 from linekin.sources.csv_parts import Delivery, zero_byte_files
 from linekin.sources.schemas import FILE_SCHEMA
-from linekin.sources.scratch import literal_rows, materialize
+from linekin.sources.scratch import literal_rows, stored
 from linekin.sources.table import DELETED, Table
 from linekin.sources.warehouse import Warehouse
 from linekin.spec import FULL, TEXT
@@ -90,8 +90,9 @@ def stream_lines_to_dedupe_table(warehouse: Warehouse, lines: DataFrame) -> Tabl
             return
         touched = collapse(search_rows(batch.rows, spec), spec)
         if table.exists():
-            touched = materialize(touched)
-            touched = combine(join_small(table.read(), touched.select(TEXT), [TEXT], "left_semi"), touched, spec)
+            touched = stored(touched)
+            earlier, _ = sift(table.read(), touched, [TEXT])
+            touched = combine(earlier, touched, spec, touched_only=True)
         table.upsert(touched.withColumn(DELETED, F.lit(False)), [TEXT], ids_unique=None, **batch.stamp)
 
     run_available(warehouse, "dedupe_table", lines, write)

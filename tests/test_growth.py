@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linekin.operators import cell_search, evaluation, joins, keyword_search
 from linekin.operators.cells import Cells
 from linekin.operators.entries import with_tokens, with_vectors
-from linekin.operators.products import products
+from linekin.operators.products import collapse, combine, products
 from linekin.operators.requests import request_queries
 from linekin.operators.search import closest_products, search
 from linekin.operators.search_rows import search_rows
@@ -154,3 +154,10 @@ def test_a_comparison_of_variants_can_scan_tokens_without_reading_vectors(spark,
     write_tables(tmp_path, po_lines=[line("R1")])
     compare_variants(spark, str(tmp_path))
     assert columns_read(searched[0][1].select("tokens")) == {"index_variant", "tokens"}
+
+
+def test_a_batch_is_combined_with_the_first_one_without_a_join(spark, warehouse):
+    warehouse.dedupe.upsert(collapse(styled_rows(spark, 5)).withColumn("is_deleted", F.lit(False)), ["embed_text"])
+    assert "Join" not in plan_of(warehouse.dedupe.read())
+    touched = combine(warehouse.dedupe.read(), collapse(styled_rows(spark, 2)), touched_only=True)
+    assert sorted(rows_of(touched.select("rec_id", "source_row_count"))) == [("R0", 2), ("R1", 2)]
