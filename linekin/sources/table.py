@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linekin.errors import DataCheckError
+from linekin.functions.sieve import sift
 from linekin.sources.scratch import write_parquet
 
 DELETED = "is_deleted"
@@ -82,7 +83,8 @@ class Table:
         if len(patches) > 1:
             rows = _unreplaced(pending(patches[:-1]), pending(patches[1:]), key).union(rows)
         if version.folders:
-            rows = _unreplaced(self._scan(version.folders, schema), pending(patches), key).union(rows)
+            touched, untouched = sift(self._scan(version.folders, schema), pending(patches), key)
+            rows = untouched.union(_unreplaced(touched, pending(patches), key)).union(rows)
         return rows.where(f"{DELETED} IS NOT TRUE").drop(WRITTEN_IN, DELETED)
 
     def history(self, extra_schema: str = "", since: int = 0) -> DataFrame:

@@ -19,6 +19,7 @@ from linekin.plans.cell_index import CellIndex
 from linekin.plans.index import SearchIndex
 from linekin.queries.evaluation import compare_variants
 from linekin.queries.inputs import read_both_variants
+from linekin.sources import table as table_module
 from linekin.sources.inputs import read_input
 from linekin.sources.schemas import VECTOR_SCHEMA
 from linekin.sources.scratch import materialize
@@ -161,3 +162,11 @@ def test_a_batch_is_combined_with_the_first_one_without_a_join(spark, warehouse)
     assert "Join" not in plan_of(warehouse.dedupe.read())
     touched = combine(warehouse.dedupe.read(), collapse(styled_rows(spark, 2)), touched_only=True)
     assert sorted(rows_of(touched.select("rec_id", "source_row_count"))) == [("R0", 2), ("R1", 2)]
+
+
+def test_reading_a_patched_table_joins_only_the_rows_that_the_patch_may_touch(spark, warehouse, monkeypatch):
+    table, joined = warehouse.table("numbers"), calls_of(monkeypatch, table_module, "_unreplaced")
+    table.overwrite(spark.range(5_000).selectExpr("nullif(id, 0) AS key", "'old' AS value"))
+    table.upsert(spark.range(50).selectExpr("nullif(id, 0) AS key", "'new' AS value", "id > 39 AS is_deleted"), ["key"])
+    assert dict(table.read().groupBy("value").count().collect()) == {"old": 4_950, "new": 40}
+    assert joined[0][0].count() < 60
