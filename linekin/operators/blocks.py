@@ -17,12 +17,15 @@ from linekin.operators.set_similarity import SetSimilarity
 from linekin.operators.tiles import TILE_ROWS, with_floors
 from linekin.operators.vector_search import (
     COSINE_DECIMALS,
+    PRODUCT_NO,
     as_neighbour_queries,
     contenders,
+    named_neighbours,
     nearest_in_groups,
     neighbour_lists,
+    numbered_products,
 )
-from linekin.sources.scratch import materialize
+from linekin.sources.scratch import materialize, stored
 from linekin.spec import DEFAULT_SPEC, TEXT, MatchSpec
 
 TIER_SCORE_DECIMALS = 9
@@ -126,16 +129,18 @@ def vector_neighbours(
     """Each product's ``k`` nearest products by cosine, among those that share a block with it.
 
     In a large block a product first searches its own cell, and then only the cells that could hold something nearer.
+    Products go to those cells by number, so the rows that tasks sort and gather hold no texts.
     """
     catalogue = with_vectors(products(rows, spec).select(spec.id_col, TEXT), vectors, spec, required=True)
-    members, hit_columns = materialize(block_members(catalogue, rows, spec)), [spec.id_col, TEXT]
-    queries = as_neighbour_queries(members, TEXT, k, spec.block_fields).withColumn("floor", F.lit(-1.0))
+    catalogue, hit_columns = numbered_products(catalogue, spec), [PRODUCT_NO]
+    members = stored(block_members(catalogue, rows, spec).drop(spec.id_col, TEXT))
+    queries = as_neighbour_queries(members, PRODUCT_NO, k, spec.block_fields).withColumn("floor", F.lit(-1.0))
     items = contenders(members, spec.block_fields, k + 1, hit_columns)
     cells = BlockCells(items, spec.block_fields, tile_rows)
     items = cells.at_home(items)
     if cells.divides_any:
         at_home = nearest_in_groups(cells.at_home(queries), items, cells.key, hit_columns, tile_rows)
-        queries = materialize(with_floors(queries, at_home.repartition("query_id").distinct(), k + 1))
+        queries = stored(with_floors(queries, at_home.repartition("query_id").distinct(), k + 1))
     queries = cells.within_reach(queries, F.col("floor") - 10**-COSINE_DECIMALS)
     matches = nearest_in_groups(queries, items, cells.key, hit_columns, tile_rows)
-    return neighbour_lists(matches.repartition("query_id").distinct(), k, spec)
+    return named_neighbours(matches.repartition("query_id").distinct(), catalogue, k, spec)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow.dataset as ds
 from pyspark.sql import functions as F
 
-from linekin.operators import cell_search, evaluation, joins, keyword_search
+from linekin.operators import blocks, cell_search, evaluation, joins, keyword_search
 from linekin.operators.cells import Cells
 from linekin.operators.entries import with_tokens, with_vectors
 from linekin.operators.products import collapse, combine, products
@@ -170,3 +170,11 @@ def test_reading_a_patched_table_joins_only_the_rows_that_the_patch_may_touch(sp
     table.upsert(spark.range(50).selectExpr("nullif(id, 0) AS key", "'new' AS value", "id > 39 AS is_deleted"), ["key"])
     assert dict(table.read().groupBy("value").count().collect()) == {"old": 4_950, "new": 40}
     assert joined[0][0].count() < 60
+
+
+def test_products_meet_in_their_blocks_without_their_texts(spark, monkeypatch):
+    compared, units = calls_of(monkeypatch, blocks, "nearest_in_groups"), random_units(30)
+    found = blocks.vector_neighbours(styled_rows(spark, 30), vectors_by_id(spark, 30), k=1)
+    nearest = np.argsort(units @ units.T)[:, -2]
+    assert sorted(row.neighbour_rec_id for row in found.collect()) == sorted(f"R{n}" for n in nearest)
+    assert compared_strings(compared) == {"department_num", "class_num"}
