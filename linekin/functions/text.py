@@ -37,13 +37,17 @@ def field_tokens(spec: MatchSpec, names: Iterable[str] | None = None) -> Column:
 
     Field names give no tokens: they are in every text, and would make all texts look alike.
     """
-    chosen = [name for name in spec.text_fields if names is None or name in names]
-    return tokens(F.concat_ws(" ", *[_value_in_text(spec, name) for name in chosen]))
+    return tokens(_joined_values(spec, names))
+
+
+def tier_texts(spec: MatchSpec) -> dict[str, Column]:
+    """The values of each tier as one string, by tier name. That is cheaper to shuffle than its tokens."""
+    return {tier.name: _joined_values(spec, tier.fields) for tier in spec.tiers}
 
 
-def tier_token_sets(spec: MatchSpec) -> dict[str, Column]:
-    """The distinct tokens of each tier, by tier name."""
-    return {tier.name: F.array_distinct(field_tokens(spec, tier.fields)) for tier in spec.tiers}
+def tier_token_sets(spec: MatchSpec, from_texts: bool = False) -> dict[str, Column]:
+    """The distinct tokens of each tier, by tier name: from the fields, or from columns that hold ``tier_texts``."""
+    return {name: F.array_distinct(tokens(name if from_texts else text)) for name, text in tier_texts(spec).items()}
 
 
 def token_hashes(token_list: Column | str) -> Column:
@@ -62,6 +66,11 @@ def vendor_style_number(spec: MatchSpec) -> Column:
     return F.concat_ws("|", *spec.style_key)
 
 
+def _joined_values(spec: MatchSpec, names: Iterable[str] | None) -> Column:
+    chosen = [name for name in spec.text_fields if names is None or name in names]
+    return F.concat_ws(" ", *[_value_in_text(spec, name) for name in chosen])
+
+
 def _value_in_text(spec: MatchSpec, name: str) -> Column | str:
     """The gated column keeps its value for filtering, so the text has to say whether the gate was open."""
     gate = spec.gate

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linekin.functions.ratios import pair_ratio, pairs_among, total
-from linekin.functions.text import tier_token_sets, tokens
+from linekin.functions.text import tier_texts, tier_token_sets, tokens
 from linekin.operators.block_cells import BlockCells
 from linekin.operators.entries import with_vectors
 from linekin.operators.products import products
@@ -22,7 +22,6 @@ from linekin.operators.vector_search import (
     contenders,
     named_neighbours,
     nearest_in_groups,
-    neighbour_lists,
     numbered_products,
 )
 from linekin.sources.scratch import materialize, stored
@@ -115,12 +114,18 @@ def description_pairs(rows: DataFrame, spec: MatchSpec = DEFAULT_SPEC, threshold
 
 
 def tier_neighbours(rows: DataFrame, spec: MatchSpec = DEFAULT_SPEC, k: int = 3, threshold: float = 0.5) -> DataFrame:
-    """Each product's ``k`` best matches in its blocks, by the weighted token similarity of ``spec.tiers``."""
-    hit_columns = [spec.id_col, TEXT]
-    token_sets = [token_set.alias(name) for name, token_set in tier_token_sets(spec).items()]
-    members = block_members(products(rows, spec).select(*hit_columns, *token_sets), rows, spec)
-    similarity = SetSimilarity(members, spec.block_fields, {tier.name: tier.weight for tier in spec.tiers}, threshold)
-    return neighbour_lists(similarity.best_matches(TEXT, hit_columns, k, TIER_SCORE_DECIMALS), k, spec)
+    """Each product's ``k`` best matches in its blocks, by the weighted token similarity of ``spec.tiers``.
+
+    Products are compared by number, and only the final matches fetch their texts.
+    """
+    weights = {tier.name: tier.weight for tier in spec.tiers}
+    texts = [text.alias(name) for name, text in tier_texts(spec).items()]
+    members = _numbered_members(block_members(products(rows, spec).select(spec.id_col, TEXT, *texts), rows, spec), spec)
+    token_sets = [token_set.alias(name) for name, token_set in tier_token_sets(spec, from_texts=True).items()]
+    records = members.select(PRODUCT_NO, *spec.block_fields, *token_sets)
+    similarity = SetSimilarity(records, spec.block_fields, weights, threshold)
+    matches = similarity.best_matches(PRODUCT_NO, [PRODUCT_NO], k, TIER_SCORE_DECIMALS)
+    return named_neighbours(matches, members.where("is_first"), k, spec)
 
 
 def vector_neighbours(
@@ -144,3 +149,10 @@ def vector_neighbours(
     queries = cells.within_reach(queries, F.col("floor") - 10**-COSINE_DECIMALS)
     matches = nearest_in_groups(queries, items, cells.key, hit_columns, tile_rows)
     return named_neighbours(matches.repartition("query_id").distinct(), catalogue, k, spec)
+
+
+def _numbered_members(members: DataFrame, spec: MatchSpec) -> DataFrame:
+    """As ``numbered_products``, but a product has one number in all its blocks, and ``is_first`` in one of them."""
+    ordered = members.orderBy(spec.id_col, TEXT).withColumn("_serial", F.monotonically_increasing_id())
+    numbered = ordered.withColumn(PRODUCT_NO, F.min("_serial").over(Window.partitionBy(spec.id_col, TEXT)))
+    return stored(numbered.withColumn("is_first", F.col(PRODUCT_NO) == F.col("_serial")).drop("_serial"))

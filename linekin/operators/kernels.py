@@ -102,6 +102,30 @@ def best_matches(
     return _as_matches(queries, items.select(hit_columns), picks)
 
 
+def best_within_groups(
+    rows: pa.Table,
+    group_col: str,
+    weights: Mapping[str, float],
+    floor: float,
+    decimals: int,
+    hit_columns: Sequence[str],
+) -> pa.Table:
+    """Each row's ``depth`` best others in its small group, scored as by ``weighted_overlaps``.
+
+    All groups share one matrix, in which a column stands for a seat in the row's own group.
+    """
+    rows = _in_tie_order(rows, [group_col, *hit_columns])
+    seats = _earlier_equals(np.asarray(rows[group_col]))
+    starts = np.arange(len(rows)) - seats
+    partners = np.minimum(starts[:, None] + np.arange(seats.max() + 1), len(rows) - 1)
+    scores = np.zeros(partners.shape)
+    for name, weight in weights.items():
+        sizes, shared = np.asarray(pc.list_value_length(rows[name])), _shared_by_seat(rows[name], starts, seats)
+        scores += weight * (shared / np.maximum(sizes[:, None] + sizes[partners] - shared, 1))
+    askers, columns, best = _best_cells(scores, np.asarray(rows["depth"]), floor, decimals)
+    return _as_matches(rows, rows.select(hit_columns), [(askers, partners[askers, columns], best)])
+
+
 def scan_nearest(
     queries: pa.Table, batches: Iterator[pa.RecordBatch], decimals: int, hit_columns: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
@@ -243,6 +267,21 @@ def _holders(token_lists: pa.ChunkedArray, asked: pa.ChunkedArray) -> dict[str,
     return {token: (rows[start:end], counts[start:end]) for token, start, end in spans if start < end}
 
 
+def _shared_by_seat(token_sets: pa.ChunkedArray, starts: np.ndarray, seats: np.ndarray) -> np.ndarray:
+    """How many tokens each row shares with the other row in each seat of its group, which begins at ``starts``."""
+    tokens, owners = pc.list_flatten(token_sets), np.asarray(pc.list_parent_indices(token_sets))
+    keys = starts[owners] << 32 | np.asarray(pc.index_in(tokens, pc.unique(tokens)))
+    order = np.argsort(keys)
+    keys, owners, width = keys[order], owners[order], int(seats.max()) + 1
+    earlier, later, shared = _earlier_equals(keys), np.arange(len(keys)), np.zeros(len(seats) * width, np.int64)
+    # The holders of a token now lie side by side. Pairing them one distance at a time bounds the memory.
+    for distance in range(1, earlier.max(initial=0) + 1):
+        later = later[earlier[later] >= distance]
+        a, b = owners[later], owners[later - distance]
+        np.add.at(shared, np.concatenate([a * width + seats[b], b * width + seats[a]]), 1)
+    return shared.reshape(-1, width)
+
+
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Merge the sets of each pair in place, so that ``roots`` again holds the least member of every set."""
     while (apart := roots[left] != roots[right]).any():

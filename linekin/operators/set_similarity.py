@@ -8,12 +8,16 @@ two records share. Neither can share more than what it has left from there on. W
 of a set, both records need the weighted sum of u to reach the threshold, which makes the token *open*.
 A Jaccard similarity is the harmonic mean of the two records' u / (2 - u), so for at least one of them
 the weighted sum of that must reach it as well, which makes the token *leading*. Leading tokens are few
-and rare, and only they are joined to the open ones.
+and rare, and only they have to meet the open ones.
+
+A record is sent to its open tokens and scored there. Candidate pairs grow with the square of a token's
+holders, so none is ever shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,15 +25,20 @@ from pyspark.sql import functions as F
 from linekin.errors import ConfigError
 from linekin.functions.text import jaccard, token_hashes
 from linekin.operators import kernels
-from linekin.operators.joins import PAIRED_ROWS_PER_SLICE, join_spread
-from linekin.operators.tiles import tile_matches, with_floors
+from linekin.operators.joins import PAIRED_ROWS_PER_SLICE, Measured, join_small, join_spread
+from linekin.operators.ranking import first_rows
+from linekin.operators.tiles import small_group_matches, tile_matches, with_floors
 from linekin.sources.scratch import materialize
+from linekin.spec import RANK
 
 CROWDED_TOKEN_RECORDS = 250
 
 # Token sets take longer to compare than vectors, so their tiles are smaller.
 _TILE_ROWS = 4_096
 _SLACK = 1e-6
+# Sets that together weigh at most this share of the threshold cannot make a match by themselves. Their tokens give no
+# candidates: the filter takes such sets to be equal, and only the score looks at them.
+_LIGHT_SHARE = 0.25
 
 
 class SetSimilarity:
@@ -41,120 +50,131 @@ class SetSimilarity:
         if threshold <= _SLACK:
             raise ConfigError("the threshold must be positive: at 0 every pair of a block qualifies")
         self._block, self._weights, self._threshold = list(block), dict(weights), threshold
+        self._parts = _heavy_sets(weights, _LIGHT_SHARE * threshold)
         numbers = {name: token_hashes(name) for name in weights}
-        self._records = materialize(records.withColumns({**numbers, "record_no": F.monotonically_increasing_id()}))
-        self._open_tokens = materialize(self._find_open_tokens())
+        records = records.dropna(subset=self._block)
+        records = materialize(records.withColumns({**numbers, "record_no": F.monotonically_increasing_id()}))
+        self._columns = records.columns
+        self._records = materialize(records.join(self._find_open_tokens(records).hint("merge"), "record_no"))
 
     def pairs(self) -> DataFrame:
-        """Every unordered pair that reaches the threshold: the structs ``a`` and ``b``, and their ``score``."""
-        return self._scored_pairs(self._open_tokens, self._records.columns).where(F.col("score") >= self._threshold)
+        """Every unordered pair that reaches the threshold: the structs ``a`` and ``b``, and their ``score``.
+
+        Two records may meet at several tokens. They count as a pair only at the rarest one.
+        """
+
+        def best_case(part: int) -> str:
+            shared = f"least(x.left_{part}, y.left_{part})"
+            return f"{shared}, x.size_{part} + y.size_{part} - {shared}"
+
+        pairs = (
+            self._meetings()
+            .where("x.record.record_no < y.record.record_no OR NOT y.is_leading")
+            .where(self._may_qualify(best_case))
+            .where("token = get(array_intersect(x.tokens, y.tokens), 0)")
+            .selectExpr("x.record AS a", "y.record AS b")
+        )
+        a, b = F.col("a"), F.col("b")
+        for name in self._block:
+            pairs = pairs.where(a[name] == b[name])
+        score = sum(weight * jaccard(a[name], b[name]) for name, weight in self._weights.items())
+        return pairs.select("a", "b", score.alias("score")).where(F.col("score") >= self._threshold)
 
     def best_matches(
         self, name_col: str, hit_columns: Sequence[str], k: int, decimals: int, crowd: int = CROWDED_TOKEN_RECORDS
     ) -> DataFrame:
         """Distinct matches that reach the threshold and include the ``k`` best of every record.
 
-        Among the holders of one token nearly all pairs may qualify. Where there are more than ``crowd``
-        of them, they are scored in tiles, which give back only each record's best few. A record skips those
-        tokens whose best case is below the last place that its rarer tokens have already filled.
+        Among the holders of one token nearly all pairs may qualify, so they are scored in tiles, which give back
+        only each record's best few. Tokens with at most ``crowd`` holders come first, many to a tile. Of the others,
+        a record skips those whose best case is below the last place that its rarer tokens have already filled.
+        ``name_col`` and ``hit_columns`` go along to every token, so short ones are cheapest.
         """
-        sparse = self._open_tokens.where(F.col("holders") <= crowd)
-        matches = self._joined_matches(sparse, name_col, hit_columns, k, decimals)
-        crowded = self._open_tokens.where(F.col("holders") > crowd)
-        if not crowded.where("is_leading").isEmpty():
-            matches = materialize(matches.distinct())
-            matches = matches.unionByName(self._tile_matches(crowded, matches, name_col, hit_columns, k, decimals))
-        return matches.where(F.col("score") >= self._threshold).repartition("query_id").distinct()
-
-    def _find_open_tokens(self) -> DataFrame:
-        """The open tokens of every record. Tokens that no other record of the block holds are left out."""
-        names = list(self._weights)
-        held = self._records.select(
+        records = self._records.select(F.col(name_col).alias("query_id"), *hit_columns, *self._weights, "open_tokens")
+        qualifies = F.col("score") >= self._threshold
+        sparse = _by_token(records).where(F.col("holders") <= crowd)
+        sparse = sparse.select("token", "query_id", *hit_columns, *self._weights)
+        matches = small_group_matches(
+            sparse, "token", self._weights, k, self._threshold, decimals, hit_columns, _TILE_ROWS
+        )
+        matches = matches.where(qualifies).repartition("query_id").distinct()
+        led = Measured(_by_token(records).where(f"holders > {crowd:d} AND is_leading").select("token").distinct())
+        if not led.count:
+            return matches
+        matches = materialize(first_rows(matches, ["query_id"], [F.desc("score"), *hit_columns], k).drop(RANK))
+        crowded = records.where(F.array_max("open_tokens.holders") > crowd)
+        matches = matches.unionByName(self._tile_matches(crowded, led, matches, hit_columns, k, decimals))
+        return matches.where(qualifies).repartition("query_id").distinct()
+
+    def _find_open_tokens(self, records: DataFrame) -> DataFrame:
+        """Each record's ``open_tokens``, rarest first. Tokens that no other record of the block holds are left out."""
+        parts = range(len(self._parts))
+        held = records.select(
             "record_no",
-            *[F.size(name).alias(f"size_{part}") for part, name in enumerate(names)],
+            *[F.size(name).alias(f"size_{part}") for part, name in enumerate(self._parts)],
             F.xxhash64(*self._block).alias("block"),
-            F.posexplode(F.array(*names)).alias("part", "tokens"),
+            F.posexplode(F.array(*self._parts)).alias("part", "tokens"),
         )
         held = held.select("*", F.explode("tokens").alias("word"))
         held = held.withColumn("token", F.xxhash64("block", "part", "word")).drop("block", "tokens", "word")
         shared = held.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
         commonest_first = Window.partitionBy("record_no").orderBy(F.desc("holders"), F.desc("token"))
         ranked = join_spread(held, shared, ["token"]).withColumns(
-            {f"left_{part}": F.count_if(F.col("part") == part).over(commonest_first) for part in range(len(names))}
+            {f"left_{part}": F.count_if(F.col("part") == part).over(commonest_first) for part in parts}
         )
-        return ranked.where(self._may_qualify(lambda part: f"left_{part}, size_{part}")).withColumn(
+        opened = ranked.where(self._may_qualify(lambda part: f"left_{part}, size_{part}")).withColumn(
             "is_leading", self._may_qualify(lambda part: f"left_{part}, 2 * size_{part} - left_{part}")
         )
-
-    def _scored_pairs(self, open_tokens: DataFrame, carry: Sequence[str]) -> DataFrame:
-        """The candidates that ``open_tokens`` give, each once. ``a`` and ``b`` include the ``carry`` columns."""
-
-        def best_case(part: int) -> str:
-            shared = f"least(x.left_{part}, y.left_{part})"
-            return f"{shared}, x.size_{part} + y.size_{part} - {shared}"
-
-        leading = open_tokens.where("is_leading").select("token", F.struct("*").alias("x"))
-        partners = open_tokens.select("token", F.struct("*").alias("y"))
-        pairs = (
-            join_spread(leading, partners, ["token"], rows_per_slice=PAIRED_ROWS_PER_SLICE)
-            .where("x.record_no < y.record_no OR NOT y.is_leading")
-            .where(self._may_qualify(best_case))
-            .selectExpr("least(x.record_no, y.record_no) AS a_no", "greatest(x.record_no, y.record_no) AS b_no")
-            .distinct()
-        )
-        record = F.struct(*dict.fromkeys(["record_no", *self._block, *self._weights, *carry]))
-        for side in "ab":
-            records = self._records.select(F.col("record_no").alias(f"{side}_no"), record.alias(side))
-            pairs = pairs.join(records.hint("merge"), f"{side}_no")
-        a, b = F.col("a"), F.col("b")
-        for name in self._block:
-            pairs = pairs.where(a[name] == b[name])
-        score = sum(weight * jaccard(a[name], b[name]) for name, weight in self._weights.items())
-        return pairs.select("a", "b", score.alias("score"))
-
-    def _joined_matches(
-        self, sparse: DataFrame, name_col: str, hit_columns: Sequence[str], k: int, decimals: int
-    ) -> DataFrame:
-        """Pairs are cut by score and the first hit column, keeping ties, before the long columns are fetched."""
-
-        def match(asker: Column, hit: Column) -> Column:
-            numbers = asker["record_no"].alias("asker_no"), hit["record_no"].alias("record_no")
-            return F.struct(*numbers, hit[hit_columns[0]].alias("tie"), F.round("score", decimals).alias("score"))
-
-        pairs = self._scored_pairs(sparse, hit_columns[:1])
-        askers = self._records.select(F.col("record_no").alias("asker_no"), F.col(name_col).alias("query_id"))
-        return (
-            pairs.select(F.inline(F.array(match(pairs.a, pairs.b), match(pairs.b, pairs.a))))
-            .where(F.col("score") >= self._threshold)
-            .withColumn("place", F.rank().over(Window.partitionBy("asker_no").orderBy(F.desc("score"), "tie")))
-            .where(F.col("place") <= k)
-            .join(askers.hint("merge"), "asker_no")
-            .join(self._records.select("record_no", *hit_columns).hint("merge"), "record_no")
-            .select("query_id", *hit_columns, "score")
+        counts = [f"{count}_{part}" for part in parts for count in ("left", "size")]
+        listed = F.collect_list(F.struct("holders", "token", "is_leading", *counts))
+        return opened.groupBy("record_no").agg(F.sort_array(listed).alias("open_tokens"))
+
+    def _meetings(self) -> DataFrame:
+        """Each leading holder ``x`` of a token with each holder ``y``. Tasks share the holders of a crowded token."""
+        records = self._records.select(
+            F.struct(*self._columns).alias("record"), F.col("open_tokens.token").alias("tokens"), "open_tokens"
         )
+        held = _by_token(records).select("token", "holders", F.struct("*").dropFields("token", "holders").alias("y"))
+        is_crowded = F.col("holders") > CROWDED_TOKEN_RECORDS
+        groups = held.where(~is_crowded).groupBy("token").agg(F.collect_list("y").alias("group"))
+        gathered = groups.select("token", F.explode("group").alias("x"), "group").where("x.is_leading")
+        crowded = held.where(is_crowded).drop("holders")
+        leading = crowded.where("y.is_leading").withColumnRenamed("y", "x")
+        joined = join_spread(leading, crowded, ["token"], rows_per_slice=PAIRED_ROWS_PER_SLICE)
+        return gathered.select("token", "x", F.explode("group").alias("y")).unionByName(joined)
 
     def _tile_matches(
-        self, crowded: DataFrame, found: DataFrame, name_col: str, hit_columns: Sequence[str], k: int, decimals: int
+        self, records: DataFrame, led: Measured, found: DataFrame, hit_columns: Sequence[str], k: int, decimals: int
     ) -> DataFrame:
-        """Leading holders of a token are compared with all its holders, the others with the leading ones."""
-        led = join_spread(crowded, crowded.where("is_leading").select("token").distinct(), ["token"], "left_semi")
-        best_case = self._weighted(lambda part: f"left_{part}, size_{part}").alias("best_case")
-        led = led.select("record_no", "token", "is_leading", best_case)
-        holders = materialize(led.join(self._records, "record_no"))
-        queries = holders.select("token", "is_leading", "best_case", F.col(name_col).alias("query_id"), *self._weights)
-        queries = with_floors(queries, found, k, self._threshold).where(F.col("best_case") >= F.col("floor") - _SLACK)
-        queries = materialize(queries.withColumn("depth", F.lit(k + 1)))
-        audience = F.expr("explode(if(is_leading, array(true, false), array(true))) AS is_leading")
-        items = holders.select("token", audience, *hit_columns, *self._weights)
+        """Leading holders of a ``led`` token are compared with all its holders, the others with the leading ones."""
         group, scorer = ["token", "is_leading"], kernels.weighted_overlaps(self._weights)
+        best_case = self._weighted(lambda part: f"left_{part}, size_{part}")
+        queries = _by_token(with_floors(records, found, k, self._threshold)).where(best_case >= F.col("floor") - _SLACK)
+        queries = queries.select(*group, "query_id", "floor", F.lit(k + 1).alias("depth"), *self._weights)
+        queries = materialize(join_small(queries, led, ["token"], "left_semi"))
+        audience = F.expr("explode(if(is_leading, array(true, false), array(true))) AS is_leading")
+        items = _by_token(records).select("token", audience, *hit_columns, *self._weights)
+        items = join_small(items, queries.select(*group).distinct(), group, "left_semi")
         return tile_matches(queries, items, group, scorer, decimals, hit_columns, _TILE_ROWS).drop("depth")
 
     def _may_qualify(self, fraction: Callable[[int], str]) -> Column:
         return self._weighted(fraction) >= self._threshold - _SLACK
 
     def _weighted(self, fraction: Callable[[int], str]) -> Column:
-        """A weighted sum of fractions, each given as 'numerator, denominator'."""
+        """A weighted sum of fractions, each given as 'numerator, denominator'. Light sets count in full."""
+        light = [f"{weight}D" for name, weight in self._weights.items() if name not in self._parts]
         terms = [
-            f"{weight}D * nvl(try_divide({fraction(part)}), 0)" for part, weight in enumerate(self._weights.values())
+            f"{self._weights[name]}D * nvl(try_divide({fraction(part)}), 0)" for part, name in enumerate(self._parts)
         ]
-        return F.expr(" + ".join(terms))
+        return F.expr(" + ".join(terms + light))
+
+
+def _heavy_sets(weights: Mapping[str, float], spare: float) -> list[str]:
+    """All sets but the lightest, which together weigh at most ``spare``. The heaviest is always among them."""
+    names = sorted(weights, key=weights.get)
+    return [name for name, total in zip(names, accumulate(map(weights.get, names))) if total > spare] or names[-1:]
+
+
+def _by_token(records: DataFrame) -> DataFrame:
+    """Each record once for each of its open tokens."""
+    return records.select("*", F.inline("open_tokens")).drop("open_tokens")

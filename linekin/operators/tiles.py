@@ -6,7 +6,7 @@ work of its own. Pairs of rows exist only as matrix cells inside a task; none is
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -85,6 +85,31 @@ def tile_matches(
     return compare_in_tiles(queries, items, on, compare, schema, tile_rows, sizes)
 
 
+def small_group_matches(
+    rows: DataFrame,
+    group_col: str,
+    weights: Mapping[str, float],
+    depth: int,
+    floor: float,
+    decimals: int,
+    hit_columns: Sequence[str],
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """For each row (``query_id``), the ``depth`` others of its group with the closest token sets, from ``floor`` up.
+
+    For groups too small to be worth a tile each: whole groups share one. ``rows`` is read twice, first to count it.
+    """
+    hit_columns, best_within_groups = list(hit_columns), kernels.best_within_groups
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return best_within_groups(tile, group_col, weights, floor, decimals, hit_columns)
+
+    tiled = rows.withColumn("_tile", F.pmod(F.xxhash64(group_col), F.lit(rows.count() // tile_rows + 1)))
+    tiled = tiled.repartition(shuffle_partitions(rows), "_tile").withColumn("depth", F.lit(depth))
+    schema = _match_schema(tiled.schema, tiled.schema, hit_columns)
+    return tiled.groupBy("_tile").applyInArrow(compare, schema).drop("depth")
+
+
 def scan_matches(queries: pa.Table, items: DataFrame, decimals: int, hit_columns: Sequence[str]) -> DataFrame:
     """For each of a bounded number of queries, every task's ``depth`` nearest items from its ``groups``.
 

@@ -6,9 +6,10 @@ import re
 
 import numpy as np
 import pyarrow.dataset as ds
+import pytest
 from pyspark.sql import functions as F
 
-from linekin.operators import blocks, cell_search, evaluation, joins, keyword_search
+from linekin.operators import blocks, cell_search, evaluation, joins, keyword_search, set_similarity
 from linekin.operators.cells import Cells
 from linekin.operators.entries import with_tokens, with_vectors
 from linekin.operators.products import collapse, combine, products
@@ -178,3 +179,35 @@ def test_products_meet_in_their_blocks_without_their_texts(spark, monkeypatch):
     nearest = np.argsort(units @ units.T)[:, -2]
     assert sorted(row.neighbour_rec_id for row in found.collect()) == sorted(f"R{n}" for n in nearest)
     assert compared_strings(compared) == {"department_num", "class_num"}
+
+
+def test_tiered_matching_makes_no_row_for_each_pair_of_a_vendors_products(spark, monkeypatch):
+    size, joined = 200, calls_of(monkeypatch, set_similarity, "join_spread")
+    found = blocks.tier_neighbours(styled_rows(spark, size))
+    assert dict(found.groupBy("neighbour_rec_id").count().collect()) == {"R0": 199, "R1": 199, "R10": 199, "R100": 3}
+    assert max(left.join(right, keys).count() for left, right, keys, *_ in joined) < 20 * size
+
+
+def test_products_meet_at_crowded_tokens_without_their_texts(spark, monkeypatch):
+    compared = calls_of(monkeypatch, set_similarity, "tile_matches")
+    found = blocks.tier_neighbours(styled_rows(spark, 300), k=1)
+    assert dict(found.groupBy("neighbour_rec_id").count().collect()) == {"R0": 299, "R1": 1}
+    assert compared and not compared_strings(compared)
+
+
+def test_a_product_in_several_blocks_gets_one_list_of_distinct_matches(spark):
+    homes = {"R1": "12", "R2": "12", "R3": "1", "R4": "2", "R5": "3"}
+    lines = [line(name, vendor_style=name, class_num=number) for name, numbers in homes.items() for number in numbers]
+    found = blocks.tier_neighbours(search_rows(frame(spark, lines)))
+    lists = found.groupBy("embed_text").agg(F.sort_array(F.collect_list("neighbour_rec_id")))
+    expected = [["R1", "R2"], ["R1", "R2"], ["R1", "R3", "R4"], ["R2", "R3", "R4"]]
+    assert sorted(hits for _, hits in lists.collect()) == expected
+
+
+@pytest.mark.parametrize("size", [30, 300])
+def test_similar_descriptions_are_listed_once_without_shuffling_their_pairs(spark, size):
+    lines = [line(f"R{n}", product_description=f"a b c d e f g h i j k own{n}") for n in range(size)]
+    pairs = blocks.description_pairs(search_rows(frame(spark, lines)))
+    shuffle_keys = re.findall(r"Arguments: hashpartitioning(.*)", plan_of(pairs))
+    assert shuffle_keys and all("token#" in keys for keys in shuffle_keys)
+    assert pairs.count() == pairs.distinct().count() == size * (size - 1) // 2

@@ -168,3 +168,9 @@ def test_records_with_better_matches_skip_the_tiles_of_a_crowded_token(spark, mo
     matches = similarity_of(spark, records, WEIGHTS, 0.5).best_matches("embed_text", ["rec_id", "embed_text"], 3, 9)
     assert neighbour_lists(matches, 3, DEFAULT_SPEC).count() == 3 * 440
     assert 0 < sum(compared) <= 3 * 40 * 440
+
+
+def test_dealing_small_groups_over_many_tiles_changes_nothing(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(set_similarity, "_TILE_ROWS", 16)
+    result = blocks.tier_neighbours(read_search_rows(spark, medium_dir))
+    assert_same_rows(result, connect(medium_dir), statement("tier_weighted_topk"))
